@@ -1,3 +1,10 @@
 """Spark jobs that turn lists of dial-up bulletin boards into records, reports and charts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,64 +5,66 @@ saw ties their roots together, and those ties form the next, much smaller graph.
 by hash, so even a long chain shrinks to about half at every level.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baudbook.operators.chunks import CHUNK_ROWS, map_chunks
 from baudbook.operators.joins import join_lookup
-from baudbook.storage.scratch import materialize
-
-# Edges that a task holds in memory at a time.
-_CHUNK_EDGES = 1_000_000
-
-_Batches = Iterator[pa.RecordBatch]
+from baudbook.storage.scratch import materialize, materialize_and_test
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_ROWS) -> DataFrame:
     """Label every `node` of undirected edges (`source`, `target`) with its `component`.
 
     The label is an arbitrary node of the component. Nodes may be of any atomic type, but not null.
     """
-    levels = []
-    while True:
-        links = materialize(_contract(edges, len(levels), chunk_edges))
+    levels, any_ties = [], True
+    while any_ties:
         # A node has at most one root per chunk, however many edges it has.
-        roots = links.groupBy("node").agg(F.collect_set("root").alias("roots"))
-        levels.append(links.groupBy("node").agg(F.min("root").alias("component")))
-        edges = (
-            roots.select(F.array_min("roots").alias("source"), "roots")
-            .select("source", F.explode("roots").alias("target"))
-            .where(F.col("source") != F.col("target"))
-            .distinct()
+        roots = (
+            _contract(edges, len(levels), chunk_edges)
+            .groupBy("node")
+            .agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         )
-        if edges.isEmpty():
-            break
+        level, any_ties = materialize_and_test(roots, F.size("roots") > 1)
+        levels.append(level.drop("roots"))
+        edges = _proper_edges(level.select("component", F.explode("roots")))
     labels = levels.pop()
     for finer in reversed(levels):
-        coarser = materialize(labels.toDF("component", "merged"))
-        labels = join_lookup(finer, coarser, ["component"], "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
+        labels = materialize(_relabel(finer, labels))
     return labels
 
 
-def summarise_clusters(rows: DataFrame, keys: tuple[str, str], *aggregates: Column) -> DataFrame:
-    """Add aggregates over all rows that chains of shared keys link; null for a row without keys.
+def summarise_clusters(rows: DataFrame, node: str, link: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows that are chained together by an equal `node` or `link`.
 
-    The graph has the keys as its nodes and each row as an edge between its two, so a key that
-    millions of rows share adds no edge between them.
+    A null links nothing, and a row without a `node` is in no cluster. Every node is tied only to
+    the least node that shares a link with it, so a link of a million rows forms no pairs.
     """
-    first, second = keys
-    rows = materialize(rows.withColumn("node", F.coalesce(first, second)))
-    edges = rows.select(F.col("node").alias("source"), F.coalesce(second, first).alias("target"))
-    labels = materialize(connected_components(edges.dropna().distinct()))
-    labelled = join_lookup(rows, labels, ["node"], "left")
+    rows = materialize(rows.withColumnRenamed(node, "component"))
+    shared_links = (
+        rows.where(F.col(link).isNotNull())
+        .groupBy(link)
+        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .where("least != greatest")
+        .drop("greatest")
+    )
+    ties = join_lookup(rows, materialize(shared_links), [link]).select("component", "least")
+    labelled = _relabel(rows.drop(link), connected_components(_proper_edges(ties)))
     clusters = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(*aggregates)
-    summarised = join_lookup(labelled, materialize(clusters), ["component"], "left")
-    return summarised.drop("node", "component")
+    return join_lookup(labelled, materialize(clusters), ["component"], "left").drop("component")
+
+
+def _proper_edges(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF("source", "target").where("source != target").distinct()
+
+
+def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace each `component` by the label that it has as a node of a coarser graph, if any."""
+    joined = join_lookup(rows, labels.toDF("component", "_merged"), ["component"], "left")
+    return joined.withColumn("component", F.coalesce("_merged", "component")).select(*rows.columns)
 
 
 def _contract(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
@@ -74,36 +76,22 @@ def _contract(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
     ranked = both_ways.hint("rebalance", "source").withColumns(
         {f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in ("source", "target")}
     )
-    return ranked.mapInArrow(_local_roots(chunk_edges), f"node {node_type}, root {node_type}")
-
-
-def _local_roots(chunk_edges: int) -> Callable[[_Batches], _Batches]:
-    """Build the task function. It is self-contained, so executors need not have this package."""
-
-    def contract(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        ends = pa.concat_arrays([chunk["source"], chunk["target"]]).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        rank = np.empty(len(ends.dictionary), np.int64)
-        rank[codes] = np.concatenate([chunk["source_rank"], chunk["target_rank"]])
-        by_rank = np.argsort(rank)
-        sources, targets = np.argsort(by_rank)[codes].reshape(2, -1)
-        root = np.arange(len(rank))
-        while (root[sources] != root[targets]).any():
-            lower, higher = np.sort([root[sources], root[targets]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
-        nodes = ends.dictionary.take(by_rank)
-        return pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-    def contract_in_chunks(batches: _Batches) -> _Batches:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= chunk_edges:
-                yield contract(pa.concat_batches(held))
-                held = []
-        if held:
-            yield contract(pa.concat_batches(held))
-
-    return contract_in_chunks
+    return map_chunks(ranked, _local_roots, f"node {node_type}, root {node_type}", chunk_edges)
+
+
+def _local_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Give each node of a chunk the node of least rank that it is connected to in the chunk."""
+    ends = pa.concat_arrays([edges["source"], edges["target"]]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    rank = np.empty(len(ends.dictionary), np.int64)
+    rank[codes] = np.concatenate([edges["source_rank"], edges["target_rank"]])
+    by_rank = np.argsort(rank)
+    sources, targets = np.argsort(by_rank)[codes].reshape(2, -1)
+    root = np.arange(len(rank))
+    while (root[sources] != root[targets]).any():
+        lower, higher = np.sort([root[sources], root[targets]], axis=0)
+        np.minimum.at(root, higher, lower)
+        while (root[root] != root).any():
+            root = root[root]
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})

@@ -1,4 +1,4 @@
-"""Pairs of similar token sets, found through MinHash buckets and then measured exactly."""
+"""Pairs of texts with similar trigrams, found through MinHash buckets and then measured exactly."""
 
 import math
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from baudbook.functions.text import trigrams
 from baudbook.operators.joins import join_lookup
 from baudbook.storage.scratch import materialize, materialize_and_test
 
@@ -16,87 +17,103 @@ _HASHES_PER_BAND = 7
 _MISS_CHANCE = 0.003
 _SEED = 1
 
+_CODE_POINT_BITS = 21
+# The shifts and multipliers of the SplitMix64 bit mixer.
+_MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def similar_pairs(
-    sets: DataFrame, scope: Sequence[str], threshold: float, crowded_bucket: int = 64
+    texts: DataFrame, scope: Sequence[str], threshold: float, crowded_bucket: int = 64
 ) -> DataFrame:
-    """Pair rows (`id`, `tokens`) of one scope whose Jaccard `similarity` reaches a threshold.
+    """Pair rows (`id`, `text`) of one scope whose trigrams reach a Jaccard `similarity`.
 
-    `tokens` is a non-empty array without repeats. `left_id` is less than `right_id`.
+    A text has three code points at least. `left_id` is less than `right_id`.
 
-    A bucket with more than `crowded_bucket` rows is divided further by the rarest tokens of its
-    rows, which loses no qualifying pair (Chaudhuri et al., "A Primitive Operator for Similarity
-    Joins in Data Cleaning", ICDE 2006).
+    Only rows that share a bucket are compared. A bucket with more than `crowded_bucket` rows is
+    first divided by the rarest trigrams of its rows, which loses no qualifying pair (Chaudhuri et
+    al., "A Primitive Operator for Similarity Joins in Data Cleaning", ICDE 2006).
     """
     if not 0.5 <= threshold < 1:
         raise ValueError(f"the threshold must be at least 0.5 and below 1, not {threshold}")
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    sets = materialize(sets.withColumn("bands", _band_hashes(F.col("tokens"), bands)))
-    members = sets.select(*scope, "id", F.explode("bands").alias("band")).select(
+    texts = materialize(texts.withColumn("bands", _band_hashes("text", bands)))
+    filed = texts.select(*scope, "id", F.explode("bands").alias("band")).select(
         F.xxhash64("band", *scope).alias("bucket"), "id"
     )
-    crowded, any_crowded = materialize_and_test(
-        members.groupBy("bucket").count().where(F.col("count") > crowded_bucket).select("bucket"),
-        F.lit(True),
+    is_crowded = F.col("count") > crowded_bucket
+    shared, any_crowded = materialize_and_test(
+        filed.groupBy("bucket").count().where(F.col("count") > 1), is_crowded
     )
+    members = materialize(join_lookup(filed, shared, ["bucket"]))
     if any_crowded:
-        crowd = join_lookup(members, crowded, ["bucket"], "left_semi")
-        members = join_lookup(members, crowded, ["bucket"], "left_anti").unionByName(
-            _divide_by_rare_tokens(crowd.join(sets.select("id", "tokens"), "id"), threshold)
-        )
+        crowd = members.where(is_crowded).join(texts.select("id", "text"), "id")
+        divided = materialize(_divide_by_rare_trigrams(crowd, threshold))
+        members = members.where(~is_crowded).drop("count").unionByName(divided)
     candidates = (
-        members.withColumnRenamed("id", "left_id")
-        .join(members.withColumnRenamed("id", "right_id").hint("shuffle_hash"), "bucket")
+        members.select("bucket", F.col("id").alias("left_id"))
+        .join(members.select("bucket", F.col("id").alias("right_id")), "bucket")
         .where(F.col("left_id") < F.col("right_id"))
         .select("left_id", "right_id")
         .distinct()
     )
-    return _measure(candidates, sets, scope).where(F.col("similarity") >= threshold)
+    return _measure(candidates, texts, scope).where(F.col("similarity") >= threshold)
 
 
-def _band_hashes(tokens: Column, bands: int) -> Column:
+def _band_hashes(text: str, bands: int) -> Column:
     """Return one hash per band; numpy does this far faster than Spark's array functions."""
     random = np.random.default_rng(_SEED)
     multipliers = random.integers(2**64, size=(bands, _HASHES_PER_BAND), dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
-    def band_hashes(token_hashes: pa.Array) -> pa.Array:
-        values = token_hashes.flatten().to_numpy().view(np.uint64)
-        offsets = token_hashes.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        hashes = np.zeros((len(starts), bands), np.uint64)
+    def band_hashes(texts: pa.Array) -> pa.Array:
+        values, starts = _trigram_hashes(texts.to_pylist())
+        hashes = np.zeros((bands, len(starts)), np.uint64)
         for (band, _), multiplier in np.ndenumerate(multipliers):
-            hashes[:, band] += np.minimum.reduceat(values * multiplier, starts)
+            hashes[band] += np.minimum.reduceat(values * multiplier, starts)
         bounds = np.arange(len(starts) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(bounds, hashes.ravel().view(np.int64))
+        return pa.ListArray.from_arrays(bounds, hashes.T.ravel().view(np.int64))
+
+    return band_hashes(text)
+
 
-    return band_hashes(F.transform(tokens, lambda token: F.xxhash64(token)))
+def _trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the trigrams of all texts in a row, and tell at which index those of each begin."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    packed = points[:-2] << 2 * _CODE_POINT_BITS | points[1:-1] << _CODE_POINT_BITS | points[2:]
+    ends = np.cumsum([len(text) for text in texts])[:-1]
+    values = np.delete(packed, np.concatenate([ends - 2, ends - 1]))
+    for shift, multiplier in _MIX_STEPS:
+        values = (values ^ values >> shift) * np.uint64(multiplier)
+    return values, np.concatenate([[0], ends]) - 2 * np.arange(len(texts))
 
 
-def _divide_by_rare_tokens(members: DataFrame, threshold: float) -> DataFrame:
-    """File each member under so many of its rarest tokens that a similar set must share one."""
-    tokens = members.select(
-        "bucket", "id", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
+def _divide_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
+    """File each member under so many of its rarest trigrams that a similar text must share one."""
+    grams = members.withColumn("grams", trigrams("text")).select(
+        "bucket", "id", F.size("grams").alias("size"), F.explode("grams").alias("gram")
     )
-    frequency = materialize(tokens.groupBy("bucket", "token").count())
-    rarity = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("count", "token"))
+    frequency = materialize(grams.groupBy("bucket", "gram").count())
+    rarity = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("count", "gram"))
     least_shared = F.ceil(F.col("size") * threshold - 1e-9)
     return (
-        join_lookup(tokens, frequency, ["bucket", "token"])
+        join_lookup(grams, frequency, ["bucket", "gram"])
         .withColumn("rarity", rarity)
         .where((F.col("rarity") <= F.col("size") - least_shared + 1) & (F.col("count") > 1))
-        .select(F.xxhash64("bucket", "token").alias("bucket"), "id")
+        .select(F.xxhash64("bucket", "gram").alias("bucket"), "id")
     )
 
 
-def _measure(candidates: DataFrame, sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _measure(candidates: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:
     def side(name: str) -> DataFrame:
-        return sets.select(*scope, F.col("id").alias(f"{name}_id"), F.col("tokens").alias(name))
+        return texts.select(*scope, F.col("id").alias(f"{name}_id"), F.col("text").alias(name))
 
+    both_sets = F.struct(trigrams("left").alias("left"), trigrams("right").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     similarity = shared / (F.size("left") + F.size("right") - shared)
     return (
         candidates.join(side("left"), "left_id")
         .join(side("right"), ["right_id", *scope])
+        # As the output of a generator the sets are built once, not at each place that uses them.
+        .select("left_id", "right_id", *scope, F.inline(F.array(both_sets)))
         .select("left_id", "right_id", *scope, similarity.alias("similarity"))
     )

@@ -10,6 +10,8 @@ from baudbook.session import BROADCAST_BYTES, size_limit
 
 # Bytes that a value costs in a hash table besides its content.
 _VALUE_OVERHEAD = 16
+# How much larger than its files a table is allowed to turn out once it is decompressed.
+_FILE_EXPANSION = 32
 
 
 def join_lookup(
@@ -17,11 +19,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a table that has few rows per key; `how` is inner, left, semi or anti.
 
-    The lookup is measured first, so materialize one that is costly to compute. A small lookup is
-    broadcast. A large one is joined through a shuffle in which the hot keys of `rows` are
-    salted. Keys must have the same types on both sides.
+    The lookup's size is checked first, so materialize one that is costly to compute. A small
+    lookup is broadcast. A large one is joined through a shuffle in which the hot keys of `rows`
+    are salted. Keys must have the same types on both sides.
     """
-    if _measure_bytes(lookup) <= size_limit(rows.sparkSession, BROADCAST_BYTES):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     is_hot = None if rows.isStreaming else find_hot_groups(rows, keys)
     if is_hot is None:
@@ -30,7 +32,18 @@ def join_lookup(
     return salted.drop(SALT)
 
 
-def _measure_bytes(table: DataFrame) -> int:
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Go by the size of the files where that is far below the limit, else measure the rows."""
+    limit = size_limit(table.sparkSession, BROADCAST_BYTES)
+    return _stored_bytes(table) * _FILE_EXPANSION < limit or _measured_bytes(table) <= limit
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """Return the optimizer's size of a table, which is huge where it does not know the source."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured_bytes(table: DataFrame) -> int:
     sizes = [
         F.coalesce(F.octet_length(table[column].cast("string")), F.lit(0)) + _VALUE_OVERHEAD
         for column in table.columns

@@ -1,41 +1,50 @@
 """Walks over directed graphs. Every step is written out, so a lost executor costs one step."""
 
+import heapq
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from baudbook.operators.chunks import CHUNK_ROWS, map_chunks
 from baudbook.operators.joins import join_lookup
 from baudbook.storage.scratch import materialize, materialize_and_test
 
-# Levels after which the visited nodes are gathered in one table and used edges are dropped.
-_TIDY_EVERY = 16
+_OFFER = pa.schema({"node": pa.string(), "depth": pa.int32(), "origin": pa.string()})
 
 
-def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Search breadth first along edges (`source`, `target`) from all `origins` (`node`) at once.
+def nearest_origin(
+    edges: DataFrame, origins: DataFrame, chunk_edges: int = CHUNK_ROWS
+) -> DataFrame:
+    """Search along edges (`region`, `source`, `target`) from all `origins` (`node`) at once.
 
-    Returns every reachable `node` with its `depth` and its least `origin` at that depth.
+    Returns every reachable `node`, a text, with its least `depth` and least `origin` at that depth.
+
+    In each step the tasks search as far as the edges they hold allow, starting from the nodes that
+    the last step improved. The edges of a `region` are held together unless they are too many. If
+    most paths stay within one, the steps are few however deep the graph is.
     """
     edges = materialize(edges)
-    frontier, found = materialize_and_test(
-        origins.select("node", F.lit(0).alias("depth"), F.col("node").alias("origin")), F.lit(True)
+    improved, any_improved = F.col("improved"), True
+    reached = materialize(
+        origins.selectExpr("node", "0 AS depth", "node AS origin", "true AS improved")
     )
-    visited, depth = frontier, 0
-    while found:
-        depth += 1
-        # Both sides are written tables: Spark broadcasts a small frontier and splits a hub.
-        reached = (
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.min("depth") + 1).alias("depth"), F.min("origin").alias("origin"))
+    while any_improved:
+        starts = reached.where(improved).select(F.col("node").alias("source"), "depth", "origin")
+        held = join_lookup(edges, starts, ["source"], "left").hint("rebalance", "region")
+        offers = map_chunks(
+            held.drop("region"), _search, "node string, depth int, origin string", chunk_edges
+        )
+        best = (
+            reached.withColumn("improved", F.lit(False))
+            .unionByName(offers.withColumn("improved", F.lit(True)))
+            .groupBy("node")
+            .agg(F.min(F.struct("depth", "origin", improved)).alias("best"))
         )
-        frontier, found = materialize_and_test(reached.join(visited, "node", "anti"), F.lit(True))
-        visited = visited.unionByName(frontier)
-        if depth % _TIDY_EVERY == 0:
-            visited = materialize(visited)
-            edges = materialize(edges.join(visited, F.col("target") == F.col("node"), "anti"))
-    return visited
+        reached, any_improved = materialize_and_test(best.select("node", "best.*"), improved)
+    return reached.drop("improved")
 
 
 def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -45,7 +54,7 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
     covered, so a chain of n pointers takes about log2(n) steps.
     """
     paths = pointers.select(*scope, "node", "target", F.lit(1).alias("hops"))
-    paths, moved = materialize_and_test(paths, F.lit(True))
+    paths, moved = materialize_and_test(paths)
     while moved:
         onward = paths.select(
             *scope, F.col("node").alias("target"), F.struct("target", "hops").alias("onward")
@@ -59,3 +68,21 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
         )
         paths, moved = materialize_and_test(advanced, F.col("moved"))
     return paths.drop("moved")
+
+
+def _search(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Run Dijkstra's search on a chunk of edges, from those whose source has a `depth`."""
+    targets_of, queue = defaultdict(list), []
+    columns = edges.select(["source", "target", "depth", "origin"]).to_pydict()
+    for source, target, depth, origin in zip(*columns.values()):
+        targets_of[source].append(target)
+        if depth is not None:
+            heapq.heappush(queue, (depth + 1, origin, target))
+    offers = {}
+    while queue:
+        depth, origin, node = heapq.heappop(queue)
+        if node not in offers:
+            offers[node] = {"node": node, "depth": depth, "origin": origin}
+            for target in targets_of[node]:
+                heapq.heappush(queue, (depth + 1, origin, target))
+    return pa.RecordBatch.from_pylist(list(offers.values()), _OFFER)

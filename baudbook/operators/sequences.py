@@ -1,8 +1,9 @@
-"""Previous value, next value and running total in ordered groups of any size.
+"""Previous value, next value and running number in ordered groups of any size.
 
-A window function sends a whole group to one task. Here a group is cut into consecutive slices.
-The window runs inside each slice, and one summary row per slice carries over what the slices
-before it hold. The result is exactly that of the plain window.
+A window function sends a whole group to one task. Here a hot group is cut into consecutive
+slices. The window runs inside each slice, and one summary row per slice carries over what the
+slices before it hold. The result is exactly that of the plain window, which is all that runs
+when no group is hot.
 """
 
 from __future__ import annotations
@@ -51,7 +52,10 @@ _TOTAL = _Scan(
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `keys`, which are never null, and ordered without ties by `order`."""
+    """Rows grouped by `keys`, which are never null, and ordered without ties by `order`.
+
+    `slices` name the columns that divide hot groups, coarsest first. They are null elsewhere.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
@@ -60,14 +64,28 @@ class Sequences:
 
     @classmethod
     def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Sequences:
-        """Order rows by a whole number, such as a line number, and slice by its high bits."""
-        slices = {f"_slice_{bits}": F.shiftright(position, bits) for bits in _SLICE_BITS}
+        """Order rows by a whole number, such as a line number, whose high bits give the slices."""
+        is_hot = find_hot_groups(rows, keys)
+        if is_hot is None:
+            return cls(rows, keys, [position])
+        slices = {
+            f"_slice_{bits}": F.when(is_hot, F.shiftright(position, bits)) for bits in _SLICE_BITS
+        }
         return cls(rows.withColumns(slices), keys, [position], list(slices))
 
     @classmethod
-    def by_sort(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Order rows by any columns. Only groups found to be hot are sliced, by range."""
-        is_hot = find_hot_groups(rows, keys)
+    def by_sort(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        aggregated_from: DataFrame | None = None,
+    ) -> Sequences:
+        """Order rows by any columns; hot groups are sliced by range.
+
+        If the rows were `aggregated_from` another table, hot groups are cheaper to find in that.
+        """
+        is_hot = find_hot_groups(rows if aggregated_from is None else aggregated_from, keys)
         if is_hot is None:
             return cls(rows, keys, order)
         ranged = rows.where(is_hot).repartitionByRange(*keys, *order)
@@ -90,10 +108,6 @@ class Sequences:
         rows = self._scan(name, step, _TOTAL)
         return replace(self, rows=rows.withColumn(name, F.coalesce(name, F.lit(0)) + 1))
 
-    def where(self, condition: Column) -> Sequences:
-        """Keep the rows that meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
-
     def to_frame(self) -> DataFrame:
         """Return the rows with the columns that were added."""
         return self.rows.drop(*self.slices)
@@ -109,10 +123,12 @@ class Sequences:
         if not self.slices:
             return within_slices
         *coarser, finest = self.slices
+        # A plain number, unlike a struct, can be aggregated without a sort.
+        order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
             self.rows.where(F.col(finest).isNotNull())
             .groupBy(*group)
-            .agg(scan.summarise(value, F.struct(*self.order)).alias("_summary"))
+            .agg(scan.summarise(value, order).alias("_summary"))
         )
         carry = f"_carry{finest}"
         carries = (

@@ -11,18 +11,25 @@ SALT = "_salt"
 
 # Any further group holds less than 1/10,000 of the rows, and is processed like a small one.
 _MOST_HOT_GROUPS = 10_000
+# Group sizes are judged from a sample in which a group right at the limit has this many rows.
+_SAMPLED_AT_LIMIT = 1_000
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a condition on `keys` that holds in oversized groups, or None if there are none.
 
-    The answer only steers how work is divided, so a hash collision does no harm.
+    The answer only steers how work is divided. Results are the same whether or not a group is
+    taken for hot, so neither the luck of the sample nor a hash collision can change them.
     """
+    limit = size_limit(rows.sparkSession, HOT_GROUP_ROWS)
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = F.xxhash64(F.lit(0), *keys)
     largest = (
-        rows.groupBy(group.alias("group"))
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(group.alias("group"))
         .count()
-        .where(F.col("count") > size_limit(rows.sparkSession, HOT_GROUP_ROWS))
+        .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
         .take(_MOST_HOT_GROUPS)
     )
@@ -30,8 +37,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Deal hot rows out over the values of `SALT`, by content so that a retried task agrees."""
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_salt_count(rows))).cast("int")
+    """Deal hot rows out over the values of `SALT` by the partition that they lie in.
+
+    That spreads exact copies as well, and a task that is run again deals its rows the same way.
+    """
+    salt = F.spark_partition_id() % _salt_count(rows)
     return rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
 
 
@@ -41,5 +51,14 @@ def with_every_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, before costly work on each row.
+
+    Text compresses so well that one split can hold minutes of work. A large scan is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def _salt_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -22,7 +22,7 @@ def changed_boards(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     def last_record(on_side: Column) -> Column:
         return F.max_by(F.struct(*DETAIL_FIELDS), F.when(on_side, F.col("close_line")))
 
-    old, new = F.col("old"), F.col("new")
+    old, new, is_later = F.col("old"), F.col("new"), F.col("is_later")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     differing = [
         F.when((kind == "changed") & ~old[field].eqNullSafe(new[field]), field)
@@ -30,7 +30,7 @@ def changed_boards(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     ]
     return (
         records.groupBy("later_file_id", "phone", "previous_file_id")
-        .agg(last_record(~F.col("is_later")).alias("old"), last_record(F.col("is_later")).alias("new"))
+        .agg(last_record(~is_later).alias("old"), last_record(is_later).alias("new"))
         .where(~old.eqNullSafe(new))
         .select(
             F.col("later_file_id").alias("file_id"),
@@ -77,9 +77,8 @@ def repeated_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
 def _sides(pairs: DataFrame) -> DataFrame:
     """Give each pair a row for either file, so that one pass over the files serves both sides."""
     side = F.stack(F.lit(2), "file_id", F.lit(True), "previous_file_id", F.lit(False))
-    return pairs.select(
-        F.col("file_id").alias("later_file_id"), "previous_file_id", side.alias("file_id", "is_later")
-    )
+    later = F.col("file_id").alias("later_file_id")
+    return pairs.select(later, "previous_file_id", side.alias("file_id", "is_later"))
 
 
 def _files_that_differ(pairs: DataFrame, lines: DataFrame) -> DataFrame:

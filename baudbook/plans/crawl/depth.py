@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from baudbook.functions.urls import host
+from baudbook.operators.joins import join_lookup
 from baudbook.operators.paths import nearest_origin
 from baudbook.plans.crawl.manifest import scan_pages
+from baudbook.storage.scratch import materialize
 
 ANY_LINK = r'href="([^"]*)"'
 FRONT_PAGE_ENDING = "/index.html"
@@ -15,12 +18,13 @@ def crawl_depth(pages: DataFrame) -> DataFrame:
 
     A link counts if any fetch of a page holds it and it equals a fetched url exactly.
     """
-    fetched = pages.select(F.col("url").alias("node")).distinct()
+    fetched = materialize(pages.select(F.col("url").alias("node")).distinct())
     links = (
         scan_pages(pages, ANY_LINK, "target")
         .select(F.col("url").alias("source"), "target")
         .distinct()
-        .join(fetched.withColumnRenamed("node", "target"), "target", "left_semi")
     )
+    links = join_lookup(links, fetched.toDF("target"), ["target"], "left_semi")
+    links = links.withColumn("region", host("source"))
     reached = nearest_origin(links, fetched.where(F.col("node").endswith(FRONT_PAGE_ENDING)))
     return fetched.join(reached, "node", "left").toDF("url", "depth", "front_url")

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from baudbook.plans.crawl import changes, depth, downloads, manifest
 from baudbook.sinks.tables import write_table
 from baudbook.sources.tables import read_table, read_tables
-from baudbook.storage.scratch import materialize, scratch_path
+from baudbook.storage.scratch import materialize, output_path
 
 
-def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the list of listing files that the fetched index pages name, for the downloader."""
     targets = manifest.listing_manifest(read_table(spark, data_dir, "index_pages"))
-    return write_table(targets, scratch_path(spark, "manifest"), "json")
+    return write_table(targets, output_path(spark, output_dir, "manifest"), "json")
 
 
 def page_link_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +21,14 @@ def page_link_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.link_manifest(read_table(spark, data_dir, "pages"))
 
 
-def download_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare the listings asked for with those downloaded, and write the retry list."""
     pages, attempts = read_tables(spark, data_dir, "index_pages", "downloads")
     reconciled = materialize(downloads.reconcile(pages, attempts))
-    write_table(downloads.retry_list(reconciled), scratch_path(spark, "retry-list"), "json")
+    path = output_path(spark, output_dir, "retry_list")
+    write_table(downloads.retry_list(reconciled), path, "json")
     return reconciled
 
 

@@ -40,8 +40,11 @@ class CurrentBoards:
     def start_changes(self, batch: str) -> DataFrame:
         """Return the starts that a merged batch brought (`starts` 1) and took away (-1)."""
         change = F.stack(F.lit(2), "start_year", F.lit(1), "replaced_start", F.lit(-1))
-        changes = self._table.read_batch(batch).select("phone", change.alias("start_year", "starts"))
-        return changes.where(F.col("start_year").isNotNull())
+        return (
+            self._table.read_batch(batch)
+            .select("phone", change.alias("start_year", "starts"))
+            .where(F.col("start_year").isNotNull())
+        )
 
     def read(self) -> DataFrame:
         """Return each phone's record, with the `outcome` of the feed: inserted, updated or kept."""

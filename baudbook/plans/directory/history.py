@@ -56,7 +56,7 @@ def versions(observations: DataFrame) -> DataFrame:
     )
     is_last_of_version = ~F.col("details").eqNullSafe(F.col("next.details"))
     return (
-        Sequences.by_sort(kept, ["phone"], ["collected_at"])
+        Sequences.by_sort(kept, ["phone"], ["collected_at"], aggregated_from=observations)
         .with_next("next", F.struct("collected_at", "details"))
         .with_number("version_no", step_after=is_last_of_version)
         .to_frame()

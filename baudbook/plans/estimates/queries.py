@@ -6,7 +6,7 @@ from baudbook.plans.estimates import phones, records
 from baudbook.plans.reports.enrichment import read_located
 from baudbook.sinks.tables import write_table
 from baudbook.sources.tables import read_table
-from baudbook.storage.scratch import scratch_path
+from baudbook.storage.scratch import output_path
 
 
 def approx_distinct_phones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,10 +14,12 @@ def approx_distinct_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return phones.distinct_phones(read_located(spark, data_dir))
 
 
-def approx_feed_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_reach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per day of the feed, and estimate daily, weekly and total reach from those."""
     sketches = phones.daily_sketches(read_table(spark, data_dir, "record_feed"))
-    return phones.reach(write_table(sketches, scratch_path(spark, "daily-sketches")))
+    return phones.reach(write_table(sketches, output_path(spark, output_dir, "daily_sketches")))
 
 
 def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,31 @@
 """What the parser loses or misplaces without a word, made visible."""
 
-import functools
-import operator
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baudbook.functions.aggregates import ordered_list
 from baudbook.functions.boards import PHONE_PATTERN, area_code
+from baudbook.functions.logic import any_of
 from baudbook.functions.text import all_matches, first_match, line_shape
 from baudbook.operators.joins import join_lookup
 from baudbook.plans.crawl.manifest import LISTING_NAME
-from baudbook.plans.listings.parser import (
-    closed_block_lines,
-    field_settings,
-    parse_lines,
-    with_close_line,
+from baudbook.plans.listings.parser import field_settings, parse_lines, with_close_line
+from baudbook.plans.listings.patterns import (
+    LISTING_PATTERNS,
+    PHONE_LINE,
+    is_separator,
+    sets_a_field,
 )
-from baudbook.plans.listings.patterns import LISTING_PATTERNS, PHONE_LINE, is_separator
+from baudbook.schema import RECORD_FIELDS
 from baudbook.storage.scratch import materialize
 
 
 def loss_per_file(lines: DataFrame) -> DataFrame:
     """Account for each file's phone lines: made a record, overwritten, or left in the tail."""
     blocks = (
-        with_close_line(lines)
+        with_close_line(lines.withColumn("is_phone", PHONE_LINE.test(F.col("line"))))
         .groupBy("file_id", "close_line")
-        .agg(
-            F.count("*").alias("lines"), F.count_if(PHONE_LINE.test(F.col("line"))).alias("phones")
-        )
+        .agg(F.count("*").alias("lines"), F.count_if("is_phone").alias("phones"))
     )
     is_tail = F.col("close_line").isNull()
     is_record = ~is_tail & (F.col("phones") > 0)
@@ -48,21 +45,10 @@ def overwritten_values(lines: DataFrame) -> DataFrame:
     Only the lost values are gathered, so a huge block without a phone or an end costs no memory.
     """
     field = ["file_id", "close_line", "field_name"]
-    settings = materialize(field_settings(closed_block_lines(lines)))
-    block = Window.partitionBy("file_id", "close_line")
-    disputed = (
-        settings.groupBy(*field)
-        .agg(
-            F.max_by("field_value", "line_no").alias("kept_value"),
-            (F.min("field_value") != F.max("field_value")).alias("disputed"),
-        )
-        .where(F.col("disputed") | (F.col("field_name") == "phone"))
-        .withColumn("is_record", F.bool_or(F.col("field_name") == "phone").over(block))
-        .where("disputed AND is_record")
-        .select(*field, "kept_value")
-    )
+    settings = materialize(field_settings(_records_with_repeats(with_close_line(lines))))
+    kept = settings.groupBy(*field).agg(F.max_by("field_value", "line_no").alias("kept_value"))
     return (
-        join_lookup(settings, materialize(disputed), field)
+        join_lookup(settings, kept, field)
         .where(F.col("field_value") != F.col("kept_value"))
         .groupBy(*field, "kept_value")
         .agg(ordered_list("field_value", "line_no").alias("lost_values"))
@@ -71,11 +57,12 @@ def overwritten_values(lines: DataFrame) -> DataFrame:
 
 def phones_without_record(lines: DataFrame) -> DataFrame:
     """Find the phone numbers that a file mentions anywhere and that none of its records has."""
+    recorded = _record_phones(lines).select("file_id", "phone").distinct()
     return (
         lines.select("file_id", "line_no", F.explode(all_matches("line", PHONE_PATTERN, 0)))
         .groupBy("file_id", F.col("col").alias("phone"))
         .agg(F.count("*").alias("mentions"), F.min("line_no").alias("first_line"))
-        .join(_record_phones(lines).select("file_id", "phone").distinct(), ["file_id", "phone"], "anti")
+        .join(recorded, ["file_id", "phone"], "left_anti")
     )
 
 
@@ -98,10 +85,9 @@ def misfiled(downloads: DataFrame, lines: DataFrame, lookup: DataFrame) -> DataF
 def unparsed_shapes(lines: DataFrame, top: int = 100) -> DataFrame:
     """Rank the most common shapes among the lines that no pattern understands."""
     line = F.col("line")
-    understood = functools.reduce(operator.or_, [pattern.test(line) for pattern in LISTING_PATTERNS])
     order = [F.desc("line_count"), F.asc("shape")]
     return (
-        lines.where((line != "") & ~is_separator() & ~understood)
+        lines.where((line != "") & ~is_separator() & ~sets_a_field())
         .groupBy(line_shape(line).alias("shape"))
         .agg(F.count("*").alias("line_count"), F.count_distinct("file_id").alias("file_count"))
         .orderBy(*order)
@@ -111,6 +97,22 @@ def unparsed_shapes(lines: DataFrame, top: int = 100) -> DataFrame:
     )
 
 
+def _records_with_repeats(lines: DataFrame) -> DataFrame:
+    """Keep the lines of the few records in which several lines may set the same field."""
+    line, block = F.col("line"), ["file_id", "close_line"]
+
+    def may_set(field: str) -> Column:
+        return any_of(each.screen(line) for each in LISTING_PATTERNS if field in each.fields)
+
+    has_repeat = any_of(F.count_if(may_set(field)) > 1 for field in RECORD_FIELDS)
+    wanted = (
+        lines.groupBy(*block)
+        .agg((F.bool_or(PHONE_LINE.test(line)) & has_repeat).alias("wanted"))
+        .where("wanted AND close_line IS NOT NULL")
+    )
+    return join_lookup(lines, materialize(wanted.select(*block)), block, "left_semi")
+
+
 def _record_phones(lines: DataFrame) -> DataFrame:
     """Parse phones alone, which keeps all other lines out of the shuffle."""
     relevant = lines.where(is_separator() | PHONE_LINE.screen(F.col("line")))

@@ -66,8 +66,7 @@ class RecordStore:
         new_files, any_new = materialize_and_test(
             lines.groupBy("file_id")
             .agg(F.count("*").alias("line_count"))
-            .join(read_folders(self._spark, notes, _NOTE_SCHEMA), "file_id", "left_anti"),
-            F.lit(True),
+            .join(read_folders(self._spark, notes, _NOTE_SCHEMA), "file_id", "left_anti")
         )
         if any_new:
             for in_batch in equal_ranges(new_files, F.col("file_id"), batches):

@@ -8,7 +8,6 @@ from baudbook.plans.listings.parser import parse_lines
 from baudbook.sinks.files import write_files
 from baudbook.sinks.records import append_records
 from baudbook.sources.text_files import read_lines
-from baudbook.storage.scratch import materialize
 
 OUTPUT_FOLDER = "parsed_records"
 
@@ -24,6 +23,6 @@ def parse_folder(spark: SparkSession, path: str) -> DataFrame:
     Files that are no listings, such as index pages, hold no separator and so give no records.
     """
     lines = read_lines(spark, path).where(~F.col("file_path").startswith(f"{OUTPUT_FOLDER}/"))
-    records = materialize(parse_lines(lines, file="file_path"))
+    records = parse_lines(lines, file="file_path")
     append_records(records, f"{path}/{OUTPUT_FOLDER}")
     return records

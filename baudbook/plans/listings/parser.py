@@ -4,13 +4,13 @@ Lines are (`file_id`, `line_no`, `line`) in any stored order. A long file is wor
 so neither the size of a file nor that of a block limits the parallelism.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.functions.aggregates import last_known
 from baudbook.functions.boards import has_phone
+from baudbook.operators.blocks import settle_blocks
 from baudbook.operators.sequences import Sequences
 from baudbook.plans.listings.patterns import (
     LISTING_PATTERNS,
@@ -30,35 +30,30 @@ def parse_lines(
 
     Per field the block's last setting wins. Lines after a file's last separator are dropped.
     Other `patterns` may set further fields, but one of them must set `phone`.
+    The records are computed at once and stored, so they can be used any number of times.
     """
-    values = field_values(patterns)
-    fields = [field for field in dict.fromkeys([*RECORD_FIELDS, *values]) if field in values]
-    settings = closed_block_lines(lines, file).withColumns(values)
-    return settle_blocks(settings, file, fields).where(has_phone())
+    settings = field_values(patterns)
+    return records_among(settle_blocks(lines, [file], "line_no", is_separator(), settings))
+
 
+def records_among(blocks: DataFrame) -> DataFrame:
+    """Keep the settled blocks that are records."""
+    records = blocks.where(F.col("closed") & has_phone()).drop("closed")
+    return records.withColumnRenamed("line_no", "close_line")
 
-def with_close_line(lines: DataFrame, file: str = "file_id") -> DataFrame:
+
+def with_close_line(lines: DataFrame) -> DataFrame:
     """Add `close_line`: the `line_no` of the separator that ends the line's block, if one does."""
-    separator_line = F.when(is_separator(), F.col("line_no"))
+    marked = lines.withColumn("_separator", F.when(is_separator(), F.col("line_no")))
     return (
-        Sequences.by_position(lines, [file], "line_no")
-        .with_next("close_line", separator_line)
+        Sequences.by_position(marked, ["file_id"], "line_no")
+        .with_next("close_line", F.col("_separator"))
         .to_frame()
-        .withColumn("close_line", F.coalesce(separator_line, "close_line"))
+        .withColumn("close_line", F.coalesce("_separator", "close_line"))
+        .drop("_separator")
     )
 
 
-def closed_block_lines(lines: DataFrame, file: str = "file_id") -> DataFrame:
-    """Return the lines that lie in a closed block, without the separators, with `close_line`."""
-    return with_close_line(lines, file).where(F.col("line_no") < F.col("close_line"))
-
-
-def settle_blocks(settings: DataFrame, file: str, fields: Iterable[str]) -> DataFrame:
-    """Reduce the lines of each block to the last value they set for each field."""
-    last_settings = [last_known(field, F.col("line_no")) for field in fields]
-    return settings.groupBy(file, "close_line").agg(*last_settings)
-
-
 def field_settings(
     lines: DataFrame, patterns: Sequence[FieldPattern] = LISTING_PATTERNS
 ) -> DataFrame:
@@ -75,12 +70,9 @@ def field_settings(
 
 def index_blocks(lines: DataFrame) -> DataFrame:
     """Number the blocks of each file from 1 and tell where they lie and whether they are closed."""
+    marked = lines.select("file_id", "line_no", is_separator().alias("closes"))
     return (
-        Sequences.by_position(
-            lines.select("file_id", "line_no", is_separator().alias("closes")),
-            ["file_id"],
-            "line_no",
-        )
+        Sequences.by_position(marked, ["file_id"], "line_no")
         .with_number("block_no", step_after=F.col("closes"))
         .to_frame()
         .groupBy("file_id", "block_no")

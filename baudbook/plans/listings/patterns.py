@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from baudbook.functions.logic import any_of
 from baudbook.functions.text import first_match, matches, strip, whole
+from baudbook.schema import RECORD_FIELDS
 
 SEPARATOR = "-" * 14 + "+" + "-" * 59
 
@@ -61,7 +63,9 @@ def _contains(text: str) -> Callable[[Column], Column]:
 PHONE_LINE = FieldPattern(r".(\d{3}-\d{3}-\d{4}).*\| (.*)", ("phone", "name"), _has_phone_dash)
 LISTING_PATTERNS = (
     PHONE_LINE,
-    FieldPattern(r".*\| (.*), ([A-Z]{2}) .*\(\d{4}(?:-\d{4})?\)", ("city", "state"), _ends_in_years),
+    FieldPattern(
+        r".*\| (.*), ([A-Z]{2}) .*\(\d{4}(?:-\d{4})?\)", ("city", "state"), _ends_in_years
+    ),
     FieldPattern(r".*\((\d{4})\)", ("start_year",), _ends_in_bracket),
     FieldPattern(r".*\((\d{4})-(\d{4})\)", ("start_year", "end_year"), _ends_in_bracket),
     FieldPattern(r".*SOFTWARE \| (.*)", ("software",), _contains("SOFTWARE | ")),
@@ -74,11 +78,19 @@ def is_separator() -> Column:
     return F.col("line") == SEPARATOR
 
 
+def sets_a_field() -> Column:
+    """Tell whether any pattern of the listing format understands `line`."""
+    return any_of(pattern.test(F.col("line")) for pattern in LISTING_PATTERNS)
+
+
 def field_values(patterns: Sequence[FieldPattern] = LISTING_PATTERNS) -> dict[str, Column]:
-    """Return, per field, the stripped value that `line` sets, or null. A later pattern wins."""
+    """Return, per field, the stripped value that `line` sets, or null. A later pattern wins.
+
+    The fields of a record come first and in their usual order.
+    """
     line = F.col("line")
-    extracted: dict[str, list[Column]] = {}
+    extracted: dict[str, list[Column]] = {field: [] for field in RECORD_FIELDS}
     for pattern in patterns:
         for field in pattern.fields:
-            extracted.setdefault(field, []).append(pattern.extract(line, field))
-    return {field: strip(F.coalesce(*reversed(values))) for field, values in extracted.items()}
+            extracted.setdefault(field, []).insert(0, pattern.extract(line, field))
+    return {field: strip(F.coalesce(*values)) for field, values in extracted.items() if values}

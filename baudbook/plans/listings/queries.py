@@ -11,13 +11,13 @@ from baudbook.sinks.records import append_records
 from baudbook.sources.tables import read_table, read_tables
 from baudbook.sources.text_files import read_lines
 from baudbook.storage.drills import DrillStop, stop_at_call
-from baudbook.storage.scratch import materialize, scratch_path
+from baudbook.storage.scratch import output_path, scratch_path
 
 
-def parse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the lines of all listings into records and append them to a JSON-lines folder."""
-    records = materialize(parser.parse_lines(_lines(spark, data_dir)))
-    append_records(records, scratch_path(spark, "records"))
+    records = parser.parse_lines(_lines(spark, data_dir))
+    append_records(records, output_path(spark, output_dir, "records"))
     return records
 
 

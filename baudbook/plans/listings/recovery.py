@@ -3,8 +3,8 @@
 Loose patterns propose candidates in every line. On lines that the strict patterns understand,
 those say which candidates were right, and two things are learned from that:
 
-* layouts: the shape of the text before a true value. A phone opens its line, so one at the end
-  of a remark is not taken, and neither are a phone's last four digits taken for a year;
+* layouts: the shape of a true value and of the text before it. A phone opens its line, so one at
+  the end of a remark is not taken, and neither is a run of clauses taken for a city;
 * values: the area codes, places and years that are in use.
 
 A candidate on another line is scored by both.
@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.functions.boards import area_code
-from baudbook.functions.text import fold, line_shape, matches, non_empty, strip, whole
+from baudbook.functions.text import fold, matches, non_empty, strip, whole
 from baudbook.operators.joins import join_lookup
-from baudbook.plans.listings.patterns import field_values, is_separator
+from baudbook.operators.skew import use_all_cores
+from baudbook.plans.listings.patterns import field_values, is_separator, sets_a_field
 from baudbook.storage.scratch import materialize
 
 # An unseen value in a well-known layout scores just under 0.5, and is kept by default.
@@ -116,14 +117,15 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
     `confirmed` is null where the strict patterns do not set the candidate's field on that line.
     """
-    strict = field_values()
+    parts = {f"{loose.kind}_parts": _parts(loose) for loose in _LOOSE_PATTERNS}
     return (
-        lines.where(~is_separator() & F.col("line").rlike(r"\d{4}|,"))
-        .withColumns(strict | {f"{loose.kind}_parts": _parts(loose) for loose in _LOOSE_PATTERNS})
+        use_all_cores(lines.where(~is_separator()))
+        .where(F.col("line").rlike(r"\d{4}|,"))
+        .withColumns(field_values() | parts)
         .select(
             "file_id",
             "line_no",
-            F.coalesce(*strict).isNotNull().alias("understood"),
+            sets_a_field().alias("understood"),
             F.inline(F.array(*map(_candidate, _LOOSE_PATTERNS))),
         )
         .where(F.col("kind").isNotNull())
@@ -142,9 +144,15 @@ def _candidate(loose: _LoosePattern) -> Column:
     checked_field, checked_value = next(iter(fields.items()))
     candidate = F.struct(
         F.lit(loose.kind).alias("kind"),
-        F.regexp_replace(line_shape(before), r"[\s(]+", "").alias("layout"),
+        _layout(before, checked_value).alias("layout"),
         loose.value_key(fields).alias("value_key"),
         (F.col(checked_field) == checked_value).alias("confirmed"),
         F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values())).alias("fields"),
     )
     return F.when(parts.isNotNull(), candidate)
+
+
+def _layout(before: Column, value: Column) -> Column:
+    """Write words of any script as `a` and numbers as `9`, without spacing or opening brackets."""
+    dense = F.regexp_replace(F.concat_ws("=", before, value), r"[\s(]+", "")
+    return F.regexp_replace(F.regexp_replace(dense, r"[\p{L}\p{M}]+", "a"), r"\d+", "9")

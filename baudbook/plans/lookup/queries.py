@@ -8,7 +8,7 @@ from baudbook.plans.lookup.state_store import StateStore
 from baudbook.sinks.tables import write_lines
 from baudbook.sources.lookup import read_lookup
 from baudbook.sources.tables import read_table, read_tables
-from baudbook.storage.scratch import materialize, scratch_path
+from baudbook.storage.scratch import materialize, output_path, scratch_path
 
 
 def read_area_code_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +24,24 @@ def validate_area_code_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.with_record_counts(editions.judge_lines(lines), records).drop("line")
 
 
-def merge_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_area_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge a new CSV edition into the lookup, keeping one state per area code."""
     lookup, lines = read_tables(spark, data_dir, "area_codes", "area_code_lines")
-    return editions.publish_edition(
-        lookup, lines, scratch_path(spark, "lookup"), scratch_path(spark, "unused-lines")
-    )
+    merged_path = output_path(spark, output_dir, "lookup")
+    unused_path = output_path(spark, output_dir, "unused_lines")
+    return editions.publish_edition(lookup, lines, merged_path, unused_path)
 
 
-def restate_enriched_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_enriched_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the enriched records by state, and correct the store after the lookup changes."""
     records, lookup, lines = read_tables(
         spark, data_dir, "board_records", "area_codes", "area_code_lines"
     )
-    store = StateStore(spark, scratch_path(spark, "state-store"))
+    store = StateStore(spark, output_path(spark, output_dir, "state_store"))
     store.build(records, lookup)
     merged = materialize(editions.merge(lookup, editions.judge_lines(lines)))
     store.restate(records, merged)

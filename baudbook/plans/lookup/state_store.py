@@ -39,6 +39,7 @@ class StateStore:
         """Make the store equal to a fresh build of the same records with another lookup."""
         lookup, previous = lookup.select("area_code", "state_code"), self._lookup.read()
         changed = lookup.exceptAll(previous).union(previous.exceptAll(lookup))
+        # One name per folder to swap: at most the states of two lookups.
         keys = [row[0] for row in changed.select(_state_key("state_code")).distinct().collect()]
         if not keys:
             return
@@ -63,7 +64,8 @@ class StateStore:
 def _write_states(records: DataFrame, lookup: DataFrame, folder: Folder) -> None:
     rows = enrich(records, lookup).withColumn("state_key", _state_key("state_code"))
     # Rebalancing gives a small state one file and spreads a large one over many tasks.
-    folder.write(rows.hint("rebalance", "state_key").write.partitionBy("state_key").format("parquet"))
+    balanced = rows.hint("rebalance", "state_key")
+    folder.write(balanced.write.partitionBy("state_key").format("parquet"))
 
 
 def _state_key(state_code: Column | str) -> Column:

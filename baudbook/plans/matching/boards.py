@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.functions.boards import area_code, is_well_formed_phone
-from baudbook.functions.text import digest, fold, non_empty, trigrams
+from baudbook.functions.text import fold, non_empty
 from baudbook.functions.years import valid_year
 from baudbook.operators.components import summarise_clusters
 from baudbook.operators.jaccard import similar_pairs
@@ -16,26 +16,25 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     Records are linked by the same well-formed phone, or by the same folded name and sysop. A
     cluster is named after its least `record_id`, and `first_year` is its earliest valid start.
     """
+    number = F.when(is_well_formed_phone(), F.replace("phone", F.lit("-")).try_cast("bigint"))
+    # A record without such a phone gets a number of its own, which no phone can have.
+    own_number = -1 - F.monotonically_increasing_id()
     name, sysop = fold("name"), fold("sysop")
+    names = F.struct(name.alias("name"), sysop.alias("sysop"))
     keyed = records.select(
         "record_id",
         valid_year("start_year").alias("own_year"),
-        F.when(is_well_formed_phone(), F.col("phone").cast("binary")).alias("by_phone"),
-        F.when((name != "") & (sysop != ""), digest(name, sysop)).alias("by_name"),
+        F.coalesce(number, own_number).alias("number"),
+        F.when((name != "") & (sysop != ""), names).alias("names"),
     )
-    clustered = summarise_clusters(
+    return summarise_clusters(
         keyed,
-        ("by_phone", "by_name"),
+        "number",
+        "names",
         F.min("record_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.min("own_year").alias("first_year"),
-    )
-    return clustered.select(
-        "record_id",
-        F.coalesce("cluster_id", "record_id").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        F.coalesce("first_year", "own_year").alias("first_year"),
-    )
+    ).drop("own_year")
 
 
 def near_duplicates(records: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -45,9 +44,8 @@ def near_duplicates(records: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     label = F.concat(non_empty(fold("name")), F.lit(" "), non_empty(fold("sysop")))
     entries = (
-        records.groupBy(area_code().alias("area_code"), label.alias("label"))
+        records.groupBy(area_code().alias("area_code"), label.alias("text"))
         .agg(F.min("record_id").alias("id"))
         .dropna()
-        .select("area_code", "id", trigrams("label").alias("tokens"))
     )
     return similar_pairs(entries, ["area_code"], threshold)

@@ -32,6 +32,8 @@ PLACEHOLDERS = ("anonymous", "na", "none", "operator", "staff", "sysop", "unknow
 _SHORTEST_TYPO = 8
 _HANDLE_AREAS = 8
 
+_LINKED_COLUMNS = ("record_id", "position", "sysop_name", "name_kind", "by_place", "by_board")
+
 # The accented Latin letters, each with the letter that carries the accent.
 _PLAIN_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -58,23 +60,22 @@ def identities(records: DataFrame, handle_areas: int = _HANDLE_AREAS) -> DataFra
     corrected = corrected.withColumn("usual", F.coalesce("correction", "spelling"))
     linked = join_lookup(corrected, materialize(handles), ["usual"], "left").withColumns(_links())
 
-    is_typo = F.col("correction").isNotNull()
+    is_typo = F.col("name_kind") == "typo"
     mention = F.struct("record_id", "position")
     is_untidy = F.col("sysop_name") != F.initcap(F.regexp_replace("sysop_name", r"\s+", " "))
     name_kind = (
         F.when(F.col("spelling").isNull(), "placeholder")
         .when(F.col("is_handle"), "handle")
-        .when(is_typo, "typo")
+        .when(F.col("correction").isNotNull(), "typo")
         .otherwise("name")
     )
     return summarise_clusters(
-        linked,
-        ("by_place", "by_board"),
+        linked.withColumn("name_kind", name_kind).select(*_LINKED_COLUMNS),
+        "by_place",
+        "by_board",
         F.min_by(F.concat_ws(".", "record_id", "position"), mention).alias("person_id"),
         F.min_by("sysop_name", F.struct(is_typo, is_untidy, mention)).alias("person_name"),
-    ).select(
-        "record_id", "position", "sysop_name", "person_id", "person_name", name_kind.alias("name_kind")
-    )
+    ).select("record_id", "position", "sysop_name", "person_id", "person_name", "name_kind")
 
 
 def _mentions(records: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def _typos(named: DataFrame) -> DataFrame:
     pointers = (
         best_neighbours(spellings, ["area_code"], swaps=True)
         .where((F.col("weight") < 2) & (F.col("best_spelling") != F.col("spelling")))
-        .select("area_code", F.col("spelling").alias("node"), F.col("best_spelling").alias("target"))
+        .withColumnsRenamed({"spelling": "node", "best_spelling": "target"})
     )
     return follow_pointers(pointers, ["area_code"]).select(
         "area_code", F.col("node").alias("spelling"), F.col("target").alias("correction")

@@ -5,25 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from baudbook.plans.models import regions, states, years
 from baudbook.plans.reports.enrichment import read_located
 from baudbook.sources.tables import read_table
-from baudbook.storage.scratch import scratch_path
+from baudbook.storage.scratch import output_path
 
 
-def predict_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn a board's state from its area code and city, to place records that report none."""
     records = read_table(spark, data_dir, "board_records")
-    return states.predict_states(records, scratch_path(spark, "state-model"))
+    return states.predict_states(records, output_path(spark, output_dir, "state_model"))
 
 
-def predict_missing_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_start(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate start years, so that records without one need not be left out of the charts."""
     records = read_table(spark, data_dir, "board_records")
-    return years.predict_starts(records, scratch_path(spark, "start-model"))
+    return years.predict_starts(records, output_path(spark, output_dir, "start_model"))
 
 
-def predict_open_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_open_duration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate how long boards without an end year ran, in place of the assumed single year."""
     records = read_table(spark, data_dir, "board_records")
-    return years.predict_durations(records, scratch_path(spark, "duration-model"))
+    return years.predict_durations(records, output_path(spark, output_dir, "duration_model"))
 
 
 def cluster_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:

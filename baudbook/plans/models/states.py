@@ -15,7 +15,12 @@ from baudbook.operators.ranking import majority
 from baudbook.plans.models.holdout import training_rows, with_split
 from baudbook.sinks.tables import write_table
 
-_GRAINS = {"place": ("area_code", "city_key"), "area": ("area_code",), "city": ("city_key",), "all": ()}
+_GRAINS = {
+    "place": ("area_code", "city_key"),
+    "area": ("area_code",),
+    "city": ("city_key",),
+    "all": (),
+}
 _RULE_SCHEMA = "grain string, area_code string, city_key string, confidence double, label string"
 
 # Imagined votes against every rule, so that a few records do not overrule a well attested area.

@@ -39,7 +39,7 @@ def predict_starts(records: DataFrame, model_path: str) -> DataFrame:
 
 
 def predict_durations(records: DataFrame, model_path: str) -> DataFrame:
-    """Give every record with a valid start a `predicted_duration` from its year, area and product."""
+    """Give each record with a valid start a `predicted_duration` by year, area and product."""
     started = records.where(valid_year("start_year").isNotNull())
     labelled = with_split(started, F.when(known_duration() >= 0, known_duration()))
     features = {"area_code": area_code(), "product": product(), "cohort": F.col("start_year")}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.functions.boards import area_code, valid_state
+from baudbook.functions.logic import any_of
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.ranking import majority
 from baudbook.plans.reports.enrichment import with_state
@@ -29,7 +30,7 @@ def conflicts(records: DataFrame) -> DataFrame:
 
 def states_of(records: DataFrame, codes: Sequence[str | None]) -> DataFrame:
     """Count the states reported in the given area codes. None selects the records without phone."""
-    is_chosen = F.coalesce(area_code().isin(*codes), area_code().isNull() & F.lit(None in codes))
+    is_chosen = any_of(area_code().eqNullSafe(code) for code in codes)
     return _reported_states(records.where(is_chosen))
 
 

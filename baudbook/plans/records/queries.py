@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from baudbook.plans.records import consolidation, validation
-from baudbook.schema import RECORD_FIELDS
 from baudbook.sinks.records import append_records
 from baudbook.sinks.tables import write_lines, write_table
-from baudbook.sources.records import read_records
+from baudbook.sources.records import read_records, read_written_records
 from baudbook.sources.tables import read_table, read_tables
-from baudbook.storage.scratch import scratch_path
+from baudbook.storage.folders import Folder
+from baudbook.storage.scratch import output_path, scratch_path
 
 
 def read_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,25 +18,30 @@ def read_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, path)
 
 
-def append_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_records_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the collection and then the feed to one JSON-lines folder, and read it back."""
-    path = scratch_path(spark, "records")
+    path = output_path(spark, output_dir, "records")
     for records in read_tables(spark, data_dir, "board_records", "record_feed"):
         append_records(records, path)
-    return read_records(spark, path).select(*RECORD_FIELDS)
+    return read_written_records(spark, [Folder(spark, path)])
 
 
-def quarantine_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_record_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pass the good lines of a records file on, and set the bad ones aside with a reason."""
     lines, lookup = read_tables(spark, data_dir, "record_lines", "area_codes")
-    accepted, rejected = scratch_path(spark, "accepted"), scratch_path(spark, "quarantine")
+    accepted = output_path(spark, output_dir, "accepted")
+    rejected = output_path(spark, output_dir, "quarantine")
     return validation.quarantine(lines, lookup, accepted, rejected).select("line_id", "verdict")
 
 
-def compact_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the records as a new table without the repeats that reruns appended."""
     compacted = consolidation.compact(read_table(spark, data_dir, "board_records"))
-    return write_table(compacted, scratch_path(spark, "compacted"))
+    return write_table(compacted, output_path(spark, output_dir, "compacted"))
 
 
 def merge_board_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,10 +56,14 @@ def analyse_files(
 
 
 def write_reports(enriched: DataFrame, run: ReportRun) -> Reports:
-    """Write the three reports in two passes over the records: one for the rows, one to count."""
+    """Write the three reports, reading the input once.
+
+    The counts are taken from the stored enriched report. They therefore agree with it even if
+    records were appended meanwhile, or before a stopped run was resumed.
+    """
     run.check_free(ENRICHED, STARTS_PER_YEAR, STARTS_PER_STATE)
     stored_records = run.write(ENRICHED, enriched)
-    per_state = materialize(count_starts(enriched, STARTS_PER_STATE))
+    per_state = materialize(count_starts(stored_records, STARTS_PER_STATE))
     return Reports(
         enriched=stored_records,
         per_year=run.write(STARTS_PER_YEAR, sum_over_states(per_state)),

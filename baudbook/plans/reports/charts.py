@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from baudbook.functions.aggregates import ordered_list
 from baudbook.functions.json_text import parse_object
-from baudbook.operators.joins import join_lookup
 from baudbook.sinks.files import write_files
 from baudbook.sinks.reports import COUNT_REPORTS
 from baudbook.sources.text_files import read_lines
@@ -21,36 +20,38 @@ def read_report_lines(spark: SparkSession, root: str, run_id: int | None = None)
     runs = "[0-9]*" if run_id is None else run_id
     names = ",".join(report.name for report in COUNT_REPORTS)
     folders = F.split("file_path", "/")
-    return read_lines(spark, root, f"{runs}/{{{names}}}").select(
-        folders[0].try_cast("bigint").alias("run_id"), folders[1].alias("report"), "line_no", "line"
-    ).where(F.col("run_id").isNotNull())
+    return (
+        read_lines(spark, root, f"{runs}/{{{names}}}")
+        .withColumns({"run_id": folders[0].try_cast("bigint"), "report": folders[1]})
+        .where(F.col("run_id").isNotNull())
+        .select(*_FILE, "line_no", "line")
+    )
 
 
 def chart_arrays(lines: DataFrame) -> DataFrame:
     """Join each report file's lines, unchanged and last line first, into `chart_json`.
 
-    A file with `bad_lines`, such as the cut-off end of a stopped run, gets no array, and its
-    lines are never gathered.
+    A count report has a line per year and state, so an array does not grow with the records. A
+    file with `bad_lines`, such as the cut-off end of a stopped run, gets none.
     """
-    files = materialize(
+    joined = F.array_join(ordered_list("line", "line_no", ascending=False), ",")
+    is_sound = F.col("bad_lines") == 0
+    pieces = (
         lines.withColumn("object", parse_object("line", "start string"))
-        .groupBy(*_FILE)
+        .groupBy(*_FILE, F.shiftright("line_no", _PIECE_BITS).alias("piece"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("object").isNull()).alias("bad_lines"),
+            joined.alias("text"),
         )
+        .withColumns({"line_no": F.col("piece"), "line": F.when(is_sound, F.col("text"))})
     )
-    sound_files = files.where(F.col("bad_lines") == 0).select(*_FILE)
-    joined = F.array_join(ordered_list("line", "line_no", ascending=False), ",")
-    arrays = (
-        join_lookup(lines, sound_files, _FILE, "left_semi")
-        .groupBy(*_FILE, F.shiftright("line_no", _PIECE_BITS).alias("piece"))
-        .agg(joined.alias("line"))
-        .withColumnRenamed("piece", "line_no")
-        .groupBy(*_FILE)
-        .agg(F.concat(F.lit("["), joined, F.lit("]")).alias("chart_json"))
+    files = pieces.groupBy(*_FILE).agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("bad_lines").alias("bad_lines"),
+        F.concat(F.lit("["), joined, F.lit("]")).alias("chart_json"),
     )
-    return files.join(arrays, _FILE, "left")
+    return files.withColumn("chart_json", F.when(is_sound, F.col("chart_json")))
 
 
 def export_charts(lines: DataFrame, path: str) -> DataFrame:

@@ -11,24 +11,28 @@ from baudbook.sinks.reports import ENRICHED, STARTS_PER_STATE, STARTS_PER_YEAR,
 from baudbook.sinks.tables import write_lines
 from baudbook.sources.tables import read_table, read_tables
 from baudbook.storage.drills import DrillStop, stop_at_call
-from baudbook.storage.scratch import scratch_path
+from baudbook.storage.scratch import output_path, scratch_path
 
 
-def enriched_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_records_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report every record with its area code, years of operation and implied state."""
-    return _new_run(spark).write(ENRICHED, _enriched(spark, data_dir))
+    return _new_run(spark, output_dir).write(ENRICHED, _enriched(spark, data_dir))
 
 
-def starts_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def starts_per_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report how many boards started in each year."""
     starts = counts.count_starts(_enriched(spark, data_dir), STARTS_PER_YEAR)
-    return _new_run(spark).write(STARTS_PER_YEAR, starts)
+    return _new_run(spark, output_dir).write(STARTS_PER_YEAR, starts)
 
 
-def starts_per_year_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def starts_per_year_per_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report how many boards started in each year and state."""
     starts = counts.count_starts(_enriched(spark, data_dir), STARTS_PER_STATE)
-    return _new_run(spark).write(STARTS_PER_STATE, starts)
+    return _new_run(spark, output_dir).write(STARTS_PER_STATE, starts)
 
 
 def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +46,13 @@ def enriched_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.duration_histogram(spark)
 
 
-def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a records file and a CSV lookup into all three reports, and summarise those."""
     records_path, lookup_path = scratch_path(spark, "record-files"), scratch_path(spark, "lookup")
     write_lines(read_table(spark, data_dir, "record_lines"), records_path)
     write_lines(read_table(spark, data_dir, "area_code_lines"), lookup_path)
-    return analysis.analyse_files(spark, records_path, lookup_path, _new_run(spark)).summary()
+    run = _new_run(spark, output_dir)
+    return analysis.analyse_files(spark, records_path, lookup_path, run).summary()
 
 
 def analysis_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +65,12 @@ def analysis_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.write_reports(enriched, restarted).lines_per_year()
 
 
-def report_chart_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_chart_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn each stored report file into one JSON array for a chart."""
     lines = read_table(spark, data_dir, "report_lines")
-    return charts.export_charts(lines, scratch_path(spark, "charts"))
+    return charts.export_charts(lines, output_path(spark, output_dir, "charts"))
 
 
 def report_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +78,11 @@ def report_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.yearly_drift(read_table(spark, data_dir, "report_lines"))
 
 
-def listings_to_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_to_charts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run every stage in one go, from downloaded listings to chart files."""
-    build = ChartBuild(spark, data_dir, scratch_path(spark, "chart-build"))
+    build = ChartBuild(spark, data_dir, output_path(spark, output_dir, "chart_build"))
     build.run()
     return build.starts_with_durations()
 
@@ -82,5 +91,5 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(*read_tables(spark, data_dir, "board_records", "area_codes"))
 
 
-def _new_run(spark: SparkSession) -> ReportRun:
-    return ReportRun(spark, scratch_path(spark, "reports"))
+def _new_run(spark: SparkSession, output_dir: str | None) -> ReportRun:
+    return ReportRun(spark, output_path(spark, output_dir, "reports"))

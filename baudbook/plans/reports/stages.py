@@ -12,7 +12,7 @@ from baudbook.plans.reports.charts import export_charts, read_report_lines
 from baudbook.plans.reports.enrichment import enrich
 from baudbook.sinks.records import records_writer
 from baudbook.sinks.reports import COUNT_REPORTS, ENRICHED, ReportRun
-from baudbook.sources.records import read_records
+from baudbook.sources.records import read_written_records
 from baudbook.sources.tables import read_table, read_tables
 from baudbook.storage.folders import Folder
 from baudbook.storage.scratch import materialize
@@ -61,7 +61,7 @@ class ChartBuild:
 
     def _report(self) -> None:
         self.records.require_complete()
-        records = read_records(self._spark, self.records.glob)
+        records = read_written_records(self._spark, [self.records])
         lookup = read_table(self._spark, self._data_dir, "area_codes")
         write_reports(enrich(records, lookup), self.reports)
 

@@ -47,7 +47,7 @@ def rivals(located: DataFrame) -> DataFrame:
 
     # Most phones have just the one record, and need no row to say so.
     shared_phones = counts_by("phone").where(F.col("by_phone.older") + F.col("by_phone.opened") > 1)
-    rows = spans.select("record_id", "area_code", "phone", F.col("first_year").alias("calendar_year"))
+    rows = spans.selectExpr("record_id", "area_code", "phone", "first_year AS calendar_year")
     rows = join_lookup(rows, materialize(counts_by("area_code")), ["area_code", "calendar_year"])
     rows = join_lookup(rows, materialize(shared_phones), ["phone", "calendar_year"], "left")
     own_older = F.coalesce("by_phone.older", F.lit(0))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from baudbook.plans.reports.enrichment import read_located
 from baudbook.plans.trends import activity, durations, starts, timelines
 from baudbook.sources.tables import read_table
-from baudbook.storage.scratch import materialize, scratch_path
+from baudbook.storage.scratch import materialize, output_path
 
 
 def starts_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,11 +13,13 @@ def starts_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return starts.drilldown(read_located(spark, data_dir))
 
 
-def starts_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def starts_chart_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the starts per year as aligned series, one per state, ready for a chart."""
     lookup = read_table(spark, data_dir, "area_codes")
     series = materialize(starts.series_per_state(read_located(spark, data_dir), lookup))
-    starts.write_series(series, scratch_path(spark, "chart-series"))
+    starts.write_series(series, output_path(spark, output_dir, "chart_series"))
     return series
 
 

@@ -68,8 +68,9 @@ def phone_holders(records: DataFrame) -> DataFrame:
         .agg(F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
     )
     gap = F.col("first_year") - F.col("previous_end")
+    order = ["first_year", "last_year", "name_key"]
     return (
-        Sequences.by_sort(holders, ["phone"], ["first_year", "last_year", "name_key"])
+        Sequences.by_sort(holders, ["phone"], order, aggregated_from=records)
         .with_number("holder_no")
         .with_previous("previous_end", F.col("last_year"))
         .with_next("next_start", F.col("first_year"))

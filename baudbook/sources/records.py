@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from baudbook.functions.json_text import is_blank_line, parse_object
 from baudbook.schema import JSON_KEYS, RECORD_FIELDS, from_json_keys, string_columns
+from baudbook.storage.folders import Folder, read_folders
 
 RECORD_KEYS = tuple(JSON_KEYS.get(field, field) for field in RECORD_FIELDS)
 
@@ -35,3 +36,8 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON-lines file, or a folder of them; see `parse_record_lines`."""
     return parse_record_lines(spark.read.text(path).toDF("line"))
+
+
+def read_written_records(spark: SparkSession, folders: Sequence[Folder]) -> DataFrame:
+    """Read what `records_writer` wrote. Such files are sound, so the faster JSON source will do."""
+    return from_json_keys(read_folders(spark, folders, string_columns(RECORD_KEYS), "json"))

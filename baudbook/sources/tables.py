@@ -9,7 +9,9 @@ _FIELDS = string_columns(RECORD_FIELDS)
 SCHEMAS = {
     "index_pages": "page_id bigint, url string, fetched_at timestamp, html string",
     "pages": "page_id bigint, url string, html string",
-    "downloads": "file_id bigint, page_id bigint, url string, fetched_at timestamp, http_status int",
+    "downloads": (
+        "file_id bigint, page_id bigint, url string, fetched_at timestamp, http_status int"
+    ),
     "listing_lines": "file_id bigint, line_no bigint, line string",
     "listing_files": "file_path string, file_bytes binary",
     "board_records": f"record_id bigint, {_FIELDS}, collected_at timestamp",
@@ -29,3 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several tables."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open the folder `NAME.parquet` as a stream of the files that are put into it."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

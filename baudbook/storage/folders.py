@@ -19,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._fs.makeQualified(unqualified)
         self.path: str = self._location.toString()
@@ -34,8 +34,8 @@ class Folder:
 
     @property
     def glob(self) -> str:
-        """The path as Spark's readers need it: they take brackets and stars for patterns."""
-        return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self.path)
+        """The path as Spark's readers need it; see `as_glob`."""
+        return as_glob(self.path)
 
     def exists(self) -> bool:
         """Tell whether anything lies at this path."""
@@ -110,6 +110,11 @@ class Folder:
         return sorted(status.getPath().toString() for status in found or [])
 
 
+def as_glob(path: str) -> str:
+    """Escape a path for Spark's readers, which take brackets and stars for patterns."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 def read_folders(
     spark: SparkSession,
     folders: Sequence[Folder],

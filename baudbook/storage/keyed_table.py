@@ -1,13 +1,12 @@
 """A Parquet table with one row per key that changes in named batches."""
 
-import functools
-import operator
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from baudbook.functions.logic import any_of
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.ranking import keep_last
 from baudbook.storage.folders import Folder, read_folders
@@ -92,8 +91,7 @@ class KeyedTable:
             .groupBy(*self._keys)
             .agg(*[F.sum(measure).alias(measure) for measure in measures])
         )
-        any_left = functools.reduce(operator.or_, [F.col(measure) != 0 for measure in measures])
-        self.replace(batch, totals.where(any_left))
+        self.replace(batch, totals.where(any_of(F.col(measure) != 0 for measure in measures)))
 
     def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
         if not self.has_batch(batch):

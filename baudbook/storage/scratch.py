@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
+
+Each application has a subfolder of its own, which can be expired once the application has ended.
+"""
 
 import functools
 import re
@@ -8,14 +11,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from baudbook.storage.folders import Folder
+from baudbook.storage.folders import as_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return a new path that all executors can reach and that outlives any of them."""
-    return f"{_shared_root(spark).rstrip('/')}/baudbook/{label}-{uuid.uuid4().hex}"
+    application = f"baudbook-{spark.sparkContext.applicationId}"
+    return f"{_shared_root(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Return where a job's output goes: to `name` in `output_dir`, or else to a scratch path."""
+    return scratch_path(spark, name) if output_dir is None else f"{output_dir}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,15 +33,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives the optimizer a true size.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_path(spark, "table"))
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.glob)
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(as_glob(path))
 
 
-def materialize_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """Materialize rows and tell, without another job, whether any of them meets a condition."""
+def materialize_and_test(
+    rows: DataFrame, condition: Column | None = None
+) -> tuple[DataFrame, bool]:
+    """Materialize rows and tell, without another job, whether any exists that meets a condition."""
     observation = Observation()
-    table = materialize(rows.observe(observation, F.bool_or(condition).alias("found")))
+    found = F.bool_or(F.lit(True) if condition is None else condition)
+    table = materialize(rows.observe(observation, found.alias("found")))
     return table, bool(observation.get["found"])
 
 

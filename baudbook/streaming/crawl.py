@@ -14,21 +14,24 @@ from baudbook.streaming.job import BatchWritingJob, StreamJob
 
 SESSION_GAP_SECONDS = 30 * 60
 
-# The downloads of one request are dealt out over this many join keys.
-_SALTS = 8
-
 
 class DownloadMatcher(StreamJob):
     """Joins a stream of index pages with one of downloads: which listing was saved within an hour?
 
     Requests are logged as they are made and answers as they come, so a request that is still
     waiting shows at once. The join forgets rows once both streams are `lateness` past them; with
-    None it keeps them all, and the streams may be in any order.
+    None it keeps them all, and the streams may be in any order. The downloads of one request are
+    dealt out over `salts` join keys, which must stay the same from one start to the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lateness: str | None = "7 days") -> None:
+    streamed_tables = ("index_pages", "downloads")
+
+    def __init__(
+        self, spark: SparkSession, path: str, lateness: str | None = "7 days", salts: int = 8
+    ) -> None:
         super().__init__(spark, path)
         self._lateness = lateness
+        self._salts = salts
         self._log = self.folder / "log"
 
     def read(self) -> DataFrame:
@@ -52,13 +55,13 @@ class DownloadMatcher(StreamJob):
         saved = downloads.where(is_saved()).select(
             "page_id",
             F.col("url").alias("target_url"),
-            F.pmod(F.hash("file_id"), F.lit(_SALTS)).alias("salt"),
+            F.pmod(F.hash("file_id"), F.lit(self._salts)).alias("salt"),
             "file_id",
             F.col("fetched_at").alias("saved_at"),
         )
         wait = F.floor(seconds_between("requested_at", "saved_at"))
         answers = (
-            requests.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+            requests.withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
             .join(saved, ["page_id", "target_url", "salt"])
             .where("saved_at >= requested_at AND saved_at <= requested_at + INTERVAL 1 HOUR")
             .select("page_id", "target_url", "file_id", wait.alias("wait_seconds"))
@@ -75,6 +78,8 @@ class CrawlSessions(BatchWritingJob):
     which lets a download of any age extend one or bridge two.
     """
 
+    streamed_tables = ("downloads",)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         schema = "host string, first_at timestamp, last_at timestamp, attempts long, failures long"

@@ -3,33 +3,47 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from baudbook.sources.tables import read_tables
 from baudbook.storage.folders import Folder
 
-# State lives on the executors' disks, so it can outgrow their memory. A session may choose others.
-_STATE_SETTINGS = {
+# A session may choose other values.
+_STREAM_SETTINGS = {
+    # State lives on the executors' disks, so it can outgrow their memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job holds rows back for a watermark, so a batch without input has nothing to emit.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 class StreamJob(ABC):
     """A job over one or more streams. Started again on the same folder, it carries on."""
 
+    # The tables that `start` takes as streams, and those that the constructor takes as they stand.
+    streamed_tables: ClassVar[tuple[str, ...]]
+    static_tables: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    @classmethod
+    def on_collection(cls, spark: SparkSession, data_dir: str, path: str) -> Self:
+        """Set the job up in `path` with the static tables of a collection."""
+        return cls(spark, path, *read_tables(spark, data_dir, *cls.static_tables))
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch at every `interval`, such as '1 minute', or else until the input is used up."""
+        """Run a batch at every `interval`, such as '1 minute', or else until no input is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        with _settings_unless_set(self.spark, _STATE_SETTINGS):
+        with _settings_unless_set(self.spark, _STREAM_SETTINGS):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
     @abstractmethod
@@ -57,14 +71,21 @@ class BatchWritingJob(StreamJob):
         """Store the rows of one batch."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        return self._prepare(stream).writeStream.foreachBatch(self._run_batch)
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self._store(rows, f"batch-{batch_id:09d}")
+
+
+class StatefulJob(BatchWritingJob):
+    """A batch-writing job whose streaming part keeps state, such as the ids it has seen."""
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state as its rows are read. They must be read once and in full,
         # whether `_store` needs them twice or, for a repeated batch, not at all.
         rows.persist().write.format("noop").mode("append").save()
         try:
-            self._store(rows, f"batch-{batch_id:09d}")
+            super()._run_batch(rows, batch_id)
         finally:
             rows.unpersist()
 

@@ -3,45 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baudbook.functions.boards import has_phone
-from baudbook.plans.listings.parser import PARSED_SCHEMA, settle_blocks, with_close_line
+from baudbook.operators.blocks import settle_blocks
+from baudbook.plans.listings.parser import records_among
 from baudbook.plans.listings.patterns import field_values, is_separator
-from baudbook.schema import RECORD_FIELDS
+from baudbook.schema import RECORD_FIELDS, string_columns
 from baudbook.storage.folders import read_folders
 from baudbook.streaming.job import BatchWritingJob
 
-_BEFORE_ALL_LINES = -(2**63)
+_BLOCK_SCHEMA = f"file_id bigint, line_no bigint, closed boolean, {string_columns(RECORD_FIELDS)}"
 
 
 class ListingParser(BatchWritingJob):
     """Turns a stream of listing lines, in order within each file, into records.
 
     Each batch goes through the batch parser, so a huge file is shared among tasks here too. Its
-    folder holds the records it closed and, with a null `close_line`, the fields that each file's
-    open block has so far. The next batch puts those in front of the file's new lines.
+    folder holds the blocks it closed, and the fields that each file's open block has so far.
+    The next batch takes an open block for one more line, which sets just those fields.
     """
 
+    streamed_tables = ("listing_lines",)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._blocks = self.folder / "blocks"
 
     def read(self) -> DataFrame:
         """Return the records whose separator has arrived."""
-        blocks = read_folders(self.spark, self._blocks.complete_children(), PARSED_SCHEMA)
-        return blocks.where(F.col("close_line").isNotNull())
+        batches = self._blocks.complete_children()
+        return records_among(read_folders(self.spark, batches, _BLOCK_SCHEMA))
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         earlier = [folder for folder in self._blocks.complete_children() if folder.name < batch]
-        is_open = F.col("close_line").isNull()
-        carried = (
-            read_folders(self.spark, earlier[-1:], PARSED_SCHEMA)
-            .where(is_open)
-            .drop("close_line")
-            .withColumns({"line_no": F.lit(_BEFORE_ALL_LINES), "line": F.lit("")})
+        open_blocks = (
+            read_folders(self.spark, earlier[-1:], _BLOCK_SCHEMA)
+            .where("NOT closed")
+            .withColumn("line", F.lit(""))
         )
-        values = {field: F.coalesce(value, field) for field, value in field_values().items()}
-        lines = with_close_line(carried.unionByName(rows, allowMissingColumns=True))
-        settings = lines.where(~is_separator()).withColumns(values)
-        blocks = settle_blocks(settings, "file_id", RECORD_FIELDS)
-        worth_keeping = has_phone() | (is_open & F.coalesce(*RECORD_FIELDS).isNotNull())
-        (self._blocks / batch).write_once(blocks.where(worth_keeping).write.format("parquet"))
+        lines = open_blocks.unionByName(rows, allowMissingColumns=True)
+        settings = {field: F.coalesce(value, field) for field, value in field_values().items()}
+        blocks = settle_blocks(lines, ["file_id"], "line_no", is_separator(), settings)
+        with_fields = blocks.dropna("all", subset=RECORD_FIELDS)
+        (self._blocks / batch).write_once(with_fields.write.format("parquet"))

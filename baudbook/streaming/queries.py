@@ -1,65 +1,62 @@
 """The streaming jobs, run by replaying a folder of tables with a stop and restart on the way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baudbook.sources.tables import read_table, read_tables
+from baudbook.sources.tables import read_tables
 from baudbook.storage.scratch import scratch_path
 from baudbook.streaming import crawl, listings, records
+from baudbook.streaming.job import StreamJob
 from baudbook.streaming.replay import replay
 
 
 def stream_parse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse listings while their lines arrive, carrying open blocks across batches and restarts."""
-    job = listings.ListingParser(spark, scratch_path(spark, "listing-parser"))
-    lines = read_table(spark, data_dir, "listing_lines")
-    return replay(job, lines, position=F.col("line_no"), instalments=3)
+    return _replay(listings.ListingParser, spark, data_dir, F.col("line_no"), instalments=3)
 
 
 def stream_enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich JSON record lines as they land, and append them to the enriched report."""
-    lines, lookup = read_tables(spark, data_dir, "record_lines", "area_codes")
-    job = records.RecordEnricher(spark, scratch_path(spark, "record-enricher"), lookup)
-    return replay(job, lines, position=F.col("line_id"))
+    return _replay(records.RecordEnricher, spark, data_dir, F.col("line_id"))
 
 
 def stream_starts_per_year_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the starts report live over a feed that may deliver a record more than once."""
-    feed, lookup = read_tables(spark, data_dir, "record_feed", "area_codes")
-    job = records.LiveStarts(spark, scratch_path(spark, "live-starts"), lookup)
-    return replay(job, feed, position=F.unix_micros("arrived_at"))
+    return _replay(records.LiveStarts, spark, data_dir, F.unix_micros("arrived_at"))
 
 
 def stream_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the records that were never seen before, in the feed or in the collection."""
-    feed, collection = read_tables(spark, data_dir, "record_feed", "board_records")
-    job = records.NewRecords(spark, scratch_path(spark, "new-records"), collection)
-    return replay(job, feed, position=F.unix_micros("arrived_at"))
+    return _replay(records.NewRecords, spark, data_dir, F.unix_micros("arrived_at"))
 
 
 def stream_current_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live directory with each phone's newest delivered record and its state."""
-    feed, lookup = read_tables(spark, data_dir, "record_feed", "area_codes")
-    job = records.LiveDirectory(spark, scratch_path(spark, "live-directory"), lookup)
-    return replay(job, feed, position=F.unix_micros("arrived_at"))
+    return _replay(records.LiveDirectory, spark, data_dir, F.unix_micros("arrived_at"))
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incoming records per day of collection and state, with the late ones apart."""
-    feed, lookup = read_tables(spark, data_dir, "record_feed", "area_codes")
-    job = records.DailyIntake(spark, scratch_path(spark, "daily-intake"), lookup)
-    return replay(job, feed, position=F.unix_micros("arrived_at"))
+    return _replay(records.DailyIntake, spark, data_dir, F.unix_micros("arrived_at"))
 
 
 def stream_download_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a running crawl and tell for each listed file whether it was saved within an hour."""
-    pages, downloads = read_tables(spark, data_dir, "index_pages", "downloads")
-    job = crawl.DownloadMatcher(spark, scratch_path(spark, "download-matcher"))
-    return replay(job, pages, downloads, position=F.unix_micros("fetched_at"))
+    return _replay(crawl.DownloadMatcher, spark, data_dir, F.unix_micros("fetched_at"))
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group a running crawl's downloads into visits per host, with their failures."""
-    job = crawl.CrawlSessions(spark, scratch_path(spark, "crawl-sessions"))
-    downloads = read_table(spark, data_dir, "downloads")
-    return replay(job, downloads, position=F.unix_micros("fetched_at"))
+    return _replay(crawl.CrawlSessions, spark, data_dir, F.unix_micros("fetched_at"))
+
+
+def _replay(
+    kind: type[StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    position: Column,
+    instalments: int = 2,
+) -> DataFrame:
+    job = kind.on_collection(spark, data_dir, scratch_path(spark, "stream"))
+    tables = read_tables(spark, data_dir, *kind.streamed_tables)
+    return replay(job, *tables, position=position, instalments=instalments)

@@ -23,11 +23,11 @@ from baudbook.schema import (
 )
 from baudbook.sinks.records import records_writer
 from baudbook.sinks.reports import STARTS_PER_STATE
-from baudbook.sources.records import RECORD_KEYS, parse_record_lines
+from baudbook.sources.records import RECORD_KEYS, parse_record_lines, read_written_records
 from baudbook.sources.tables import SCHEMAS
 from baudbook.storage.folders import read_folders
 from baudbook.storage.keyed_table import KeyedTable
-from baudbook.streaming.job import BatchWritingJob, StreamJob
+from baudbook.streaming.job import StatefulJob, StreamJob
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -35,6 +35,9 @@ LATE_AFTER_SECONDS = 24 * 60 * 60
 class RecordEnricher(StreamJob):
     """Appends JSON record lines (`line_id`, `line`) to the enriched report as they land."""
 
+    streamed_tables = ("record_lines",)
+    static_tables = ("area_codes",)
+
     def __init__(self, spark: SparkSession, path: str, lookup: DataFrame) -> None:
         super().__init__(spark, path)
         self._lookup = lookup
@@ -53,9 +56,12 @@ class RecordEnricher(StreamJob):
         return enriched.writeStream.format("json").option("path", self._report.path)
 
 
-class LiveStarts(BatchWritingJob):
+class LiveStarts(StatefulJob):
     """Keeps a stored report of starts per year and state, counting each delivery once."""
 
+    streamed_tables = ("record_feed",)
+    static_tables = ("area_codes",)
+
     def __init__(self, spark: SparkSession, path: str, lookup: DataFrame) -> None:
         super().__init__(spark, path)
         self._lookup = lookup
@@ -73,13 +79,16 @@ class LiveStarts(BatchWritingJob):
         self._report.add_counts(batch, starts)
 
 
-class NewRecords(BatchWritingJob):
+class NewRecords(StatefulJob):
     """Appends, as JSON lines, each content that neither the collection nor the feed had before.
 
     Contents are compared by digest. The collection's digests are stored once, and a batch that
     is small enough to broadcast is looked up in them without shuffling them.
     """
 
+    streamed_tables = ("record_feed",)
+    static_tables = ("board_records",)
+
     def __init__(self, spark: SparkSession, path: str, collection: DataFrame) -> None:
         super().__init__(spark, path)
         self._collection = collection
@@ -88,8 +97,7 @@ class NewRecords(BatchWritingJob):
 
     def read(self) -> DataFrame:
         """Return the new records."""
-        batches = self._records.complete_children()
-        return from_json_keys(read_folders(self.spark, batches, string_columns(RECORD_KEYS), "json"))
+        return read_written_records(self.spark, self._records.complete_children())
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _with_digest(stream).dropDuplicates(["digest"])
@@ -103,9 +111,12 @@ class NewRecords(BatchWritingJob):
         (self._records / batch).write_once(records_writer(rows.join(collected, "digest", "anti")))
 
 
-class LiveDirectory(BatchWritingJob):
+class LiveDirectory(StatefulJob):
     """Keeps a stored table with each phone's newest delivery and its number of deliveries."""
 
+    streamed_tables = ("record_feed",)
+    static_tables = ("area_codes",)
+
     _NEWEST = ("delivery_id", *DETAIL_FIELDS, "collected_at")
 
     def __init__(self, spark: SparkSession, path: str, lookup: DataFrame) -> None:
@@ -137,9 +148,12 @@ class LiveDirectory(BatchWritingJob):
         self._table.upsert(batch, changed)
 
 
-class DailyIntake(BatchWritingJob):
+class DailyIntake(StatefulJob):
     """Counts deliveries per day of collection and state, and keeps the late ones on the side."""
 
+    streamed_tables = ("record_feed",)
+    static_tables = ("area_codes",)
+
     def __init__(self, spark: SparkSession, path: str, lookup: DataFrame) -> None:
         super().__init__(spark, path)
         self._lookup = lookup
@@ -164,7 +178,9 @@ class DailyIntake(BatchWritingJob):
         counts = (
             with_state(rows, self._lookup, "left")
             .groupBy(utc_day("collected_at").alias("collected_day"), "state_code")
-            .agg(F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count"))
+            .agg(
+                F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
+            )
         )
         self._counts.add_counts(batch, counts)
 
