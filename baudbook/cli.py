@@ -1,14 +1,20 @@
 """The command line. Wrong arguments print the usage and end before Spark is started."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from baudbook.catalog import all_queries
-from baudbook.plans.crawl.manifest import listing_manifest
+from baudbook.plans.crawl.manifest import link_manifest, listing_manifest
+from baudbook.plans.directory import observations
+from baudbook.plans.directory.current import CurrentStarts
+from baudbook.plans.directory.history import BoardHistory
+from baudbook.plans.listings.batches import RecordStore
 from baudbook.plans.listings.folders import OUTPUT_FOLDER, parse_folder
 from baudbook.plans.reports.analysis import analyse_files
 from baudbook.plans.reports.charts import export_charts, read_report_lines
@@ -16,17 +22,34 @@ from baudbook.plans.reports.stages import STAGES, ChartBuild
 from baudbook.session import build_session
 from baudbook.sinks.reports import ReportRun
 from baudbook.sinks.tables import write_table
+from baudbook.sources.lookup import read_lookup
+from baudbook.sources.tables import stream_table
+from baudbook.streaming import crawl, listings, records
+
+_STREAM_JOBS = {
+    "parse": listings.ListingParser,
+    "enrich": records.RecordEnricher,
+    "starts": records.LiveStarts,
+    "new-records": records.NewRecords,
+    "directory": records.LiveDirectory,
+    "intake": records.DailyIntake,
+    "matching": crawl.DownloadMatcher,
+    "sessions": crawl.CrawlSessions,
+}
 
 _Command = Callable[[SparkSession, argparse.Namespace], str]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "resume", False) and options.run_id is None:
+        parser.error("--resume needs --run-id")
     spark = SparkSession.getActiveSession() or build_session()
     try:
         print(options.run(spark, options))
-    except (FileExistsError, FileNotFoundError) as error:
+    except (FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"baudbook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -44,10 +67,16 @@ def _parser() -> argparse.ArgumentParser:
     command = add("manifest", _manifest)
     command.add_argument("pages", help="Parquet table with page_id, url and html")
     command.add_argument("output", help="new folder for the manifest")
+    command.add_argument("--links", metavar="REGEX", help="list what its first group finds instead")
 
     command = add("parse", _parse)
     command.add_argument("folder", help="folder of downloaded listing files")
 
+    command = add("store", _store)
+    command.add_argument("lines", help="Parquet table with file_id, line_no and line")
+    command.add_argument("store", help="folder of the record store, new or from an earlier run")
+    command.add_argument("--batches", type=int, default=8, help="default: %(default)s")
+
     command = add("analyse", _analyse)
     command.add_argument("records", help="JSON-lines file of records, or a folder of them")
     command.add_argument("lookup", help="CSV file of area code and state, without a header")
@@ -66,23 +95,47 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("work", help="folder for records, reports and charts")
     command.add_argument("--run-id", type=int, help="give each single stage of a run the same id")
 
+    command = add("merge", _merge)
+    command.add_argument("batch", help="name of the batch; one that was merged before is skipped")
+    command.add_argument("records", help="Parquet table laid out like board_records or record_feed")
+    command.add_argument("lookup", help="CSV file of area code and state, without a header")
+    command.add_argument("directory", help="folder of the directory, new or from an earlier run")
+
+    command = add("stream", _stream)
+    command.add_argument("job", choices=_STREAM_JOBS)
+    command.add_argument("tables", help="folder of tables; a streamed one is a folder of files")
+    command.add_argument("work", help="folder for the job's output and checkpoint")
+    command.add_argument("--interval", help="such as '1 minute'; default: stop when input runs out")
+
+    queries = dict(sorted(all_queries().items()))
     command = add("query", _query)
-    command.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
     command.add_argument("tables", help="folder of Parquet tables")
-    command.add_argument("--output", help="new folder for the result; default: show its first rows")
+    command.add_argument("--output", help="folder for the result and the files the query writes")
     return parser
 
 
 def _manifest(spark: SparkSession, options: argparse.Namespace) -> str:
     """List the listing files that fetched index pages name."""
-    write_table(listing_manifest(spark.read.parquet(options.pages)), options.output, "json")
+    pages = spark.read.parquet(options.pages)
+    targets = link_manifest(pages, options.links) if options.links else listing_manifest(pages)
+    write_table(targets, options.output, "json")
     return f"Manifest: {options.output}"
 
 
 def _parse(spark: SparkSession, options: argparse.Namespace) -> str:
     """Parse a folder of listing files and append the records inside it."""
-    records = parse_folder(spark, options.folder)
-    return f"{records.count()} records appended to {options.folder}/{OUTPUT_FOLDER}"
+    parsed = parse_folder(spark, options.folder)
+    return f"{parsed.count()} records appended to {options.folder}/{OUTPUT_FOLDER}"
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Parse, in batches, the files of a large crawl that a record store does not hold yet."""
+    store = RecordStore(spark, options.store)
+    store.add(spark.read.parquet(options.lines), options.batches)
+    return f"{store.records().count()} records in {options.store}"
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -106,11 +159,32 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Run {build.reports.run_id}: {options.work}"
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Merge a batch of records into the current boards, their starts report and their history."""
+    rows = spark.read.parquet(options.records)
+    is_feed = "delivery_id" in rows.columns
+    batch = observations.from_feed(rows) if is_feed else observations.from_records(rows)
+    lookup = read_lookup(spark, options.lookup)
+    CurrentStarts(spark, f"{options.directory}/current", lookup).merge(options.batch, batch)
+    BoardHistory(spark, f"{options.directory}/history").merge(options.batch, batch)
+    return f"Batch {options.batch}: {options.directory}"
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Run a streaming job on the files that arrive in a table's folder, or carry one on."""
+    job = _STREAM_JOBS[options.job].on_collection(spark, options.tables, options.work)
+    streams = [stream_table(spark, options.tables, name) for name in job.streamed_tables]
+    job.start(*streams, interval=options.interval).awaitTermination()
+    return f"{job.read().count()} rows in {options.work}"
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run any query by name."""
-    result = all_queries()[options.name](spark, options.tables)
-    if options.output:
-        write_table(result, options.output)
-        return f"Result: {options.output}"
-    result.show()
-    return "Use --output to save all rows."
+    query = all_queries()[options.name]
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, options.tables, *([options.output] if writes_files else []))
+    if options.output is None:
+        result.show()
+        return "Use --output to save all rows."
+    write_table(result, f"{options.output}/{options.name}.parquet")
+    return f"Result: {options.output}/{options.name}.parquet"

@@ -29,6 +29,11 @@ def is_well_formed_phone(phone: Column | str = "phone") -> Column:
     return matches(phone, PHONE_PATTERN)
 
 
+def is_stand_in() -> Column:
+    """Tell whether a record's phone only stands in for a number that is not known."""
+    return F.col("phone").endswith("-000-0000")
+
+
 def standard_phone(phone: Column | str = "phone") -> Column:
     """Rewrite a phone such as `(512) 555-0001` as ddd-ddd-dddd; null if it is no whole number."""
     rewritten = F.regexp_replace(phone, whole(_ANY_PHONE), "$1-$2-$3")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baudbook.operators.skew import find_hot_groups
+from baudbook.operators.skew import find_hot_groups, shuffle_width
 from baudbook.storage.scratch import materialize
 
 # A fine slice spans 2**14 positions, and a coarse one 2**14 fine slices.
@@ -88,7 +88,7 @@ class Sequences:
         is_hot = find_hot_groups(rows if aggregated_from is None else aggregated_from, keys)
         if is_hot is None:
             return cls(rows, keys, order)
-        ranged = rows.where(is_hot).repartitionByRange(*keys, *order)
+        ranged = rows.where(is_hot).repartitionByRange(shuffle_width(rows), *keys, *order)
         # Range bounds are drawn anew in every job, so the slices are fixed by writing them.
         hot = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         everything = rows.where(~is_hot).unionByName(hot, allowMissingColumns=True)

@@ -41,13 +41,13 @@ def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
 
     That spreads exact copies as well, and a task that is run again deals its rows the same way.
     """
-    salt = F.spark_partition_id() % _salt_count(rows)
+    salt = F.spark_partition_id() % shuffle_width(rows)
     return rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
 
 
 def with_every_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
     """Repeat hot rows once per value of `SALT`, to meet the rows dealt out by `with_salt`."""
-    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
+    last_salt = F.when(is_hot, shuffle_width(rows) - 1).otherwise(0)
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
@@ -60,5 +60,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
-def _salt_count(rows: DataFrame) -> int:
+def shuffle_width(rows: DataFrame) -> int:
+    """Return the number of partitions of a shuffle, and so of tasks that can share a hot group."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

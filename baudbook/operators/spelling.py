@@ -16,23 +16,30 @@ def best_neighbours(spellings: DataFrame, scope: Sequence[str], swaps: bool = Fa
     with `swaps`, by two adjacent ones changing places. The answer is in `best_spelling` and
     `best_weight`; ties go to the least spelling.
 
-    Every spelling is filed under each way of cutting one code point, or none, out of it. Those
-    filed together are all neighbours, so the best of each file is enough, and a file holds at
-    most one spelling per code point.
+    Every spelling is filed under itself and under what remains when one code point is cut out.
+    Neighbours always meet in such a file, which has at most one spelling per place and code point.
     """
-    cuts = F.sequence(F.lit(0), F.length("spelling"))
-    widths = F.array(*map(F.lit, range(3 if swaps else 2)))
+    file = ["remainder", *scope]
+    whole_file = Window.partitionBy(*file)
+    is_uncut = F.col("cut") == F.length("spelling")
     filed = (
-        spellings.select(*scope, "spelling", "weight", F.explode(cuts).alias("cut"))
-        .withColumn("width", F.explode(widths))
-        .where(F.col("cut") + F.col("width") <= F.length("spelling"))
+        spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("spelling"))))
         .select(*scope, "spelling", "weight", "cut", _remainder().alias("remainder"))
+        .withColumn("file_size", F.count("*").over(whole_file))
+        .where(is_uncut | (F.col("file_size") > 1))
+        .withColumn("removed", F.substring("spelling", F.col("cut") + 1, 1))
+        .withColumn("candidate", F.struct((-F.col("weight")).alias("lightness"), "spelling"))
     )
-    candidate = F.struct((-F.col("weight")).alias("lightness"), "spelling")
+    by_slip = [
+        F.when(is_uncut, F.min("candidate").over(whole_file)),
+        F.min(F.when(is_uncut, F.col("candidate"))).over(whole_file),
+        F.min("candidate").over(Window.partitionBy(*file, "cut")),
+    ]
+    if swaps:
+        next_place = Window.partitionBy(*file, "removed").orderBy("cut").rangeBetween(-1, 1)
+        by_slip.append(F.min("candidate").over(next_place))
     return (
-        filed.withColumn(
-            "best", F.min(candidate).over(Window.partitionBy("remainder", "cut", *scope))
-        )
+        filed.withColumn("best", F.least(*by_slip))
         .groupBy(*scope, "spelling", "weight")
         .agg(F.min("best").alias("best"))
         .select(
@@ -46,14 +53,7 @@ def best_neighbours(spellings: DataFrame, scope: Sequence[str], swaps: bool = Fa
 
 
 def _remainder() -> Column:
-    """Return what a cut leaves. Two code points that are cut out stay, but lose their order."""
-    spelling, cut, width = F.col("spelling"), F.col("cut"), F.col("width")
-    first, second = F.substring(spelling, cut + 1, 1), F.substring(spelling, cut + 2, 1)
-    swapped = F.concat(F.lit("s"), F.least(first, second), F.greatest(first, second))
-    remainder = F.concat(
-        F.when(width == 2, swapped).otherwise("c"),
-        F.left(spelling, cut),
-        F.substr(spelling, cut + width + 1),
-    )
-    is_long = F.length(spelling) - width > _LONGEST_PLAIN_KEY
+    spelling, cut = F.col("spelling"), F.col("cut")
+    remainder = F.concat(F.left(spelling, cut), F.substr(spelling, cut + 2))
+    is_long = F.greatest(F.length(spelling) - 1, cut) > _LONGEST_PLAIN_KEY
     return F.when(is_long, F.concat(F.lit("#"), F.sha2(remainder, 256))).otherwise(remainder)

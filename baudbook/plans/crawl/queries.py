@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baudbook.plans.crawl import changes, depth, downloads, manifest
+from baudbook.plans.crawl import changes, depth, downloads, manifest, recrawls
 from baudbook.sinks.tables import write_table
 from baudbook.sources.tables import read_table, read_tables
 from baudbook.storage.scratch import materialize, output_path
@@ -45,3 +45,13 @@ def unchanged_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links from a front page to each index page, and find the unreachable ones."""
     return depth.crawl_depth(read_table(spark, data_dir, "index_pages"))
+
+
+def download_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the listings that are due, once each and in turns, so that no host is flooded."""
+    return recrawls.fetch_queue(*read_tables(spark, data_dir, "index_pages", "downloads"))
+
+
+def listing_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how often each listing changes, to decide how often to fetch it."""
+    return recrawls.change_rates(*read_tables(spark, data_dir, "downloads", "listing_lines"))

@@ -9,7 +9,7 @@ from baudbook.functions.logic import any_of
 from baudbook.functions.text import all_matches, first_match, line_shape
 from baudbook.operators.joins import join_lookup
 from baudbook.plans.crawl.manifest import LISTING_NAME
-from baudbook.plans.listings.parser import field_settings, parse_lines, with_close_line
+from baudbook.plans.listings.parser import field_settings, parse_phones, with_close_line
 from baudbook.plans.listings.patterns import (
     LISTING_PATTERNS,
     PHONE_LINE,
@@ -57,7 +57,7 @@ def overwritten_values(lines: DataFrame) -> DataFrame:
 
 def phones_without_record(lines: DataFrame) -> DataFrame:
     """Find the phone numbers that a file mentions anywhere and that none of its records has."""
-    recorded = _record_phones(lines).select("file_id", "phone").distinct()
+    recorded = parse_phones(lines).select("file_id", "phone").distinct()
     return (
         lines.select("file_id", "line_no", F.explode(all_matches("line", PHONE_PATTERN, 0)))
         .groupBy("file_id", F.col("col").alias("phone"))
@@ -72,7 +72,7 @@ def misfiled(downloads: DataFrame, lines: DataFrame, lookup: DataFrame) -> DataF
         "file_id", first_match("url", rf"/{LISTING_NAME}\z").alias("file_key")
     )
     strays = (
-        join_lookup(_record_phones(lines), file_keys, ["file_id"])
+        join_lookup(parse_phones(lines), file_keys, ["file_id"])
         .withColumn("area_code", area_code())
         .where(F.col("area_code") != F.col("file_key"))
     )
@@ -111,9 +111,3 @@ def _records_with_repeats(lines: DataFrame) -> DataFrame:
         .where("wanted AND close_line IS NOT NULL")
     )
     return join_lookup(lines, materialize(wanted.select(*block)), block, "left_semi")
-
-
-def _record_phones(lines: DataFrame) -> DataFrame:
-    """Parse phones alone, which keeps all other lines out of the shuffle."""
-    relevant = lines.where(is_separator() | PHONE_LINE.screen(F.col("line")))
-    return parse_lines(relevant, patterns=[PHONE_LINE]).drop("name")

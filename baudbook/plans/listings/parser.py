@@ -5,6 +5,7 @@ so neither the size of a file nor that of a block limits the parallelism.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from baudbook.operators.blocks import settle_blocks
 from baudbook.operators.sequences import Sequences
 from baudbook.plans.listings.patterns import (
     LISTING_PATTERNS,
+    PHONE_LINE,
     FieldPattern,
     field_values,
     is_separator,
@@ -36,6 +38,12 @@ def parse_lines(
     return records_among(settle_blocks(lines, [file], "line_no", is_separator(), settings))
 
 
+def parse_phones(lines: DataFrame) -> DataFrame:
+    """Return just the `phone` of each record, which keeps all other lines out of the shuffle."""
+    relevant = lines.where(is_separator() | PHONE_LINE.screen(F.col("line")))
+    return parse_lines(relevant, patterns=[replace(PHONE_LINE, fields=("phone",))])
+
+
 def records_among(blocks: DataFrame) -> DataFrame:
     """Keep the settled blocks that are records."""
     records = blocks.where(F.col("closed") & has_phone()).drop("closed")

@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from baudbook.functions.urls import unescape_path
-from baudbook.plans.listings import audits, folders, parser, recovery
+from baudbook.plans.listings import audits, folders, parser, recovery, salvage
 from baudbook.plans.listings.batches import RecordStore
 from baudbook.sinks.records import append_records
 from baudbook.sources.tables import read_table, read_tables
@@ -85,6 +85,11 @@ def recover_unparsed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.recover_fields(_lines(spark, data_dir))
 
 
+def salvage_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the records that faulty separators, odd phone notations and cut-off tails lose."""
+    return salvage.salvaged_records(_lines(spark, data_dir))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_lines")
 

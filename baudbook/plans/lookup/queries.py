@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from baudbook.operators.joins import join_lookup
-from baudbook.plans.lookup import editions
+from baudbook.plans.lookup import editions, suggestions
 from baudbook.plans.lookup.state_store import StateStore
-from baudbook.sinks.tables import write_lines
+from baudbook.sinks.tables import write_lines, write_lookup
 from baudbook.sources.lookup import read_lookup
 from baudbook.sources.tables import read_table, read_tables
 from baudbook.storage.scratch import materialize, output_path, scratch_path
@@ -49,3 +49,13 @@ def restate_enriched_store(
     return join_lookup(store.read(), former_states, ["area_code"]).select(
         "record_id", "area_code", "phone", "name", "start_year", "old_state_code", "state_code"
     )
+
+
+def suggest_lookup_entries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Propose states for the area codes that the lookup lacks, and write the safe ones as CSV."""
+    records, lookup = read_tables(spark, data_dir, "board_records", "area_codes")
+    proposals = materialize(suggestions.suggest_entries(records, lookup))
+    write_lookup(proposals.where("is_safe"), output_path(spark, output_dir, "suggested_entries"))
+    return proposals

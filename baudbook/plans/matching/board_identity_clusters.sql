@@ -9,7 +9,9 @@ anchors AS (
     FROM records
     WHERE name_key IS NOT NULL AND sysop_key IS NOT NULL
 ),
-links AS (SELECT record_id, anchor AS peer FROM anchors UNION SELECT anchor, record_id FROM anchors),
+links AS (
+    SELECT record_id, anchor AS peer FROM anchors UNION SELECT anchor, record_id FROM anchors
+),
 least_reached (record_id, cluster_id) USING KEY (record_id) AS (
     SELECT record_id, record_id FROM records
     UNION ALL

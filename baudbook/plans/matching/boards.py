@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.functions.boards import area_code, is_well_formed_phone
+from baudbook.functions.boards import area_code, is_stand_in, is_well_formed_phone
 from baudbook.functions.text import fold, non_empty
 from baudbook.functions.years import valid_year
 from baudbook.operators.components import summarise_clusters
@@ -37,6 +37,28 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     ).drop("own_year")
 
 
+def starts_counted_once(records: DataFrame) -> DataFrame:
+    """Set each year's `record_starts` beside its `board_starts`: the clusters that began in it.
+
+    A stand-in number links nothing here, or the unrelated boards that share it would count as one.
+    """
+    real_phone = F.when(~is_stand_in(), F.col("phone"))
+    boards = (
+        identity_clusters(records.withColumn("phone", real_phone))
+        .where(F.col("record_id") == F.col("cluster_id"))
+        .select(F.col("first_year").alias("calendar_year"), F.lit(True).alias("is_board"))
+    )
+    is_board = F.col("is_board")
+    return (
+        boards.union(records.select(valid_year("start_year"), F.lit(False)))
+        .groupBy("calendar_year")
+        .agg(
+            F.count_if(~is_board).alias("record_starts"), F.count_if(is_board).alias("board_starts")
+        )
+        .dropna()
+    )
+
+
 def near_duplicates(records: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pair the entries of an area code whose name and sysop share most of their trigrams.
 

@@ -7,7 +7,8 @@ WITH RECURSIVE spellings AS (
     GROUP BY area_code, city_key
 ),
 pointers AS (
-    SELECT area_code, a.city_key AS usual_city, first(b.city_key ORDER BY -b.n, b.city_key) AS target
+    SELECT area_code, a.city_key AS usual_city,
+           first(b.city_key ORDER BY -b.n, b.city_key) AS target
     FROM spellings a JOIN spellings b USING (area_code)
     WHERE b.n > a.n AND abs(a.size - b.size) <= 1 AND levenshtein(a.city_key, b.city_key) <= 4
           AND list_bool_or(list_transform(range(greatest(a.size, b.size)), lambda i:

@@ -12,6 +12,11 @@ def board_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.identity_clusters(read_table(spark, data_dir, "board_records"))
 
 
+def distinct_board_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each board's start once, to show how far repeats and moves inflate the yearly chart."""
+    return boards.starts_counted_once(read_table(spark, data_dir, "board_records"))
+
+
 def similar_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find boards that were entered twice in an area with a slightly different name or sysop."""
     return boards.near_duplicates(read_table(spark, data_dir, "board_records"))

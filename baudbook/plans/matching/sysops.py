@@ -8,8 +8,9 @@ The evidence is weighed by these rules:
   code is a single slip away. Two established spellings are never merged.
 * One name in one area code is one person. In another area code it is a namesake, unless it runs
   a board of the same name there: then the person has moved.
-* A name found in many area codes is a popular handle. It is one person only within an area code
-  and as far as the phone or the board's name stays the same.
+* A match proves nothing if chance could explain it, as with a popular handle in a large area or on
+  a board with a popular name. Then the phone must agree as well as the area, or the area as well
+  as the board's name.
 """
 
 import unicodedata
@@ -17,11 +18,12 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.functions.boards import area_code, standard_phone
-from baudbook.functions.text import digest, non_empty, strip
+from baudbook.functions.boards import area_code, is_stand_in, standard_phone
+from baudbook.functions.text import non_empty, strip
 from baudbook.operators.components import summarise_clusters
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.paths import follow_pointers
+from baudbook.operators.skew import use_all_cores
 from baudbook.operators.spelling import best_neighbours
 from baudbook.storage.scratch import materialize
 
@@ -30,9 +32,8 @@ PLACEHOLDERS = ("anonymous", "na", "none", "operator", "staff", "sysop", "unknow
 
 # Short names are too often one letter away from another real name.
 _SHORTEST_TYPO = 8
-_HANDLE_AREAS = 8
-
-_LINKED_COLUMNS = ("record_id", "position", "sysop_name", "name_kind", "by_place", "by_board")
+# So many boards elsewhere may be a person's own, and do not make the name a popular one.
+_OWN_BOARDS = 2
 
 # The accented Latin letters, each with the letter that carries the accent.
 _PLAIN_LETTERS = {
@@ -42,51 +43,43 @@ _PLAIN_LETTERS = {
 }
 
 
-def identities(records: DataFrame, handle_areas: int = _HANDLE_AREAS) -> DataFrame:
+def identities(records: DataFrame, max_chance: float = 0.2) -> DataFrame:
     """Return a row per name in a sysop field: `record_id`, `position` from 1 and `sysop_name`.
 
-    `person_id` is RECORD_ID.POSITION of the person's first mention and `person_name` their usual
-    spelling; both are null for a placeholder. `name_kind` is 'name', 'typo', 'handle' or
-    'placeholder'.
+    `name_kind` is 'name', 'typo', 'popular' or 'placeholder'. `person_id` is RECORD_ID.POSITION of
+    the person's first mention and `person_name` their usual spelling; both are null for a
+    placeholder. A match counts if fewer than `max_chance` namesakes are expected to share it.
     """
     mentions = materialize(_mentions(records))
-    named = mentions.where(F.col("spelling").isNotNull() & F.col("area_code").isNotNull())
-    handles = (
-        named.groupBy(F.col("spelling").alias("usual"))
-        .agg((F.count_distinct("area_code") >= handle_areas).alias("is_handle"))
-        .where("is_handle")
-    )
-    corrected = join_lookup(mentions, _typos(named), ["area_code", "spelling"], "left")
-    corrected = corrected.withColumn("usual", F.coalesce("correction", "spelling"))
-    linked = join_lookup(corrected, materialize(handles), ["usual"], "left").withColumns(_links())
-
-    is_typo = F.col("name_kind") == "typo"
-    mention = F.struct("record_id", "position")
-    is_untidy = F.col("sysop_name") != F.initcap(F.regexp_replace("sysop_name", r"\s+", " "))
+    mentions = join_lookup(mentions, _typos(mentions), ["area_code", "spelling"], "left")
+    mentions = mentions.withColumn("usual", F.coalesce("correction", "spelling"))
     name_kind = (
-        F.when(F.col("spelling").isNull(), "placeholder")
-        .when(F.col("is_handle"), "handle")
+        F.when(F.col("usual").isNull(), "placeholder")
         .when(F.col("correction").isNotNull(), "typo")
+        .when(F.col("area_code_by_chance") | F.col("board_by_chance"), "popular")
         .otherwise("name")
     )
+    linked = _with_chance_matches(mentions, max_chance).select(
+        "record_id", "position", "sysop_name", name_kind.alias("name_kind"), *_links()
+    )
+    mention = F.struct("record_id", "position")
+    is_untidy = F.col("sysop_name") != F.initcap(F.regexp_replace("sysop_name", r"\s+", " "))
+    tidiest = F.struct(F.col("name_kind") == "typo", is_untidy, mention)
     return summarise_clusters(
-        linked.withColumn("name_kind", name_kind).select(*_LINKED_COLUMNS),
+        linked,
         "by_place",
         "by_board",
         F.min_by(F.concat_ws(".", "record_id", "position"), mention).alias("person_id"),
-        F.min_by("sysop_name", F.struct(is_typo, is_untidy, mention)).alias("person_name"),
-    ).select("record_id", "position", "sysop_name", "person_id", "person_name", "name_kind")
+        F.min_by("sysop_name", tidiest).alias("person_name"),
+    )
 
 
 def _mentions(records: DataFrame) -> DataFrame:
     spelling = _bare("sysop_name")
     return (
-        records.select(
-            "record_id",
-            standard_phone().alias("phone"),
-            _bare("name").alias("board"),
-            F.posexplode(F.split("sysop", ",")),
-        )
+        use_all_cores(records.select("record_id", "phone", "name", "sysop"))
+        .withColumns({"phone": standard_phone(), "board": _bare("name")})
+        .select("*", F.posexplode(F.split("sysop", ",")))
         .withColumn("sysop_name", strip("col"))
         .where(F.col("sysop_name") != "")
         .select(
@@ -94,7 +87,7 @@ def _mentions(records: DataFrame) -> DataFrame:
             (F.col("pos") + 1).alias("position"),
             "sysop_name",
             F.when(~spelling.isin(*PLACEHOLDERS), spelling).alias("spelling"),
-            "phone",
+            F.when(~is_stand_in(), F.col("phone")).alias("phone"),
             area_code().alias("area_code"),
             "board",
         )
@@ -107,12 +100,12 @@ def _bare(text: str) -> Column:
     return non_empty(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""))
 
 
-def _typos(named: DataFrame) -> DataFrame:
+def _typos(mentions: DataFrame) -> DataFrame:
     """Return the `correction` of each mistyped spelling of an area code."""
     # Boards count first; the mentions, as a fraction below 1, only break ties.
     weight = F.count_distinct("board") + F.count("*") / (F.count("*") + 1)
     spellings = (
-        named.where(F.length("spelling") >= _SHORTEST_TYPO)
+        mentions.where(F.col("area_code").isNotNull() & (F.length("spelling") >= _SHORTEST_TYPO))
         .groupBy("area_code", "spelling")
         .agg(weight.alias("weight"))
     )
@@ -126,15 +119,36 @@ def _typos(named: DataFrame) -> DataFrame:
     )
 
 
-def _links() -> dict[str, Column]:
+def _with_chance_matches(mentions: DataFrame, max_chance: float) -> DataFrame:
+    """Add `area_code_by_chance` and `board_by_chance`: true where namesakes are to be expected.
+
+    The expectation is the name's share of all posts elsewhere, times the posts of this area or of
+    boards with this name. A post is one name at one board in one area.
+    """
+    posts = materialize(mentions.select("usual", "area_code", "board").dropna().distinct())
+    total = posts.count()
+    names = posts.groupBy("usual").agg(F.count("*").alias("of_name"))
+    widespread = materialize(names.where(F.col("of_name") > _OWN_BOARDS + 1))
+    elsewhere = F.col("of_name") - F.col("count") - _OWN_BOARDS
+    expected = elsewhere / (total - F.col("of_context") + 1) * F.col("of_context")
+    for context in ("area_code", "board"):
+        meetings = join_lookup(posts, widespread, ["usual"]).groupBy("usual", context, "of_name")
+        sizes = posts.groupBy(context).agg(F.count("*").alias("of_context"))
+        by_chance = (
+            join_lookup(meetings.count(), sizes, [context])
+            .where(expected >= max_chance)
+            .select("usual", context, F.lit(True).alias(f"{context}_by_chance"))
+        )
+        mentions = join_lookup(mentions, materialize(by_chance), ["usual", context], "left")
+    return mentions
+
+
+def _links() -> list[Column]:
     """Return the two keys of a mention. Mentions that share either are the same person."""
-    place = F.when(F.col("is_handle"), F.col("phone")).otherwise(F.col("area_code"))
+    place = F.when(F.col("area_code_by_chance"), F.col("phone")).otherwise(F.col("area_code"))
     own_place = F.coalesce(place, F.concat(F.lit("record "), "record_id"))
-    board_scope = F.when(F.col("is_handle"), F.coalesce("area_code", own_place))
-    is_somebody = F.col("usual").isNotNull()
-    return {
-        "by_place": F.when(is_somebody, digest("usual", own_place)),
-        "by_board": F.when(
-            is_somebody & F.col("board").isNotNull(), digest("usual", "board", board_scope)
-        ),
-    }
+    board_scope = F.when(F.col("board_by_chance"), F.coalesce("area_code", own_place)).otherwise("")
+    return [
+        F.concat("usual", F.lit("|"), own_place).alias("by_place"),
+        F.concat("usual", F.lit("|"), "board", F.lit("|"), board_scope).alias("by_board"),
+    ]

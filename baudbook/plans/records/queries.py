@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baudbook.plans.records import consolidation, validation
+from baudbook.plans.records import consolidation, repair, validation
 from baudbook.sinks.records import append_records
 from baudbook.sinks.tables import write_lines, write_table
 from baudbook.sources.records import read_records, read_written_records
@@ -47,3 +47,9 @@ def compact_records(spark: SparkSession, data_dir: str, output_dir: str | None =
 def merge_board_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the incomplete records of a board, the latest known value of each field winning."""
     return consolidation.merge_fields(read_table(spark, data_dir, "board_records"))
+
+
+def repair_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the records as a new table with their phones, states and years in the usual form."""
+    repaired = repair.repair(read_table(spark, data_dir, "board_records"))
+    return write_table(repaired, output_path(spark, output_dir, "repaired"))

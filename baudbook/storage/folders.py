@@ -45,14 +45,12 @@ class Folder:
         """Tell whether a write to this folder ran to its end."""
         return (self / _COMPLETE).exists()
 
-    def children(self, pattern: str = "*") -> list[Folder]:
-        """List the entries whose names match a glob pattern, in name order."""
-        return [Folder(self.spark, path) for path in self._find(pattern)]
-
     def complete_children(self, pattern: str = "*") -> list[Folder]:
         """List the subfolders that were written to their end, in name order."""
-        markers = self._find(f"{pattern}/{_COMPLETE}")
-        return [Folder(self.spark, marker.rpartition("/")[0]) for marker in markers]
+        any_marker = Folder(self.spark, f"{self.glob}/{pattern}/{_COMPLETE}")
+        markers = self._fs.globStatus(any_marker._location) or []
+        paths = sorted(marker.getPath().getParent().toString() for marker in markers)
+        return [Folder(self.spark, path) for path in paths]
 
     def require_absent(self) -> None:
         """Raise `FileExistsError` if anything lies at this path."""
@@ -105,10 +103,6 @@ class Folder:
             parent = Folder(self.spark, self._location.getParent().toString())
             self.move_to(parent / f"{_SET_ASIDE}/{uuid.uuid4().hex}/{self.name}")
 
-    def _find(self, pattern: str) -> list[str]:
-        found = self._fs.globStatus(Folder(self.spark, f"{self.glob}/{pattern}")._location)
-        return sorted(status.getPath().toString() for status in found or [])
-
 
 def as_glob(path: str) -> str:
     """Escape a path for Spark's readers, which take brackets and stars for patterns."""
