@@ -1,5 +1,7 @@
 """Comparing a Spark result with rows from plain Python or from DuckDB, in any order."""
 
+import contextlib
+import io
 import math
 from datetime import datetime
 
@@ -44,6 +46,18 @@ def open_tables(data_dir):
     return connection
 
 
+def plan_of(frame):
+    """Return a DataFrame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def folded(text):
+    """Fold a text in plain Python; null counts as empty."""
+    return (text or "").strip("".join(map(chr, range(0x21)))).lower()
+
+
 def _spark_type(name):
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"
