@@ -1,4 +1,4 @@
-"""Combining any number of conditions."""
+"""Helpers for building larger expressions."""
 
 import functools
 import operator
@@ -11,3 +11,11 @@ from pyspark.sql import functions as F
 def any_of(conditions: Iterable[Column]) -> Column:
     """Tell whether one of the conditions holds; false if there are none."""
     return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
+def once(costly: Column) -> Column:
+    """Keep Catalyst from repeating an expression in every filter and column that uses its result.
+
+    The result is a generator of one row, to be used on its own in `select` or `withColumn`.
+    """
+    return F.explode(F.array(costly))

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from baudbook.functions.logic import once
 from baudbook.functions.text import trigrams
 from baudbook.operators.joins import join_lookup
+from baudbook.operators.skew import find_hot_groups
 from baudbook.storage.scratch import materialize, materialize_and_test
 
 _HASHES_PER_BAND = 7
@@ -40,15 +42,12 @@ def similar_pairs(
     filed = texts.select(*scope, "id", F.explode("bands").alias("band")).select(
         F.xxhash64("band", *scope).alias("bucket"), "id"
     )
-    is_crowded = F.col("count") > crowded_bucket
-    shared, any_crowded = materialize_and_test(
-        filed.groupBy("bucket").count().where(F.col("count") > 1), is_crowded
-    )
-    members = materialize(join_lookup(filed, shared, ["bucket"]))
+    is_crowded = F.col("crowded")
+    members, any_crowded = materialize_and_test(_in_company(filed, crowded_bucket), is_crowded)
     if any_crowded:
         crowd = members.where(is_crowded).join(texts.select("id", "text"), "id")
-        divided = materialize(_divide_by_rare_trigrams(crowd, threshold))
-        members = members.where(~is_crowded).drop("count").unionByName(divided)
+        divided = materialize(_divide_by_rare_trigrams(materialize(crowd), threshold))
+        members = members.where(~is_crowded).drop("crowded").unionByName(divided)
     candidates = (
         members.select("bucket", F.col("id").alias("left_id"))
         .join(members.select("bucket", F.col("id").alias("right_id")), "bucket")
@@ -87,6 +86,23 @@ def _trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return values, np.concatenate([[0], ends]) - 2 * np.arange(len(texts))
 
 
+def _in_company(filed: DataFrame, crowded_bucket: int) -> DataFrame:
+    """Keep the rows that share their bucket, and tell whether it is `crowded`.
+
+    A hot bucket is known to be crowded, and is kept away from the window that counts the others.
+    """
+    is_hot = find_hot_groups(filed, ["bucket"])
+    countable = filed if is_hot is None else filed.where(~is_hot)
+    counted = (
+        countable.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("size") > 1)
+        .select("bucket", "id", (F.col("size") > crowded_bucket).alias("crowded"))
+    )
+    if is_hot is None:
+        return counted
+    return counted.unionByName(filed.where(is_hot).withColumn("crowded", F.lit(True)))
+
+
 def _divide_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
     """File each member under so many of its rarest trigrams that a similar text must share one."""
     grams = members.withColumn("grams", trigrams("text")).select(
@@ -107,13 +123,11 @@ def _measure(candidates: DataFrame, texts: DataFrame, scope: Sequence[str]) -> D
     def side(name: str) -> DataFrame:
         return texts.select(*scope, F.col("id").alias(f"{name}_id"), F.col("text").alias(name))
 
-    both_sets = F.struct(trigrams("left").alias("left"), trigrams("right").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    similarity = shared / (F.size("left") + F.size("right") - shared)
+    similarity = F.col("shared") / (F.size("left") + F.size("right") - F.col("shared"))
     return (
         candidates.join(side("left"), "left_id")
         .join(side("right"), ["right_id", *scope])
-        # As the output of a generator the sets are built once, not at each place that uses them.
-        .select("left_id", "right_id", *scope, F.inline(F.array(both_sets)))
+        .withColumns({"left": trigrams("left"), "right": trigrams("right")})
+        .withColumn("shared", once(F.size(F.array_intersect("left", "right"))))
         .select("left_id", "right_id", *scope, similarity.alias("similarity"))
     )

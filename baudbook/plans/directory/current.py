@@ -71,6 +71,8 @@ class CurrentStarts:
 
     def merge(self, batch: str, observations: DataFrame) -> None:
         """Apply a batch of observations, unless it was applied before."""
+        if self._report.has_batch(batch):
+            return
         self._boards.merge(batch, observations)
         changes = with_state(self._boards.start_changes(batch), self._lookup)
         self._report.add_counts(batch, changes.select("start_year", "state_code", "starts"))

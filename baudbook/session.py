@@ -1,6 +1,7 @@
 """The Spark session the command line runs on, and the library's own settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def size_limit(spark: SparkSession, setting: str) -> int:
     """Return the session's value of `BROADCAST_BYTES` or `HOT_GROUP_ROWS`."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session, and afterwards leave it as it was."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

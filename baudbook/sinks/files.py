@@ -1,6 +1,7 @@
 """One file per row under a name of the caller's choice, which Spark's own writers cannot do."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -21,7 +22,8 @@ def write_files(files: DataFrame, path: str) -> None:
     """
     folder = Folder(files.sparkSession, path)
     folder.create()
-    uri = quote(folder.path, safe="/:@")
+    # Hadoop's scheme for S3 is s3a, and Arrow's is s3.
+    uri = quote(re.sub(r"\As3a:", "s3:", folder.path), safe="/:@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)

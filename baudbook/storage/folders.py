@@ -45,9 +45,14 @@ class Folder:
         """Tell whether a write to this folder ran to its end."""
         return (self / _COMPLETE).exists()
 
-    def complete_children(self, pattern: str = "*") -> list[Folder]:
+    def entry_names(self) -> list[str]:
+        """List the names of what lies in the folder, in order."""
+        entries = self._fs.listStatus(self._location) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def complete_children(self) -> list[Folder]:
         """List the subfolders that were written to their end, in name order."""
-        any_marker = Folder(self.spark, f"{self.glob}/{pattern}/{_COMPLETE}")
+        any_marker = Folder(self.spark, f"{self.glob}/*/{_COMPLETE}")
         markers = self._fs.globStatus(any_marker._location) or []
         paths = sorted(marker.getPath().getParent().toString() for marker in markers)
         return [Folder(self.spark, path) for path in paths]

@@ -1,7 +1,8 @@
 """A Parquet table with one row per key that changes in named batches."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,23 @@ _CHANGES = "changes"
 _BOOKKEEPING = ("_commit", "_live")
 
 
+class _Commit(NamedTuple):
+    """A batch that was applied, as its marker `NUMBER.KIND.BATCH` names it."""
+
+    number: str
+    kind: str
+    batch: str
+
+
 class KeyedTable:
     """Upserts on plain Parquet folders.
 
-    Every batch writes a new numbered folder, which counts only once it is complete. A failed
-    write therefore leaves the table as it was, and a batch that is applied again is skipped.
-    An upsert writes just its own rows; after `compact_after` of them the table is written out
-    in full so that reads stay cheap. A table has one writer at a time.
+    A batch writes its rows to `batches/BATCH` and counts once it has a marker in `current/`. A
+    failed write therefore leaves the table as it was, and a batch that is applied again is skipped.
+
+    An upsert writes just its own rows. After `compact_after` of them the table is written out in
+    full and the earlier markers move to `superseded/`, so a read costs the same however old the
+    table is. The rows of superseded batches can be expired. A table has one writer at a time.
     """
 
     def __init__(
@@ -34,6 +45,7 @@ class KeyedTable:
         compact_after: int = 16,
     ) -> None:
         self._folder = Folder(spark, path)
+        self._markers = self._folder / "current"
         self._schema = f"{schema}, _commit int, _live boolean"
         self._keys = list(keys)
         self._compact_after = compact_after
@@ -44,29 +56,32 @@ class KeyedTable:
 
     def has_batch(self, batch: str) -> bool:
         """Tell whether a batch was applied."""
-        return bool(self._commits(batch))
+        if not re.fullmatch(r"[^\W_][\w-]*", batch):
+            raise ValueError(f"a batch name is letters and digits joined by '_' or '-': {batch!r}")
+        is_current = any(commit.batch == batch for commit in self._commits())
+        return is_current or (self._folder / f"superseded/{batch}").exists()
 
     def read(self) -> DataFrame:
-        """Return the current rows."""
-        current = self._current_commits()
+        """Return the current rows. The bulk of them is not shuffled while the changes are few."""
+        current = self._current_batches()
         rows = self._load(current[:1])
         if len(current) > 1:
             changes = self._load(current[1:])
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self._keys]
-            rows = rows.join(changes, same_key, "left_anti").unionByName(
-                keep_last(changes, self._keys, _BOOKKEEPING)
-            )
-        return rows.where("_live").drop(*_BOOKKEEPING)
+            rows = rows.join(changes, same_key, "left_anti").unionByName(self._latest(changes))
+        return _live(rows)
 
     def read_matching(self, values: DataFrame) -> DataFrame:
-        """Return the rows that agree with a row of `values`, without a shuffle if those are few."""
+        """Return the rows that agree with a row of `values`, whose columns are among the keys."""
         if self.is_empty():
             return self.read()
-        return join_lookup(self.read(), values.distinct(), values.columns, "left_semi")
+        stored = self._load(self._current_batches())
+        matching = join_lookup(stored, values.distinct(), values.columns, "left_semi")
+        return _live(self._latest(matching))
 
     def read_batch(self, batch: str) -> DataFrame:
-        """Return the rows that a batch wrote."""
-        return self._load(self._commits(batch)).where("_live").drop(*_BOOKKEEPING)
+        """Return the rows that an applied batch wrote."""
+        return _live(self._load([batch]))
 
     def upsert(self, batch: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or replace rows by key. Keys of `replacing` that `rows` lacks are dropped."""
@@ -75,12 +90,14 @@ class KeyedTable:
             dropped = replacing.select(*self._keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
         self._commit(batch, _CHANGES, changes)
-        if len(self._current_commits()) > self._compact_after:
+        if len(self._current_batches()) > self._compact_after:
             self.replace(f"compacted-{batch}", self.read())
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
         self._commit(batch, _FULL, rows.withColumn("_live", F.lit(True)))
+        for commit in self._commits()[: -len(self._current_batches())]:
+            (self._markers / ".".join(commit)).move_to(self._folder / f"superseded/{commit.batch}")
 
     def add_counts(self, batch: str, counts: DataFrame) -> None:
         """Add to a small table of counts. Keys whose counts all reach zero are dropped."""
@@ -94,21 +111,30 @@ class KeyedTable:
         self.replace(batch, totals.where(any_of(F.col(measure) != 0 for measure in measures)))
 
     def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
-        if not self.has_batch(batch):
-            number = len(self._commits())
-            writer = rows.withColumn("_commit", F.lit(number)).write.format("parquet")
-            (self._folder / f"{number:09d}.{kind}.{batch}").write_once(writer)
-
-    def _commits(self, batch: str | None = None) -> list[Folder]:
-        if batch is not None and not re.fullmatch(r"[\w-]+", batch):
-            raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {batch!r}")
-        return self._folder.complete_children(f"*.{batch or '*'}")
-
-    def _current_commits(self) -> list[Folder]:
-        """Return the last full copy, or else the first commit, and all commits after it."""
+        if self.has_batch(batch):
+            return
+        number = max((int(commit.number) + 1 for commit in self._commits()), default=0)
+        folder = self._folder / f"batches/{batch}"
+        folder.set_aside()
+        folder.write(rows.withColumn("_commit", F.lit(number)).write.format("parquet"))
+        (self._markers / f"{number:09d}.{kind}.{batch}").create()
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split(".")) for name in self._markers.entry_names()]
+
+    def _current_batches(self) -> list[str]:
+        """Return the last full copy, or else the first batch, and all batches after it."""
         commits = self._commits()
-        full = [number for number, commit in enumerate(commits) if f".{_FULL}." in commit.name]
-        return commits[max(full, default=0) :]
+        full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
+        return [commit.batch for commit in commits[max(full, default=0) :]]
+
+    def _load(self, batches: Iterable[str]) -> DataFrame:
+        folders = [self._folder / f"batches/{batch}" for batch in batches]
+        return read_folders(self._folder.spark, folders, self._schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self._keys, _BOOKKEEPING)
+
 
-    def _load(self, commits: Sequence[Folder]) -> DataFrame:
-        return read_folders(self._folder.spark, commits, self._schema)
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("_live").drop(*_BOOKKEEPING)

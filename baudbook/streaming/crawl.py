@@ -10,7 +10,7 @@ from baudbook.plans.crawl.downloads import is_saved
 from baudbook.plans.crawl.manifest import listing_requests
 from baudbook.storage.folders import read_folders
 from baudbook.storage.keyed_table import KeyedTable
-from baudbook.streaming.job import BatchWritingJob, StreamJob
+from baudbook.streaming.job import BatchWritingJob, StreamJob, batch_name
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -74,8 +74,8 @@ class CrawlSessions(BatchWritingJob):
     """Keeps a stored table of visits: a host's downloads with no gap of over 30 minutes.
 
     A batch is first reduced to one piece per host and half hour, so the busiest host brings at
-    most 48 rows per day to the window. The pieces are then joined with the host's stored visits,
-    which lets a download of any age extend one or bridge two.
+    most 48 rows per day to the window. The pieces are then joined with the stored visits that they
+    can reach, which lets a download of any age extend one or bridge two.
     """
 
     streamed_tables = ("downloads",)
@@ -98,9 +98,11 @@ class CrawlSessions(BatchWritingJob):
             (~is_saved()).cast("int").alias("failures"),
         ).where(F.col("host").isNotNull())
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         half_hour = F.floor(F.unix_seconds("first_at") / SESSION_GAP_SECONDS)
-        stored = self._sessions.read_matching(rows.select("host"))
+        earliest = rows.select(F.min("first_at")).scalar()
+        is_within_reach = seconds_between("last_at", earliest) <= SESSION_GAP_SECONDS
+        stored = self._sessions.read_matching(rows.select("host")).where(is_within_reach)
         by_start = Window.partitionBy("host").orderBy("first_at")
         reached = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         pieces = (
@@ -108,7 +110,7 @@ class CrawlSessions(BatchWritingJob):
             .withColumn("after_gap", seconds_between(reached, "first_at") > SESSION_GAP_SECONDS)
             .withColumn("group", F.count_if("after_gap").over(by_start))
         )
-        self._sessions.upsert(batch, _join_pieces(pieces), replacing=stored)
+        self._sessions.upsert(batch_name(batch_id), _join_pieces(pieces), replacing=stored)
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from baudbook.session import temporary_settings
 from baudbook.sources.tables import read_tables
 from baudbook.storage.folders import Folder
 
@@ -39,11 +38,20 @@ class StreamJob(ABC):
         """Set the job up in `path` with the static tables of a collection."""
         return cls(spark, path, *read_tables(spark, data_dir, *cls.static_tables))
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch at every `interval`, such as '1 minute', or else until no input is left."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at every `interval`, such as '1 minute', or else until no input is left.
+
+        `partitions` replaces the session's number of shuffle partitions. The first start fixes it.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        with _settings_unless_set(self.spark, _STREAM_SETTINGS):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STREAM_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        # A query copies the settings of the session when it starts.
+        with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
     @abstractmethod
@@ -58,7 +66,7 @@ class StreamJob(ABC):
 class BatchWritingJob(StreamJob):
     """A job that stores each batch itself.
 
-    Spark repeats the batch that a stop interrupted, under the same name, so `_store` must leave
+    Spark repeats the batch that a stop interrupted, under the same id, so `_store` must leave
     the same result when it is called again.
     """
 
@@ -67,14 +75,14 @@ class BatchWritingJob(StreamJob):
         return stream
 
     @abstractmethod
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._prepare(stream).writeStream.foreachBatch(self._run_batch)
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._store(rows, f"batch-{batch_id:09d}")
+        self._store(rows, batch_id)
 
 
 class StatefulJob(BatchWritingJob):
@@ -85,19 +93,11 @@ class StatefulJob(BatchWritingJob):
         # whether `_store` needs them twice or, for a repeated batch, not at all.
         rows.persist().write.format("noop").mode("append").save()
         try:
-            super()._run_batch(rows, batch_id)
+            self._store(rows, batch_id)
         finally:
             rows.unpersist()
 
 
-@contextmanager
-def _settings_unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for a moment: a query copies those of the session when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+def batch_name(batch_id: int) -> str:
+    """Return the name under which a batch's output is stored."""
+    return f"batch-{batch_id:09d}"

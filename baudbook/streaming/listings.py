@@ -8,7 +8,7 @@ from baudbook.plans.listings.parser import records_among
 from baudbook.plans.listings.patterns import field_values, is_separator
 from baudbook.schema import RECORD_FIELDS, string_columns
 from baudbook.storage.folders import read_folders
-from baudbook.streaming.job import BatchWritingJob
+from baudbook.streaming.job import BatchWritingJob, batch_name
 
 _BLOCK_SCHEMA = f"file_id bigint, line_no bigint, closed boolean, {string_columns(RECORD_FIELDS)}"
 
@@ -32,10 +32,10 @@ class ListingParser(BatchWritingJob):
         batches = self._blocks.complete_children()
         return records_among(read_folders(self.spark, batches, _BLOCK_SCHEMA))
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
-        earlier = [folder for folder in self._blocks.complete_children() if folder.name < batch]
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        previous = [self._blocks / batch_name(batch_id - 1)] if batch_id else []
         open_blocks = (
-            read_folders(self.spark, earlier[-1:], _BLOCK_SCHEMA)
+            read_folders(self.spark, previous, _BLOCK_SCHEMA)
             .where("NOT closed")
             .withColumn("line", F.lit(""))
         )
@@ -43,4 +43,4 @@ class ListingParser(BatchWritingJob):
         settings = {field: F.coalesce(value, field) for field, value in field_values().items()}
         blocks = settle_blocks(lines, ["file_id"], "line_no", is_separator(), settings)
         with_fields = blocks.dropna("all", subset=RECORD_FIELDS)
-        (self._blocks / batch).write_once(with_fields.write.format("parquet"))
+        (self._blocks / batch_name(batch_id)).write_once(with_fields.write.format("parquet"))

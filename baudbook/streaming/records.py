@@ -27,7 +27,7 @@ from baudbook.sources.records import RECORD_KEYS, parse_record_lines, read_writt
 from baudbook.sources.tables import SCHEMAS
 from baudbook.storage.folders import read_folders
 from baudbook.storage.keyed_table import KeyedTable
-from baudbook.streaming.job import StatefulJob, StreamJob
+from baudbook.streaming.job import StatefulJob, StreamJob, batch_name
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -74,9 +74,9 @@ class LiveStarts(StatefulJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _first_deliveries(stream.select("delivery_id", "phone", "start_year").dropna())
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         starts = count_starts(with_state(rows, self._lookup), STARTS_PER_STATE)
-        self._report.add_counts(batch, starts)
+        self._report.add_counts(batch_name(batch_id), starts)
 
 
 class NewRecords(StatefulJob):
@@ -102,13 +102,14 @@ class NewRecords(StatefulJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _with_digest(stream).dropDuplicates(["digest"])
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         self._known.write_once(
             _with_digest(self._collection).select("digest").distinct().write.format("parquet")
         )
         known = read_folders(self.spark, [self._known], "digest binary")
         collected = join_lookup(known, rows.select("digest"), ["digest"], "left_semi")
-        (self._records / batch).write_once(records_writer(rows.join(collected, "digest", "anti")))
+        unseen = rows.join(collected, "digest", "left_anti")
+        (self._records / batch_name(batch_id)).write_once(records_writer(unseen))
 
 
 class LiveDirectory(StatefulJob):
@@ -136,7 +137,7 @@ class LiveDirectory(StatefulJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _first_deliveries(stream.where(has_phone()).select("phone", *self._NEWEST))
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         newest = F.max_by(F.struct(*self._NEWEST), F.struct("collected_at", "delivery_id"))
         changed = (
             self._table.read_matching(rows.select("phone"))
@@ -145,7 +146,7 @@ class LiveDirectory(StatefulJob):
             .agg(newest.alias("newest"), F.sum("deliveries").alias("deliveries"))
             .select("phone", "newest.*", "deliveries")
         )
-        self._table.upsert(batch, changed)
+        self._table.upsert(batch_name(batch_id), changed)
 
 
 class DailyIntake(StatefulJob):
@@ -172,9 +173,9 @@ class DailyIntake(StatefulJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _first_deliveries(stream)
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         is_late = seconds_between("collected_at", "arrived_at") > LATE_AFTER_SECONDS
-        (self._late / batch).write_once(rows.where(is_late).write.format("parquet"))
+        (self._late / batch_name(batch_id)).write_once(rows.where(is_late).write.format("parquet"))
         counts = (
             with_state(rows, self._lookup, "left")
             .groupBy(utc_day("collected_at").alias("collected_day"), "state_code")
@@ -182,7 +183,7 @@ class DailyIntake(StatefulJob):
                 F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
             )
         )
-        self._counts.add_counts(batch, counts)
+        self._counts.add_counts(batch_name(batch_id), counts)
 
 
 def _first_deliveries(feed: DataFrame) -> DataFrame:

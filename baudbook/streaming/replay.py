@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.operators.quantiles import equal_ranges
+from baudbook.operators.skew import shuffle_width
 from baudbook.storage.folders import Folder
 from baudbook.storage.scratch import scratch_path
 from baudbook.streaming.job import StreamJob
@@ -21,11 +22,14 @@ def replay(job: StreamJob, *tables: DataFrame, position: Column, instalments: in
     positions = functools.reduce(
         DataFrame.union, [table.select(position.alias("position")) for table in tables]
     )
+    # Each partition has a state store of its own, and Spark never merges those that stay small.
+    splits = max(positions.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    partitions = min(splits, shuffle_width(positions))
     for is_due in equal_ranges(positions, F.col("position"), instalments):
         streams = []
         for table, inbox in zip(tables, inboxes):
             due = table.withColumn("position", position).where(is_due).drop("position")
             due.write.mode("append").parquet(inbox.path)
             streams.append(spark.readStream.schema(table.schema).parquet(inbox.glob))
-        job.start(*streams).awaitTermination()
+        job.start(*streams, partitions=partitions).awaitTermination()
     return job.read()

@@ -1,10 +1,11 @@
 """The Spark session and the collections of tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from baudbook.session import BROADCAST_BYTES, HOT_GROUP_ROWS, build_session
+from baudbook.session import BROADCAST_BYTES, HOT_GROUP_ROWS, build_session, temporary_settings
 from baudbook.storage.scratch import CHECKPOINT_DIR
 from tests import awkward
 from tests.builders import write_collection
@@ -36,19 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Return a function that changes session settings until the test ends."""
-    earlier = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

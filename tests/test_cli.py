@@ -88,7 +88,7 @@ def test_stored_tables_are_filled_and_carried_on(spark, tmp_path, lookup_file, c
     assert run("stream", "starts", tmp_path, tmp_path / "live") == 0
     assert capsys.readouterr().out.startswith("1 rows")
     assert run("merge", "monday", feed, lookup_file, tmp_path / "directory") == 0
-    assert len(list(tmp_path.glob("directory/*/*/*monday/_SUCCESS"))) == 4
+    assert len(list(tmp_path.glob("directory/**/*monday/_SUCCESS"))) == 4
 
 
 def test_a_query_puts_its_files_beside_its_result(spark, awkward_dir, tmp_path):

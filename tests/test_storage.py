@@ -44,6 +44,14 @@ def test_counts_are_added_once_and_zeros_are_dropped(spark, tmp_path):
     assert_rows(stored.read(), [(None, 2)])
 
 
+def test_a_superseded_batch_is_no_longer_listed_but_still_known(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch in ("first", "second", "third", "first"):
+        stored.add_counts(batch, frame(spark, SCHEMA, [("a", 1)]))
+    assert [path.name for path in tmp_path.glob("current/*")] == ["000000002.full.third"]
+    assert_rows(stored.read(), [("a", 3)])
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     stored.upsert("first", frame(spark, SCHEMA, [("0", 7)]))

@@ -45,8 +45,8 @@ def test_a_batch_that_fails_after_its_write_counts_once(
     stop = stop_at_call(2)
 
     class FailingOnce(kind):
-        def _store(self, rows, batch):
-            super()._store(rows, batch)
+        def _store(self, rows, batch_id):
+            super()._store(rows, batch_id)
             stop()
 
     rows = read_table(spark, awkward_dir, *kind.streamed_tables)
