@@ -37,22 +37,22 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_ROWS) -> Dat
     return labels
 
 
-def summarise_clusters(rows: DataFrame, node: str, link: str, *aggregates: Column) -> DataFrame:
-    """Add aggregates over all rows that are chained together by an equal `node` or `link`.
+def summarise_clusters(rows: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
+    """Replace each row's `node` by aggregates over its cluster; null for a row without a node.
 
-    A null links nothing, and a row without a `node` is in no cluster. Every node is tied only to
-    the least node that shares a link with it, so a link of a million rows forms no pairs.
+    A cluster is all nodes that are chained together by having the same `link` in `links` (`node`,
+    `link`). Each node is tied only to the least of those with its link, so a link that a million
+    nodes have forms no pairs. Both tables are read twice and should be cheap to read.
     """
-    rows = materialize(rows.withColumnRenamed(node, "component"))
     shared_links = (
-        rows.where(F.col(link).isNotNull())
-        .groupBy(link)
-        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-        .where("least != greatest")
+        links.groupBy("link")
+        .agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
+        .where("link IS NOT NULL AND least != greatest")
         .drop("greatest")
     )
-    ties = join_lookup(rows, materialize(shared_links), [link]).select("component", "least")
-    labelled = _relabel(rows.drop(link), connected_components(_proper_edges(ties)))
+    ties = join_lookup(links, materialize(shared_links), ["link"]).select("node", "least")
+    labels = connected_components(_proper_edges(ties))
+    labelled = _relabel(rows.withColumnRenamed("node", "component"), labels)
     clusters = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(*aggregates)
     return join_lookup(labelled, materialize(clusters), ["component"], "left").drop("component")
 

@@ -45,7 +45,8 @@ def overwritten_values(lines: DataFrame) -> DataFrame:
     Only the lost values are gathered, so a huge block without a phone or an end costs no memory.
     """
     field = ["file_id", "close_line", "field_name"]
-    settings = materialize(field_settings(_records_with_repeats(with_close_line(lines))))
+    in_closed_blocks = materialize(with_close_line(lines).where("line_no < close_line"))
+    settings = materialize(field_settings(_records_with_repeats(in_closed_blocks)))
     kept = settings.groupBy(*field).agg(F.max_by("field_value", "line_no").alias("kept_value"))
     return (
         join_lookup(settings, kept, field)
@@ -108,6 +109,6 @@ def _records_with_repeats(lines: DataFrame) -> DataFrame:
     wanted = (
         lines.groupBy(*block)
         .agg((F.bool_or(PHONE_LINE.test(line)) & has_repeat).alias("wanted"))
-        .where("wanted AND close_line IS NOT NULL")
+        .where("wanted")
     )
     return join_lookup(lines, materialize(wanted.select(*block)), block, "left_semi")

@@ -8,6 +8,7 @@ from baudbook.functions.text import fold, non_empty
 from baudbook.functions.years import valid_year
 from baudbook.operators.components import summarise_clusters
 from baudbook.operators.jaccard import similar_pairs
+from baudbook.storage.scratch import materialize
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:
@@ -21,16 +22,17 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     own_number = -1 - F.monotonically_increasing_id()
     name, sysop = fold("name"), fold("sysop")
     names = F.struct(name.alias("name"), sysop.alias("sysop"))
-    keyed = records.select(
-        "record_id",
-        valid_year("start_year").alias("own_year"),
-        F.coalesce(number, own_number).alias("number"),
-        F.when((name != "") & (sysop != ""), names).alias("names"),
+    keyed = materialize(
+        records.select(
+            "record_id",
+            valid_year("start_year").alias("own_year"),
+            F.coalesce(number, own_number).alias("node"),
+            F.when((name != "") & (sysop != ""), names).alias("link"),
+        )
     )
     return summarise_clusters(
-        keyed,
-        "number",
-        "names",
+        keyed.drop("link"),
+        keyed.select("node", "link"),
         F.min("record_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.min("own_year").alias("first_year"),

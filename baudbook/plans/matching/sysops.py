@@ -6,11 +6,10 @@ The evidence is weighed by these rules:
 * A placeholder such as "Unknown" is nobody.
 * A long spelling that only one board uses is a typo if a better attested one in the same area
   code is a single slip away. Two established spellings are never merged.
-* One name in one area code is one person. In another area code it is a namesake, unless it runs
-  a board of the same name there: then the person has moved.
-* A match proves nothing if chance could explain it, as with a popular handle in a large area or on
-  a board with a popular name. Then the phone must agree as well as the area, or the area as well
-  as the board's name.
+* A post, which is one name at one board in one area code, is one person.
+* Two posts under one name are namesakes unless they share a clue: the phone, the area code, the
+  name of the board, or a partner who is named next to them.
+* A shared clue proves nothing if chance could explain it, as with a popular handle in a large area.
 """
 
 import unicodedata
@@ -32,8 +31,8 @@ PLACEHOLDERS = ("anonymous", "na", "none", "operator", "staff", "sysop", "unknow
 
 # Short names are too often one letter away from another real name.
 _SHORTEST_TYPO = 8
-# So many boards elsewhere may be a person's own, and do not make the name a popular one.
-_OWN_BOARDS = 2
+# So many posts elsewhere may be a person's own, and do not make the name a popular one.
+_OWN_POSTS = 2
 
 # The accented Latin letters, each with the letter that carries the accent.
 _PLAIN_LETTERS = {
@@ -48,58 +47,77 @@ def identities(records: DataFrame, max_chance: float = 0.2) -> DataFrame:
 
     `name_kind` is 'name', 'typo', 'popular' or 'placeholder'. `person_id` is RECORD_ID.POSITION of
     the person's first mention and `person_name` their usual spelling; both are null for a
-    placeholder. A match counts if fewer than `max_chance` namesakes are expected to share it.
+    placeholder. A clue counts if fewer than `max_chance` namesakes are expected to share it.
     """
-    mentions = materialize(_mentions(records))
-    mentions = join_lookup(mentions, _typos(mentions), ["area_code", "spelling"], "left")
-    mentions = mentions.withColumn("usual", F.coalesce("correction", "spelling"))
+    mentions = _with_posts(materialize(_mentions(records)))
+    clues = materialize(_clues(mentions))
+    by_chance = materialize(_chance_matches(clues, max_chance))
+    links = join_lookup(clues, by_chance, ["usual", "clue"], "left_anti").select(
+        "node", F.concat_ws(" ", "usual", "clue").alias("link")
+    )
+    popular = by_chance.select("usual", F.lit(True).alias("is_popular")).distinct()
     name_kind = (
         F.when(F.col("usual").isNull(), "placeholder")
-        .when(F.col("correction").isNotNull(), "typo")
-        .when(F.col("area_code_by_chance") | F.col("board_by_chance"), "popular")
+        .when(F.col("usual") != F.col("spelling"), "typo")
+        .when(F.col("is_popular"), "popular")
         .otherwise("name")
     )
-    linked = _with_chance_matches(mentions, max_chance).select(
-        "record_id", "position", "sysop_name", name_kind.alias("name_kind"), *_links()
-    )
-    mention = F.struct("record_id", "position")
-    is_untidy = F.col("sysop_name") != F.initcap(F.regexp_replace("sysop_name", r"\s+", " "))
-    tidiest = F.struct(F.col("name_kind") == "typo", is_untidy, mention)
-    return summarise_clusters(
-        linked,
-        "by_place",
-        "by_board",
-        F.min_by(F.concat_ws(".", "record_id", "position"), mention).alias("person_id"),
-        F.min_by("sysop_name", tidiest).alias("person_name"),
+    described = join_lookup(mentions, popular, ["usual"], "left").select(
+        "record_id", "position", "sysop_name", name_kind.alias("name_kind"), "node"
     )
+    return summarise_clusters(described, links, *_person())
 
 
 def _mentions(records: DataFrame) -> DataFrame:
-    spelling = _bare("sysop_name")
+    """Return a row per name, with its bare `spelling` and those of the names beside it."""
+    names, spellings, nobody = F.col("names"), F.col("spellings"), F.array(F.lit(None))
+    with_neighbours = F.arrays_zip(
+        names.alias("sysop_name"),
+        spellings.alias("spelling"),
+        F.concat(nobody, spellings).alias("named_before"),
+        F.slice(spellings, 2, F.size(spellings)).alias("named_after"),
+    )
     return (
         use_all_cores(records.select("record_id", "phone", "name", "sysop"))
-        .withColumns({"phone": standard_phone(), "board": _bare("name")})
-        .select("*", F.posexplode(F.split("sysop", ",")))
-        .withColumn("sysop_name", strip("col"))
-        .where(F.col("sysop_name") != "")
+        .withColumn("phone", standard_phone())
+        .withColumn("names", F.transform(F.split("sysop", ","), strip))
+        .withColumn("spellings", F.transform(F.transform(names, _bare), _unless_placeholder))
         .select(
             "record_id",
-            (F.col("pos") + 1).alias("position"),
-            "sysop_name",
-            F.when(~spelling.isin(*PLACEHOLDERS), spelling).alias("spelling"),
             F.when(~is_stand_in(), F.col("phone")).alias("phone"),
             area_code().alias("area_code"),
-            "board",
+            _bare(F.col("name")).alias("board"),
+            F.posexplode(with_neighbours),
         )
+        .select("*", "col.*", (F.col("pos") + 1).alias("position"))
+        .where(F.col("sysop_name") != "")
+        .drop("pos", "col")
     )
 
 
-def _bare(text: str) -> Column:
+def _bare(text: Column) -> Column:
     """Reduce a name to its lower-case letters and digits without accents; null if none is left."""
-    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    lower = F.lower(text)
+    unaccented = F.translate(lower, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.when(F.length(text) == F.octet_length(text), lower).otherwise(unaccented)
     return non_empty(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""))
 
 
+def _unless_placeholder(spelling: Column) -> Column:
+    return F.when(~spelling.isin(*PLACEHOLDERS), spelling)
+
+
+def _with_posts(mentions: DataFrame) -> DataFrame:
+    """Add the `usual` spelling and the post as `node`; without area or board, one per record."""
+    known_place = F.concat("area_code", F.lit(" "), "board")
+    place = F.coalesce(known_place, F.col("record_id").cast("string"))
+    return (
+        join_lookup(mentions, _typos(mentions), ["area_code", "spelling"], "left")
+        .withColumn("usual", F.coalesce("correction", "spelling"))
+        .withColumn("node", F.concat("usual", F.lit(" "), place))
+    )
+
+
 def _typos(mentions: DataFrame) -> DataFrame:
     """Return the `correction` of each mistyped spelling of an area code."""
     # Boards count first; the mentions, as a fraction below 1, only break ties.
@@ -119,36 +137,43 @@ def _typos(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _with_chance_matches(mentions: DataFrame, max_chance: float) -> DataFrame:
-    """Add `area_code_by_chance` and `board_by_chance`: true where namesakes are to be expected.
+def _clues(mentions: DataFrame) -> DataFrame:
+    """Return each post's distinct clues, such as 'area 512'."""
+    kinds = {
+        "phone": "phone",
+        "area_code": "area",
+        "board": "board",
+        "named_before": "partner",
+        "named_after": "partner",
+    }
+    clues = F.array(*[F.concat(F.lit(f"{kind} "), column) for column, kind in kinds.items()])
+    return mentions.select("node", "usual", F.explode(clues).alias("clue")).dropna().distinct()
+
 
-    The expectation is the name's share of all posts elsewhere, times the posts of this area or of
-    boards with this name. A post is one name at one board in one area.
+def _chance_matches(clues: DataFrame, max_chance: float) -> DataFrame:
+    """Return the names and clues for which `max_chance` namesakes or more are to be expected.
+
+    The expectation is the name's share of the posts without the clue, times the posts with it.
     """
-    posts = materialize(mentions.select("usual", "area_code", "board").dropna().distinct())
-    total = posts.count()
-    names = posts.groupBy("usual").agg(F.count("*").alias("of_name"))
-    widespread = materialize(names.where(F.col("of_name") > _OWN_BOARDS + 1))
-    elsewhere = F.col("of_name") - F.col("count") - _OWN_BOARDS
-    expected = elsewhere / (total - F.col("of_context") + 1) * F.col("of_context")
-    for context in ("area_code", "board"):
-        meetings = join_lookup(posts, widespread, ["usual"]).groupBy("usual", context, "of_name")
-        sizes = posts.groupBy(context).agg(F.count("*").alias("of_context"))
-        by_chance = (
-            join_lookup(meetings.count(), sizes, [context])
-            .where(expected >= max_chance)
-            .select("usual", context, F.lit(True).alias(f"{context}_by_chance"))
-        )
-        mentions = join_lookup(mentions, materialize(by_chance), ["usual", context], "left")
-    return mentions
+    names = materialize(clues.groupBy("usual").agg(F.count_distinct("node").alias("of_name")))
+    widespread = names.where(F.col("of_name") > _OWN_POSTS + 1)
+    meetings = join_lookup(clues, widespread, ["usual"]).groupBy("usual", "clue", "of_name").count()
+    sizes = clues.groupBy("clue").agg(F.count("*").alias("of_clue")).where("of_clue > 1")
+    without_clue = names.select(F.sum("of_name")).scalar() - F.col("of_clue")
+    share = (F.col("of_name") - F.col("count") - _OWN_POSTS) / (without_clue + 1)
+    return (
+        join_lookup(meetings.where("count > 1"), materialize(sizes), ["clue"])
+        .where(share * F.col("of_clue") >= max_chance)
+        .select("usual", "clue")
+    )
 
 
-def _links() -> list[Column]:
-    """Return the two keys of a mention. Mentions that share either are the same person."""
-    place = F.when(F.col("area_code_by_chance"), F.col("phone")).otherwise(F.col("area_code"))
-    own_place = F.coalesce(place, F.concat(F.lit("record "), "record_id"))
-    board_scope = F.when(F.col("board_by_chance"), F.coalesce("area_code", own_place)).otherwise("")
+def _person() -> list[Column]:
+    """Return the aggregates that name a person after all their mentions."""
+    mention = F.struct("record_id", "position")
+    is_untidy = F.col("sysop_name") != F.initcap(F.regexp_replace("sysop_name", r"\s+", " "))
+    tidiest = F.struct(F.col("name_kind") == "typo", is_untidy, mention)
     return [
-        F.concat("usual", F.lit("|"), own_place).alias("by_place"),
-        F.concat("usual", F.lit("|"), "board", F.lit("|"), board_scope).alias("by_board"),
+        F.min_by(F.concat_ws(".", "record_id", "position"), mention).alias("person_id"),
+        F.min_by("sysop_name", tidiest).alias("person_name"),
     ]

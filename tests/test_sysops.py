@@ -56,6 +56,13 @@ def test_rules(spark):
     assert kinds == ["name", "typo", "placeholder", "popular"]
 
 
+def test_a_shared_partner_links_a_name_across_areas(spark):
+    crews = ["Ann Lee, Bo Ray", "Bo Ray,Ann Lee", "Ann Lee, Unknown", "Ann Lee, Unknown"]
+    resolved = resolve(spark, [(None, 100 + n, f"Board {n}", crew) for n, crew in enumerate(crews)])
+    people = [row.person_id for row in resolved]
+    assert people == ["1.1", "1.2", "1.2", "1.1", "3.1", None, "4.1", None]
+
+
 def test_accuracy_with_typos_moves_and_namesakes(spark):
     draw, mentions = random.Random(8), []
 
