@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from baudbook.catalog import all_queries
 from baudbook.plans.crawl.manifest import link_manifest, listing_manifest
 from baudbook.plans.directory import observations
-from baudbook.plans.directory.current import CurrentStarts
+from baudbook.plans.directory.current import CurrentBoards, CurrentStarts
 from baudbook.plans.directory.history import BoardHistory
 from baudbook.plans.listings.batches import RecordStore
 from baudbook.plans.listings.folders import OUTPUT_FOLDER, parse_folder
@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if getattr(options, "resume", False) and options.run_id is None:
         parser.error("--resume needs --run-id")
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(dict(options.conf))
     try:
         print(options.run(spark, options))
     except (FileExistsError, FileNotFoundError, AnalysisException) as error:
@@ -57,6 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="baudbook", description="Analyse bulletin board lists.")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: _Command) -> argparse.ArgumentParser:
@@ -117,6 +120,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals_sign, value = text.partition("=")
+    if not equals_sign:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _manifest(spark: SparkSession, options: argparse.Namespace) -> str:
     """List the listing files that fetched index pages name."""
     pages = spark.read.parquet(options.pages)
@@ -165,7 +175,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> str:
     is_feed = "delivery_id" in rows.columns
     batch = observations.from_feed(rows) if is_feed else observations.from_records(rows)
     lookup = read_lookup(spark, options.lookup)
-    CurrentStarts(spark, f"{options.directory}/current", lookup).merge(options.batch, batch)
+    CurrentBoards(spark, f"{options.directory}/boards").merge(options.batch, batch)
+    CurrentStarts(spark, f"{options.directory}/starts", lookup).merge(options.batch, batch)
     BoardHistory(spark, f"{options.directory}/history").merge(options.batch, batch)
     return f"Batch {options.batch}: {options.directory}"
 

@@ -1,4 +1,8 @@
-"""PageRank on a graph that is given as groups in which everyone is everyone's partner."""
+"""PageRank on a graph that is given as groups in which everyone is everyone's partner.
+
+Only small groups are turned into edges between their members. Nodes that belong to exactly the
+same large groups form a circle, and scores pass through large groups as one total per circle.
+"""
 
 from dataclasses import dataclass
 
@@ -9,22 +13,22 @@ from baudbook.operators.joins import join_lookup
 from baudbook.operators.skew import SALT, find_hot_groups, with_every_salt, with_salt
 from baudbook.storage.scratch import materialize, materialize_and_test
 
-_ITERATIONS_PER_WRITE = 10
+_ITERATIONS_PER_WRITE = 5
 
 
 @dataclass(frozen=True)
 class _Graph:
     """Whom each node receives from.
 
-    `edges` (`source`, `node`, `weight`) name partners one by one. A large group is not expanded
-    into pairs: `homes` (`node`, `group`) gives a node its largest one, and `members` (`source`,
-    `group`) lists those groups. The node receives its home's total, and an edge of weight -1
-    from itself takes its own share out again.
+    `edges` (`source`, `node`, `weight`) name partners one by one. `circles` (`node`, `circle`)
+    place the members of large groups, and `contacts` (`source_circle`, `circle`) join the circles
+    that share one. A circle is its own contact, so each of its nodes has an edge of weight -1
+    from itself that takes its own share out again.
     """
 
     edges: DataFrame
-    homes: DataFrame | None = None
-    members: DataFrame | None = None
+    circles: DataFrame | None = None
+    contacts: DataFrame | None = None
 
 
 def page_rank(
@@ -46,11 +50,9 @@ def page_rank(
         messages = edges.join(sent, edge_keys).select(
             "node", "weight", (F.col("share") * F.col("weight")).alias("share")
         )
-        if graph.homes is not None:
-            messages = messages.unionByName(_home_totals(graph, shares))
-        return messages.groupBy("node").agg(
-            F.sum("weight").alias("partners"), F.sum("share").alias("received")
-        )
+        if graph.circles is not None:
+            messages = messages.unionByName(_through_large_groups(graph, shares))
+        return _totals(messages, "node").toDF("node", "partners", "received")
 
     nodes = graph.edges.select(F.col("node").alias("source")).distinct()
     degrees = materialize(receive(nodes.withColumn("share", F.lit(0.0))))
@@ -61,56 +63,60 @@ def page_rank(
     for iteration in range(1, iterations + 1):
         shares = scores.select(F.col("node").alias("source"), share.alias("share"))
         scores = receive(shares).select("node", "partners", score.alias("score"))
-        # With homes a step reads the scores twice, and an uncut plan would keep doubling.
-        if graph.homes is not None or iteration % _ITERATIONS_PER_WRITE == 0:
+        # With circles a step reads the scores twice, and an uncut plan would keep doubling.
+        if graph.circles is not None or iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores
 
 
 def _build_graph(groups: DataFrame, large_group: int) -> _Graph:
-    distinct_groups = (
+    is_large = F.col("size") > large_group
+    seats, any_large = materialize_and_test(
         groups.where(F.size("members") > 1)
         .select(F.array_sort("members").alias("members"))
         .distinct()
-        .withColumn("group", F.unhex(F.sha2(F.to_json("members"), 256)))
-    )
-    is_large = F.col("size") > large_group
-    seats, any_large = materialize_and_test(
-        distinct_groups.select(
-            "group", F.size("members").alias("size"), F.explode("members").alias("node")
-        ),
+        .withColumns({"group": F.monotonically_increasing_id(), "size": F.size("members")})
+        .select("group", "size", F.explode("members").alias("node")),
         is_large,
     )
-    members = seats.select("group", F.col("node").alias("source"))
+    edges = (
+        _meetings(seats.where(~is_large).select("group", "node"))
+        .toDF("source", "node")
+        .where("source != node")
+        .withColumn("weight", F.lit(1))
+    )
     if not any_large:
-        return _Graph(materialize(_partners(seats.join(members, "group"))))
+        return _Graph(materialize(edges))
 
-    large_members = seats.where(is_large).select("group", F.col("node").alias("source"))
-    homes = materialize(
-        seats.where(is_large)
-        .groupBy("node")
-        .agg(F.max_by("group", F.struct("size", "group")).alias("home"))
-    )
-    outside_home = (
-        join_lookup(seats, homes, ["node"], "left")
-        .where(~F.col("group").eqNullSafe(F.col("home")))
-        .join(members, "group")
-        .join(large_members.withColumnRenamed("group", "home"), ["home", "source"], "left_anti")
-    )
-    own_shares = homes.select(F.col("node").alias("source"), "node", F.lit(-1).alias("weight"))
-    edges = materialize(_partners(outside_home).unionByName(own_shares))
-    return _Graph(edges, homes.withColumnRenamed("home", "group"), large_members)
+    circles = materialize(_circles(seats.where(is_large)))
+    circle_seats = join_lookup(seats.where(is_large), circles, ["node"]).select("group", "circle")
+    contacts = materialize(_meetings(circle_seats.distinct()).toDF("source_circle", "circle"))
+    placed = join_lookup(materialize(edges), circles, ["node"], "left")
+    placed = join_lookup(placed, circles.toDF("source", "source_circle"), ["source"], "left")
+    not_in_contact = join_lookup(placed, contacts, contacts.columns, "left_anti")
+    own_shares = circles.selectExpr("node AS source", "node", "-1 AS weight")
+    edges = not_in_contact.select(*own_shares.columns).union(own_shares)
+    return _Graph(materialize(edges), circles, contacts)
 
 
-def _partners(meetings: DataFrame) -> DataFrame:
-    others = meetings.where(F.col("source") != F.col("node"))
-    return others.select("source", "node").distinct().withColumn("weight", F.lit(1))
+def _meetings(seats: DataFrame) -> DataFrame:
+    """From (group, member), return each two members that share a group, in both directions."""
+    one, other = seats.toDF("group", "one"), seats.toDF("group", "other")
+    return one.join(other, "group").select("one", "other").distinct()
 
 
-def _home_totals(graph: _Graph, shares: DataFrame) -> DataFrame:
-    totals = (
-        graph.members.join(shares, "source")
-        .groupBy("group")
-        .agg(F.count("*").alias("weight"), F.sum("share").alias("share"))
-    )
-    return graph.homes.join(totals, "group").select("node", "weight", "share")
+def _circles(seats: DataFrame) -> DataFrame:
+    """Name each node's set of groups by a 128-bit fingerprint, without gathering the set."""
+    halves = [F.bit_xor(F.xxhash64("group", F.lit(seed))) for seed in (1, 2)]
+    return seats.groupBy("node").agg(F.concat_ws(":", *halves).alias("circle"))
+
+
+def _through_large_groups(graph: _Graph, shares: DataFrame) -> DataFrame:
+    senders = graph.circles.toDF("source", "source_circle").join(shares, "source")
+    sent = _totals(senders.withColumn("weight", F.lit(1)), "source_circle")
+    received = _totals(graph.contacts.join(sent, "source_circle"), "circle")
+    return graph.circles.join(received, "circle").drop("circle")
+
+
+def _totals(messages: DataFrame, key: str) -> DataFrame:
+    return messages.groupBy(key).agg(F.sum("weight").alias("weight"), F.sum("share").alias("share"))

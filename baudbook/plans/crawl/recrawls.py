@@ -16,7 +16,8 @@ def fetch_queue(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     """Queue, once each, the listings that were not saved since a page last named them.
 
     `turn_no` counts from 1 per host, so a downloader that goes turn by turn asks each host for one
-    file at a time. Listings that were never saved come first, and then the stalest.
+    file at a time. Listings that were never saved come first, and then the stalest. A url without
+    a host cannot be fetched and is left out.
     """
     named = listing_requests(pages).selectExpr("target_url", "fetched_at AS named_at")
     saved = downloads.where(is_saved()).selectExpr("url AS target_url", "fetched_at AS saved_at")

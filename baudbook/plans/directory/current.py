@@ -1,23 +1,30 @@
 """The newest record of each phone, and the starts report that follows from those."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baudbook.operators.ranking import keep_last
-from baudbook.plans.directory.observations import OBSERVATION_SCHEMA, PRECEDENCE
+from baudbook.plans.directory.observations import PRECEDENCE, observation_schema
 from baudbook.plans.reports.counts import stored_starts
 from baudbook.plans.reports.enrichment import with_state
 from baudbook.schema import DETAIL_FIELDS
 from baudbook.storage.keyed_table import KeyedTable
 
-_SCHEMA = f"{OBSERVATION_SCHEMA}, in_collection boolean, replaced_start string"
-
 
 class CurrentBoards:
-    """A stored table with one row per phone. A batch writes only the phones that it changes."""
+    """A stored table with one row per phone. A batch writes only the phones that it changes.
+
+    `fields` are those that the table keeps; `start_year` must be among them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, ["phone"])
+    def __init__(
+        self, spark: SparkSession, path: str, fields: Sequence[str] = DETAIL_FIELDS
+    ) -> None:
+        schema = f"{observation_schema(fields)}, in_collection boolean, replaced_start string"
+        self._table = KeyedTable(spark, path, schema, ["phone"])
+        self._fields = fields
 
     def merge(self, batch: str, observations: DataFrame) -> None:
         """Merge the collection first and then batches of the feed, in any order, however late."""
@@ -28,8 +35,9 @@ class CurrentBoards:
             F.col("start_year").alias("replaced_start"),
         )
         is_newer = F.coalesce(F.struct(*PRECEDENCE) > F.col("stored_precedence"), F.lit(True))
+        offered = observations.select("phone", *self._fields, *PRECEDENCE)
         changes = (
-            keep_last(observations, ["phone"], PRECEDENCE)
+            keep_last(offered, ["phone"], PRECEDENCE)
             .join(stored, "phone", "left")
             .where(is_newer)
             .withColumn("in_collection", F.coalesce("in_collection", ~F.col("from_feed")))
@@ -53,7 +61,7 @@ class CurrentBoards:
             .when(F.col("from_feed"), "updated")
             .otherwise("kept")
         )
-        columns = ["phone", *DETAIL_FIELDS, "collected_at", outcome.alias("outcome")]
+        columns = ["phone", *self._fields, "collected_at", outcome.alias("outcome")]
         return self._table.read().select(*columns)
 
 
@@ -65,7 +73,7 @@ class CurrentStarts:
     """
 
     def __init__(self, spark: SparkSession, path: str, lookup: DataFrame) -> None:
-        self._boards = CurrentBoards(spark, f"{path}/boards")
+        self._boards = CurrentBoards(spark, f"{path}/boards", fields=["start_year"])
         self._report = stored_starts(spark, f"{path}/report")
         self._lookup = lookup
 

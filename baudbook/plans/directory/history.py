@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.ranking import keep_last
 from baudbook.operators.sequences import Sequences
-from baudbook.plans.directory.observations import OBSERVATION_SCHEMA, PRECEDENCE
+from baudbook.plans.directory.observations import PRECEDENCE, observation_schema
 from baudbook.schema import DETAIL_FIELDS, string_columns
 from baudbook.storage.folders import Folder, read_folders
 from baudbook.storage.keyed_table import KeyedTable
@@ -36,7 +36,7 @@ class BoardHistory:
             return
         folder = self._observations
         (folder / f"batch-{batch}").write_once(observations.write.format("parquet"))
-        seen = read_folders(folder.spark, folder.complete_children(), OBSERVATION_SCHEMA)
+        seen = read_folders(folder.spark, folder.complete_children(), observation_schema())
         if self._versions.is_empty():
             self._versions.replace(batch, versions(seen))
         else:

@@ -1,20 +1,23 @@
 """Collected and delivered records in one shape, with the order in which they overrule others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.functions.boards import has_phone
 from baudbook.schema import DETAIL_FIELDS, string_columns
 
-OBSERVATION_SCHEMA = (
-    f"phone string, {string_columns(DETAIL_FIELDS)}, "
-    "collected_at timestamp, from_feed boolean, source_id bigint"
-)
-
 # The later observation wins; at equal times the feed does, and then the greater id.
 PRECEDENCE = ("collected_at", "from_feed", "source_id")
 
 
+def observation_schema(fields: Sequence[str] = DETAIL_FIELDS) -> str:
+    """Return the DDL of observations that hold the given fields."""
+    precedence = "collected_at timestamp, from_feed boolean, source_id bigint"
+    return f"phone string, {string_columns(fields)}, {precedence}"
+
+
 def from_records(records: DataFrame) -> DataFrame:
     """Return the collected records that have a phone."""
     return _observations(records, "record_id", from_feed=False)

@@ -9,8 +9,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from baudbook.session import BROADCAST_BYTES, HOT_GROUP_ROWS
 from baudbook.sources.tables import SCHEMAS
 
+# Under these settings small tables take the paths of huge ones: no broadcasts, and hot groups.
+AS_IF_HUGE = {BROADCAST_BYTES: 0, HOT_GROUP_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 RULE = "--------------+-----------------------------------------------------------"
 
 

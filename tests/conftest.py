@@ -5,10 +5,10 @@ from contextlib import ExitStack
 
 import pytest
 
-from baudbook.session import BROADCAST_BYTES, HOT_GROUP_ROWS, build_session, temporary_settings
+from baudbook.session import build_session, temporary_settings
 from baudbook.storage.scratch import CHECKPOINT_DIR
 from tests import awkward
-from tests.builders import write_collection
+from tests.builders import AS_IF_HUGE, write_collection
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +43,7 @@ def configure(spark):
 
 @pytest.fixture
 def at_scale(configure):
-    """Make small tables take the paths of huge ones: nothing is broadcast, and groups are hot."""
-    configure({BROADCAST_BYTES: 0, HOT_GROUP_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture(params=["small", "at_scale"])

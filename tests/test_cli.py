@@ -5,6 +5,9 @@ import json
 import pytest
 
 from baudbook.cli import main
+from baudbook.plans.directory.current import CurrentBoards
+from baudbook.plans.directory.history import BoardHistory
+from baudbook.plans.reports.counts import stored_starts
 from tests.builders import RULE, delivery, write_rows, written_objects
 
 LISTING = [
@@ -88,7 +91,9 @@ def test_stored_tables_are_filled_and_carried_on(spark, tmp_path, lookup_file, c
     assert run("stream", "starts", tmp_path, tmp_path / "live") == 0
     assert capsys.readouterr().out.startswith("1 rows")
     assert run("merge", "monday", feed, lookup_file, tmp_path / "directory") == 0
-    assert len(list(tmp_path.glob("directory/**/*monday/_SUCCESS"))) == 4
+    assert CurrentBoards(spark, f"{tmp_path}/directory/boards").read().count() == 1
+    assert stored_starts(spark, f"{tmp_path}/directory/starts/report").read().count() == 1
+    assert BoardHistory(spark, f"{tmp_path}/directory/history").read().count() == 1
 
 
 def test_a_query_puts_its_files_beside_its_result(spark, awkward_dir, tmp_path):

@@ -67,7 +67,8 @@ def test_pointers_are_followed_within_their_scope(spark):
 
 @pytest.mark.parametrize("large_group", [3, 64])
 def test_page_rank(spark, at_any_scale, large_group):
-    groups = ["abcdefgh", "efghijk", "ab", "ba", "az", "q", "", *[f"x{n}" for n in "abcdeilmnopr"]]
+    groups = ["abcdefgh", "efghijk", "hstu", "ab", "ba", "ak", "ek", "az", "q", ""]
+    groups += [f"x{partner}" for partner in "abcdeilmnopr"]
     partners = defaultdict(set)
     for group in groups:
         for one, other in itertools.permutations(group, 2):

@@ -1,25 +1,76 @@
-"""Every query against the DuckDB statement that lies beside it."""
+"""Every query against the DuckDB statement that lies beside it.
+
+A query on small tables leaves most cores idle, so the checks of a collection run several at a
+time, each in a session of its own, and every test waits for its own check.
+"""
+
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from baudbook.catalog import all_queries, sql_statements
+from baudbook.session import temporary_settings
+from tests.builders import AS_IF_HUGE
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = sql_statements()
 WITH_SQL = sorted(QUERIES.keys() & STATEMENTS.keys())
 
+# These queries publish views under the same names to all sessions.
+LOCKS = dict.fromkeys(["analysis_run", "enriched_view_sql"], threading.Lock())
+
+
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """Start the `check` of a test class for all of its selected tests."""
+    data_dir = request.getfixturevalue(request.cls.collection)
+
+    def run(name):
+        with LOCKS.get(name, nullcontext()):
+            request.cls.check(spark.newSession(), data_dir, name)
+
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestSampleTables:
+    collection = "sample_dir"
+
+    @staticmethod
+    def check(spark, data_dir, name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestAwkwardTables:
+    collection = "awkward_dir"
+
+    @staticmethod
+    def check(spark, data_dir, name):
+        with temporary_settings(spark, AS_IF_HUGE):
+            assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql_on_the_paths_for_huge_data(self, outcomes, name):
+        outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_on_the_paths_for_huge_data(spark, awkward_dir, at_scale, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+class TestEmptyTables:
+    collection = "empty_dir"
 
+    @staticmethod
+    def check(spark, data_dir, name):
+        assert QUERIES[name](spark, data_dir).collect() == []
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", sorted(QUERIES))
+    def test_query_gives_no_rows(self, outcomes, name):
+        outcomes[name].result()
