@@ -138,7 +138,7 @@ def _manifest(spark: SparkSession, options: argparse.Namespace) -> str:
 def _parse(spark: SparkSession, options: argparse.Namespace) -> str:
     """Parse a folder of listing files and append the records inside it."""
     parsed = parse_folder(spark, options.folder)
-    return f"{parsed.count()} records appended to {options.folder}/{OUTPUT_FOLDER}"
+    return f"{parsed.count()} records appended to {OUTPUT_FOLDER} in {options.folder}"
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> str:

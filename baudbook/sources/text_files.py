@@ -27,13 +27,15 @@ def read_lines(
     split over several tasks; these lose a UTF-8 byte order mark even if they are not UTF-8.
     """
     folder = Folder(spark, path)
-    location = f"{folder.glob}/{pattern}"
+    locations = [match.glob for match in folder.matching(pattern)]
+    if not locations:
+        raise FileNotFoundError(f"nothing lies at {folder.path}/{pattern}")
     relative_path = F.substr(
         unescape_path("_metadata.file_path"), F.lit(len(folder.path.rstrip("/")) + 2)
     ).alias("file_path")
 
     def load(file_format: str) -> DataFrame:
-        return spark.read.option("recursiveFileLookup", True).format(file_format).load(location)
+        return spark.read.option("recursiveFileLookup", True).format(file_format).load(locations)
 
     files = load("binaryFile")
     lines = decode_lines(

@@ -32,6 +32,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self._location.getParent().toString())
+
     @property
     def glob(self) -> str:
         """The path as Spark's readers need it; see `as_glob`."""
@@ -45,17 +50,15 @@ class Folder:
         """Tell whether a write to this folder ran to its end."""
         return (self / _COMPLETE).exists()
 
-    def entry_names(self) -> list[str]:
-        """List the names of what lies in the folder, in order."""
-        entries = self._fs.listStatus(self._location) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def matching(self, pattern: str) -> list[Folder]:
+        """List what a glob pattern, relative to this folder, matches, in name order."""
+        found = self._fs.globStatus(Folder(self.spark, f"{self.glob}/{pattern}")._location) or []
+        paths = sorted(status.getPath().toString() for status in found)
+        return [Folder(self.spark, path) for path in paths]
 
     def complete_children(self) -> list[Folder]:
         """List the subfolders that were written to their end, in name order."""
-        any_marker = Folder(self.spark, f"{self.glob}/*/{_COMPLETE}")
-        markers = self._fs.globStatus(any_marker._location) or []
-        paths = sorted(marker.getPath().getParent().toString() for marker in markers)
-        return [Folder(self.spark, path) for path in paths]
+        return [marker.parent for marker in self.matching(f"*/{_COMPLETE}")]
 
     def require_absent(self) -> None:
         """Raise `FileExistsError` if anything lies at this path."""
@@ -105,8 +108,7 @@ class Folder:
     def set_aside(self) -> None:
         """Free this path. What lay there is kept in a sibling folder that Spark does not read."""
         if self.exists():
-            parent = Folder(self.spark, self._location.getParent().toString())
-            self.move_to(parent / f"{_SET_ASIDE}/{uuid.uuid4().hex}/{self.name}")
+            self.move_to(self.parent / f"{_SET_ASIDE}/{uuid.uuid4().hex}/{self.name}")
 
 
 def as_glob(path: str) -> str:

@@ -120,7 +120,7 @@ class KeyedTable:
         (self._markers / f"{number:09d}.{kind}.{batch}").create()
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in self._markers.entry_names()]
+        return [_Commit(*marker.name.split(".")) for marker in self._markers.matching("*")]
 
     def _current_batches(self) -> list[str]:
         """Return the last full copy, or else the first batch, and all batches after it."""

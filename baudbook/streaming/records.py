@@ -28,6 +28,7 @@ from baudbook.sources.tables import SCHEMAS
 from baudbook.storage.folders import read_folders
 from baudbook.storage.keyed_table import KeyedTable
 from baudbook.streaming.job import StatefulJob, StreamJob, batch_name
+from baudbook.streaming.repeats import first_sightings
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -72,7 +73,8 @@ class LiveStarts(StatefulJob):
         return self._report.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(stream.select("delivery_id", "phone", "start_year").dropna())
+        started = stream.select("delivery_id", "phone", "start_year").dropna()
+        return first_sightings(started, "delivery_id")
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         starts = count_starts(with_state(rows, self._lookup), STARTS_PER_STATE)
@@ -100,7 +102,7 @@ class NewRecords(StatefulJob):
         return read_written_records(self.spark, self._records.complete_children())
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return _with_digest(stream).dropDuplicates(["digest"])
+        return first_sightings(_with_digest(stream), "digest")
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         self._known.write_once(
@@ -135,7 +137,8 @@ class LiveDirectory(StatefulJob):
         return boards.select("phone", *self._NEWEST, "state_code", "deliveries")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(stream.where(has_phone()).select("phone", *self._NEWEST))
+        with_phone = stream.where(has_phone()).select("phone", *self._NEWEST)
+        return first_sightings(with_phone, "delivery_id")
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         newest = F.max_by(F.struct(*self._NEWEST), F.struct("collected_at", "delivery_id"))
@@ -171,7 +174,7 @@ class DailyIntake(StatefulJob):
         return read_folders(self.spark, self._late.complete_children(), SCHEMAS["record_feed"])
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(stream)
+        return first_sightings(stream, "delivery_id")
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         is_late = seconds_between("collected_at", "arrived_at") > LATE_AFTER_SECONDS
@@ -186,10 +189,6 @@ class DailyIntake(StatefulJob):
         self._counts.add_counts(batch_name(batch_id), counts)
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["delivery_id"])
-
-
 def _with_digest(records: DataFrame) -> DataFrame:
     contents = records.where(has_phone()).select(*RECORD_FIELDS)
     return contents.withColumn("digest", digest(*RECORD_FIELDS))

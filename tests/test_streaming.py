@@ -10,6 +10,7 @@ from baudbook.storage.drills import stop_at_call
 from baudbook.streaming.crawl import CrawlSessions, DownloadMatcher
 from baudbook.streaming.listings import ListingParser
 from baudbook.streaming.records import DailyIntake, LiveDirectory, LiveStarts, NewRecords
+from baudbook.streaming.repeats import without_nearby_copies
 from tests.builders import RULE, at, delivery, lookup, table
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -61,6 +62,11 @@ def test_a_batch_that_fails_after_its_write_counts_once(
     assert_matches_sql(restarted.read(), sql_statements()[statement], awkward_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    feed = spark.range(0, 30_000, numPartitions=3).selectExpr("IF(id % 1000 = 0, id, -1) AS key")
+    assert_rows(without_nearby_copies(feed, "key"), zip([-1, -1, -1, *range(0, 30_000, 1_000)]))
+
+
 def test_an_open_block_waits_through_batches_without_its_file(spark, tmp_path, deliver):
     job = ListingParser(spark, f"{tmp_path}/job")
     deliver(job, [(1, 1, " 512-555-0001 | Ferry"), (1, 2, "SYSOP | Ann"), (1, 3, "SOFTWARE | ")])
