@@ -4,12 +4,13 @@ Only small groups are turned into edges between their members. Nodes that belong
 same large groups form a circle, and scores pass through large groups as one total per circle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.operators.joins import join_lookup
+from baudbook.operators.joins import fits_broadcast, join_lookup
 from baudbook.operators.skew import SALT, find_hot_groups, with_every_salt, with_salt
 from baudbook.storage.scratch import materialize, materialize_and_test
 
@@ -40,14 +41,10 @@ def page_rank(
     partners once. Scores start equal and add up to 1.
     """
     graph = _build_graph(groups, large_group)
-    edges, edge_keys = graph.edges, ["source"]
-    is_hub = find_hot_groups(edges, edge_keys)
-    if is_hub is not None:
-        edges, edge_keys = with_salt(edges, is_hub), ["source", SALT]
+    along_edges = _sender(graph.edges)
 
     def receive(shares: DataFrame) -> DataFrame:
-        sent = shares if is_hub is None else with_every_salt(shares, is_hub)
-        messages = edges.join(sent, edge_keys).select(
+        messages = along_edges(shares).select(
             "node", "weight", (F.col("share") * F.col("weight")).alias("share")
         )
         if graph.circles is not None:
@@ -69,6 +66,17 @@ def page_rank(
     return scores
 
 
+def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Choose, once for all iterations, how the edges are joined with the shares of their source."""
+    if fits_broadcast(edges):
+        return lambda shares: shares.join(F.broadcast(edges), "source")
+    is_hub = find_hot_groups(edges, ["source"])
+    if is_hub is None:
+        return lambda shares: edges.join(shares, "source")
+    salted = with_salt(edges, is_hub)
+    return lambda shares: salted.join(with_every_salt(shares, is_hub), ["source", SALT])
+
+
 def _build_graph(groups: DataFrame, large_group: int) -> _Graph:
     is_large = F.col("size") > large_group
     seats, any_large = materialize_and_test(

@@ -23,7 +23,7 @@ def join_lookup(
     lookup is broadcast. A large one is joined through a shuffle in which the hot keys of `rows`
     are salted. Keys must have the same types on both sides.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     is_hot = None if rows.isStreaming else find_hot_groups(rows, keys)
     if is_hot is None:
@@ -32,7 +32,7 @@ def join_lookup(
     return salted.drop(SALT)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Go by the size of the files where that is far below the limit, else measure the rows."""
     limit = size_limit(table.sparkSession, BROADCAST_BYTES)
     return _stored_bytes(table) * _FILE_EXPANSION < limit or _measured_bytes(table) <= limit

@@ -2,7 +2,8 @@
 
 import json
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from baudbook.plans.reports.enrichment import with_span
 from baudbook.storage.scratch import materialize
 
 _MAX_ITERATIONS = 300
-_SEEDS = range(20)
+_SEEDS = range(10)
+# An unlucky seed spends its clusters on single odd areas. A fit that explains less than this
+# share of the variance may be such a one, and further seeds are tried.
+_GOOD_ENOUGH = 0.15
 
 
 def cluster_areas(located: DataFrame, clusters: int = 4) -> DataFrame:
@@ -65,8 +69,21 @@ def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
     if len(distinct) <= clusters:
         return [row.profile for row in distinct]
     points = profiles.select(array_to_vector("profile").alias("features"))
+    fits = []
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_ITERATIONS).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return [centre.tolist() for centre in model.clusterCenters()]
-    raise RuntimeError(f"k-means left a cluster empty under each of {len(_SEEDS)} seeds")
+        if np.count_nonzero(model.summary.clusterSizes) == clusters:
+            fits.append(model)
+            if _explained_share(model) >= _GOOD_ENOUGH:
+                break
+    if not fits:
+        raise RuntimeError(f"k-means left a cluster empty under each of {len(_SEEDS)} seeds")
+    return [centre.tolist() for centre in max(fits, key=_explained_share).clusterCenters()]
+
+
+def _explained_share(model: KMeansModel) -> float:
+    """Return the share of the variance that lies between the clusters."""
+    centres, sizes = np.array(model.clusterCenters()), model.summary.clusterSizes
+    offsets = centres - np.average(centres, axis=0, weights=sizes)
+    between = np.dot(sizes, (offsets**2).sum(axis=1))
+    return between / (between + model.summary.trainingCost)
