@@ -5,41 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from baudbook.operators.joins import join_lookup
+from baudbook.storage.scratch import materialize
+
 # Longer texts stand in the keys as a digest, so that a key's size does not grow with the text.
 _LONGEST_PLAIN_KEY = 64
 
 
-def best_neighbours(spellings: DataFrame, scope: Sequence[str], swaps: bool = False) -> DataFrame:
-    """Give each distinct `spelling` with its `weight` the heaviest of itself and its neighbours.
+def better_neighbours(spellings: DataFrame, scope: Sequence[str], swaps: bool = False) -> DataFrame:
+    """Return each distinct `spelling` that a neighbour beats, with the best of its neighbours.
 
     Neighbours lie in one scope and differ by one inserted, deleted or replaced code point or,
-    with `swaps`, by two adjacent ones changing places. The answer is in `best_spelling` and
-    `best_weight`; ties go to the least spelling.
+    with `swaps`, by two adjacent ones changing places. The greater `weight` wins, and then the
+    lesser spelling. The winner is in `best_spelling` and `best_weight`.
 
     Every spelling is filed under itself and under what remains when one code point is cut out.
     Neighbours always meet in such a file, which has at most one spelling per place and code point.
+    `spellings` is read twice and should be cheap to read.
     """
     file = ["remainder", *scope]
     whole_file = Window.partitionBy(*file)
-    is_uncut = F.col("cut") == F.length("spelling")
     filed = (
-        spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("spelling"))))
+        _sharing_a_half(spellings, scope)
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("spelling"))))
         .select(*scope, "spelling", "weight", "cut", _remainder().alias("remainder"))
         .withColumn("file_size", F.count("*").over(whole_file))
-        .where(is_uncut | (F.col("file_size") > 1))
+        .where(F.col("file_size") > 1)
         .withColumn("removed", F.substring("spelling", F.col("cut") + 1, 1))
         .withColumn("candidate", F.struct((-F.col("weight")).alias("lightness"), "spelling"))
     )
-    by_slip = [
-        F.when(is_uncut, F.min("candidate").over(whole_file)),
-        F.min(F.when(is_uncut, F.col("candidate"))).over(whole_file),
-        F.min("candidate").over(Window.partitionBy(*file, "cut")),
-    ]
-    if swaps:
-        next_place = Window.partitionBy(*file, "removed").orderBy("cut").rangeBetween(-1, 1)
-        by_slip.append(F.min("candidate").over(next_place))
+    is_uncut = F.col("cut") == F.length("spelling")
+    inserted = F.when(is_uncut, F.min("candidate").over(whole_file))
+    deleted = F.min(F.when(is_uncut, F.col("candidate"))).over(whole_file)
+    replaced = F.min("candidate").over(Window.partitionBy(*file, "cut"))
+    one_place_away = Window.partitionBy(*file, "removed").orderBy("cut").rangeBetween(-1, 1)
+    swapped = F.min("candidate").over(one_place_away) if swaps else F.lit(None)
     return (
-        filed.withColumn("best", F.least(*by_slip))
+        filed.withColumn("best", F.least(inserted, deleted, replaced, swapped))
+        .where(F.col("best.spelling") != F.col("spelling"))
         .groupBy(*scope, "spelling", "weight")
         .agg(F.min("best").alias("best"))
         .select(
@@ -52,6 +55,19 @@ def best_neighbours(spellings: DataFrame, scope: Sequence[str], swaps: bool = Fa
     )
 
 
+def _sharing_a_half(spellings: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Keep the spellings that can have a neighbour: a slip spares the first half or the last."""
+    length = F.length("spelling")
+    halves = [
+        F.xxhash64(*scope, shorter, F.lit(side), take("spelling", F.shiftright(shorter - 1, 1)))
+        for shorter in (length, length - 1)
+        for side, take in enumerate((F.left, F.right))
+    ]
+    keyed = spellings.withColumn("half", F.explode(F.array(*halves)))
+    shared = materialize(keyed.groupBy("half").count().where("count > 1").select("half"))
+    return join_lookup(keyed, shared, ["half"], "left_semi").drop("half").distinct()
+
+
 def _remainder() -> Column:
     spelling, cut = F.col("spelling"), F.col("cut")
     remainder = F.concat(F.left(spelling, cut), F.substr(spelling, cut + 2))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from baudbook.functions.text import fold
 from baudbook.operators.paths import follow_pointers
-from baudbook.operators.spelling import best_neighbours
+from baudbook.operators.spelling import better_neighbours
 from baudbook.storage.scratch import materialize
 
 
@@ -15,17 +15,17 @@ def usual_spellings(located: DataFrame) -> DataFrame:
     A spelling points to its most frequent neighbour, one edit away, if that is more frequent than
     itself. So a typo of a typo ends at the right name, and two equally common names stay apart.
     """
-    spellings = (
+    spellings = materialize(
         located.groupBy("area_code", fold("city").alias("spelling"))
         .agg(F.count("*").alias("weight"))
         .where(F.col("spelling") != "")
     )
-    neighbours = materialize(best_neighbours(spellings, ["area_code"]))
+    neighbours = better_neighbours(spellings, ["area_code"])
     pointers = neighbours.where(F.col("best_weight") > F.col("weight")).select(
         "area_code", F.col("spelling").alias("node"), F.col("best_spelling").alias("target")
     )
     ends = follow_pointers(pointers, ["area_code"]).withColumnRenamed("node", "spelling")
-    return neighbours.join(ends, ["area_code", "spelling"], "left").select(
+    return spellings.join(ends, ["area_code", "spelling"], "left").select(
         "area_code",
         F.col("spelling").alias("city_key"),
         F.col("weight").alias("record_count"),

@@ -23,7 +23,7 @@ from baudbook.operators.components import summarise_clusters
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.paths import follow_pointers
 from baudbook.operators.skew import use_all_cores
-from baudbook.operators.spelling import best_neighbours
+from baudbook.operators.spelling import better_neighbours
 from baudbook.storage.scratch import materialize
 
 # Words that stand in the sysop field when no operator is known.
@@ -122,14 +122,14 @@ def _typos(mentions: DataFrame) -> DataFrame:
     """Return the `correction` of each mistyped spelling of an area code."""
     # Boards count first; the mentions, as a fraction below 1, only break ties.
     weight = F.count_distinct("board") + F.count("*") / (F.count("*") + 1)
-    spellings = (
+    spellings = materialize(
         mentions.where(F.col("area_code").isNotNull() & (F.length("spelling") >= _SHORTEST_TYPO))
         .groupBy("area_code", "spelling")
         .agg(weight.alias("weight"))
     )
     pointers = (
-        best_neighbours(spellings, ["area_code"], swaps=True)
-        .where((F.col("weight") < 2) & (F.col("best_spelling") != F.col("spelling")))
+        better_neighbours(spellings, ["area_code"], swaps=True)
+        .where(F.col("weight") < 2)
         .withColumnsRenamed({"spelling": "node", "best_spelling": "target"})
     )
     return follow_pointers(pointers, ["area_code"]).select(

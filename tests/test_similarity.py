@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from baudbook.operators.jaccard import similar_pairs
-from baudbook.operators.spelling import best_neighbours
+from baudbook.operators.spelling import better_neighbours
 from baudbook.plans.matching import queries
 from baudbook.sources.tables import read_table
 from tests.builders import frame
@@ -65,7 +65,7 @@ def slips(word, letters, swaps):
 
 
 @pytest.mark.parametrize("swaps", [False, True])
-def test_best_neighbours(spark, swaps):
+def test_better_neighbours(spark, swaps):
     draw, letters = random.Random(5), "ab𝔸"
     weights = {
         (scope, start + "".join(draw.choices(letters, k=draw.randint(1, 6)))): draw.randint(1, 9)
@@ -80,5 +80,14 @@ def test_best_neighbours(spark, swaps):
 
     rows = [(*key, weight) for key, weight in weights.items()]
     spellings = frame(spark, "scope string, spelling string, weight bigint", rows)
-    expected = [(*row, *best(*row[:2])) for row in rows]
-    assert_rows(best_neighbours(spellings, ["scope"], swaps), expected)
+    expected = [(*row, *best(*row[:2])) for row in rows if best(*row[:2])[0] != row[1]]
+    assert_rows(better_neighbours(spellings, ["scope"], swaps), expected)
+
+
+def test_a_slip_is_found_at_any_place_in_a_word_of_any_length(spark):
+    words = ["abcdefg"[:length] for length in range(1, 8)]
+    pairs = [(word, typo) for word in words for typo in slips(word, "z", True) - {word}]
+    rows = [(n, *row) for n, (word, typo) in enumerate(pairs) for row in ((word, 2), (typo, 1))]
+    spellings = frame(spark, "scope int, spelling string, weight bigint", rows)
+    expected = [(n, typo, 1, word, 2) for n, (word, typo) in enumerate(pairs)]
+    assert_rows(better_neighbours(spellings, ["scope"], swaps=True), expected)
