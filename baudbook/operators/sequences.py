@@ -88,11 +88,17 @@ class Sequences:
         is_hot = find_hot_groups(rows if aggregated_from is None else aggregated_from, keys)
         if is_hot is None:
             return cls(rows, keys, order)
-        ranged = rows.where(is_hot).repartitionByRange(shuffle_width(rows), *keys, *order)
+        hot = cls.by_range(rows.where(is_hot), keys, order)
+        everything = rows.where(~is_hot).unionByName(hot.rows, allowMissingColumns=True)
+        return replace(hot, rows=everything)
+
+    @classmethod
+    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Order rows by any columns, and slice all groups by range. Meant for hot groups."""
+        ranged = rows.repartitionByRange(shuffle_width(rows), *keys, *order)
         # Range bounds are drawn anew in every job, so the slices are fixed by writing them.
-        hot = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        everything = rows.where(~is_hot).unionByName(hot, allowMissingColumns=True)
-        return cls(everything, keys, order, ["_slice"])
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, keys, order, ["_slice"])
 
     def with_previous(self, name: str, value: Column) -> Sequences:
         """Add the nearest non-null value of the earlier rows."""

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.ranking import keep_last
 from baudbook.operators.sequences import Sequences
+from baudbook.operators.skew import find_hot_groups
 from baudbook.plans.directory.observations import PRECEDENCE, observation_schema
 from baudbook.schema import DETAIL_FIELDS, string_columns
 from baudbook.storage.folders import Folder, read_folders
 from baudbook.storage.keyed_table import KeyedTable
+from baudbook.storage.scratch import materialize
 
 _VERSION_SCHEMA = (
     f"phone string, version_no int, {string_columns(DETAIL_FIELDS)}, "
@@ -41,7 +43,7 @@ class BoardHistory:
             self._versions.replace(batch, versions(seen))
         else:
             phones = observations.select("phone").distinct()
-            touched = join_lookup(seen, phones, ["phone"], "left_semi")
+            touched = materialize(join_lookup(seen, phones, ["phone"], "left_semi"))
             self._versions.upsert(batch, versions(touched), self._versions.read_matching(phones))
 
     def read(self) -> DataFrame:
@@ -50,14 +52,29 @@ class BoardHistory:
 
 
 def versions(observations: DataFrame) -> DataFrame:
-    """Fold each phone's runs of equal observations into versions, numbered from 1."""
-    kept = keep_last(observations, ["phone", "collected_at"], PRECEDENCE).select(
-        "phone", "collected_at", F.struct(*DETAIL_FIELDS).alias("details")
-    )
+    """Fold each phone's runs of equal observations into versions, numbered from 1.
+
+    For all but the hot phones, a single shuffle serves every step.
+    """
+    keys, order = ["phone"], ["collected_at"]
+    is_hot = find_hot_groups(observations, keys)
+    usual = observations if is_hot is None else observations.where(~is_hot)
+    folded = _fold_runs(Sequences(_one_per_time(usual.repartition(*keys)), keys, order))
+    if is_hot is None:
+        return folded
+    hot = Sequences.by_range(_one_per_time(observations.where(is_hot)), keys, order)
+    return folded.union(_fold_runs(hot))
+
+
+def _one_per_time(observations: DataFrame) -> DataFrame:
+    kept = keep_last(observations, ["phone", "collected_at"], PRECEDENCE)
+    return kept.select("phone", "collected_at", F.struct(*DETAIL_FIELDS).alias("details"))
+
+
+def _fold_runs(timelines: Sequences) -> DataFrame:
     is_last_of_version = ~F.col("details").eqNullSafe(F.col("next.details"))
     return (
-        Sequences.by_sort(kept, ["phone"], ["collected_at"], aggregated_from=observations)
-        .with_next("next", F.struct("collected_at", "details"))
+        timelines.with_next("next", F.struct("collected_at", "details"))
         .with_number("version_no", step_after=is_last_of_version)
         .to_frame()
         .groupBy("phone", F.col("version_no").cast("int").alias("version_no"), "details")

@@ -1,6 +1,7 @@
 """Listing text to records: the format's rules, a round trip, and the record store."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,26 @@ def test_a_long_shuffled_file_survives_a_round_trip(spark):
     assert_rows(blocks, [(number, row[1]) for number, row in enumerate(expected, 1)])
 
 
+def test_the_quick_screens_let_every_matching_line_through(spark):
+    draw = random.Random(9)
+    starts = ["", " 512-555-0001", "-512-555-0001", "𝔸512-555-0001", " 512-555-000１"]
+    middles = ["| ", " | ", ", TX ", ", ", "SYSOP ", "SOFTWARE ", "é", "\t", "(1990)"]
+    ends = ["", " ", ")", "(1990)", "(1990-1994)"]
+    texts = [
+        "".join([draw.choice(starts), *draw.choices(middles, k=5), draw.choice(ends)])
+        for _ in range(3_000)
+    ]
+    expected = [
+        (1, line_no, field, value.strip(" \t"))
+        for line_no, text in enumerate(texts, 1)
+        for pattern in LISTING_PATTERNS
+        if (match := re.fullmatch(pattern.regex, text, re.ASCII))
+        for field, value in zip(pattern.fields, match.groups())
+    ]
+    assert {row[2] for row in expected} == set(RECORD_FIELDS)
+    assert_rows(field_settings(listing(spark, *texts)), expected)
+
+
 def test_callers_can_add_patterns_and_a_later_one_wins(spark):
     patterns = [*LISTING_PATTERNS, FieldPattern(r".*\| (.*) at (\d+) baud", ("name", "speed"))]
     lines = listing(spark, " 512-555-0001 | Ferry at 2400 baud", RULE)

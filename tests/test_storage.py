@@ -68,16 +68,17 @@ def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):
         KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert("../x", frame(spark, SCHEMA, []))
 
 
-def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+def session_on(master, settings):
+    context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_scratch_lies_in_the_shared_folder():
-    path = scratch_path(cluster_session({CHECKPOINT_DIR: "hdfs:///shared/"}), "table")
+    path = scratch_path(session_on("yarn", {CHECKPOINT_DIR: "hdfs:///shared/"}), "table")
     assert path.startswith("hdfs:///shared/baudbook-app-1/table-")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_only_a_single_machine_falls_back_to_a_local_folder():
+    assert scratch_path(session_on("local[8]", {}), "table").startswith("file:///")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        scratch_path(cluster_session({}), "table")
+        scratch_path(session_on("yarn", {}), "table")

@@ -24,7 +24,9 @@ def deliver(spark, tmp_path):
             rows = table(spark, name, rows) if isinstance(rows, list) else rows
             rows.write.mode("append").parquet(f"{tmp_path}/inbox/{name}.parquet")
         streams = [stream_table(spark, f"{tmp_path}/inbox", name) for name in job.streamed_tables]
-        job.start(*streams).awaitTermination()
+        query = job.start(*streams)
+        query.awaitTermination()
+        return query.lastProgress
 
     return run
 
@@ -108,3 +110,12 @@ def test_a_request_is_answered_whichever_stream_is_ahead(spark, tmp_path, delive
     deliver(job, [], [download(20, 2, hours=1), download(30, 3, hours=1, microseconds=1)])
     answers = [(1, "/1/1.txt", 10, 1), (1, "/2/2.txt", 20, 3600), (1, "/3/3.txt", None, None)]
     assert_rows(job.read(), answers)
+
+
+def test_old_requests_leave_the_state_but_not_the_result(spark, tmp_path, deliver):
+    job = DownloadMatcher(spark, f"{tmp_path}/job", lateness="1 day", salts=1)
+    for day in (0, 10, 20):
+        page = (day, "/index.html", at(days=day), "1.txt")
+        progress = deliver(job, [page], [(day, day, "/2/2.txt", at(days=day), 200)])
+    assert progress.stateOperators[0].numRowsRemoved == 2
+    assert job.read().where("file_id IS NULL").count() == 3
