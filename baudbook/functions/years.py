@@ -8,6 +8,7 @@ from baudbook.functions.text import matches
 # Years that a board without a known end is assumed to have run.
 ASSUMED_DURATION = 1
 
+_YEAR = r"[0-9]{4}"
 # Nine digits at most, so that the difference of two integers cannot overflow.
 _INTEGER = r"\A\s*[+-]?[0-9]{1,9}\s*\z"
 
@@ -15,7 +16,17 @@ _INTEGER = r"\A\s*[+-]?[0-9]{1,9}\s*\z"
 def valid_year(text: Column | str) -> Column:
     """Return the year as a number if the text is exactly four ASCII digits, else null."""
     column = F.col(text) if isinstance(text, str) else text
-    return F.when(matches(column, r"[0-9]{4}"), column.try_cast("int"))
+    return F.when(matches(column, _YEAR), column.try_cast("int"))
+
+
+def has_valid_start() -> Column:
+    """Tell whether a record's start is a valid year, in a form that lets a scan skip nulls."""
+    return matches("start_year", _YEAR)
+
+
+def has_valid_years() -> Column:
+    """Tell, in the same form, whether both of a record's years are valid."""
+    return has_valid_start() & matches("end_year", _YEAR)
 
 
 def span_columns() -> dict[str, Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from baudbook.functions.boards import product
 from baudbook.functions.text import fold, strip
-from baudbook.functions.years import known_duration
+from baudbook.functions.years import has_valid_years, known_duration
 from baudbook.operators.frequent import frequent_values
 from baudbook.operators.quantiles import percentile, with_cumulative_counts
 from baudbook.operators.ranking import keep_first
@@ -17,7 +17,8 @@ def duration_quartiles(records: DataFrame) -> DataFrame:
     Durations take few values, so their histogram is as small as a sketch and has no error.
     """
     histogram = (
-        records.groupBy(product().alias("product"), known_duration().alias("duration"))
+        records.where(has_valid_years() & F.col("software").isNotNull())
+        .groupBy(product().alias("product"), known_duration().alias("duration"))
         .count()
         .dropna()
     )

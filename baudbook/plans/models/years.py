@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from baudbook.functions.boards import area_code, product, valid_state
 from baudbook.functions.text import fold
-from baudbook.functions.years import known_duration, valid_year
+from baudbook.functions.years import has_valid_start, known_duration, valid_year
 from baudbook.plans.models.holdout import training_rows, with_split
 from baudbook.storage.scratch import materialize
 
@@ -40,7 +40,7 @@ def predict_starts(records: DataFrame, model_path: str) -> DataFrame:
 
 def predict_durations(records: DataFrame, model_path: str) -> DataFrame:
     """Give each record with a valid start a `predicted_duration` by year, area and product."""
-    started = records.where(valid_year("start_year").isNotNull())
+    started = records.where(has_valid_start())
     labelled = with_split(started, F.when(known_duration() >= 0, known_duration()))
     features = {"area_code": area_code(), "product": product(), "cohort": F.col("start_year")}
     rows = _fit_and_apply(labelled, features, model_path)

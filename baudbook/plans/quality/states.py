@@ -31,7 +31,10 @@ def conflicts(records: DataFrame) -> DataFrame:
 def states_of(records: DataFrame, codes: Sequence[str | None]) -> DataFrame:
     """Count the states reported in the given area codes. None selects the records without phone."""
     is_chosen = any_of(area_code().eqNullSafe(code) for code in codes)
-    return _reported_states(records.where(is_chosen))
+    # This looser test is on the stored column, so the scan can use it to skip data.
+    phone = F.col("phone")
+    may_be_chosen = any_of(phone.startswith(code) for code in codes if code is not None)
+    return _reported_states(records.where(phone.isNull() | may_be_chosen).where(is_chosen))
 
 
 def disagreement(located: DataFrame) -> DataFrame:

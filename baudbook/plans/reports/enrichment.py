@@ -1,10 +1,9 @@
 """Records with their area code, their years of operation and the state of their area code."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from baudbook.functions.boards import area_code
-from baudbook.functions.years import duration, span_columns
+from baudbook.functions.years import duration, has_valid_start, span_columns
 from baudbook.operators.joins import join_lookup
 from baudbook.schema import RECORD_FIELDS
 from baudbook.sources.tables import read_tables
@@ -33,7 +32,7 @@ def read_located(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_span(records: DataFrame) -> DataFrame:
     """Keep the records that have a valid start, and add `first_year` and `last_year`."""
-    return records.withColumns(span_columns()).where(F.col("first_year").isNotNull())
+    return records.where(has_valid_start()).withColumns(span_columns())
 
 
 def enrich(records: DataFrame, lookup: DataFrame) -> DataFrame:

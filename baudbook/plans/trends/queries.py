@@ -73,6 +73,11 @@ def software_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.switches(read_table(spark, data_dir, "board_records"))
 
 
+def state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the boards that moved from one state to another, for a flow map."""
+    return timelines.moves(read_located(spark, data_dir))
+
+
 def sysop_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each operator's lines and years in service."""
     return timelines.careers(read_table(spark, data_dir, "board_records"))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from baudbook.functions.boards import product
 from baudbook.functions.text import fold
-from baudbook.functions.years import valid_year
+from baudbook.functions.years import has_valid_start, valid_year
 from baudbook.operators.grains import aggregate_grains
 from baudbook.operators.ranking import keep_first
 from baudbook.sinks.files import write_files
+from baudbook.storage.scratch import materialize
 
 _DRILLDOWN_GRAINS = {
     "year_area": ("start_year", "state_code", "area_code"),
@@ -54,7 +55,8 @@ def drilldown(located: DataFrame) -> DataFrame:
 
 def series_per_state(located: DataFrame, lookup: DataFrame) -> DataFrame:
     """Give every state of the lookup its `starts` along one common axis of years."""
-    counts = _with_calendar_year(located).groupBy("state_code", "calendar_year").count()
+    dated = _with_calendar_year(located)
+    counts = materialize(dated.groupBy("state_code", "calendar_year").count())
     # Years have four digits, which bounds the axis and every series.
     axis = counts.agg(F.sort_array(F.collect_set("calendar_year"))).scalar()
     by_year = counts.groupBy("state_code").agg(
@@ -130,5 +132,4 @@ def software_shares(located: DataFrame) -> DataFrame:
 
 
 def _with_calendar_year(records: DataFrame) -> DataFrame:
-    dated = records.withColumn("calendar_year", valid_year("start_year"))
-    return dated.where(F.col("calendar_year").isNotNull())
+    return records.where(has_valid_start()).withColumn("calendar_year", valid_year("start_year"))

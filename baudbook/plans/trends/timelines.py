@@ -1,6 +1,6 @@
 """The course of single boards, operators and phone numbers over the years."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baudbook.functions.boards import has_phone, persons, product
@@ -12,33 +12,15 @@ from baudbook.plans.reports.enrichment import with_span
 
 
 def switches(records: DataFrame) -> DataFrame:
-    """Count the changes of product between a board's successive start years.
+    """Count the changes of software product between a board's successive start years."""
+    changes = _transitions(records, product())
+    return changes.toDF("from_product", "to_product", "switches", "mean_gap")
 
-    A board is a folded name and sysop, whatever its phone. Its latest record per year counts,
-    which leaves the window at most 10,000 rows per board.
-    """
-    board = ["name_key", "sysop_key"]
-    entries = (
-        with_span(records)
-        .select(
-            fold("name").alias("name_key"),
-            fold("sysop").alias("sysop_key"),
-            product().alias("to_product"),
-            "first_year",
-            "collected_at",
-            "record_id",
-        )
-        .where("name_key != '' AND sysop_key != '' AND to_product IS NOT NULL")
-    )
-    by_year = Window.partitionBy(*board).orderBy("first_year")
-    return (
-        keep_last(entries, [*board, "first_year"], ["collected_at", "record_id"])
-        .withColumn("from_product", F.lag("to_product").over(by_year))
-        .withColumn("gap", F.col("first_year") - F.lag("first_year").over(by_year))
-        .where(F.col("from_product") != F.col("to_product"))
-        .groupBy("from_product", "to_product")
-        .agg(F.count("*").alias("switches"), F.avg("gap").alias("mean_gap"))
-    )
+
+def moves(located: DataFrame) -> DataFrame:
+    """Count the changes of implied state between a board's successive start years."""
+    changes = _transitions(located, F.col("state_code"))
+    return changes.toDF("from_state", "to_state", "moves", "mean_gap")
 
 
 def careers(records: DataFrame) -> DataFrame:
@@ -85,3 +67,33 @@ def phone_holders(records: DataFrame) -> DataFrame:
             gap.alias("gap_years"),
         )
     )
+
+
+def _transitions(records: DataFrame, trait: Column) -> DataFrame:
+    """Return each earlier and later value of a trait, their count and the mean years between.
+
+    A board is a folded name and sysop, whatever its phone. Its latest record per year counts,
+    which leaves the window at most 10,000 rows per board.
+    """
+    board = ["name_key", "sysop_key"]
+    entries = (
+        with_span(records)
+        .select(
+            fold("name").alias("name_key"),
+            fold("sysop").alias("sysop_key"),
+            trait.alias("later"),
+            "first_year",
+            "collected_at",
+            "record_id",
+        )
+        .where("name_key != '' AND sysop_key != '' AND later IS NOT NULL")
+    )
+    by_year = Window.partitionBy(*board).orderBy("first_year")
+    return (
+        keep_last(entries, [*board, "first_year"], ["collected_at", "record_id"])
+        .withColumn("earlier", F.lag("later").over(by_year))
+        .withColumn("gap", F.col("first_year") - F.lag("first_year").over(by_year))
+        .where(F.col("earlier") != F.col("later"))
+        .groupBy("earlier", "later")
+        .agg(F.count("*"), F.avg("gap"))
+    )

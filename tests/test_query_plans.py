@@ -50,6 +50,18 @@ def test_shuffles_are_few_and_the_work_stays_in_the_jvm(spark, sample_dir, name,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("area_code_states", "StringStartsWith(phone,512)"),
+        ("yearly_turnover", "IsNotNull(start_year)"),
+        ("duration_trend_per_state", "IsNotNull(end_year)"),
+    ],
+)
+def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
+    assert pushed in plan_of(all_queries()[name](spark, sample_dir))
+
+
 @pytest.mark.parametrize("name", ["review_sample", "top_cities_per_state"])
 def test_best_rows_are_chosen_before_the_shuffle(spark, sample_dir, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(all_queries()[name](spark, sample_dir)))
