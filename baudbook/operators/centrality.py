@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.operators.joins import fits_broadcast, join_lookup
-from baudbook.operators.skew import SALT, find_hot_groups, with_every_salt, with_salt
+from baudbook.operators.skew import SALT, count_salts, with_every_salt, with_salt
 from baudbook.storage.scratch import materialize, materialize_and_test
 
 _ITERATIONS_PER_WRITE = 5
@@ -70,11 +70,11 @@ def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Choose, once for all iterations, how the edges are joined with the shares of their source."""
     if fits_broadcast(edges):
         return lambda shares: shares.join(F.broadcast(edges), "source")
-    is_hub = find_hot_groups(edges, ["source"])
-    if is_hub is None:
+    salts = count_salts(edges, ["source"])
+    if salts is None:
         return lambda shares: edges.join(shares, "source")
-    salted = with_salt(edges, is_hub)
-    return lambda shares: salted.join(with_every_salt(shares, is_hub), ["source", SALT])
+    salted = with_salt(edges, salts)
+    return lambda shares: salted.join(with_every_salt(shares, salts), ["source", SALT])
 
 
 def _build_graph(groups: DataFrame, large_group: int) -> _Graph:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.operators.skew import SALT, find_hot_groups, with_every_salt, with_salt
+from baudbook.operators.skew import SALT, count_salts, with_every_salt, with_salt
 from baudbook.session import BROADCAST_BYTES, size_limit
 
 # Bytes that a value costs in a hash table besides its content.
 _VALUE_OVERHEAD = 16
-# How much larger than its files a table is allowed to turn out once it is decompressed.
-_FILE_EXPANSION = 32
+# The size that the optimizer gives a source of which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def join_lookup(
@@ -25,22 +25,26 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    is_hot = None if rows.isStreaming else find_hot_groups(rows, keys)
-    if is_hot is None:
+    salts = None if rows.isStreaming else count_salts(rows, keys)
+    if salts is None:
         return rows.join(lookup, list(keys), how)
-    salted = with_salt(rows, is_hot).join(with_every_salt(lookup, is_hot), [*keys, SALT], how)
+    salted = with_salt(rows, salts).join(with_every_salt(lookup, salts), [*keys, SALT], how)
     return salted.drop(SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Go by the size of the files where that is far below the limit, else measure the rows."""
+    """Refuse a table whose files alone are too large. Measure any other, as files can be packed."""
     limit = size_limit(table.sparkSession, BROADCAST_BYTES)
-    return _stored_bytes(table) * _FILE_EXPANSION < limit or _measured_bytes(table) <= limit
+    return _stored_bytes(table) <= limit and _measured_bytes(table) <= limit
 
 
 def _stored_bytes(table: DataFrame) -> int:
-    """Return the optimizer's size of a table, which is huge where it does not know the source."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Return the known size of a table's sources, or the optimizer's estimate if that is less."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    nodes = [plan, *map(sources.apply, range(sources.size()))]
+    estimate, *sizes = (int(str(node.stats().sizeInBytes())) for node in nodes)
+    return min(estimate, sum(size for size in sizes if size < _UNKNOWN_BYTES))
 
 
 def _measured_bytes(table: DataFrame) -> int:

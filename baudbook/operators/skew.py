@@ -1,6 +1,11 @@
-"""Finding the groups that are too large for one task, and spreading them."""
+"""Finding the groups that are too large for one task, and spreading them.
 
-from collections.abc import Sequence
+What is found here only steers how work is divided. Results are the same whether or not a group is
+taken for hot, so neither the luck of the sample nor a hash collision can change them.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,46 +14,45 @@ from baudbook.session import HOT_GROUP_ROWS, size_limit
 
 SALT = "_salt"
 
-# Any further group holds less than 1/10,000 of the rows, and is processed like a small one.
-_MOST_HOT_GROUPS = 10_000
+# Hot groups are named by their hash bucket, so that any number of them has a bounded description.
+_BUCKETS = 1 << 16
 # Group sizes are judged from a sample in which a group right at the limit has this many rows.
 _SAMPLED_AT_LIMIT = 1_000
+# The most salts that a group right at the limit gets.
+_SALTS_AT_LIMIT = 8
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a condition on `keys` that holds in oversized groups, or None if there are none.
+    """Return a condition on `keys` that holds in all oversized groups; None if there are none."""
+    hot = _hot_buckets(rows, keys)
+    return _lies_in(hot, keys) if hot else None
+
 
-    The answer only steers how work is divided. Results are the same whether or not a group is
-    taken for hot, so neither the luck of the sample nor a hash collision can change them.
+def count_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Return over how many tasks to spread the group of `keys`; None if no group is oversized.
+
+    Oversized groups share the width of a shuffle in proportion to their sizes.
     """
-    limit = size_limit(rows.sparkSession, HOT_GROUP_ROWS)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    group = F.xxhash64(F.lit(0), *keys)
-    largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(group.alias("group"))
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_GROUPS)
-    )
-    return group.isin([row["group"] for row in largest]) if largest else None
+    hot, width = _hot_buckets(rows, keys), shuffle_width(rows)
+    total, by_salts = sum(hot.values()), defaultdict(list)
+    for bucket, size in hot.items():
+        wanted = int(min(size * _SALTS_AT_LIMIT, width * size / total))
+        by_salts[max(2, min(width, 1 << wanted.bit_length()))].append(bucket)
+    cases = [F.when(_lies_in(buckets, keys), salts) for salts, buckets in by_salts.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
-def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Deal hot rows out over the values of `SALT` by the partition that they lie in.
+def with_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """Deal rows out over their number of values of `SALT` by the partition that they lie in.
 
     That spreads exact copies as well, and a task that is run again deals its rows the same way.
     """
-    salt = F.spark_partition_id() % shuffle_width(rows)
-    return rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
+    return rows.withColumn(SALT, F.spark_partition_id() % salts)
 
 
-def with_every_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Repeat hot rows once per value of `SALT`, to meet the rows dealt out by `with_salt`."""
-    last_salt = F.when(is_hot, shuffle_width(rows) - 1).otherwise(0)
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+def with_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """Repeat rows once per value of `SALT`, to meet the rows dealt out by `with_salt`."""
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -63,3 +67,28 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def shuffle_width(rows: DataFrame) -> int:
     """Return the number of partitions of a shuffle, and so of tasks that can share a hot group."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """Return the buckets with an oversized group, and their largest as a multiple of the limit."""
+    limit = size_limit(rows.sparkSession, HOT_GROUP_ROWS)
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    largest = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(F.expr(_group_hash(keys)).alias("group"))
+        .count()
+        .where(F.col("count") > limit * fraction)
+        .groupBy(F.pmod("group", F.lit(_BUCKETS)))
+        .agg(F.max("count") / (limit * fraction))
+    )
+    return dict(largest.collect())
+
+
+def _lies_in(buckets: Iterable[int], keys: Sequence[str]) -> Column:
+    return F.expr(f"pmod({_group_hash(keys)}, {_BUCKETS}) IN ({', '.join(map(str, buckets))})")
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    columns = "".join(f", `{key}`" for key in keys)
+    return f"xxhash64(0{columns})"

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from baudbook.operators.frequent import frequent_values
-from baudbook.operators.joins import join_lookup
-from baudbook.operators.skew import SALT, find_hot_groups, use_all_cores, with_salt
-from baudbook.session import BROADCAST_BYTES
+from baudbook.operators.joins import fits_broadcast, join_lookup
+from baudbook.operators.skew import SALT, count_salts, find_hot_groups, use_all_cores, with_salt
+from baudbook.session import BROADCAST_BYTES, HOT_GROUP_ROWS
 from baudbook.storage.scratch import materialize
 from tests.builders import frame
 from tests.comparison import assert_rows, plan_of
@@ -32,9 +32,33 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, configure):
     assert "Broadcast" not in plan_of(join_lookup(skewed(spark, 90), large, ["key"]))
 
 
+def test_a_large_table_in_small_files_is_not_broadcast(spark):
+    packed = materialize(spark.range(5_000).select(F.repeat(F.lit("x"), 100_000).alias("text")))
+    assert not fits_broadcast(packed)
+
+
+def test_a_table_in_large_files_is_refused_without_being_read(spark, configure):
+    configure({BROADCAST_BYTES: 1_000})
+    large = materialize(spark.range(10_000))
+    assert not fits_broadcast(large.where(F.raise_error(F.col("id").cast("string")).isNull()))
+
+
+def test_any_number_of_hot_groups_is_found_and_split(spark, configure):
+    configure({HOT_GROUP_ROWS: 2})
+    rows = spark.range(3 * 12_000).select((F.col("id") % 12_000).alias("key"))
+    assert rows.where(~find_hot_groups(rows, ["key"]) | (count_salts(rows, ["key"]) < 2)).isEmpty()
+
+
+def test_salts_follow_the_size_of_a_group(spark, configure):
+    configure({HOT_GROUP_ROWS: 100, "spark.sql.shuffle.partitions": 512})
+    rows = frame(spark, "key bigint", [(0,)] * 20_000 + [(1,)] * 101 + [(2,)] * 100)
+    salts = rows.select("key", count_salts(rows, ["key"])).distinct()
+    assert_rows(salts, [(0, 512), (1, 4), (2, 1)])
+
+
 def test_copies_of_a_hot_key_are_spread_evenly(spark):
     rows = skewed(spark, 300_000)
-    salted = with_salt(rows, find_hot_groups(rows, ["key"]))
+    salted = with_salt(rows, count_salts(rows, ["key"]))
     assert salted.groupBy("key", SALT).count().agg(F.max("count")).first()[0] == 100_000 / 8
 
 
