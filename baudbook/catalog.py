@@ -11,24 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGE = Path(__file__).parent
+_JOB_FOLDERS = [Path(__file__).parent / name for name in ("plans", "streaming")]
 
 
 def all_queries() -> dict[str, Query]:
-    """Return the public functions of all `queries` modules."""
-    found = {}
-    for info in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        if info.name.endswith(".queries"):
-            functions = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
-            for name, function in functions:
-                if function.__module__ == info.name and not name.startswith("_"):
-                    found[name] = function
-    return found
+    """Return the public functions of the `queries` modules of the batch and streaming jobs."""
+    modules = [
+        importlib.import_module(info.name)
+        for folder in _JOB_FOLDERS
+        for info in pkgutil.walk_packages([str(folder)], f"{__package__}.{folder.name}.")
+        if info.name.endswith(".queries")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def sql_statements() -> dict[str, str]:
-    """Return the package's `.sql` files by name. `{{name}}` stands for another, as a subquery."""
-    files = {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE.rglob("*.sql")}
+    """Return the jobs' `.sql` files by name. `{{name}}` stands for another, as a subquery."""
+    paths = [path for folder in _JOB_FOLDERS for path in folder.rglob("*.sql")]
+    files = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     def expand(name: str) -> str:
         return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand(match[1])})", files[name])

@@ -57,6 +57,16 @@ def summarise_clusters(rows: DataFrame, links: DataFrame, *aggregates: Column) -
     return join_lookup(labelled, materialize(clusters), ["component"], "left").drop("component")
 
 
+def merge_trees(root: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in memory that gives each node the least node of its tree."""
+    while (root[sources] != root[targets]).any():
+        lower, higher = np.sort([root[sources], root[targets]], axis=0)
+        np.minimum.at(root, higher, lower)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _proper_edges(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("source", "target").where("source != target").distinct()
 
@@ -87,11 +97,6 @@ def _local_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
     rank[codes] = np.concatenate([edges["source_rank"], edges["target_rank"]])
     by_rank = np.argsort(rank)
     sources, targets = np.argsort(by_rank)[codes].reshape(2, -1)
-    root = np.arange(len(rank))
-    while (root[sources] != root[targets]).any():
-        lower, higher = np.sort([root[sources], root[targets]], axis=0)
-        np.minimum.at(root, higher, lower)
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_trees(np.arange(len(rank)), sources, targets)
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})

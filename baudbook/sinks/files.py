@@ -1,43 +1,31 @@
 """One file per row under a name of the caller's choice, which Spark's own writers cannot do."""
 
 import posixpath
-import re
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.storage.folders import Folder
+from baudbook.storage.task_files import locate, whole_file
 
 
 def write_files(files: DataFrame, path: str) -> None:
-    """Write each row's `file_bytes` to its relative `file_path` in a new folder.
-
-    The executors write, through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
-    A file gets its name only when it is whole, so a task can be lost or run twice.
-    """
+    """Have the executors write each row's `file_bytes` to its `file_path` below a new folder."""
     folder = Folder(files.sparkSession, path)
     folder.create()
-    # Hadoop's scheme for S3 is s3a, and Arrow's is s3.
-    uri = quote(re.sub(r"\As3a:", "s3:", folder.path), safe="/:@")
+    location = folder.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(uri)
+        file_system, root = locate(location)
         for batch in batches:
             for name, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
                 target = posixpath.normpath(posixpath.join(root, name))
                 if not target.startswith(f"{root}/"):
                     raise ValueError(f"{name!r} does not lie inside {root}")
-                parent = posixpath.dirname(target)
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft, compression=None) as stream:
+                with whole_file(file_system, target) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(draft, target)
         return iter(())
 
     rows = files.select("file_path", F.col("file_bytes").cast("binary"))
