@@ -87,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def keep_first_occurrences(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Do as `remove_repeated_passages`, but add no column and drop the rows that it leaves empty."""
+    """Do as `remove_repeated_passages`, but add no column and drop the rows that it empties."""
     return _cut(docs, min_words).where("removed_words = 0 OR doc.text != ''").select("doc.*")
 
 
@@ -227,7 +227,7 @@ def _extend_matches(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     are repeats. If the neighbours reach an end of the chunk, an older one may lie beyond it, and
     the oldest here is reported with a hash of its window as `undecided`.
     """
-    reach = min_words // 2
+    reach, suffixes = min_words // 2, _without_copies(suffixes)
     head, position = suffixes["head"].to_numpy(), suffixes["position"].to_numpy()
     right, n_right = _prefix_hashes(suffixes["following"], reach)
     left, n_left = _prefix_hashes(suffixes["preceding"], reach)
@@ -264,6 +264,12 @@ def _extend_matches(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     return pa.concat_batches([*reports, report(rows, first, last, pa.nulls(len(rows), "int64"))])
 
 
+def _without_copies(suffixes: pa.RecordBatch) -> pa.RecordBatch:
+    """Keep one of the equal suffixes that repeated rows give, which would pass for repeats."""
+    places = np.array([suffixes[name].to_numpy() for name in (*KEY, "position")])
+    return suffixes.filter(np.concatenate([[True], np.diff(places).any(axis=0)]))
+
+
 def _prefix_hashes(flanks: pa.ListArray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """Return a matrix whose row n hashes the first n words of every flank, and their lengths."""
     lengths = pc.list_value_length(flanks).to_numpy()
