@@ -29,9 +29,9 @@ from baudbook.operators.skew import use_all_cores
 from baudbook.storage.scratch import materialize
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-# These first rounds open only half of the sequences that are needed, so that small pieces are left
-# to fill the others. That comes within a few thousandths of sequential best-fit decreasing.
-_CAUTIOUS_ROUNDS = 2
+# The sequences that are needed are opened in equal parts over so many rounds, which leaves small
+# pieces to fill the later ones. That comes within about 1% of sequential best-fit decreasing.
+_OPENING_ROUNDS = 4
 
 
 def cut_into_pieces(
@@ -99,7 +99,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into each sequence's `token_ids`, with the `offsets` where pieces begin."""
+    """Join packed pieces into each sequence's `token_ids`, with the pieces' `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
@@ -117,7 +117,7 @@ def _place_in_rounds(waiting: DataFrame, gaps: DataFrame, capacity: int) -> list
         if not by_size.any():
             return rounds
         needed = _sequences_needed(by_size, by_room)
-        count = math.ceil(needed / 2) if number < _CAUTIOUS_ROUNDS else needed
+        count = math.ceil(needed / max(_OPENING_ROUNDS - number, 1))
         empty = waiting.sparkSession.range(opened, opened + count)
         gaps = gaps.union(empty.select(2 * F.col("id") + 1, F.lit(capacity)))
         opened += count
@@ -140,7 +140,7 @@ def _histograms(waiting: DataFrame, gaps: DataFrame, capacity: int) -> np.ndarra
 
 
 def _sequences_needed(by_size: np.ndarray, by_room: np.ndarray) -> int:
-    """Bound the new sequences from below, by the tokens and the number of pieces above each size."""
+    """Bound the new sequences from below, by the tokens and the pieces above each size."""
     sizes = np.arange(len(by_size))
     capacity, needed = int(sizes[-1]), 0
     for least in np.flatnonzero(by_size).tolist():
@@ -151,7 +151,7 @@ def _sequences_needed(by_size: np.ndarray, by_room: np.ndarray) -> int:
 
 
 def _slots(gaps: DataFrame, by_size: np.ndarray, by_room: np.ndarray) -> DataFrame:
-    """Divide a gap that can hold the largest piece several times, so that it fills in few rounds."""
+    """Divide a gap that can hold the largest piece several times, to fill it in few rounds."""
     smallest, largest = np.flatnonzero(by_size)[[0, -1]].tolist()
     enough = math.ceil(by_size.sum() / by_room[largest:].sum())
     extra = f"greatest(least(room DIV {largest}, {enough}) - 1, 0)"
@@ -169,7 +169,9 @@ def _match(waiting: DataFrame, slots: DataFrame) -> DataFrame:
     ranged = entries.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds are drawn anew in every job, so the order is fixed by writing it.
     ranked = materialize(
-        ranged.withColumns({"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
+        ranged.withColumns(
+            {"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+        )
     )
     # A run is what one partition has of one size and kind, so there are at most as many as
     # partitions and twice the capacity together.
