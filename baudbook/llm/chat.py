@@ -134,7 +134,9 @@ def format_chats(
         _loss_spans(template).alias("loss_spans"),
         _attachments().alias("attachments"),
     )
-    tokens = F.aggregate("attachments.tokens", F.lit(0).cast("bigint"), lambda a, b: F.try_add(a, b))
+    tokens = F.aggregate(
+        "attachments.tokens", F.lit(0).cast("bigint"), lambda a, b: F.try_add(a, b)
+    )
     examples = (
         located.groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -170,10 +172,11 @@ def digest_chats(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -
     the `loss_chars` of unescaped text under the loss mask. SHA-256 cannot be taken in parts, so the
     segments of a long conversation meet in one task here; other rows are not shuffled.
     """
-    masked = F.transform(
-        "loss_spans",
-        lambda span: template.unescape(F.substr("formatted", span.start + 1, span.end - span.start)),
-    )
+
+    def text_under(span: Column) -> Column:
+        return template.unescape(F.substr("formatted", span.start + 1, span.end - span.start))
+
+    masked = F.transform("loss_spans", text_under)
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     read_back = examples.withColumn("turns", parse_turns(F.col("formatted"), template)).select(
         "conv_id",
@@ -186,7 +189,9 @@ def digest_chats(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -
             F.length("formatted").cast("bigint").alias("chars"),
         ).alias("segment"),
     )
-    whole = read_back.where("n_segments = 1").select("conv_id", F.array("segment").alias("segments"))
+    whole = read_back.where("n_segments = 1").select(
+        "conv_id", F.array("segment").alias("segments")
+    )
     gathered = (
         read_back.where("n_segments > 1")
         .groupBy("conv_id")

@@ -181,9 +181,10 @@ def _windows(docs: DataFrame, passages: DataFrame, matching: Matching) -> DataFr
 
     A document with fewer shingles than a passage is one window.
     """
-    suspects = join_findings(docs, materialize(_possible_windows(docs, passages, matching)), "inner")
+    possible = materialize(_possible_windows(docs, passages, matching))
     return (
-        suspects.select(*KEY, "doc.*", "windows")
+        join_findings(docs, possible, "inner")
+        .select(*KEY, "doc.*", "windows")
         .dropDuplicates(KEY)
         .withColumn("words", _words("text"))
         .select(*KEY, "doc_id", "windows", _shingles(matching).alias("shingles"))

@@ -37,10 +37,10 @@ _ENDED_BY = {
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
     "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog discussion disqus foot footer gdpr header masthead menu menubar modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond responses search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "cookies copyright dialog discussion disqus foot footer gdpr header masthead menu menubar "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply respond responses search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that start like this describe a page or post, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE = re.compile(r"(?:has|is|no|category|tag)[-_]|.*\bwith(?:out)?\b")

@@ -80,7 +80,7 @@ def drop_near_duplicates(
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """Return the unsigned SimHash of a UTF-8 text: the bits set in over half of its shingles' XXH64.
+    """Return a UTF-8 text's unsigned SimHash: the bits set in over half of its shingles' XXH64.
 
     A to Z are lowered and words are separated by ASCII white space. Repeated shingles count each
     time. A text shorter than a shingle is one shingle, and one without words gives zero.

@@ -33,7 +33,8 @@ def count_tokens(
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     rows = materialize(contents.select("doc_id", n_bytes, "content_digest"))
     wanted = rows.select("content_digest").distinct()
-    misses, any_missing = materialize_and_test(wanted.join(_stored(cache), "content_digest", "anti"))
+    uncounted = wanted.join(_stored(cache), "content_digest", "anti")
+    misses, any_missing = materialize_and_test(uncounted)
     if any_missing:
         _append(cache, _texts_of(misses, contents.drop("doc_id")), tokenizer)
 

@@ -89,8 +89,8 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, pattern: str = "*.warc.gz") -> DataFrame:
     """Read every record of the archives below a folder, each file from front to back in one task.
 
-    The columns are those of `RECORD`; header names are in lower case. `payload` is the block without
-    its HTTP headers, and so empty in a revisit. `status` is `ok`, or else `bad_digest`,
+    The columns are those of `RECORD`; header names are in lower case. `payload` is the block
+    without its HTTP headers, and so empty in a revisit. `status` is `ok`, or else `bad_digest`,
     `bad_framing`, `bad_gzip` or `truncated`; reading then goes on with the next gzip member.
     """
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
