@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baudbook.operators.joins import join_lookup
 from baudbook.operators.ranking import keep_last
 from baudbook.operators.sequences import Sequences
 from baudbook.operators.skew import find_hot_groups
 from baudbook.plans.directory.observations import PRECEDENCE, observation_schema
 from baudbook.schema import DETAIL_FIELDS, string_columns
-from baudbook.storage.folders import Folder, read_folders
 from baudbook.storage.keyed_table import KeyedTable
 from baudbook.storage.scratch import materialize
 
@@ -27,7 +25,9 @@ class BoardHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._observations = Folder(spark, path) / "observations"
+        self._observations = KeyedTable(
+            spark, f"{path}/observations", observation_schema(), ["phone", *PRECEDENCE]
+        )
         self._versions = KeyedTable(
             spark, f"{path}/versions", _VERSION_SCHEMA, ["phone", "version_no"]
         )
@@ -36,14 +36,12 @@ class BoardHistory:
         """Apply a batch of observations, unless it was applied before. Any order will do."""
         if self._versions.has_batch(batch):
             return
-        folder = self._observations
-        (folder / f"batch-{batch}").write_once(observations.write.format("parquet"))
-        seen = read_folders(folder.spark, folder.complete_children(), observation_schema())
+        self._observations.upsert(batch, observations)
         if self._versions.is_empty():
-            self._versions.replace(batch, versions(seen))
+            self._versions.replace(batch, versions(self._observations.read()))
         else:
-            phones = observations.select("phone").distinct()
-            touched = materialize(join_lookup(seen, phones, ["phone"], "left_semi"))
+            phones = materialize(observations.select("phone").distinct())
+            touched = materialize(self._observations.read_matching(phones))
             self._versions.upsert(batch, versions(touched), self._versions.read_matching(phones))
 
     def read(self) -> DataFrame:

@@ -28,7 +28,9 @@ class StateStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = Folder(spark, path)
         self._records = self._root / "records"
-        self._lookup = KeyedTable(spark, f"{path}/lookup", SCHEMAS["area_codes"], ["area_code"])
+        self._lookup = KeyedTable(
+            spark, f"{path}/lookup", SCHEMAS["area_codes"], ["area_code"], buckets=1
+        )
 
     def build(self, records: DataFrame, lookup: DataFrame) -> None:
         """Fill a new store."""

@@ -21,7 +21,7 @@ def sum_over_states(per_state: DataFrame) -> DataFrame:
 def stored_starts(spark: SparkSession, path: str) -> KeyedTable:
     """Open a report of starts per year and state that is kept up to date in batches."""
     schema = "start_year string, state_code string, starts bigint"
-    return KeyedTable(spark, path, schema, STARTS_PER_STATE.order)
+    return KeyedTable(spark, path, schema, STARTS_PER_STATE.order, buckets=1)
 
 
 def previews(enriched: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.baudbook.broadcastBytes"
 # A group with more rows than this is spread over several tasks.
 HOT_GROUP_ROWS = "spark.baudbook.hotGroupRows"
+# The number of buckets of a new keyed table. About one per gigabyte of it is a good choice.
+STORE_BUCKETS = "spark.baudbook.storeBuckets"
 
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_GROUP_ROWS: 50_000}
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_GROUP_ROWS: 50_000, STORE_BUCKETS: 8}
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +35,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
-    """Return the session's value of `BROADCAST_BYTES` or `HOT_GROUP_ROWS`."""
+    """Return the session's value of `BROADCAST_BYTES`, `HOT_GROUP_ROWS` or `STORE_BUCKETS`."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 

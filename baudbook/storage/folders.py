@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -46,16 +47,33 @@ class Folder:
         """Tell whether anything lies at this path."""
         return self._fs.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Tell whether a plain file lies at this path."""
+        return self._fs.isFile(self._location)
+
     def is_complete(self) -> bool:
         """Tell whether a write to this folder ran to its end."""
         return (self / _COMPLETE).exists()
 
     def matching(self, pattern: str) -> list[Folder]:
         """List what a glob pattern, relative to this folder, matches, in name order."""
-        found = self._fs.globStatus(Folder(self.spark, f"{self.glob}/{pattern}")._location) or []
-        paths = sorted(status.getPath().toString() for status in found)
+        paths = sorted(status.getPath().toString() for status in self._statuses(pattern))
         return [Folder(self.spark, path) for path in paths]
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """Return the bytes of each file that a glob pattern, relative to this folder, matches."""
+        return {status.getPath().toString(): status.getLen() for status in self._statuses(pattern)}
+
+    def read_text(self) -> str:
+        """Return the content of the small file that lies at this path."""
+        with closing(self._fs.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file at this path. An existing one is refused."""
+        with closing(self._fs.create(self._location, False)) as stream:
+            stream.write(text.encode())
+
     def complete_children(self) -> list[Folder]:
         """List the subfolders that were written to their end, in name order."""
         return [marker.parent for marker in self.matching(f"*/{_COMPLETE}")]
@@ -110,6 +128,9 @@ class Folder:
         if self.exists():
             self.move_to(self.parent / f"{_SET_ASIDE}/{uuid.uuid4().hex}/{self.name}")
 
+    def _statuses(self, pattern: str) -> list:
+        return self._fs.globStatus(Folder(self.spark, f"{self.glob}/{pattern}")._location) or []
+
 
 def as_glob(path: str) -> str:
     """Escape a path for Spark's readers, which take brackets and stars for patterns."""

@@ -1,39 +1,60 @@
 """A Parquet table with one row per key that changes in named batches."""
 
+import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from baudbook.functions.logic import any_of
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.ranking import keep_last
+from baudbook.session import STORE_BUCKETS, size_limit
 from baudbook.storage.folders import Folder, read_folders
 
-_FULL = "full"
-_CHANGES = "changes"
 _BOOKKEEPING = ("_commit", "_live")
+_STATE = "state.json"
+# A bucket is written anew once its changes have reached this share of its first layer.
+_REWRITE_SHARE = 0.25
 
 
-class _Commit(NamedTuple):
-    """A batch that was applied, as its marker `NUMBER.KIND.BATCH` names it."""
+class _Layer(NamedTuple):
+    """What one batch wrote to one bucket."""
 
-    number: str
-    kind: str
+    bucket: int
     batch: str
+    size: int
+
+
+class _State(NamedTuple):
+    """The table after a commit: its layers, oldest first."""
+
+    commits: int
+    buckets: int
+    layers: list[_Layer]
+
+    def by_bucket(self) -> dict[int, list[_Layer]]:
+        grouped: dict[int, list[_Layer]] = {}
+        for layer in self.layers:
+            grouped.setdefault(layer.bucket, []).append(layer)
+        return grouped
 
 
 class KeyedTable:
     """Upserts on plain Parquet folders.
 
-    A batch writes its rows to `batches/BATCH` and counts once it has a marker in `current/`. A
+    A batch writes its rows to `batches/BATCH`, in buckets by the hash of the first key and sorted
+    by key. It counts once it has a marker in `current/`, which lists the layers of all buckets. A
     failed write therefore leaves the table as it was, and a batch that is applied again is skipped.
 
-    An upsert writes just its own rows. After `compact_after` of them the table is written out in
-    full and the earlier markers move to `superseded/`, so a read costs the same however old the
-    table is. The rows of superseded batches can be expired. A table has one writer at a time.
+    Lookups and upserts touch only the buckets of their keys. A bucket with more than
+    `compact_after` layers is compacted on its own, so a read costs the same however old the table
+    is; layers that are no longer listed can be expired. The first batch fixes the number of
+    `buckets`, by default the session's `STORE_BUCKETS`. A table has one writer at a time.
     """
 
     def __init__(
@@ -43,45 +64,53 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 16,
+        buckets: int | None = None,
     ) -> None:
         self._folder = Folder(spark, path)
         self._markers = self._folder / "current"
-        self._schema = f"{schema}, _commit int, _live boolean"
+        self._schema = StructType.fromDDL(f"{schema}, _commit int, _live boolean")
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._blank = _State(0, buckets or size_limit(spark, STORE_BUCKETS), [])
 
     def is_empty(self) -> bool:
         """Tell whether no batch was applied yet."""
-        return not self._commits()
+        return not self._markers.matching("*")
 
     def has_batch(self, batch: str) -> bool:
         """Tell whether a batch was applied."""
         if not re.fullmatch(r"[^\W_][\w-]*", batch):
             raise ValueError(f"a batch name is letters and digits joined by '_' or '-': {batch!r}")
-        is_current = any(commit.batch == batch for commit in self._commits())
+        is_current = bool(self._markers.matching(f"*.{batch}"))
         return is_current or (self._folder / f"superseded/{batch}").exists()
 
     def read(self) -> DataFrame:
         """Return the current rows. The bulk of them is not shuffled while the changes are few."""
-        current = self._current_batches()
-        rows = self._load(current[:1])
-        if len(current) > 1:
-            changes = self._load(current[1:])
+        buckets = self._state().by_bucket().values()
+        rows = self._load(layers[0] for layers in buckets)
+        if later := [layer for layers in buckets for layer in layers[1:]]:
+            changes = self._load(later)
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self._keys]
             rows = rows.join(changes, same_key, "left_anti").unionByName(self._latest(changes))
         return _live(rows)
 
     def read_matching(self, values: DataFrame) -> DataFrame:
-        """Return the rows that agree with a row of `values`, whose columns are among the keys."""
-        if self.is_empty():
+        """Return the rows that agree with a row of `values`, which has the first key or several."""
+        state, key = self._state(), self._keys[0]
+        if not state.layers:
             return self.read()
-        stored = self._load(self._current_batches())
+        touched = F.collect_set(self._bucket(state))
+        buckets, least, greatest = values.agg(touched, F.min(key), F.max(key)).first()
+        by_bucket = state.by_bucket()
+        stored = self._load(layer for bucket in buckets for layer in by_bucket.get(bucket, []))
+        stored = stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
         matching = join_lookup(stored, values.distinct(), values.columns, "left_semi")
         return _live(self._latest(matching))
 
     def read_batch(self, batch: str) -> DataFrame:
         """Return the rows that an applied batch wrote."""
-        return _live(self._load([batch]))
+        folders = (self._folder / f"batches/{batch}").matching("_bucket=*")
+        return _live(read_folders(self._folder.spark, folders, self._schema))
 
     def upsert(self, batch: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or replace rows by key. Keys of `replacing` that `rows` lacks are dropped."""
@@ -89,15 +118,12 @@ class KeyedTable:
         if replacing is not None:
             dropped = replacing.select(*self._keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
-        self._commit(batch, _CHANGES, changes)
-        if len(self._current_batches()) > self._compact_after:
-            self.replace(f"compacted-{batch}", self.read())
+        self._commit(batch, "changes", changes, kept=self._state().layers)
+        self._compact()
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        self._commit(batch, _FULL, rows.withColumn("_live", F.lit(True)))
-        for commit in self._commits()[: -len(self._current_batches())]:
-            (self._markers / ".".join(commit)).move_to(self._folder / f"superseded/{commit.batch}")
+        self._commit(batch, "full", rows.withColumn("_live", F.lit(True)), kept=[])
 
     def add_counts(self, batch: str, counts: DataFrame) -> None:
         """Add to a small table of counts. Keys whose counts all reach zero are dropped."""
@@ -110,26 +136,57 @@ class KeyedTable:
         )
         self.replace(batch, totals.where(any_of(F.col(measure) != 0 for measure in measures)))
 
-    def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
+    def _compact(self) -> None:
+        """Merge the changes of buckets with many layers, into the first layer if they are large."""
+        state, merged, rewritten = self._state(), set(), []
+        for bucket, (first, *changes) in state.by_bucket().items():
+            if len(changes) >= self._compact_after:
+                merged.update(changes)
+                if sum(layer.size for layer in changes) >= _REWRITE_SHARE * first.size:
+                    merged.add(first)
+                    rewritten.append(bucket)
+        if merged:
+            # The mark of a dropped key is needed for as long as an older layer may hold the key.
+            is_needed = F.col("_live") | ~self._bucket(state).isin(rewritten)
+            rows = self._latest(self._load(merged)).where(is_needed)
+            kept = [layer for layer in state.layers if layer not in merged]
+            self._commit(f"compaction-{state.commits}", "compacted", rows, kept)
+
+    def _commit(self, batch: str, kind: str, rows: DataFrame, kept: list[_Layer]) -> None:
         if self.has_batch(batch):
             return
-        number = max((int(commit.number) + 1 for commit in self._commits()), default=0)
+        state, earlier = self._state(), self._markers.matching("*")
+        arranged = (
+            rows.withColumns({"_commit": F.lit(state.commits), "_bucket": self._bucket(state)})
+            .hint("rebalance", "_bucket")
+            .sortWithinPartitions("_bucket", *self._keys)
+        )
         folder = self._folder / f"batches/{batch}"
         folder.set_aside()
-        folder.write(rows.withColumn("_commit", F.lit(number)).write.format("parquet"))
-        (self._markers / f"{number:09d}.{kind}.{batch}").create()
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*marker.name.split(".")) for marker in self._markers.matching("*")]
-
-    def _current_batches(self) -> list[str]:
-        """Return the last full copy, or else the first batch, and all batches after it."""
-        commits = self._commits()
-        full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
-        return [commit.batch for commit in commits[max(full, default=0) :]]
-
-    def _load(self, batches: Iterable[str]) -> DataFrame:
-        folders = [self._folder / f"batches/{batch}" for batch in batches]
+        folder.write(arranged.write.format("parquet").partitionBy("_bucket"))
+        sizes: Counter[int] = Counter()
+        for path, size in folder.file_sizes("_bucket=*/part-*").items():
+            sizes[int(path.split("/")[-2].removeprefix("_bucket="))] += size
+        layers = kept + [_Layer(bucket, batch, size) for bucket, size in sizes.items()]
+
+        draft = folder / "_marker"
+        (draft / _STATE).write_text(json.dumps(_State(state.commits + 1, state.buckets, layers)))
+        draft.move_to(self._markers / f"{state.commits:09d}.{kind}.{batch}")
+        for marker in earlier:
+            marker.move_to(self._folder / f"superseded/{marker.name.rpartition('.')[2]}")
+
+    def _state(self) -> _State:
+        if not (markers := self._markers.matching("*")):
+            return self._blank
+        commits, buckets, layers = json.loads((markers[-1] / _STATE).read_text())
+        return _State(commits, buckets, [_Layer(*layer) for layer in layers])
+
+    def _bucket(self, state: _State) -> Column:
+        key = F.col(self._keys[0]).cast(self._schema[self._keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(state.buckets))
+
+    def _load(self, layers: Iterable[_Layer]) -> DataFrame:
+        folders = [self._folder / f"batches/{each.batch}/_bucket={each.bucket}" for each in layers]
         return read_folders(self._folder.spark, folders, self._schema)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ class LiveStarts(StatefulJob):
 class NewRecords(StatefulJob):
     """Appends, as JSON lines, each content that neither the collection nor the feed had before.
 
-    Contents are compared by digest. The collection's digests are stored once, and a batch that
-    is small enough to broadcast is looked up in them without shuffling them.
+    Contents are compared by digest. The collection's digests are stored once, in buckets, and a
+    batch reads only the buckets of its own digests.
     """
 
     streamed_tables = ("record_feed",)
@@ -94,7 +94,7 @@ class NewRecords(StatefulJob):
     def __init__(self, spark: SparkSession, path: str, collection: DataFrame) -> None:
         super().__init__(spark, path)
         self._collection = collection
-        self._known = self.folder / "collection_digests"
+        self._known = KeyedTable(spark, f"{path}/collection_digests", "digest binary", ["digest"])
         self._records = self.folder / "records"
 
     def read(self) -> DataFrame:
@@ -105,11 +105,10 @@ class NewRecords(StatefulJob):
         return first_sightings(_with_digest(stream), "digest")
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        self._known.write_once(
-            _with_digest(self._collection).select("digest").distinct().write.format("parquet")
-        )
-        known = read_folders(self.spark, [self._known], "digest binary")
-        collected = join_lookup(known, rows.select("digest"), ["digest"], "left_semi")
+        if self._known.is_empty():
+            digests = _with_digest(self._collection).select("digest").distinct()
+            self._known.replace("collection", digests)
+        collected = self._known.read_matching(rows.select("digest"))
         unseen = rows.join(collected, "digest", "left_anti")
         (self._records / batch_name(batch_id)).write_once(records_writer(unseen))
 
@@ -163,7 +162,9 @@ class DailyIntake(StatefulJob):
         self._lookup = lookup
         self._late = self.folder / "late"
         schema = "collected_day date, state_code string, on_time_count bigint, late_count bigint"
-        self._counts = KeyedTable(spark, f"{path}/counts", schema, ["collected_day", "state_code"])
+        self._counts = KeyedTable(
+            spark, f"{path}/counts", schema, ["collected_day", "state_code"], buckets=1
+        )
 
     def read(self) -> DataFrame:
         """Return the counts."""

@@ -10,7 +10,7 @@ from baudbook.storage.folders import Folder, read_folders
 from baudbook.storage.keyed_table import KeyedTable
 from baudbook.storage.scratch import CHECKPOINT_DIR, scratch_path
 from tests.builders import frame, part_files
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 SCHEMA = "key string, total bigint"
 
@@ -36,6 +36,28 @@ def test_a_keyed_table_follows_its_upserts_through_compactions(spark, tmp_path):
         assert_rows(stored.read(), expected.items())
 
 
+def test_a_lookup_reads_only_the_bucket_of_its_key(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=4)
+    stored.upsert("all", frame(spark, SCHEMA, [(str(n), n) for n in range(100)]))
+    matching = stored.read_matching(frame(spark, "key string", [("7",)]))
+    assert (len(stored.read().inputFiles()), len(matching.inputFiles())) == (4, 1)
+    assert "LessThanOrEqual(key,7)" in plan_of(matching)
+    assert_rows(matching, [("7", 7)])
+
+
+@pytest.mark.parametrize(("size", "rewritten"), [(100, 1), (100_000, 0)])
+def test_a_bucket_is_rewritten_alone_and_only_for_large_changes(spark, tmp_path, size, rewritten):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2, buckets=4)
+    stored.upsert("all", spark.range(size).selectExpr("string(id) AS key", "id AS total"))
+    before = set(stored.read().inputFiles())
+    stored.upsert("changed", frame(spark, SCHEMA, [("7", 0)]))
+    stored.upsert("dropped", frame(spark, SCHEMA, []), frame(spark, "key string", [("7",)]))
+    after = set(stored.read().inputFiles())
+    assert (len(before - after), len(after - before)) == (rewritten, 1)
+    assert stored.read().count() == size - 1
+
+
 def test_counts_are_added_once_and_zeros_are_dropped(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     stored.add_counts("first", frame(spark, SCHEMA, [("a", 1), (None, 1)]))
