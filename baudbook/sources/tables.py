@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baudbook.schema import RECORD_FIELDS, string_columns
 
+BATCH_BYTES = 8 * 1024**3
+
 _FIELDS = string_columns(RECORD_FIELDS)
 
 SCHEMAS = {
@@ -33,6 +35,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open the folder `NAME.parquet` as a stream of the files that are put into it."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Open the folder `NAME.parquet` as a stream of the files that are put into it.
+
+    A backlog is worked off in batches of about `batch_bytes`.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data_dir}/{name}.parquet")

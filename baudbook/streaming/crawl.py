@@ -19,15 +19,16 @@ class DownloadMatcher(StreamJob):
     """Joins a stream of index pages with one of downloads: which listing was saved within an hour?
 
     Requests are logged as they are made and answers as they come, so a request that is still
-    waiting shows at once. The join forgets rows once both streams are `lateness` past them; with
-    None it keeps them all, and the streams may be in any order. The downloads of one request are
-    dealt out over `salts` join keys, which must stay the same from one start to the next.
+    waiting shows at once. The join keeps its rows in the state store, so either stream may be any
+    time late. Only a caller who knows a bound should give it as `lateness`: rows that both streams
+    are so far past are then forgotten, and go unmatched. The downloads of one request are dealt
+    out over `salts` join keys, which must stay the same from one start to the next.
     """
 
     streamed_tables = ("index_pages", "downloads")
 
     def __init__(
-        self, spark: SparkSession, path: str, lateness: str | None = "7 days", salts: int = 8
+        self, spark: SparkSession, path: str, lateness: str | None = None, salts: int = 8
     ) -> None:
         super().__init__(spark, path)
         self._lateness = lateness

@@ -4,43 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baudbook.operators.blocks import settle_blocks
-from baudbook.plans.listings.parser import records_among
+from baudbook.plans.listings.parser import PARSED_SCHEMA, records_among
 from baudbook.plans.listings.patterns import field_values, is_separator
 from baudbook.schema import RECORD_FIELDS, string_columns
 from baudbook.storage.folders import read_folders
+from baudbook.storage.keyed_table import KeyedTable
 from baudbook.streaming.job import BatchWritingJob, batch_name
 
-_BLOCK_SCHEMA = f"file_id bigint, line_no bigint, closed boolean, {string_columns(RECORD_FIELDS)}"
+_OPEN_BLOCK = f"file_id bigint, line_no bigint, {string_columns(RECORD_FIELDS)}"
 
 
 class ListingParser(BatchWritingJob):
-    """Turns a stream of listing lines, in order within each file, into records.
+    """Turns a stream of listing lines, in order within each file, into the Parquet table `records`.
 
-    Each batch goes through the batch parser, so a huge file is shared among tasks here too. Its
-    folder holds the blocks it closed, and the fields that each file's open block has so far.
-    The next batch takes an open block for one more line, which sets just those fields.
+    Each batch goes through the batch parser, so a huge file is shared among tasks here too. The
+    fields that a file's open block has so far are stored apart, by file. A later batch with lines
+    of that file takes them for one more line, and leaves the open blocks of other files alone.
     """
 
     streamed_tables = ("listing_lines",)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._blocks = self.folder / "blocks"
+        self._records = self.folder / "records"
+        self._open_blocks = KeyedTable(spark, f"{path}/open_blocks", _OPEN_BLOCK, ["file_id"])
 
     def read(self) -> DataFrame:
         """Return the records whose separator has arrived."""
-        batches = self._blocks.complete_children()
-        return records_among(read_folders(self.spark, batches, _BLOCK_SCHEMA))
+        return read_folders(self.spark, self._records.complete_children(), PARSED_SCHEMA)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        previous = [self._blocks / batch_name(batch_id - 1)] if batch_id else []
-        open_blocks = (
-            read_folders(self.spark, previous, _BLOCK_SCHEMA)
-            .where("NOT closed")
-            .withColumn("line", F.lit(""))
-        )
-        lines = open_blocks.unionByName(rows, allowMissingColumns=True)
+        # The open blocks are stored last, so a batch that they know is finished.
+        if self._open_blocks.has_batch(batch_name(batch_id)):
+            return
+        carried = self._open_blocks.read_matching(rows.select("file_id"))
+        lines = carried.withColumn("line", F.lit("")).unionByName(rows, allowMissingColumns=True)
         settings = {field: F.coalesce(value, field) for field, value in field_values().items()}
         blocks = settle_blocks(lines, ["file_id"], "line_no", is_separator(), settings)
-        with_fields = blocks.dropna("all", subset=RECORD_FIELDS)
-        (self._blocks / batch_name(batch_id)).write_once(with_fields.write.format("parquet"))
+        records = records_among(blocks).write.format("parquet")
+        (self._records / f"batch={batch_id}").write_once(records)
+        still_open = blocks.where("NOT closed").drop("closed").dropna("all", subset=RECORD_FIELDS)
+        self._open_blocks.upsert(batch_name(batch_id), still_open, replacing=carried)

@@ -8,6 +8,7 @@ from baudbook.catalog import sql_statements
 from baudbook.sources.tables import read_table, stream_table
 from baudbook.storage.drills import stop_at_call
 from baudbook.streaming.crawl import CrawlSessions, DownloadMatcher
+from baudbook.streaming.job import batch_name
 from baudbook.streaming.listings import ListingParser
 from baudbook.streaming.records import DailyIntake, LiveDirectory, LiveStarts, NewRecords
 from baudbook.streaming.repeats import without_nearby_copies
@@ -79,6 +80,17 @@ def test_an_open_block_waits_through_batches_without_its_file(spark, tmp_path, d
     assert_rows(parsed, [(50_001, "Ferry", "", "Bo")])
 
 
+def test_the_records_folder_holds_only_records_and_other_tails_are_left_alone(
+    spark, tmp_path, deliver
+):
+    job = ListingParser(spark, f"{tmp_path}/job")
+    deliver(job, [(1, 1, "SYSOP | Nobody"), (1, 2, RULE), (1, 3, " 512-555-0001 | Open")])
+    deliver(job, [(2, 1, " 515-555-0002 | Closed"), (2, 2, RULE), (2, 3, "SYSOP | Bo")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/records").select("name"), [("Closed",)])
+    rewritten = spark.read.parquet(f"{tmp_path}/job/open_blocks/batches/{batch_name(1)}")
+    assert_rows(rewritten.select("file_id"), [(2,)])
+
+
 def test_a_late_delivery_is_set_aside_once(spark, tmp_path, deliver):
     job = DailyIntake(spark, f"{tmp_path}/job", lookup(spark))
     feed = [delivery(1, arrived_at=at(days=1)), delivery(2, arrived_at=at(days=1, microseconds=1))]
@@ -112,6 +124,24 @@ def test_a_request_is_answered_whichever_stream_is_ahead(spark, tmp_path, delive
     assert_rows(job.read(), answers)
 
 
+def test_pages_and_downloads_that_come_a_month_late_are_matched_once(spark, tmp_path, deliver):
+    def page(page_id, day):
+        return (page_id, "/index.html", at(days=day), "1.txt")
+
+    def download(page_id, day):
+        return (page_id, page_id, "/1/1.txt", at(days=day, minutes=5), 200)
+
+    job = DownloadMatcher(spark, f"{tmp_path}/job")
+    deliver(job, [page(1, 0), page(3, 30)], [download(2, 0), download(3, 30)])
+    deliver(job, [page(4, 31)], [download(4, 31)])
+    deliver(job, [page(2, 0)], [download(1, 0)])
+    # Without its commit, the last batch counts as having failed after its write.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "job/checkpoint/commits" / name).unlink()
+    deliver(job)
+    assert_rows(job.read(), [(n, "/1/1.txt", n, 300) for n in (1, 2, 3, 4)])
+
+
 def test_old_requests_leave_the_state_but_not_the_result(spark, tmp_path, deliver):
     job = DownloadMatcher(spark, f"{tmp_path}/job", lateness="1 day", salts=1)
     for day in (0, 10, 20):
