@@ -7,6 +7,9 @@ from baudbook.functions.text import fold, matches, non_empty, whole
 
 PHONE_PATTERN = r"[0-9]{3}-[0-9]{3}-[0-9]{4}"
 
+# Words that stand in the sysop field when no operator is known.
+PLACEHOLDERS = ("anonymous", "na", "none", "operator", "staff", "sysop", "unknown", "various")
+
 # Ten digits in any common notation, with or without the country code.
 _ANY_PHONE = r"\s*(?:\+?1[-. ]?)?\(?([0-9]{3})\)?[-./ ]?([0-9]{3})[-./ ]?([0-9]{4})\s*"
 
@@ -50,6 +53,12 @@ def product(software: Column | str = "software") -> Column:
     return non_empty(F.regexp_replace(fold(software), _VERSION, ""))
 
 
+def known_sysop() -> Column:
+    """Return a record's sysop, or null if it is one of the `PLACEHOLDERS` in any spelling."""
+    bare = F.regexp_replace(F.lower("sysop"), r"[^\p{L}\p{N}]+", "")
+    return F.when(~bare.isin(*PLACEHOLDERS), F.col("sysop"))
+
+
 def persons(sysop: Column | str = "sysop") -> Column:
     """Return the distinct folded names in a comma-separated list of operators."""
     names = F.transform(F.split(sysop, ","), fold)

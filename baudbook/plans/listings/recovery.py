@@ -7,7 +7,7 @@ those say which candidates were right, and two things are learned from that:
   the end of a remark is not taken, and neither is a run of clauses taken for a city;
 * values: the area codes, places and years that are in use.
 
-A candidate on another line is scored by both.
+Every candidate on another line is scored by both, and the best of each kind is kept.
 """
 
 from collections.abc import Callable
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.functions.boards import area_code
-from baudbook.functions.text import fold, matches, non_empty, strip, whole
+from baudbook.functions.text import fold, non_empty, strip
 from baudbook.operators.joins import join_lookup
+from baudbook.operators.ranking import keep_last
 from baudbook.operators.skew import use_all_cores
 from baudbook.plans.listings.patterns import field_values, is_separator, sets_a_field
 from baudbook.storage.scratch import materialize
@@ -31,27 +32,29 @@ _Fields = dict[str, Column]
 
 @dataclass(frozen=True)
 class _LoosePattern:
-    """A whole-line pattern with four groups: the text before the value, then the value's parts.
+    """A pattern whose three groups are the parts of a value, wherever in a line it matches.
 
-    `build` turns the parts into fields, of which the first is checked against the strict
-    patterns. `value_key` picks what should be familiar about them.
+    `build` turns the text before the match and the parts into fields, of which the first is checked
+    against the strict patterns. `value_key` picks what should be familiar about them, and `lead`
+    is as much of the text before the match as stands before the value.
     """
 
     kind: str
     regex: str
-    build: Callable[[Column, Column, Column], _Fields]
+    build: Callable[[Column, Column, Column, Column], _Fields]
     value_key: Callable[[_Fields], Column]
+    lead: Callable[[Column], Column] = lambda before: before
 
 
-def _phone(area: Column, exchange: Column, number: Column) -> _Fields:
+def _phone(before: Column, area: Column, exchange: Column, number: Column) -> _Fields:
     return {"phone": F.concat_ws("-", area, exchange, number)}
 
 
-def _place(city: Column, comma: Column, state: Column) -> _Fields:
-    return {"city": strip(city), "state": F.upper(state)}
+def _place(before: Column, comma: Column, spacing: Column, state: Column) -> _Fields:
+    return {"city": strip(F.substring_index(before, "|", -1)), "state": F.upper(state)}
 
 
-def _years(start: Column, dash: Column, end: Column) -> _Fields:
+def _years(before: Column, start: Column, dash: Column, end: Column) -> _Fields:
     """Read a two-digit end as the first such year that is not before the start."""
     first = start.try_cast("int")
     completed = first + F.pmod(end.try_cast("int") - first, F.lit(100))
@@ -62,19 +65,20 @@ def _years(start: Column, dash: Column, end: Column) -> _Fields:
 _LOOSE_PATTERNS = (
     _LoosePattern(
         "phone",
-        r"(.*?)\(?(?<!\d)(\d{3})\)?[-./ ]?(\d{3})[-./ ]?(\d{4})(?!\d).*",
+        r"\(?(?<!\d)(\d{3})\)?[-./ ]?(\d{3})[-./ ]?(\d{4})(?!\d)",
         _phone,
         lambda fields: area_code(fields["phone"]),
     ),
     _LoosePattern(
         "place",
-        r"((?:.*\|)?+)(.+)(, *)([A-Za-z]{2})(?![\p{L}\d']).*",
+        r"(?<=[^|])(,)( *)([A-Za-z]{2})(?![\p{L}\d'])",
         _place,
         lambda fields: F.concat_ws(",", fold(fields["city"]), fields["state"]),
+        lead=lambda before: F.regexp_extract(before, r"(?s)\A.*\|", 0),
     ),
     _LoosePattern(
         "years",
-        r"(.*)(?<![\d-])(?<!- )(\d{4})( ?- ?|)(\d{4}|\d{2}|)(?!\d).*",
+        r"(?<![\d-])(?<!- )(\d{4})( ?- ?|)(\d{4}|\d{2}|)(?!\d)",
         _years,
         lambda fields: fields["start_year"],
     ),
@@ -104,52 +108,51 @@ def recover_fields(lines: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
     scored = join_lookup(missed, materialize(layouts), ["kind", "layout"])
     scored = join_lookup(scored, materialize(values), ["kind", "value_key"], "left")
     confidence = F.col("layout_score") * F.coalesce("value_score", F.lit(0.5))
-    return scored.select(
-        "file_id",
-        "line_no",
-        F.explode("fields").alias("field_name", "field_value"),
-        confidence.alias("confidence"),
-    ).where(F.col("field_value").isNotNull() & (F.col("confidence") >= min_confidence))
+    likely = scored.withColumn("confidence", confidence).where(confidence >= min_confidence)
+    best = keep_last(likely, ["file_id", "line_no", "kind"], ["confidence", "match_no"])
+    fields = F.explode("fields").alias("field_name", "field_value")
+    return best.select("file_id", "line_no", fields, "confidence").where("field_value IS NOT NULL")
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Return one row per line and loose pattern that matches it.
+    """Return one row per match of a loose pattern.
 
     `confirmed` is null where the strict patterns do not set the candidate's field on that line.
     """
-    parts = {f"{loose.kind}_parts": _parts(loose) for loose in _LOOSE_PATTERNS}
+    pieces = {f"{loose.kind}_pieces": _pieces(loose) for loose in _LOOSE_PATTERNS}
     return (
         use_all_cores(lines.where(~is_separator()))
         .where(F.col("line").rlike(r"\d{4}|,"))
-        .withColumns(field_values() | parts)
+        .withColumns(field_values() | pieces | {"understood": sets_a_field()})
         .select(
-            "file_id",
-            "line_no",
-            sets_a_field().alias("understood"),
-            F.inline(F.array(*map(_candidate, _LOOSE_PATTERNS))),
+            "file_id", "line_no", "understood", F.inline(F.concat(*map(_matches, _LOOSE_PATTERNS)))
         )
-        .where(F.col("kind").isNotNull())
     )
 
 
-def _parts(loose: _LoosePattern) -> Column:
-    groups = F.regexp_replace("line", whole(loose.regex), "$1\n$2\n$3\n$4")
-    return F.when(matches("line", loose.regex), F.split(groups, "\n"))
+def _pieces(loose: _LoosePattern) -> Column:
+    """Cut a line into the text before a match, the match's three groups, and so on."""
+    one_line = F.replace("line", F.lit("\n"), F.lit(" "))
+    return F.split(F.regexp_replace(one_line, loose.regex, "\n$1\n$2\n$3\n"), "\n")
 
 
-def _candidate(loose: _LoosePattern) -> Column:
-    parts = F.col(f"{loose.kind}_parts")
-    before, *value_parts = (F.get(parts, index) for index in range(4))
-    fields = loose.build(*value_parts)
-    checked_field, checked_value = next(iter(fields.items()))
-    candidate = F.struct(
-        F.lit(loose.kind).alias("kind"),
-        _layout(before, checked_value).alias("layout"),
-        loose.value_key(fields).alias("value_key"),
-        (F.col(checked_field) == checked_value).alias("confirmed"),
-        F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values())).alias("fields"),
-    )
-    return F.when(parts.isNotNull(), candidate)
+def _matches(loose: _LoosePattern) -> Column:
+    pieces = F.col(f"{loose.kind}_pieces")
+
+    def candidate(_: Column, match_no: Column) -> Column:
+        before = F.array_join(F.slice(pieces, 1, 4 * match_no + 1), "")
+        fields = loose.build(before, *(F.get(pieces, 4 * match_no + group) for group in (1, 2, 3)))
+        checked_field, checked_value = next(iter(fields.items()))
+        return F.struct(
+            F.lit(loose.kind).alias("kind"),
+            match_no.alias("match_no"),
+            _layout(loose.lead(before), checked_value).alias("layout"),
+            loose.value_key(fields).alias("value_key"),
+            (F.col(checked_field) == checked_value).alias("confirmed"),
+            F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values())).alias("fields"),
+        )
+
+    return F.transform(F.array_repeat(F.lit(0), F.shiftright(F.size(pieces), 2)), candidate)
 
 
 def _layout(before: Column, value: Column) -> Column:

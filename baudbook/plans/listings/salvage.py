@@ -7,51 +7,65 @@ from baudbook.functions.boards import has_phone, standard_phone
 from baudbook.functions.text import matches, strip
 from baudbook.operators.blocks import settle_blocks
 from baudbook.operators.joins import join_lookup
-from baudbook.plans.listings.parser import parse_phones
 from baudbook.plans.listings.patterns import (
     LISTING_PATTERNS,
     PHONE_LINE,
     FieldPattern,
     field_values,
+    is_separator,
 )
-from baudbook.storage.scratch import materialize
+from baudbook.schema import RECORD_FIELDS
 
 _ANY_RULE = r"[-=+]{20,}"
 _ANY_PHONE_LINE = FieldPattern(r"(\(?\d{3}\)?[-./ ]?\d{3}[-./ ]?\d{4})\s*\|(.*)", ("phone", "name"))
-_PATTERNS = (_ANY_PHONE_LINE, *(each for each in LISTING_PATTERNS if each is not PHONE_LINE))
+_OTHER_LINES = [pattern for pattern in LISTING_PATTERNS if pattern is not PHONE_LINE]
 
 
 def parse_leniently(lines: DataFrame) -> DataFrame:
     """Return a record per phone line, keyed by `file_id` and the number of that `phone_line`.
 
-    Lines are stripped first. A phone in any notation begins a new entry, and any ruled line or
-    the end of the file ends one.
+    Lines are stripped first. A regular phone line, or one in any other notation, begins a new
+    entry, and any ruled line or the end of the file ends one.
     """
-    line = F.col("line")
+    raw, line = F.col("raw"), F.col("line")
+    is_phone_line = _ANY_PHONE_LINE.test(line) | PHONE_LINE.test(raw)
     # A phone line is preceded by an empty row, half a line earlier, that closes the entry before.
-    half_steps = F.when(_ANY_PHONE_LINE.test(line), F.lit([-1, 0])).otherwise(F.lit([0]))
+    half_steps = F.when(is_phone_line, F.lit([-1, 0])).otherwise(F.lit([0]))
     rows = (
-        lines.withColumn("line", strip(line))
+        lines.withColumns({"raw": line, "line": strip(line)})
         .withColumn("half_step", F.explode(half_steps))
-        .select(
+        .selectExpr(
             "file_id",
-            (F.col("line_no") * 2 + F.col("half_step")).alias("position"),
-            F.when(F.col("half_step") == 0, line).alias("line"),
+            "line_no * 2 + half_step AS position",
+            "if(half_step = 0, raw, NULL) AS raw",
+            "if(half_step = 0, line, NULL) AS line",
         )
     )
     closes = line.isNull() | matches(line, _ANY_RULE)
-    phone_line = F.when(_ANY_PHONE_LINE.test(line), F.shiftright("position", 1).cast("string"))
-    settings = {"phone_line": phone_line, **field_values(_PATTERNS)}
+    settings = field_values(_OTHER_LINES)
+    for field in PHONE_LINE.fields:
+        readings = _ANY_PHONE_LINE.extract(line, field), PHONE_LINE.extract(raw, field)
+        settings[field] = strip(F.coalesce(*readings))
+    settings["phone_line"] = F.when(is_phone_line, F.shiftright("position", 1).cast("string"))
     return (
         settle_blocks(rows, ["file_id"], "position", closes, settings)
         .where(has_phone())
-        .withColumns({"phone_line": F.col("phone_line").cast("bigint"), "phone": standard_phone()})
-        .drop("position", "closed")
+        .withColumn("phone", standard_phone())
+        .select("file_id", F.col("phone_line").cast("bigint"), *RECORD_FIELDS)
     )
 
 
 def salvaged_records(lines: DataFrame) -> DataFrame:
-    """Return the forgivingly read records whose phone has no regular record in the same file."""
-    recorded = materialize(parse_phones(lines).select("file_id", "phone").distinct())
-    found = parse_leniently(lines)
-    return join_lookup(found, recorded, recorded.columns, "left_anti").select(*found.columns)
+    """Return the forgivingly read records whose phone line gave no regular record its phone.
+
+    Numbers pass from board to board, so it is no matter if another record has the same phone.
+    """
+    is_phone_line = PHONE_LINE.test(F.col("line"))
+    winner = {"phone_line": F.when(is_phone_line, F.col("line_no").cast("string"))}
+    relevant = lines.where(is_separator() | is_phone_line)
+    recorded = (
+        settle_blocks(relevant, ["file_id"], "line_no", is_separator(), winner)
+        .where("closed AND phone_line IS NOT NULL")
+        .select("file_id", F.col("phone_line").cast("bigint"))
+    )
+    return join_lookup(parse_leniently(lines), recorded, recorded.columns, "left_anti")

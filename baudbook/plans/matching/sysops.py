@@ -5,10 +5,12 @@ The evidence is weighed by these rules:
 * Case, accents, punctuation and spacing mean nothing.
 * A placeholder such as "Unknown" is nobody.
 * A long spelling that only one board uses is a typo if a better attested one in the same area
-  code is a single slip away. Two established spellings are never merged.
+  code is a single slip away. For a short one, phone and board must agree as well. Two established
+  spellings are never merged.
 * A post, which is one name at one board in one area code, is one person.
 * Two posts under one name are namesakes unless they share a clue: the phone, the area code, the
-  name of the board, or a partner who is named next to them.
+  name of the board, or a partner in the same record, in whatever order they are named. Of a crew
+  of over 16, only the first 16 in the alphabet count as a partner of the others.
 * A shared clue proves nothing if chance could explain it, as with a popular handle in a large area.
 """
 
@@ -17,7 +19,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.functions.boards import area_code, is_stand_in, standard_phone
+from baudbook.functions.boards import PLACEHOLDERS, area_code, is_stand_in, standard_phone
 from baudbook.functions.text import non_empty, strip
 from baudbook.operators.components import summarise_clusters
 from baudbook.operators.joins import join_lookup
@@ -26,11 +28,10 @@ from baudbook.operators.skew import use_all_cores
 from baudbook.operators.spelling import better_neighbours
 from baudbook.storage.scratch import materialize
 
-# Words that stand in the sysop field when no operator is known.
-PLACEHOLDERS = ("anonymous", "na", "none", "operator", "staff", "sysop", "unknown", "various")
-
-# Short names are too often one letter away from another real name.
-_SHORTEST_TYPO = 8
+# Shorter names are so often one letter away from another real name that more evidence is needed.
+_LONG_NAME = 8
+# A larger crew is known by so many of its names, which keeps its members from being paired.
+_CREW_NAMES = 16
 # So many posts elsewhere may be a person's own, and do not make the name a popular one.
 _OWN_POSTS = 2
 
@@ -69,14 +70,9 @@ def identities(records: DataFrame, max_chance: float = 0.2) -> DataFrame:
 
 
 def _mentions(records: DataFrame) -> DataFrame:
-    """Return a row per name, with its bare `spelling` and those of the names beside it."""
-    names, spellings, nobody = F.col("names"), F.col("spellings"), F.array(F.lit(None))
-    with_neighbours = F.arrays_zip(
-        names.alias("sysop_name"),
-        spellings.alias("spelling"),
-        F.concat(nobody, spellings).alias("named_before"),
-        F.slice(spellings, 2, F.size(spellings)).alias("named_after"),
-    )
+    """Return a row per name, with its bare `spelling` and those of its `crew`."""
+    names, spellings = F.col("names"), F.col("spellings")
+    crew = F.slice(F.sort_array(F.array_distinct(F.array_compact(spellings))), 1, _CREW_NAMES)
     return (
         use_all_cores(records.select("record_id", "phone", "name", "sysop"))
         .withColumn("phone", standard_phone())
@@ -87,11 +83,13 @@ def _mentions(records: DataFrame) -> DataFrame:
             F.when(~is_stand_in(), F.col("phone")).alias("phone"),
             area_code().alias("area_code"),
             _bare(F.col("name")).alias("board"),
-            F.posexplode(with_neighbours),
+            crew.alias("crew"),
+            F.arrays_zip(names.alias("sysop_name"), spellings.alias("spelling")).alias("named"),
         )
+        .select("*", F.posexplode("named"))
         .select("*", "col.*", (F.col("pos") + 1).alias("position"))
         .where(F.col("sysop_name") != "")
-        .drop("pos", "col")
+        .drop("named", "pos", "col")
     )
 
 
@@ -111,42 +109,47 @@ def _with_posts(mentions: DataFrame) -> DataFrame:
     """Add the `usual` spelling and the post as `node`; without area or board, one per record."""
     known_place = F.concat("area_code", F.lit(" "), "board")
     place = F.coalesce(known_place, F.col("record_id").cast("string"))
+    typos, keys = _typos(mentions), ["area_code", "spelling"]
+    in_area = typos.where("site = ''").drop("site")
+    at_site = typos.where("site != ''").withColumnRenamed("correction", "site_correction")
+    corrected = join_lookup(mentions.withColumn("site", _site()), in_area, keys, "left")
     return (
-        join_lookup(mentions, _typos(mentions), ["area_code", "spelling"], "left")
-        .withColumn("usual", F.coalesce("correction", "spelling"))
+        join_lookup(corrected, at_site, [*keys, "site"], "left")
+        .withColumn("usual", F.coalesce("correction", "site_correction", "spelling"))
         .withColumn("node", F.concat("usual", F.lit(" "), place))
     )
 
 
+def _site() -> Column:
+    return F.concat("phone", F.lit(" "), "board")
+
+
 def _typos(mentions: DataFrame) -> DataFrame:
-    """Return the `correction` of each mistyped spelling of an area code."""
+    """Return the `correction` of each mistyped spelling at a `site`, or with '' in a whole area."""
+    keys, scope, length = ["area_code", "spelling"], ["area_code", "site"], F.length("spelling")
+    named = mentions.dropna(subset=keys)
     # Boards count first; the mentions, as a fraction below 1, only break ties.
     weight = F.count_distinct("board") + F.count("*") / (F.count("*") + 1)
-    spellings = materialize(
-        mentions.where(F.col("area_code").isNotNull() & (F.length("spelling") >= _SHORTEST_TYPO))
-        .groupBy("area_code", "spelling")
-        .agg(weight.alias("weight"))
-    )
+    weights = materialize(named.groupBy(*keys).agg(weight.alias("weight")))
+    sites = named.where(length <= _LONG_NAME).select(*keys, _site().alias("site")).dropna()
+    short = join_lookup(sites.distinct(), weights.where(length <= _LONG_NAME), keys)
+    long = weights.where(length >= _LONG_NAME).withColumn("site", F.lit(""))
     pointers = (
-        better_neighbours(spellings, ["area_code"], swaps=True)
-        .where(F.col("weight") < 2)
+        better_neighbours(materialize(long.unionByName(short)), scope, swaps=True)
+        .where("weight < 2 AND (site = '' OR weight < best_weight)")
         .withColumnsRenamed({"spelling": "node", "best_spelling": "target"})
     )
-    return follow_pointers(pointers, ["area_code"]).select(
-        "area_code", F.col("node").alias("spelling"), F.col("target").alias("correction")
+    return follow_pointers(pointers, scope).select(
+        *scope, F.col("node").alias("spelling"), F.col("target").alias("correction")
     )
 
 
 def _clues(mentions: DataFrame) -> DataFrame:
     """Return each post's distinct clues, such as 'area 512'."""
-    kinds = {
-        "phone": "phone",
-        "area_code": "area",
-        "board": "board",
-        "named_before": "partner",
-        "named_after": "partner",
-    }
-    clues = F.array(*[F.concat(F.lit(f"{kind} "), column) for column, kind in kinds.items()])
+    kinds = {"phone": "phone", "area_code": "area", "board": "board"}
+    places = F.array(*[F.concat(F.lit(f"{kind} "), column) for column, kind in kinds.items()])
+    others = F.array_remove("crew", F.col("spelling"))
+    clues = F.concat(places, F.transform(others, lambda name: F.concat(F.lit("partner "), name)))
     return mentions.select("node", "usual", F.explode(clues).alias("clue")).dropna().distinct()
 
 

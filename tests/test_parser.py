@@ -161,3 +161,9 @@ def test_salvage_finds_what_the_strict_format_loses(spark):
             (8, "512-555-0004", "Cut Off", None, None),
         ],
     )
+
+
+def test_salvage_keeps_boards_that_share_a_recorded_phone(spark):
+    lines = listing(spark, " 512-555-0001 | Earlier", HEAD, RULE, "*512-555-0003 | In The Tail")
+    found = salvaged_records(lines).select("phone_line", "phone", "name")
+    assert_rows(found, [(1, "512-555-0001", "Earlier"), (4, "512-555-0003", "In The Tail")])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from baudbook.plans.listings.parser import field_settings
 from baudbook.plans.listings.recovery import recover_fields
 from baudbook.sources.tables import read_table
-from tests.builders import table
+from tests.builders import listing, table
+from tests.comparison import assert_rows
 
 KEY = ["file_id", "line_no", "field_name", "field_value"]
 
@@ -46,6 +47,12 @@ def test_remarks_give_no_fields(trial):
     assert [row for row in trial[1] if row.file_id == 0] == []
 
 
+def test_the_best_of_several_candidates_in_a_line_is_kept(spark):
+    lines = listing(spark, *["| Austin, TX (1990)"] * 9, "| Austin, TX (1990-1994) 2400 baud, ok")
+    fields = {"city": "Austin", "state": "TX", "start_year": "1990", "end_year": "1994"}
+    assert_rows(recover_fields(lines).select("field_name", "field_value"), fields.items())
+
+
 def test_what_the_patterns_set_is_not_recovered_again(spark, awkward_dir, at_scale):
     lines = read_table(spark, awkward_dir, "listing_lines")
     recovered = recover_fields(lines)

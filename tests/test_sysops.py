@@ -63,6 +63,21 @@ def test_a_shared_partner_links_a_name_across_areas(spark):
     assert people == ["1.1", "1.2", "1.2", "1.1", "3.1", None, "4.1", None]
 
 
+def test_partners_count_in_whatever_order_and_number_they_are_named(spark):
+    huge = [f"Member {number} {number}" for number in range(300)]
+    crews = ["Ann Lee, Bo Ray, Cy Day", "Ann Lee, Cy Day, Bo Ray"]
+    crews += [",".join(huge), ",".join(reversed(huge))]
+    resolved = resolve(spark, [(None, 100 + n, f"Board {n}", crew) for n, crew in enumerate(crews)])
+    assert len({row.person_id for row in resolved}) == 3 + 300
+
+
+def test_a_short_name_is_a_typo_only_where_phone_and_board_agree(spark):
+    written = [(1, "Al Fox"), (1, "Al Fox"), (1, "Al Fxo"), (2, "Al Cox"), (3, "Bo Ray, Bo Kay")]
+    rows = [{"phone": f"512-555-000{n}", "name": "Ferry", "sysop": sysop} for n, sysop in written]
+    people = [row.person_id for row in sorted(identities(records(spark, *rows)).collect())]
+    assert people == ["1.1", "1.1", "1.1", "4.1", "5.1", "5.2"]
+
+
 def test_accuracy_with_typos_moves_and_namesakes(spark):
     draw, mentions = random.Random(8), []
 
