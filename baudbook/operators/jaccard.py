@@ -19,6 +19,12 @@ _HASHES_PER_BAND = 7
 _MISS_CHANCE = 0.003
 _SEED = 1
 
+# A text with more trigrams than this is not filed under pairs of them.
+_LONG_TEXT = 100
+_TILE_ROWS = 256
+# The four columns of 256 bits in which each trigram of a text sets one.
+_SIGNATURE = [f"bits_{word}" for word in range(4)]
+
 _CODE_POINT_BITS = 21
 # The shifts and multipliers of the SplitMix64 bit mixer.
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -30,32 +36,44 @@ def similar_pairs(
     """Pair rows (`id`, `text`) of one scope whose trigrams reach a Jaccard `similarity`.
 
     A text has three code points at least. `left_id` is less than `right_id`.
+    """
+    texts = materialize(texts)
+    candidates = materialize(candidate_pairs(texts, scope, threshold, crowded_bucket))
+    return _measure(candidates, texts, scope).where(F.col("similarity") >= threshold)
+
+
+def candidate_pairs(
+    texts: DataFrame, scope: Sequence[str], threshold: float, crowded_bucket: int = 64
+) -> DataFrame:
+    """Return the pairs of ids that `similar_pairs` has to measure.
 
-    Only rows that share a bucket are compared. A bucket with more than `crowded_bucket` rows is
-    first divided by the rarest trigrams of its rows, which loses no qualifying pair (Chaudhuri et
-    al., "A Primitive Operator for Similarity Joins in Data Cleaning", ICDE 2006).
+    These are the rows that share a bucket of at most `crowded_bucket`. Fuller buckets come from
+    texts that follow a template, and their rows are paired by what is rare in them instead.
     """
     if not 0.5 <= threshold < 1:
         raise ValueError(f"the threshold must be at least 0.5 and below 1, not {threshold}")
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    texts = materialize(texts.withColumn("bands", _band_hashes("text", bands)))
-    filed = texts.select(*scope, "id", F.explode("bands").alias("band")).select(
-        F.xxhash64("band", *scope).alias("bucket"), "id"
+    texts = texts.select("id", "text", F.xxhash64(F.lit(0), *scope).alias("scope"))
+    banded = materialize(texts.select("id", "scope", _band_hashes("text", bands).alias("bands")))
+    filed = banded.withColumn("band", F.explode("bands")).select(
+        F.xxhash64("band", "scope").alias("bucket"), "id"
     )
-    is_crowded = F.col("crowded")
-    members, any_crowded = materialize_and_test(_in_company(filed, crowded_bucket), is_crowded)
-    if any_crowded:
-        crowd = members.where(is_crowded).join(texts.select("id", "text"), "id")
-        divided = materialize(_divide_by_rare_trigrams(materialize(crowd), threshold))
-        members = members.where(~is_crowded).drop("crowded").unionByName(divided)
-    candidates = (
-        members.select("bucket", F.col("id").alias("left_id"))
-        .join(members.select("bucket", F.col("id").alias("right_id")), "bucket")
-        .where(F.col("left_id") < F.col("right_id"))
-        .select("left_id", "right_id")
-        .distinct()
+    members, any_crowded = materialize_and_test(
+        _in_company(filed, crowded_bucket), F.col("crowded")
+    )
+    if not any_crowded:
+        return _bucket_mates(members, members).distinct()
+    crowd = materialize(texts.join(members.where("crowded"), "id", "left_semi"))
+    within = _pairs_in_tiles(_file_by_rare_trigrams(crowd, threshold), threshold)
+    others = _bucket_mates(members.join(crowd, "id", "left_anti"), members.where("NOT crowded"))
+    return others.union(within).distinct()
+
+
+def _bucket_mates(some: DataFrame, members: DataFrame) -> DataFrame:
+    pairs = some.select("bucket", "id").join(members.selectExpr("bucket", "id AS mate"), "bucket")
+    return pairs.where("id != mate").selectExpr(
+        "least(id, mate) AS left_id", "greatest(id, mate) AS right_id"
     )
-    return _measure(candidates, texts, scope).where(F.col("similarity") >= threshold)
 
 
 def _band_hashes(text: str, bands: int) -> Column:
@@ -103,31 +121,85 @@ def _in_company(filed: DataFrame, crowded_bucket: int) -> DataFrame:
     return counted.unionByName(filed.where(is_hot).withColumn("crowded", F.lit(True)))
 
 
-def _divide_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
-    """File each member under so many of its rarest trigrams that a similar text must share one."""
-    grams = members.withColumn("grams", trigrams("text")).select(
-        "bucket", "id", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+def _file_by_rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
+    """Put each text into so many a `bucket` that it must meet every similar text in one.
+
+    Similar texts share one of their rarest trigrams, and two if each gives one more (Wang, Li and
+    Feng, "Can We Beat the Prefix Filtering?", 2012). Pairs of trigrams make far smaller buckets,
+    but a long text has too many, and is filed under single ones like all that could resemble it.
+    `most_shared` bounds the trigrams that a text shares with one that it first meets in the bucket.
+    """
+    grams = materialize(texts.select("scope", "id", F.explode(_hashed_trigrams()).alias("gram")))
+    frequency = materialize(grams.groupBy("scope", "gram").count())
+    signature = [
+        F.expr(f"bit_or(if(gram >> 6 & 3 = {word}, shiftleft(1L, int(gram & 63)), 0L)) AS {name}")
+        for word, name in enumerate(_SIGNATURE)
+    ]
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    size = F.col("size")
+    prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
+
+    def under(key: Column, most_shared: Column) -> Column:
+        return F.struct(key.alias("key"), most_shared.alias("most_shared"))
+
+    def with_each_rarer(gram: Column, place: Column) -> Column:
+        rarer = F.slice("rare", 1, place)
+        return F.transform(rarer, lambda other: under(F.xxhash64(gram, other), size - place + 1))
+
+    in_pairs = F.when(size <= _LONG_TEXT, F.flatten(F.transform("rare", with_each_rarer)))
+    singly = F.when(
+        (size == 1) | (size > _LONG_TEXT * threshold),
+        F.transform(F.slice("rare", 1, prefix), lambda gram, place: under(gram, size - place)),
+    )
+    return materialize(
+        join_lookup(grams, frequency, ["scope", "gram"])
+        .groupBy("scope", "id")
+        .agg(by_rarity.alias("grams"), F.count("*").alias("size"), *signature)
+        .withColumn("rare", F.slice("grams", 1, prefix + 1))
+        .select("*", F.inline(F.flatten(F.array_compact(F.array(in_pairs, singly)))))
+        .selectExpr("xxhash64(scope, key) AS bucket", "id", "size", "most_shared", *_SIGNATURE)
     )
-    frequency = materialize(grams.groupBy("bucket", "gram").count())
-    rarity = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("count", "gram"))
-    least_shared = F.ceil(F.col("size") * threshold - 1e-9)
+
+
+def _pairs_in_tiles(filed: DataFrame, threshold: float) -> DataFrame:
+    """Pair the texts of a bucket whose bounds and signatures leave room for enough similarity.
+
+    A large bucket is cut into tiles, and each two of them meet under a join key of their own. Every
+    bit in which two signatures differ stands for a trigram that only one of the texts has.
+    """
+    tiles = filed.groupBy("bucket").count().where("count > 1")
+    tiles = materialize(tiles.select("bucket", F.ceil(F.col("count") / _TILE_ROWS).alias("tiles")))
+    tiled = join_lookup(filed, tiles, ["bucket"]).withColumn("tile", F.pmod(F.hash("id"), "tiles"))
+    a = tiled.selectExpr("*", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high")
+    b = tiled.selectExpr("*", "explode(sequence(0, tile)) AS low", "tile AS high")
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SIGNATURE)
+    sizes = F.col("a.size") + F.col("b.size")
+    most_shared = F.least("a.most_shared", "b.most_shared", (sizes - F.expr(differing)) / 2)
     return (
-        join_lookup(grams, frequency, ["bucket", "gram"])
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= F.col("size") - least_shared + 1) & (F.col("count") > 1))
-        .select(F.xxhash64("bucket", "gram").alias("bucket"), "id")
+        a.alias("a")
+        .join(b.alias("b"), ["bucket", "low", "high"])
+        .where("low < high OR a.id < b.id")
+        .where(most_shared >= sizes * (threshold / (1 + threshold)) - 1e-9)
+        .select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"))
     )
 
 
+def _hashed_trigrams() -> Column:
+    return F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+
+
 def _measure(candidates: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    involved = candidates.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
+    sets = texts.join(involved, "id").select(*scope, "id", _hashed_trigrams().alias("grams"))
+    sets = materialize(sets)
+
     def side(name: str) -> DataFrame:
-        return texts.select(*scope, F.col("id").alias(f"{name}_id"), F.col("text").alias(name))
+        return sets.withColumnsRenamed({"id": f"{name}_id", "grams": name})
 
     similarity = F.col("shared") / (F.size("left") + F.size("right") - F.col("shared"))
     return (
         candidates.join(side("left"), "left_id")
         .join(side("right"), ["right_id", *scope])
-        .withColumns({"left": trigrams("left"), "right": trigrams("right")})
         .withColumn("shared", once(F.size(F.array_intersect("left", "right"))))
         .select("left_id", "right_id", *scope, similarity.alias("similarity"))
     )

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from baudbook.operators.jaccard import similar_pairs
+from baudbook.operators.jaccard import candidate_pairs, similar_pairs
 from baudbook.operators.spelling import better_neighbours
 from baudbook.plans.matching import queries
 from baudbook.sources.tables import read_table
@@ -46,6 +46,24 @@ def test_similar_pairs(spark, at_any_scale, crowded_bucket):
     assert_nearly_all_and_no_others(pairs, qualifying_pairs(entries))
 
 
+def test_templated_texts_give_few_candidates_and_lose_no_pair(spark):
+    numbers = random.Random(5).sample(range(10**6, 10**7), 8_000)
+    entries = [("512", n, f"the night owl board node {n} unknown") for n in numbers]
+    rows = frame(spark, "scope string, id bigint, text string", entries)
+    candidates = set(map(tuple, candidate_pairs(rows, ["scope"], 0.8).collect()))
+    assert len(candidates) < 2 * len(entries)
+    assert set() < {pair[:2] for pair in qualifying_pairs(entries[:1_500])} <= candidates
+
+
+def test_a_crowd_of_long_and_nearly_equal_texts_is_paired_in_tiles(spark):
+    stem = "".join(map(chr, range(0x400, 0x480)))
+    entries = [("a", n, stem[: 95 + n % 12] + chr(0x4E00 + n)) for n in range(300)]
+    rows = frame(spark, "scope string, id bigint, text string", entries)
+    assert_nearly_all_and_no_others(
+        similar_pairs(rows, ["scope"], 0.8, 2), qualifying_pairs(entries)
+    )
+
+
 @pytest.mark.parametrize("collection", ["sample_dir", "awkward_dir"])
 def test_similar_boards(spark, request, collection):
     data_dir, first_ids = request.getfixturevalue(collection), {}
