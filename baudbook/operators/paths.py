@@ -1,10 +1,10 @@
 """Walks over directed graphs. Every step is written out, so a lost executor costs one step."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from baudbook.operators.chunks import CHUNK_ROWS, map_chunks
 from baudbook.operators.joins import join_lookup
 from baudbook.storage.scratch import materialize, materialize_and_test
 
-_OFFER = pa.schema({"node": pa.string(), "depth": pa.int32(), "origin": pa.string()})
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def nearest_origin(
@@ -22,18 +22,23 @@ def nearest_origin(
 
     Returns every reachable `node`, a text, with its least `depth` and least `origin` at that depth.
 
-    In each step the tasks search as far as the edges they hold allow, starting from the nodes that
-    the last step improved. The edges of a `region` are held together unless they are too many. If
-    most paths stay within one, the steps are few however deep the graph is.
+    A step takes the edges of just those regions in which the last step improved a node, and the
+    tasks search as far as the edges they hold allow. The edges of a `region` are held together
+    unless they are too many. If most paths stay within one, the steps are few however deep the
+    graph is.
     """
-    edges = materialize(edges)
-    improved, any_improved = F.col("improved"), True
+    edges = materialize(edges.withColumn("region", F.xxhash64("region")))
+    regions = materialize(edges.select("source", "region").distinct())
     reached = materialize(
         origins.selectExpr("node", "0 AS depth", "node AS origin", "true AS improved")
     )
-    while any_improved:
-        starts = reached.where(improved).select(F.col("node").alias("source"), "depth", "origin")
-        held = join_lookup(edges, starts, ["source"], "left").hint("rebalance", "region")
+    while True:
+        improved = reached.where("improved").selectExpr("node AS source", "depth", "origin")
+        starts, any_starts = materialize_and_test(improved.join(regions, "source"))
+        if not any_starts:
+            return reached.drop("improved")
+        active = join_lookup(edges, starts.select("region").distinct(), ["region"], "left_semi")
+        held = join_lookup(active, starts, ["region", "source"], "left").hint("rebalance", "region")
         offers = map_chunks(
             held.drop("region"), _search, "node string, depth int, origin string", chunk_edges
         )
@@ -41,10 +46,9 @@ def nearest_origin(
             reached.withColumn("improved", F.lit(False))
             .unionByName(offers.withColumn("improved", F.lit(True)))
             .groupBy("node")
-            .agg(F.min(F.struct("depth", "origin", improved)).alias("best"))
+            .agg(F.min(F.struct("depth", "origin", "improved")).alias("best"))
         )
-        reached, any_improved = materialize_and_test(best.select("node", "best.*"), improved)
-    return reached.drop("improved")
+        reached = materialize(best.select("node", "best.*"))
 
 
 def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -71,18 +75,28 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _search(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """Run Dijkstra's search on a chunk of edges, from those whose source has a `depth`."""
-    targets_of, queue = defaultdict(list), []
-    columns = edges.select(["source", "target", "depth", "origin"]).to_pydict()
-    for source, target, depth, origin in zip(*columns.values()):
-        targets_of[source].append(target)
-        if depth is not None:
-            heapq.heappush(queue, (depth + 1, origin, target))
-    offers = {}
-    while queue:
-        depth, origin, node = heapq.heappop(queue)
-        if node not in offers:
-            offers[node] = {"node": node, "depth": depth, "origin": origin}
-            for target in targets_of[node]:
-                heapq.heappush(queue, (depth + 1, origin, target))
-    return pa.RecordBatch.from_pylist(list(offers.values()), _OFFER)
+    """Search a chunk of edges from those whose source has a `depth`, a whole frontier at a time.
+
+    Nodes are numbered, and a label holds a depth and the rank of an origin in one number.
+    """
+    nodes = pa.concat_arrays([edges["source"], edges["target"]]).dictionary_encode()
+    sources, targets = nodes.indices.to_numpy().reshape(2, -1)
+    origins = pc.unique(edges["origin"].drop_null()).sort()
+    hop = max(len(origins), 1)
+    starting = edges.drop_null()
+    offered = (starting["depth"].to_numpy().astype(np.int64) + 1) * hop
+    offered += pc.index_in(starting["origin"], origins).to_numpy()
+    heads = targets[edges["depth"].is_valid().to_numpy(zero_copy_only=False)]
+
+    degree = np.bincount(sources, minlength=len(nodes.dictionary))
+    last_edge, by_source = degree.cumsum(), targets[np.argsort(sources)]
+    label = np.full(len(degree), _UNREACHED)
+    while len(frontier := np.unique(heads[offered < label[heads]])):
+        np.minimum.at(label, heads, offered)
+        counts = degree[frontier]
+        leaving = np.arange(counts.sum()) + np.repeat(last_edge[frontier] - counts.cumsum(), counts)
+        heads, offered = by_source[leaving], np.repeat(label[frontier] + hop, counts)
+    found = np.flatnonzero(label < _UNREACHED)
+    depth, origin = np.divmod(label[found], hop)
+    columns = [nodes.dictionary.take(found), pa.array(depth, pa.int32()), origins.take(origin)]
+    return pa.record_batch(columns, names=["node", "depth", "origin"])

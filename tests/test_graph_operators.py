@@ -59,6 +59,14 @@ def test_a_very_deep_chain_is_searched_to_its_end(spark):
     assert_rows(reached, [(str(n), n, "0") for n in range(5_001)])
 
 
+def test_a_search_goes_on_through_other_regions_and_back(spark):
+    edges = [("x", "a", "b"), ("x", "b", "c"), ("x", "c", "d"), ("x", "d", "e"), ("x", "a", "p")]
+    edges += [(None, "p", "d"), ("unreached", "q", "a")]
+    rows = frame(spark, "region string, source string, target string", edges)
+    reached = nearest_origin(rows, frame(spark, "node string", [("a",)]))
+    assert_rows(reached.drop("origin"), zip("abpcde", [0, 1, 1, 2, 2, 3]))
+
+
 def test_pointers_are_followed_within_their_scope(spark):
     pointers = [("a", n, n + 1) for n in range(20)] + [("b", 20, 0)]
     ends = follow_pointers(frame(spark, "scope string, node int, target int", pointers), ["scope"])
