@@ -1,10 +1,13 @@
 """Strict parsing of one JSON object per line."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ERROR = "_error"
-_END_MARK = "_baudbook_end_of_line"
+# Drawn anew by every process, so that no input can hold it.
+_END_MARK = f"_{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.functions.boards import area_code, is_stand_in, is_well_formed_phone
+from baudbook.functions.boards import area_code, is_stand_in, is_well_formed_phone, known_sysop
 from baudbook.functions.text import fold, non_empty
 from baudbook.functions.years import valid_year
 from baudbook.operators.components import summarise_clusters
@@ -42,11 +42,11 @@ def identity_clusters(records: DataFrame) -> DataFrame:
 def starts_counted_once(records: DataFrame) -> DataFrame:
     """Set each year's `record_starts` beside its `board_starts`: the clusters that began in it.
 
-    A stand-in number links nothing here, or the unrelated boards that share it would count as one.
+    Stand-in numbers and placeholder sysops link nothing here, or unrelated boards would be one.
     """
     real_phone = F.when(~is_stand_in(), F.col("phone"))
     boards = (
-        identity_clusters(records.withColumn("phone", real_phone))
+        identity_clusters(records.withColumns({"phone": real_phone, "sysop": known_sysop()}))
         .where(F.col("record_id") == F.col("cluster_id"))
         .select(F.col("first_year").alias("calendar_year"), F.lit(True).alias("is_board"))
     )

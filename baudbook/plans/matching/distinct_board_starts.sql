@@ -1,6 +1,7 @@
--- Records and clusters per start year, where stand-in numbers link nothing.
+-- Records and clusters per start year, where stand-in numbers and placeholders link nothing.
 WITH board_records AS (
-    SELECT * REPLACE (CASE WHEN NOT ends_with(phone, '-000-0000') THEN phone END AS phone)
+    SELECT * REPLACE (CASE WHEN NOT ends_with(phone, '-000-0000') THEN phone END AS phone,
+                      CASE WHEN sysop NOT IN {{placeholder_sysops}} THEN sysop END AS sysop)
     FROM main.board_records
 ),
 boards AS (

@@ -3,7 +3,7 @@ WITH latest AS (
     SELECT name_key, sysop_key, first_year,
            arg_max(state_code, (collected_at, record_id)) AS to_state
     FROM {{dated_records}}
-    WHERE name_key IS NOT NULL AND sysop_key IS NOT NULL
+    WHERE name_key IS NOT NULL AND sysop_key IS NOT NULL AND sysop NOT IN {{placeholder_sysops}}
     GROUP BY ALL
 ),
 steps AS (

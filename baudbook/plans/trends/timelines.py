@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baudbook.functions.boards import has_phone, persons, product
+from baudbook.functions.boards import has_phone, known_sysop, persons, product
 from baudbook.functions.text import fold
 from baudbook.operators.ranking import keep_last
 from baudbook.operators.sequences import Sequences
@@ -18,8 +18,11 @@ def switches(records: DataFrame) -> DataFrame:
 
 
 def moves(located: DataFrame) -> DataFrame:
-    """Count the changes of implied state between a board's successive start years."""
-    changes = _transitions(located, F.col("state_code"))
+    """Count the changes of implied state between a board's successive start years.
+
+    Boards with a placeholder for a sysop cannot be told from their namesakes, and are left out.
+    """
+    changes = _transitions(located.withColumn("sysop", known_sysop()), F.col("state_code"))
     return changes.toDF("from_state", "to_state", "moves", "mean_gap")
 
 
