@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from baudbook.catalog import all_queries
 from baudbook.plans.crawl.manifest import link_manifest, listing_manifest
@@ -15,15 +14,16 @@ from baudbook.plans.directory import observations
 from baudbook.plans.directory.current import CurrentBoards, CurrentStarts
 from baudbook.plans.directory.history import BoardHistory
 from baudbook.plans.listings.batches import RecordStore
-from baudbook.plans.listings.folders import OUTPUT_FOLDER, parse_folder
+from baudbook.plans.listings.folders import OUTPUT_NAME, DownloadFolder
+from baudbook.plans.listings.refresh import ListingRecords
 from baudbook.plans.reports.analysis import analyse_files
-from baudbook.plans.reports.charts import export_charts, read_report_lines
+from baudbook.plans.reports.exports import DamagedReport, export_report, export_runs
 from baudbook.plans.reports.stages import STAGES, ChartBuild
 from baudbook.session import build_session
 from baudbook.sinks.reports import ReportRun
 from baudbook.sinks.tables import write_table
 from baudbook.sources.lookup import read_lookup
-from baudbook.sources.tables import stream_table
+from baudbook.sources.tables import BATCH_BYTES, read_tables, stream_table
 from baudbook.streaming import crawl, listings, records
 
 _STREAM_JOBS = {
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(dict(options.conf))
     try:
         print(options.run(spark, options))
-    except (FileExistsError, FileNotFoundError, AnalysisException) as error:
+    except (FileExistsError, FileNotFoundError, DamagedReport, AnalysisException) as error:
         print(f"baudbook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -70,10 +70,24 @@ def _parser() -> argparse.ArgumentParser:
     command = add("manifest", _manifest)
     command.add_argument("pages", help="Parquet table with page_id, url and html")
     command.add_argument("output", help="new folder for the manifest")
-    command.add_argument("--links", metavar="REGEX", help="list what its first group finds instead")
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--links", metavar="REGEX", help="list what its first group finds instead")
+    mode.add_argument("--base-url", help="take PAGES for a folder of .html files from this site")
 
     command = add("parse", _parse)
     command.add_argument("folder", help="folder of downloaded listing files")
+    command.add_argument("--output-name", default=OUTPUT_NAME, help="default: %(default)s")
+
+    command = add("ingest", _ingest)
+    command.add_argument("folder", help="folder of saved index pages and listing files")
+    command.add_argument("base_url", help="what the urls of the listings start with")
+    command.add_argument("manifest", help="new folder for the manifest")
+    command.add_argument("--output-name", default=OUTPUT_NAME, help="default: %(default)s")
+
+    command = add("refresh", _refresh)
+    command.add_argument("batch", help="name of the batch; one that was applied before is skipped")
+    command.add_argument("tables", help="folder with the batch's downloads and listing_lines")
+    command.add_argument("store", help="folder of the current records, new or from an earlier run")
 
     command = add("store", _store)
     command.add_argument("lines", help="Parquet table with file_id, line_no and line")
@@ -92,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="new folder for the chart files")
     command.add_argument("--run-id", type=int, help="default: all runs")
 
+    command = add("export-report", _export_report)
+    command.add_argument("report", help="file of JSON lines, or a finished report folder")
+    command.add_argument("output", help="new folder for array.json")
+
     command = add("build", _build)
     command.add_argument("stage", choices=("all", *STAGES))
     command.add_argument("tables", help="folder with downloads, listing_lines and area_codes")
@@ -109,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("tables", help="folder of tables; a streamed one is a folder of files")
     command.add_argument("work", help="folder for the job's output and checkpoint")
     command.add_argument("--interval", help="such as '1 minute'; default: stop when input runs out")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="default: 8 GiB")
 
     queries = dict(sorted(all_queries().items()))
     command = add("query", _query)
@@ -129,16 +148,34 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _manifest(spark: SparkSession, options: argparse.Namespace) -> str:
     """List the listing files that fetched index pages name."""
-    pages = spark.read.parquet(options.pages)
-    targets = link_manifest(pages, options.links) if options.links else listing_manifest(pages)
-    write_table(targets, options.output, "json")
+    if options.base_url is not None:
+        DownloadFolder(spark, options.pages).write_manifest(options.base_url, options.output)
+    else:
+        pages = spark.read.parquet(options.pages)
+        targets = link_manifest(pages, options.links) if options.links else listing_manifest(pages)
+        write_table(targets, options.output, "json")
     return f"Manifest: {options.output}"
 
 
 def _parse(spark: SparkSession, options: argparse.Namespace) -> str:
     """Parse a folder of listing files and append the records inside it."""
-    parsed = parse_folder(spark, options.folder)
-    return f"{parsed.count()} records appended to {OUTPUT_FOLDER} in {options.folder}"
+    saved = DownloadFolder(spark, options.folder, options.output_name)
+    return f"{saved.parse().count()} records appended to {saved.output.path}"
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Write a saved crawl's manifest, append its records, and count its files by outcome."""
+    saved = DownloadFolder(spark, options.folder, options.output_name)
+    files = saved.account(saved.write_manifest(options.base_url, options.manifest), saved.parse())
+    outcomes = sorted(files.groupBy("outcome").count().collect())
+    return "Files: " + ", ".join(f"{count} {outcome}" for outcome, count in outcomes)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Replace the stored records of the listings that a batch of downloads has fetched anew."""
+    tables = read_tables(spark, options.tables, "downloads", "listing_lines")
+    ListingRecords(spark, options.store).refresh(options.batch, *tables)
+    return f"Batch {options.batch}: {options.store}"
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -156,10 +193,15 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Turn stored count reports into JSON arrays for charts."""
-    lines = read_report_lines(spark, options.reports, options.run_id)
-    damaged = export_charts(lines, options.output).where(F.col("bad_lines") > 0)
-    return f"Charts: {options.output} ({damaged.count()} damaged reports left out)"
+    """Turn the reports of stored runs into JSON arrays for charts."""
+    failed = export_runs(spark, options.reports, options.output, options.run_id).where("failed")
+    return f"Charts: {options.output} ({failed.count()} unfinished or damaged reports left out)"
+
+
+def _export_report(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Turn one report of any name and size into a JSON array."""
+    export_report(spark, options.report, options.output)
+    return f"Array: {options.output}"
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -184,7 +226,10 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> str:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run a streaming job on the files that arrive in a table's folder, or carry one on."""
     job = _STREAM_JOBS[options.job].on_collection(spark, options.tables, options.work)
-    streams = [stream_table(spark, options.tables, name) for name in job.streamed_tables]
+    streams = [
+        stream_table(spark, options.tables, name, options.batch_bytes)
+        for name in job.streamed_tables
+    ]
     job.start(*streams, interval=options.interval).awaitTermination()
     return f"{job.read().count()} rows in {options.work}"
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from baudbook.functions.text import first_match
 
+# The folder of the stand-ins that `escape_path` makes.
+_ESCAPED = "%escaped"
+
 
 def directory(url: Column | str) -> Column:
     """Return the url through its last slash, or the empty text if it has none."""
@@ -22,17 +25,19 @@ def host(url: Column | str) -> Column:
 
 
 def escape_path(path: Column | str) -> Column:
-    """Percent-encode a relative path so that it stays inside its folder and Spark lists it.
+    """Give a relative path a stand-in if a file system would refuse it or take it for another.
 
-    Spark hides names that start with `_` or `.`, and Hadoop refuses names with a colon. Ordinary
-    paths such as `crawl-1/042.txt` are left as they are. `unescape_path` is the inverse.
+    That is a path with a NUL, or with a name that is empty, `.`, `..` or over 255 bytes long. Any
+    other is left as it is. `unescape_path` is the inverse.
     """
-    encoded = F.replace(F.url_encode(path), F.lit("+"), F.lit("%20"))
-    with_folders = F.regexp_replace(encoded, r"(?<=.)(?<!%2F)%2F(?=.)", "/")
-    visible = F.regexp_replace(with_folders, r"(?<![^/])\.", "%2E")
-    return F.replace(visible, F.lit("_"), F.lit("%5F"))
+    is_unfit = F.regexp_like(path, F.lit(rf"\x00|(?:\A|/)\.{{0,2}}(?:/|\z)|\A{_ESCAPED}/"))
+    is_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > 255)
+    folders = F.regexp_replace(F.hex(path), ".{1,200}", "$0/")
+    stand_in = F.concat(F.lit(f"{_ESCAPED}/"), folders, F.lit("file"))
+    return F.coalesce(F.when(is_unfit | is_long, stand_in), path)
 
 
 def unescape_path(path: Column | str) -> Column:
-    """Decode a percent-encoded path, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    """Return the path that `escape_path` was given."""
+    folders = first_match(path, rf"\A{_ESCAPED}/(.*)file\z")
+    return F.coalesce(F.unhex(F.replace(folders, F.lit("/"))).cast("string"), path)

@@ -109,7 +109,7 @@ class Sequences:
         return replace(self, rows=self._scan(name, value, _NEXT))
 
     def with_number(self, name: str, step_after: Column | None = None) -> Sequences:
-        """Add a number that starts at 1 and rises after each row, or each that meets a test."""
+        """Add a number that starts at 1 and rises after each row by 1, or by `step_after`."""
         step = F.lit(1) if step_after is None else step_after.cast("int")
         rows = self._scan(name, step, _TOTAL)
         return replace(self, rows=rows.withColumn(name, F.coalesce(name, F.lit(0)) + 1))

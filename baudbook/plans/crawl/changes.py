@@ -17,7 +17,9 @@ def changed_boards(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     Where a file holds a phone twice, the record closed last counts. A move is no change.
     """
     pairs = successive_downloads(downloads).where(F.col("previous_file_id").isNotNull())
-    records = join_lookup(parse_lines(lines), materialize(_sides(pairs)), ["file_id"])
+    sides = materialize(_sides(pairs))
+    compared = join_lookup(lines, sides.select("file_id"), ["file_id"], "left_semi")
+    records = join_lookup(parse_lines(compared), sides, ["file_id"])
 
     def last_record(on_side: Column) -> Column:
         return F.max_by(F.struct(*DETAIL_FIELDS), F.when(on_side, F.col("close_line")))

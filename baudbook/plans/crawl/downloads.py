@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baudbook.operators.ranking import keep_last
 from baudbook.operators.sequences import Sequences
 from baudbook.plans.crawl.manifest import listing_mentions
 
@@ -14,6 +15,12 @@ def is_saved() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
+def newest_downloads(downloads: DataFrame) -> DataFrame:
+    """Return each `url` with the `fetched_at` and `file_id` of the last download that was saved."""
+    saved = downloads.where(is_saved()).select("url", "fetched_at", "file_id")
+    return keep_last(saved, ["url"], ["fetched_at", "file_id"])
+
+
 def reconcile(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     """Give every page and url an `outcome`: unlisted, missing, saved or failed.
 

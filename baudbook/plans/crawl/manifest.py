@@ -19,13 +19,13 @@ def scan_pages(pages: DataFrame, pattern: str, name: str) -> DataFrame:
 
 def listing_mentions(pages: DataFrame) -> DataFrame:
     """Return each mention of a listing with its `file_key` and the `target_url` it lies at."""
-    return scan_pages(pages, LISTING_NAME, "file_key").withColumn("target_url", _listing_url())
+    return scan_pages(pages, LISTING_NAME, "file_key").withColumn("target_url", _beside_page())
 
 
 def listing_requests(pages: DataFrame) -> DataFrame:
     """Return each page once per `target_url` that it mentions, however often it does."""
     keys = F.explode(F.array_distinct(all_matches("html", LISTING_NAME)))
-    return pages.withColumn("file_key", keys).withColumn("target_url", _listing_url())
+    return pages.withColumn("file_key", keys).withColumn("target_url", _beside_page())
 
 
 def listing_manifest(pages: DataFrame, download_folder: str = "downloads") -> DataFrame:
@@ -44,6 +44,10 @@ def link_manifest(pages: DataFrame, pattern: str = SITE_LINK) -> DataFrame:
     )
 
 
-def _listing_url() -> Column:
-    """A listing lies at KEY/KEY.txt beside the page that names it."""
-    return F.concat(urls.directory("url"), "file_key", F.lit("/"), "file_key", F.lit(".txt"))
+def listing_url(base: Column) -> Column:
+    """Return where the listing of a `file_key` lies: at KEY/KEY.txt after a base url."""
+    return F.concat(base, "file_key", F.lit("/"), "file_key", F.lit(".txt"))
+
+
+def _beside_page() -> Column:
+    return listing_url(urls.directory("url"))

@@ -1,28 +1,109 @@
-"""Download folders: raw listing files in, a records file out."""
+"""Download folders: saved index pages and listings in, a manifest and records out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baudbook.functions.urls import escape_path
+from baudbook.functions.text import all_matches, matches
+from baudbook.functions.urls import directory, escape_path, unescape_path
+from baudbook.plans.crawl.manifest import LISTING_NAME, listing_url
 from baudbook.plans.listings.parser import parse_lines
 from baudbook.sinks.files import write_files
 from baudbook.sinks.records import append_records
-from baudbook.sources.text_files import read_lines
-
-OUTPUT_FOLDER = "parsed_records"
+from baudbook.sinks.tables import write_table
+from baudbook.sources.text_files import TextFiles
+from baudbook.storage.folders import Folder
 
+OUTPUT_NAME = "output.json"
 
-def unpack_files(files: DataFrame, path: str) -> None:
-    """Lay archived files (`file_path`, `file_bytes`) out in a new folder; see `escape_path`."""
-    write_files(files.withColumn("file_path", escape_path("file_path")), path)
+# The names that Spark gives to the files of a JSON output, and to their checksums.
+_WRITTEN_FILE = r"\.?(?:part-\d+-[0-9a-f-]{36}[-.]c\d+\.json|_SUCCESS)(?:\.crc)?"
+_FILE = ["folder", "file_name"]
 
 
-def parse_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Parse every file below a folder, append the records to `OUTPUT_FOLDER` in it, return them.
+class DownloadFolder:
+    """A crawl as it lies on disk. Its records are appended to the folder `output_name` inside it.
 
-    Files that are no listings, such as index pages, hold no separator and so give no records.
+    If a plain file has that name, it is left alone and `.d` is added to the folder's. Only the
+    files that earlier runs wrote there are passed over; any other is read, whatever its name.
     """
-    lines = read_lines(spark, path).where(~F.col("file_path").startswith(f"{OUTPUT_FOLDER}/"))
-    records = parse_lines(lines, file="file_path")
-    append_records(records, f"{path}/{OUTPUT_FOLDER}")
-    return records
+
+    def __init__(
+        self, spark: SparkSession, path: str, output_name: str = OUTPUT_NAME, escaped: bool = False
+    ) -> None:
+        root = Folder(spark, path)
+        output_name += ".d" if (root / output_name).is_file() else ""
+        self.output = root / output_name
+        self._texts = TextFiles(spark, path)
+        self._is_input = ~matches("file_path", f"{re.escape(output_name)}/{_WRITTEN_FILE}")
+        self._path = unescape_path("file_path") if escaped else F.col("file_path")
+
+    @classmethod
+    def unpack(cls, files: DataFrame, path: str) -> DownloadFolder:
+        """Lay archived files (`file_path`, `file_bytes`) out in `files` below a new folder."""
+        stored_path = F.concat(F.lit("files/"), escape_path("file_path"))
+        write_files(files.withColumn("file_path", stored_path), path)
+        folder = Folder(files.sparkSession, path) / "files"
+        if not folder.exists():
+            folder.create()
+        return cls(folder.spark, folder.path, escaped=True)
+
+    def lines(self, ending: str = "") -> DataFrame:
+        """Return the decoded and numbered lines of the files, or of those with this ending."""
+        chosen = self._texts.lines(self._is_input & self._path.endswith(ending))
+        return chosen.withColumn("file_path", self._path)
+
+    def parse(self) -> DataFrame:
+        """Parse every file, append the records to `output`, and return them.
+
+        Files that are no listings, such as index pages, hold no separator and so give no records.
+        """
+        records = parse_lines(self.lines(), file="file_path")
+        append_records(records, self.output.path)
+        return records
+
+    def write_manifest(self, base_url: str, path: str) -> DataFrame:
+        """Write and return the listings that saved index pages ask for in their own `folder`."""
+        keys = F.explode(all_matches("line", LISTING_NAME)).alias("file_key")
+        requests = (
+            self.lines(".html")
+            .select(directory("file_path").alias("folder"), keys)
+            .groupBy("folder", "file_key")
+            .agg(F.count("*").alias("mentions"))
+            .select(
+                "folder",
+                F.concat("file_key", F.lit(".txt")).alias("file_name"),
+                "mentions",
+                listing_url(F.lit(base_url)).alias("target_url"),
+            )
+        )
+        return write_table(requests, path, "json")
+
+    def account(self, manifest: DataFrame, records: DataFrame) -> DataFrame:
+        """Give each file that is there or asked for its mentions, `record_count` and `outcome`."""
+        saved = self._texts.files.where(self._is_input).select(
+            *_folder_and_name(self._path), F.lit(True).alias("is_saved")
+        )
+        counts = records.groupBy(*_folder_and_name(F.col("file_path"))).agg(
+            F.count("*").alias("record_count")
+        )
+        outcome = (
+            F.when(F.col("file_name").endswith(".html"), "index")
+            .when(F.col("mentions") == 0, "unlisted")
+            .when(F.col("is_saved").isNull(), "missing")
+            .when(F.col("record_count") == 0, "no_records")
+            .otherwise("parsed")
+        )
+        return (
+            saved.join(counts, _FILE, "left")
+            .join(manifest, _FILE, "full")
+            .fillna(0, ["mentions", "record_count"])
+            .select(*_FILE, "mentions", "target_url", "record_count", outcome.alias("outcome"))
+        )
+
+
+def _folder_and_name(path: Column) -> list[Column]:
+    return [directory(path).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]

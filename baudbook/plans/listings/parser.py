@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.functions.boards import has_phone
+from baudbook.functions.logic import any_of
 from baudbook.operators.blocks import settle_blocks
 from baudbook.operators.sequences import Sequences
 from baudbook.plans.listings.patterns import (
@@ -34,14 +35,15 @@ def parse_lines(
     Other `patterns` may set further fields, but one of them must set `phone`.
     The records are computed at once and stored, so they can be used any number of times.
     """
+    screens = dict.fromkeys(pattern.screen for pattern in reversed(patterns))
+    relevant = lines.where(is_separator() | any_of(screen(F.col("line")) for screen in screens))
     settings = field_values(patterns)
-    return records_among(settle_blocks(lines, [file], "line_no", is_separator(), settings))
+    return records_among(settle_blocks(relevant, [file], "line_no", is_separator(), settings))
 
 
 def parse_phones(lines: DataFrame) -> DataFrame:
     """Return just the `phone` of each record, which keeps all other lines out of the shuffle."""
-    relevant = lines.where(is_separator() | PHONE_LINE.screen(F.col("line")))
-    return parse_lines(relevant, patterns=[replace(PHONE_LINE, fields=("phone",))])
+    return parse_lines(lines, patterns=[replace(PHONE_LINE, fields=("phone",))])
 
 
 def records_among(blocks: DataFrame) -> DataFrame:

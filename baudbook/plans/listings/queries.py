@@ -4,12 +4,12 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baudbook.functions.urls import unescape_path
-from baudbook.plans.listings import audits, folders, parser, recovery, salvage
+from baudbook.plans.listings import audits, parser, recovery, salvage
 from baudbook.plans.listings.batches import RecordStore
+from baudbook.plans.listings.folders import DownloadFolder
+from baudbook.plans.listings.refresh import ListingRecords
 from baudbook.sinks.records import append_records
 from baudbook.sources.tables import read_table, read_tables
-from baudbook.sources.text_files import read_lines
 from baudbook.storage.drills import DrillStop, stop_at_call
 from baudbook.storage.scratch import output_path, scratch_path
 
@@ -33,14 +33,30 @@ def parse_listings_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of raw files with mixed encodings and line ends as numbered lines."""
-    lines = read_lines(spark, _download_folder(spark, data_dir))
-    return lines.withColumn("file_path", unescape_path("file_path"))
+    return _download_folder(spark, data_dir).lines()
 
 
 def parse_listing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse a folder of raw files into records, which are appended inside that folder."""
-    records = folders.parse_folder(spark, _download_folder(spark, data_dir))
-    return records.withColumn("file_path", unescape_path("file_path"))
+    return _download_folder(spark, data_dir).parse()
+
+
+def ingest_saved_crawl(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build a saved crawl's manifest and records, and account for each file there or asked for."""
+    crawl = _download_folder(spark, data_dir, output_dir)
+    path = output_path(spark, output_dir, "manifest")
+    return crawl.account(crawl.write_manifest("http://lists.example/", path), crawl.parse())
+
+
+def refresh_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the records in step with recrawls, which come in three batches in no order of time."""
+    downloads, lines = read_tables(spark, data_dir, "downloads", "listing_lines")
+    store = ListingRecords(spark, scratch_path(spark, "listing-records"))
+    for number in range(3):
+        store.refresh(f"batch-{number}", downloads.where(f"pmod(file_id, 3) = {number}"), lines)
+    return store.read()
 
 
 def segment_listing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +110,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_lines")
 
 
-def _download_folder(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_path(spark, "downloads")
-    folders.unpack_files(read_table(spark, data_dir, "listing_files"), path)
-    return path
+def _download_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DownloadFolder:
+    files = read_table(spark, data_dir, "listing_files")
+    return DownloadFolder.unpack(files, output_path(spark, output_dir, "downloads"))

@@ -1,13 +1,11 @@
-"""Stored count reports as JSON arrays, the form in which a chart loads them."""
+"""A table of the lines of count reports as JSON arrays, the form in which a chart loads them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.functions.aggregates import ordered_list
 from baudbook.functions.json_text import parse_object
 from baudbook.sinks.files import write_files
-from baudbook.sinks.reports import COUNT_REPORTS
-from baudbook.sources.text_files import read_lines
 from baudbook.storage.scratch import materialize
 
 _FILE = ["run_id", "report"]
@@ -15,19 +13,6 @@ _FILE = ["run_id", "report"]
 _PIECE_BITS = 12
 
 
-def read_report_lines(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """Read the count reports of one run or of all as (`run_id`, `report`, `line_no`, `line`)."""
-    runs = "[0-9]*" if run_id is None else run_id
-    names = ",".join(report.name for report in COUNT_REPORTS)
-    folders = F.split("file_path", "/")
-    return (
-        read_lines(spark, root, f"{runs}/{{{names}}}")
-        .withColumns({"run_id": folders[0].try_cast("bigint"), "report": folders[1]})
-        .where(F.col("run_id").isNotNull())
-        .select(*_FILE, "line_no", "line")
-    )
-
-
 def chart_arrays(lines: DataFrame) -> DataFrame:
     """Join each report file's lines, unchanged and last line first, into `chart_json`.
 

@@ -4,9 +4,11 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baudbook.plans.reports import analysis, charts, counts, drift, views
+from baudbook.operators.skew import shuffle_width
+from baudbook.plans.reports import analysis, charts, counts, drift, exports, views
 from baudbook.plans.reports.enrichment import enrich
 from baudbook.plans.reports.stages import ChartBuild
+from baudbook.schema import from_json_keys, to_json_keys
 from baudbook.sinks.reports import ENRICHED, STARTS_PER_STATE, STARTS_PER_YEAR, ReportRun
 from baudbook.sinks.tables import write_lines
 from baudbook.sources.tables import read_table, read_tables
@@ -73,6 +75,18 @@ def report_chart_export(
     return charts.export_charts(lines, output_path(spark, output_dir, "charts"))
 
 
+def export_report_by_path(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the enriched report in order, export it by its path as one array, and read that."""
+    enriched, run = _enriched(spark, data_dir), _new_run(spark, output_dir)
+    parts = enriched.repartitionByRange(max(2, shuffle_width(enriched)), "record_id")
+    report = run.write(ENRICHED, parts.sortWithinPartitions("record_id"))
+    array = output_path(spark, output_dir, "array")
+    exports.export_report(spark, (run.folder / ENRICHED.name).path, array)
+    return from_json_keys(exports.read_array(spark, array, to_json_keys(report).schema))
+
+
 def report_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the yearly counts changed from each report run to the next."""
     return drift.yearly_drift(read_table(spark, data_dir, "report_lines"))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baudbook.operators.joins import join_lookup
-from baudbook.operators.ranking import keep_last
-from baudbook.plans.crawl.downloads import is_saved
+from baudbook.plans.crawl.downloads import newest_downloads
 from baudbook.plans.listings.parser import parse_lines
 from baudbook.plans.reports.analysis import write_reports
-from baudbook.plans.reports.charts import export_charts, read_report_lines
 from baudbook.plans.reports.enrichment import enrich
+from baudbook.plans.reports.exports import export_runs
 from baudbook.sinks.records import records_writer
 from baudbook.sinks.reports import COUNT_REPORTS, ENRICHED, ReportRun
 from baudbook.sources.records import read_written_records
@@ -54,8 +53,7 @@ class ChartBuild:
     def _parse(self) -> None:
         """Parse the newest saved download of each url, which has replaced the older ones."""
         downloads, lines = read_tables(self._spark, self._data_dir, "downloads", "listing_lines")
-        saved = downloads.where(is_saved()).select("url", "fetched_at", "file_id")
-        newest = materialize(keep_last(saved, ["url"], ["fetched_at", "file_id"]).select("file_id"))
+        newest = materialize(newest_downloads(downloads).select("file_id"))
         records = parse_lines(join_lookup(lines, newest, ["file_id"], "left_semi"))
         self.records.write(records_writer(records))
 
@@ -68,5 +66,5 @@ class ChartBuild:
     def _export(self) -> None:
         for report in COUNT_REPORTS:
             (self.reports.folder / report.name).require_complete()
-        lines = read_report_lines(self._spark, self._reports_root, self.reports.run_id)
-        export_charts(lines, self.charts.path)
+        names = "|".join(report.name for report in COUNT_REPORTS)
+        export_runs(self._spark, self._reports_root, self.charts.path, self.reports.run_id, names)

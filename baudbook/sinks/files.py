@@ -24,7 +24,7 @@ def write_files(files: DataFrame, path: str) -> None:
                 target = posixpath.normpath(posixpath.join(root, name))
                 if not target.startswith(f"{root}/"):
                     raise ValueError(f"{name!r} does not lie inside {root}")
-                with whole_file(file_system, target) as stream:
+                with whole_file(file_system, target, drafts=root) as stream:
                     stream.write(content.as_buffer())
         return iter(())
 

@@ -1,104 +1,174 @@
-"""A folder of text files of unknown encoding as a table of numbered lines."""
+"""A folder of text files of unknown encoding as a table of numbered lines.
 
+Spark's own file sources hide names that start with `_` or `.`, and choose a codec by suffix. So
+tasks list the files and read their bytes here, and every file is decoded by one rule.
+"""
+
+import posixpath
+import re
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from baudbook.functions.urls import unescape_path
 from baudbook.storage.folders import Folder
+from baudbook.storage.scratch import materialize_and_test
+from baudbook.storage.task_files import locate
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_END = r"\r\n|\n|\r"
-_WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
+_SPLIT_BYTES = 16 * 1024 * 1024
+_SEARCH_BYTES = 64 * 1024
+_ENTRY = pa.schema({"file_path": pa.string(), "file_size": pa.int64()})
 
-def read_lines(
-    spark: SparkSession, path: str, pattern: str = "", whole_file_bytes: int = _WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Return `file_path`, `line_no`, `line` and `charset` for the files below a folder.
 
-    A file is UTF-8 if all of it is valid UTF-8, and ISO-8859-1 otherwise. Lines end at CRLF, LF
-    or CR and count from 1. `file_path` is relative to the folder, as is the optional glob
-    `pattern`. As everywhere in Spark, names that start with `_` or `.` are skipped.
+class TextFiles:
+    """All files below a folder, whatever their names, or a single file.
 
-    Files up to `whole_file_bytes` are read in one piece, which needs no shuffle. Larger ones are
-    split over several tasks; these lose a UTF-8 byte order mark even if they are not UTF-8.
+    `files` has each one's `file_size` and its `file_path`, relative to the folder or to the file's
+    own folder. A file of over `split_bytes` is shared among tasks, which changes none of its rows.
     """
-    folder = Folder(spark, path)
-    locations = [match.glob for match in folder.matching(pattern)]
-    if not locations:
-        raise FileNotFoundError(f"nothing lies at {folder.path}/{pattern}")
-    relative_path = F.substr(
-        unescape_path("_metadata.file_path"), F.lit(len(folder.path.rstrip("/")) + 2)
-    ).alias("file_path")
-
-    def load(file_format: str) -> DataFrame:
-        return spark.read.option("recursiveFileLookup", True).format(file_format).load(locations)
-
-    files = load("binaryFile")
-    lines = decode_lines(
-        files.where(F.col("length") <= whole_file_bytes).select(
-            relative_path, F.col("content").alias("file_bytes")
+
+    def __init__(self, spark: SparkSession, path: str, split_bytes: int = _SPLIT_BYTES) -> None:
+        start = Folder(spark, path)
+        if not start.exists():
+            raise FileNotFoundError(f"nothing lies at {start.path}")
+        self._root = start.parent.path if start.is_file() else start.path
+        self._split_bytes = split_bytes
+        self._tasks = spark.sparkContext.defaultParallelism
+        schema = "file_path string, file_size bigint"
+        first = F.lit(start.name if start.is_file() else "").alias("file_path")
+        entries = (
+            spark.range(1, numPartitions=1)
+            .select(first, F.lit(None).cast("bigint").alias("file_size"))
+            .mapInArrow(partial(_list, root=self._root, recursive=False), schema)
+            .repartition(self._tasks, "file_path")
+            .mapInArrow(partial(_list, root=self._root, recursive=True), schema)
         )
-    )
-    if files.where(F.col("length") > whole_file_bytes).count() == 0:
-        return lines
-    raw_lines = load("text").where(F.col("_metadata.file_size") > whole_file_bytes)
-    return lines.unionByName(_number_split_lines(raw_lines, relative_path))
-
-
-def decode_lines(files: DataFrame) -> DataFrame:
-    """Turn whole files (`file_path`, `file_bytes`) into lines as `read_lines` describes."""
-    as_text = F.col("file_bytes").cast("string")
-    as_utf_8 = F.regexp_replace(as_text, _BYTE_ORDER_MARK, "")
-    text = F.when(F.col("charset") == UTF_8, as_utf_8).otherwise(F.decode("file_bytes", LATIN_1))
-    lines = F.split(F.regexp_replace("text", rf"(?:{_LINE_END})\z", ""), _LINE_END)
-    return (
-        files.withColumn("charset", _charset(F.is_valid_utf8(as_text)))
-        .select("file_path", "charset", text.alias("text"))
-        .select("file_path", "charset", F.posexplode(F.when(F.col("text") != "", lines)))
-        .select(
-            "file_path",
-            (F.col("pos").cast("bigint") + 1).alias("line_no"),
-            F.col("col").alias("line"),
-            "charset",
+        self.files, self._any_split = materialize_and_test(
+            entries, F.col("file_size") > split_bytes
         )
-    )
-
-
-def _number_split_lines(raw_lines: DataFrame, relative_path: Column) -> DataFrame:
-    """Number lines inside each split of a file, and add the line count of the splits before."""
-    split = ["file_path", "split_start"]
-    lines = raw_lines.select(
-        relative_path, F.col("_metadata.file_block_start").alias("split_start"), "value"
-    )
-    file = Window.partitionBy("file_path")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.bool_and(F.is_valid_utf8("value")).alias("valid"))
-        .select(
-            *split,
-            (F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")).alias("before"),
-            _charset(F.bool_and("valid").over(file)).alias("charset"),
+
+    def lines(self, where: Column | None = None) -> DataFrame:
+        """Return `file_path`, `line_no`, `line` and `charset`, of the `files` that meet a test.
+
+        A file is UTF-8, without its byte order mark, if all of it is valid UTF-8, and ISO-8859-1
+        otherwise. Lines end at CRLF, LF or CR and count from 1. No text is shuffled.
+        """
+        last_byte, step = F.col("file_size") - 1, F.lit(self._split_bytes)
+        splits = (
+            (self.files if where is None else self.files.where(where))
+            .where("file_size > 0")
+            .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, step)))
         )
-    )
-    place = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    # The text source hands over the bytes as they are, so they can still be decoded otherwise.
-    as_latin_1 = F.decode(F.col("value").cast("binary"), LATIN_1)
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("place", place)
-        .join(splits, split)
-        .select(
-            "file_path",
-            (F.col("before") + F.col("place")).alias("line_no"),
-            F.when(F.col("charset") == UTF_8, F.col("value")).otherwise(as_latin_1).alias("line"),
-            "charset",
+        is_utf_8, lines_before = F.is_valid_utf8(F.col("bytes").cast("string")), F.lit(0)
+        if self._any_split:
+            surveyed = self._survey(splits.where(last_byte >= step), is_utf_8)
+            splits = splits.join(surveyed, ["file_path", "start"], "left")
+            is_utf_8, lines_before = F.coalesce("valid", is_utf_8), F.coalesce("before", F.lit(0))
+
+        raw = F.col("bytes").cast("string")
+        text = (
+            F.when(F.col("charset") == LATIN_1, F.decode("bytes", LATIN_1))
+            .when(F.col("start") == 0, F.regexp_replace(raw, _BYTE_ORDER_MARK, ""))
+            .otherwise(raw)
+        )
+        return (
+            self._with_bytes(splits)
+            .withColumn("charset", F.when(is_utf_8, UTF_8).otherwise(LATIN_1))
+            .select("file_path", "charset", lines_before.alias("before"), text.alias("text"))
+            .select("*", F.posexplode(_lines_of(F.col("text"))))
+            .selectExpr("file_path", "before + pos + 1L AS line_no", "col AS line", "charset")
         )
-    )
 
+    def _survey(self, splits: DataFrame, is_utf_8: Column) -> DataFrame:
+        """Tell each split how many lines lie `before` it, and whether its whole file is `valid`."""
+        count = F.coalesce(F.array_size(_lines_of(F.decode("bytes", LATIN_1))), F.lit(0))
+        file = Window.partitionBy("file_path")
+        counted = self._with_bytes(splits).select(
+            "file_path", "start", count.alias("lines"), is_utf_8.alias("valid")
+        )
+        return counted.select(
+            "file_path",
+            "start",
+            (F.sum("lines").over(file.orderBy("start")) - F.col("lines")).alias("before"),
+            F.bool_and("valid").over(file).alias("valid"),
+        )
 
-def _charset(is_valid_utf8: Column) -> Column:
-    return F.when(is_valid_utf8, UTF_8).otherwise(LATIN_1)
+    def _with_bytes(self, splits: DataFrame) -> DataFrame:
+        read = partial(_read_splits, root=self._root, split_bytes=self._split_bytes)
+        schema = splits.withColumn("bytes", F.lit(b"")).schema
+        return splits.repartition(self._tasks, "file_path", "start").mapInArrow(read, schema)
+
+
+def read_lines(spark: SparkSession, path: str, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
+    """Return the lines of a file, or of all files below a folder; see `TextFiles.lines`."""
+    return TextFiles(spark, path, split_bytes).lines()
+
+
+def _lines_of(text: Column) -> Column:
+    lines = F.split(F.regexp_replace(text, rf"(?:{_LINE_END})\z", ""), _LINE_END)
+    return F.when(text != "", lines)
+
+
+def _list(
+    batches: Iterator[pa.RecordBatch], root: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each entry that has no size yet by what lies there. A folder gets no size."""
+    file_system, base = locate(root)
+    prefix = f"{base.rstrip('/')}/"
+    for batch in batches:
+        yield batch.drop_null().cast(_ENTRY)
+        for name in batch["file_path"].filter(batch["file_size"].is_null()).to_pylist():
+            found = [file_system.get_file_info(posixpath.normpath(prefix + name))]
+            if not found[0].is_file:
+                inside = fs.FileSelector(found[0].path, recursive=recursive)
+                found = file_system.get_file_info(inside)
+            found = [
+                info
+                for info in found
+                if info.is_file or (info.type == fs.FileType.Directory and not recursive)
+            ]
+            paths = [info.path.removeprefix(prefix) for info in found]
+            yield pa.record_batch([paths, [i.size if i.is_file else None for i in found]], _ENTRY)
+
+
+def _read_splits(
+    batches: Iterator[pa.RecordBatch], root: str, split_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Add the `bytes` of the lines that start in each split."""
+    file_system, base = locate(root)
+
+    def read(split: dict) -> bytes:
+        with file_system.open_input_file(f"{base.rstrip('/')}/{split['file_path']}") as file:
+            end = min(split["start"] + split_bytes, split["file_size"])
+            first = _line_start(file, split["start"], end)
+            if first == end:
+                return b""
+            return file.read_at(_line_start(file, end, split["file_size"]) - first, first)
+
+    for batch in batches:
+        held, held_bytes = [], 0
+        for stop, split in enumerate(batch.to_pylist(), 1):
+            held.append(read(split))
+            held_bytes += len(held[-1])
+            if held_bytes >= _SPLIT_BYTES or stop == len(batch):
+                yield batch[stop - len(held) : stop].append_column("bytes", pa.array(held))
+                held, held_bytes = [], 0
+
+
+def _line_start(file: pa.NativeFile, position: int, limit: int) -> int:
+    """Return where the first line from `position` on starts, or `limit` if that comes sooner."""
+    while 0 < position < limit:
+        # The byte beyond the searched ones tells a CRLF from a CR.
+        line_end = re.search(_LINE_END.encode(), file.read_at(_SEARCH_BYTES + 1, position - 1))
+        if line_end and line_end.start() < _SEARCH_BYTES:
+            return min(position - 1 + line_end.end(), limit)
+        position += _SEARCH_BYTES
+    return min(position, limit)

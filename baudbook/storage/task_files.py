@@ -18,10 +18,13 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 @contextmanager
-def whole_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when it is whole, so a task can be lost or run twice."""
+def whole_file(file_system: fs.FileSystem, path: str, drafts: str = "") -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only when it is whole, so a task can be lost or run twice.
+
+    Until then it lies under a hidden name in the folder `drafts`, by default its own.
+    """
     parent = posixpath.dirname(path)
-    draft = f"{parent}/.{uuid.uuid4().hex}"
+    draft = f"{drafts or parent}/.{uuid.uuid4().hex}"
     file_system.create_dir(parent)
     with file_system.open_output_stream(draft, compression=None) as stream:
         yield stream

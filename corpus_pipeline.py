@@ -6,6 +6,8 @@ takes an empty table, nulls in any column, repeated rows and further columns; th
 calls says what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from baudbook.llm.queries import packing_plan
 from baudbook.llm.simhash import drop_near_duplicates
 from baudbook.llm.suffix_dedup import keep_first_occurrences
 from baudbook.llm.tables import read_corpus_table
+from baudbook.session import build_session
 from baudbook.storage.folders import Folder
 from baudbook.storage.scratch import output_path
 
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             result.write_once(stage(spark, docs, sf_dir).write.format("parquet"))
         docs = spark.read.parquet(result.glob)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and plan its training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results, new or of a stopped run")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.tables, options.output)
+    print(f"{pieces.count()} pieces planned in {options.output}/corpus/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()

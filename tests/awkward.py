@@ -158,6 +158,13 @@ def _listing_files(draw):
         ("a/empty.txt", b""),
         ("a/mark.txt", b"\xef\xbb\xbf"),
         ("a/blank.txt", b"\n"),
+        ("a/7.txt", b""),
+        ("a/index.html", b'<a href="042/042.txt">042.txt</a>\r7.txt 1984.txt 515.TXT'),
+        ("index.html", b"1.txt"),
+        ("output.json", b"{}"),
+        ("é" * 50, text("\n").encode()),
+        ("é" * 200, text("\n").encode()),
+        ("..//x.html", b"042.txt"),
     ]
 
 

@@ -45,13 +45,13 @@ def test_wrong_arguments_give_the_usage_and_no_work(arguments, tmp_path, monkeyp
 def test_from_a_download_folder_to_charts(spark, tmp_path, lookup_file, capsys):
     downloads, reports, charts = (tmp_path / name for name in ("downloads", "reports", "charts"))
     downloads.mkdir()
-    (downloads / "512.txt").write_bytes("\r\n".join(LISTING).encode("latin-1"))
+    (downloads / "_512.txt").write_bytes("\r\n".join(LISTING).encode("latin-1"))
     (downloads / "index.html").write_text('<a href="512/512.txt">')
     assert run("parse", downloads) == run("parse", downloads) == 0
     names = sorted(record["name"] for record in written_objects(downloads))
     assert names == ["Anchor", "Anchor", "Café Ferry", "Café Ferry"]
 
-    analyse = ["analyse", downloads / "parsed_records", lookup_file, reports, "--run-id", 7]
+    analyse = ["analyse", downloads / "output.json", lookup_file, reports, "--run-id", 7]
     assert [run(*analyse), run(*analyse), run(*analyse, "--resume")] == [0, 1, 0]
     assert "exists already" in capsys.readouterr().err
 
@@ -60,6 +60,21 @@ def test_from_a_download_folder_to_charts(spark, tmp_path, lookup_file, capsys):
     assert chart == [{"start": "1992", "count": 2}, {"start": "1990", "count": 2}]
 
 
+def test_a_saved_crawl_is_taken_in_whole_or_step_by_step(spark, tmp_path, capsys):
+    crawl = tmp_path / "crawl"
+    (crawl / "mine").mkdir(parents=True)
+    (crawl / "index.html").write_text('<a href="512/512.txt">512.txt</a> 515.txt')
+    for name in ("512.txt", ".512.txt", "mine/plain.gz"):
+        (crawl / name).write_bytes("\n".join(LISTING).encode())
+    for manifest in ("first", "second"):
+        assert run("ingest", crawl, "http://x/", tmp_path / manifest, "--output-name", "mine") == 0
+        assert capsys.readouterr().out == "Files: 1 index, 1 missing, 1 parsed, 2 unlisted\n"
+    assert len(written_objects(crawl / "mine")) == 2 * 3 * 2
+    assert run("manifest", crawl, tmp_path / "alone", "--base-url", "http://x/") == 0
+    targets = {row["target_url"]: row["mentions"] for row in written_objects(tmp_path / "alone")}
+    assert targets == {"http://x/512/512.txt": 2, "http://x/515/515.txt": 1}
+
+
 def test_a_missing_input_is_reported(spark, tmp_path, capsys):
     assert run("parse", tmp_path / "nowhere") == 1
     assert "nowhere" in capsys.readouterr().err

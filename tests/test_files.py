@@ -17,15 +17,16 @@ from tests.builders import frame, lookup, records, written_lines, written_object
 from tests.comparison import assert_rows
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["split", "whole"])
-def test_lines_do_not_depend_on_how_a_file_is_split(spark, configure, tmp_path, whole_file_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": 701, "spark.sql.files.openCostInBytes": 0})
+@pytest.mark.parametrize("split_bytes", [1, 701, 10**6])
+def test_lines_do_not_depend_on_the_name_of_a_file_or_how_it_is_split(spark, tmp_path, split_bytes):
     texts = [f"line {number} \x85\x0c" if number % 9 else "" for number in range(1, 400)] + ["é"]
     files = {
         "unix.txt": ("UTF-8", b"\xef\xbb\xbf" + "\n".join(texts).encode() + b"\n"),
         "old [1]/dos 1%.txt": ("ISO-8859-1", "\r\n".join(texts).encode("latin-1")),
         "mac.txt": ("UTF-8", "\r".join(texts).encode()),
     }
+    for name in ("_a.txt", ".a.txt", "plain.gz", "é" * 100, "a:b"):
+        files[name] = files["unix.txt"]
     (tmp_path / "old [1]").mkdir()
     (tmp_path / "empty.txt").touch()
     for name, (_, content) in files.items():
@@ -35,7 +36,17 @@ def test_lines_do_not_depend_on_how_a_file_is_split(spark, configure, tmp_path,
         for name, (charset, _) in files.items()
         for line_no, text in enumerate(texts, 1)
     ]
-    assert_rows(read_lines(spark, str(tmp_path), whole_file_bytes=whole_file_bytes), expected)
+    (tmp_path / "marked.txt").write_bytes(b"\xef\xbb\xbfa\n\xe9")
+    (tmp_path / "twice.txt").write_text("\ufeffa\n\ufeff", encoding="utf-8")
+    expected += [("marked.txt", 1, "ï»¿a", "ISO-8859-1"), ("marked.txt", 2, "é", "ISO-8859-1")]
+    expected += [("twice.txt", 1, "a", "UTF-8"), ("twice.txt", 2, "\ufeff", "UTF-8")]
+    assert_rows(read_lines(spark, str(tmp_path), split_bytes), expected)
+
+
+def test_a_line_may_be_longer_than_many_splits(spark, tmp_path):
+    (tmp_path / "long.txt").write_bytes(b"a\r\n" + b"x" * 300_000 + b"\r\nz")
+    lines = read_lines(spark, str(tmp_path / "long.txt"), split_bytes=70_000)
+    assert_rows(lines.selectExpr("line_no", "length(line)"), [(1, 1), (2, 300_000), (3, 1)])
 
 
 def test_records_are_read_with_the_fixed_schema(spark, tmp_path):

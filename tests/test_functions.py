@@ -112,8 +112,12 @@ def test_parts_of_a_url(spark):
 def test_an_escaped_path_stays_visible_inside_its_folder(spark):
     cases = {
         "crawl-1/042.txt": "crawl-1/042.txt",
-        "../_a b+c": "%2E./%5Fa%20b%2Bc",
-        "/x//y:z": "%2Fx/%2Fy%3Az",
+        "_a/.b c+d:%20é.gz": "_a/.b c+d:%20é.gz",
+        "../a": "%escaped/2E2E2F61/file",
+        "/x//y": "%escaped/2F782F2F79/file",
+        "": "%escaped/file",
+        "é" * 150: f"%escaped/{('C3A9' * 50 + '/') * 3}file",
+        "%escaped/file": f"%escaped/{b'%escaped/file'.hex().upper()}/file",
     }
     assert_cases(spark, urls.escape_path, cases)
     round_trip = {path: path for path in cases}
