@@ -6,12 +6,14 @@ import importlib.metadata
 import itertools
 import json
 import os
-import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # Token ids are handed on as bytes, in this form.
@@ -20,7 +22,13 @@ TOKEN_ID = np.dtype("<u4")
 Encoder = Callable[[list[str]], list[bytes]]
 
 _REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 256
+# Kinds of bytes in UTF-8. White space beyond ASCII begins with C2, E1, E2 or E3.
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_PRINTED = (0x20 < _BYTES) & (_BYTES < 0x80)
+_BEGINS_NO_SPACE = (0x20 < _BYTES) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 @dataclass(frozen=True)
@@ -80,8 +88,9 @@ def _tokenizers(vocabulary: bytes) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: str) -> bytes:
-        return _as_bytes(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+    def encode(text: str | list[str]) -> bytes:
+        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
+        return _as_bytes(tokenizer.encode_batch_fast([text], **options)[0].ids)
 
     settings = json.loads(vocabulary)
     if _encodes_words_apart(settings):
@@ -107,36 +116,71 @@ def _encodes_words_apart(settings: dict) -> bool:
 class _WordMemory:
     """Gives the ids that `encode` gives, several times faster, by encoding each word only once.
 
-    It holds on to the words that it meets first, among which are all frequent ones.
+    The words that it meets first are remembered from call to call; all frequent ones are such.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], settings: dict) -> None:
+    def __init__(self, encode: Callable[[str | list[str]], bytes], settings: dict) -> None:
         self._encode = encode
         self._special = [token["content"] for token in settings["added_tokens"]]
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         vocabulary = settings["model"]["vocab"]
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        return list(map(self._ids_of, texts))
-
-    def _ids_of(self, text: str) -> bytes:
-        if any(special in text for special in self._special):
-            return self._encode(text)
-        first, *words = re.split(r" (?=\S)", text)
-        new = list(set(itertools.filterfalse(self._known.__contains__, words)))
+        is_plain = [not any(special in text for special in self._special) for text in texts]
+        split = _split_words([text if plain else "" for text, plain in zip(texts, is_plain)])
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._ids_of(distinct), pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+        return [
+            encoded if plain else self._encode(text)
+            for text, plain, encoded in zip(texts, is_plain, joined)
+        ]
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        ids = list(map(self._known.get, words))
+        new = [index for index, known in enumerate(ids) if known is None]
         for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = self._encode(first) + b"".join(map(self._known.__getitem__, words))
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
+            group = new[start : start + _WORDS_PER_CALL]
+            for index, encoded in zip(group, self._encode_together([words[i] for i in group])):
+                ids[index] = encoded
+        room = new[: _REMEMBERED_WORDS - len(self._known)]
+        self._known.update((words[i], ids[i]) for i in room if len(words[i]) <= _LONGEST_REMEMBERED)
         return ids
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words, each after a space, in one call, and divide the ids by their bytes."""
-        ids = self._encode(" " + " ".join(words))
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Encode words in one call, and divide the ids by the bytes that they stand for."""
+        ids = self._encode(list(map(bytes.decode, words)))
         token_ends = self._token_bytes[np.frombuffer(ids, TOKEN_ID)].cumsum()
-        word_ends = list(itertools.accumulate(len(word.encode()) + 1 for word in words))
-        cuts = [0, *(token_ends.searchsorted(word_ends, "right") * TOKEN_ID.itemsize).tolist()]
-        self._known.update(zip(words, (ids[a:b] for a, b in itertools.pairwise(cuts))))
+        word_ends = token_ends.searchsorted(np.cumsum(list(map(len, words))), "right")
+        cuts = [0, *(word_ends * TOKEN_ID.itemsize).tolist()]
+        return [ids[start:stop] for start, stop in itertools.pairwise(cuts)]
+
+
+def _split_words(texts: list[str]) -> pa.ListArray:
+    """Cut the bytes of texts at places where byte-level BPE always does.
+
+    That is before a space that no white space follows, between a letter and a comma or full stop,
+    and after a line feed that has no white space on either side.
+    """
+    encoded = [text.encode() for text in texts]
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    text_starts = np.cumsum([0, *map(len, encoded)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_starts] = True
+
+    def inside_texts(byte: str) -> np.ndarray:
+        found = np.flatnonzero(data == ord(byte))
+        return found[~is_cut[found] & ~is_cut[found + 1]]
+
+    spaces, feeds = inside_texts(" "), inside_texts("\n")
+    stops = np.concatenate([inside_texts(","), inside_texts(".")])
+    is_cut[spaces[_BEGINS_NO_SPACE[data[spaces + 1]]]] = True
+    is_cut[stops[_IS_LETTER[data[stops - 1]]]] = True
+    is_cut[feeds[_IS_PRINTED[data[feeds - 1]] & _BEGINS_NO_SPACE[data[feeds + 1]]] + 1] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return pa.ListArray.from_arrays(cuts.searchsorted(text_starts), words)
