@@ -44,9 +44,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of every `text` that has a `lang`; other rows are passed over.
 
-    The model keeps the `max_features` most frequent words, and as many n-grams of each length, per
-    language; ties go to the first in the alphabet. More than `max_languages` labels raise
-    `ValueError`. Together that bounds the model, whatever the size of the corpus.
+    The model keeps at most `max_features` of the most frequent words, and as many n-grams of each
+    length, per language; those that tie at the cut are all left out. More than `max_languages`
+    labels raise `ValueError`. Together that bounds the model, whatever the size of the corpus.
     """
     labelled = use_all_cores(docs.where(F.col("lang").isNotNull()).select("lang", "text"))
     words = materialize(
@@ -58,16 +58,14 @@ def fit_language_model(
     counts = stored_words.withColumn("level", F.lit(_WORDS)).unionByName(
         materialize(_count_ngrams(words, max_ngram))
     )
-    languages = sorted(row["lang"] for row in words.select("lang").distinct().take(max_languages + 1))
+    labels = words.select("lang").distinct().take(max_languages + 1)
+    languages = sorted(label["lang"] for label in labels)
     if len(languages) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} values of lang")
 
-    totals = counts.groupBy("lang", "level").agg(F.sum("count").alias("total"))
-    by_frequency = Window.partitionBy("lang", "level").orderBy(F.desc("count"), "feature")
     features = (
-        counts.withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= max_features)
-        .join(F.broadcast(totals), ["lang", "level"])
+        counts.join(F.broadcast(_cuts(counts, max_features)), ["lang", "level"])
+        .where("count >= least_kept")
         .withColumn("gain", F.log(F.col("count") / F.col("total") / _UNSEEN_FREQUENCY))
         .where("gain > 0")
         .groupBy("level", "feature")
@@ -131,6 +129,24 @@ def _count_ngrams(words: DataFrame, max_ngram: int) -> DataFrame:
     )
 
 
+def _cuts(counts: DataFrame, max_features: int) -> DataFrame:
+    """Return each language's and level's `total` count, and the `least_kept` count of a feature.
+
+    The cut is read from a histogram of the counts, so no task has to rank a whole vocabulary.
+    """
+    from_the_top = Window.partitionBy("lang", "level").orderBy(F.desc("count"))
+    return (
+        counts.groupBy("lang", "level", "count")
+        .agg(F.count("*").alias("features"))
+        .withColumn("is_kept", F.sum("features").over(from_the_top) <= max_features)
+        .groupBy("lang", "level")
+        .agg(
+            F.sum(F.col("count") * F.col("features")).alias("total"),
+            F.min(F.when(F.col("is_kept"), F.col("count"))).alias("least_kept"),
+        )
+    )
+
+
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
