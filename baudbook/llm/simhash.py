@@ -7,7 +7,7 @@ lower bound of the Hamming distance of their fingerprints.
 Points within distance r differ in at most r coordinates. So if the coordinates are dealt into
 groups, and there is a grid that ignores each choice of r groups, such points share a cell in some
 grid. Within a cell the Manhattan distance is tested and then the Hamming distance. A crowded cell
-is divided again in the same way, by the coordinates that vary in it.
+is divided again in the same way, by finer segments: the single bits that vary in it.
 """
 
 import itertools
@@ -108,15 +108,16 @@ def link_fingerprints(
     low, high = f"(fingerprint & {_LOW_BITS})", f"(fingerprint >> 1 & {_LOW_BITS})"
     point = F.expr(f"({low} | {high}) | shiftleft({low} & {high}, 1)")
     points = fingerprints.select("fingerprint", point.alias("point"), F.lit(0).alias("cell"))
-    grids = ", ".join(f"{mask}L" for mask in _grids(fingerprints.count(), max_distance))
-    entries, settled = _enter_cells(points, F.expr(f"array({grids})")), []
+    masks = np.array(_grids(fingerprints.count(), max_distance), np.uint64).view(np.int64)
+    grids = F.lit(masks)
+    entries, settled = _enter_cells(points, "point", grids), []
     while True:
         crowded, any_crowded = materialize_and_test(_crowded(entries, max_distance, cell_limit))
         if not any_crowded:
             break
         settled.append(join_lookup(entries, crowded, ["cell"], "anti"))
         inside = materialize(join_lookup(entries, crowded, ["cell"]))
-        entries = _enter_cells(inside, F.col("grids"))
+        entries = _enter_cells(inside, "fingerprint", F.col("grids"))
     return (
         reduce(DataFrame.unionByName, settled, entries)
         .groupBy("cell")
@@ -164,7 +165,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _grids(fingerprints: int, max_distance: int) -> list[int]:
-    """Return, per grid, the low bits of the segments that it divides by.
+    """Return, per grid, the bits of the segments that it divides by.
 
     More groups make more and finer grids. This takes the number at which random fingerprints cost
     least, counting an entry in a cell as much as a hundred comparisons.
@@ -176,27 +177,28 @@ def _grids(fingerprints: int, max_distance: int) -> list[int]:
 
     groups = min(range(max_distance + 1, _SEGMENTS + 1), key=cost)
     return [
-        sum(1 << 2 * segment for segment in range(_SEGMENTS) if segment % groups not in ignored)
+        sum(3 << 2 * segment for segment in range(_SEGMENTS) if segment % groups not in ignored)
         for ignored in itertools.combinations(range(groups), max_distance)
     ]
 
 
-def _enter_cells(points: DataFrame, grids: Column) -> DataFrame:
+def _enter_cells(points: DataFrame, coordinates: str, grids: Column) -> DataFrame:
     """Replace each point's `cell` by the cells within it that the point has in each grid."""
-    cell = F.expr("xxhash64(cell, grid, point & (grid | shiftleft(grid, 1)))")
+    cell = F.expr(f"xxhash64(cell, grid, {coordinates} & grid)")
     entries = points.withColumn("grid", F.explode(grids))
     return entries.select(cell.alias("cell"), "fingerprint", "point")
 
 
 def _crowded(entries: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:
-    """Return the cells that are to be divided, with `grids` over the segments that vary in them."""
+    """Return the cells that are to be divided, with `grids` over the bits that vary in them."""
     groups = max_distance + 1
-    varying = f"filter(sequence(0, {_SEGMENTS - 1}), s -> (differing >> 2 * s & 3) != 0)"
-    group = f"filter(varying, (s, index) -> index % {groups} = g)"
-    grid = f"aggregate({group}, 0L, (mask, s) -> mask | shiftleft(1L, 2 * s))"
+    differing = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    varying = "filter(sequence(0, 63), bit -> bit_get(differing, bit) = 1)"
+    group = f"filter(varying, (bit, index) -> index % {groups} = g)"
+    grid = f"aggregate({group}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
     return (
         entries.groupBy("cell")
-        .agg(F.count("*").alias("size"), F.expr("bit_or(point) ^ bit_and(point) AS differing"))
+        .agg(F.count("*").alias("size"), differing.alias("differing"))
         .where(F.col("size") > cell_limit)
         .withColumn("varying", F.expr(varying))
         .where(F.size("varying") >= groups)

@@ -76,6 +76,15 @@ def test_links_connect_what_all_near_pairs_connect(spark, distance, cell_limit):
     assert least_reachable(len(index), links) == expected
 
 
+def test_a_crowd_at_one_point_is_divided_too(spark):
+    # Each segment is 01 or 10, so all have the same bit counts, and neighbours are two bits apart.
+    values = [sum((1 + (n >> s & 1)) << 2 * s for s in range(9)) for n in range(512)]
+    edges = link_fingerprints(frame(spark, "fingerprint bigint", zip(values)), 2, cell_limit=20)
+    links = [[values.index(end) for end in edge] for edge in edges.collect()]
+    assert least_reachable(512, links) == [0] * 512
+    assert max((values[a] ^ values[b]).bit_count() for a, b in links) < 18
+
+
 def test_texts_without_words_are_one_class_and_every_row_is_answered(spark):
     docs = documents(spark, [(5, None), (3, ""), (3, ""), (None, " \n"), (None, "One  two")])
     alone = f"{xxhash.xxh64_intdigest(b'one two', 42):016x}"
