@@ -97,11 +97,11 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in ("br", "hr"):
             self._end_line()
-        if tag in _VOID:
+        attributes = dict(attrs)
+        if tag in _VOID or (tag == "a" and "href" not in attributes):
             return
-        if tag == "a":
+        if tag == "a" == self._stack[-1][0]:
             self._close("a")
-        attributes = dict(attrs)
         if tag in _BLOCKS and not self._in_unread_inline():
             self._open_block(tag, attributes)
         else:

@@ -9,6 +9,7 @@ widened to the elements that hold them, of which one kind is the article.
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from baudbook.llm.documents import portions, whole_text
 from baudbook.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, read_lines
 from baudbook.operators.skew import use_all_cores
 
-# How many times its ratios a region counts if it follows the headline, or lies in an article.
+# By how much a sign for or against being the article changes a ratio.
 _PREFERENCE = 4
+# A shorter line with a link, outside a paragraph or heading, is clutter such as a byline or menu.
+_CLUTTER_CHARS = 100
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -47,15 +50,12 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """Return the main text of one page."""
-    lines, elements = read_lines(html)
-    eligible = _eligible_lines(lines, elements)
-    ratios = np.zeros(len(lines))
-    ratios[eligible] = [_ratio(lines[index]) for index in eligible]
+    page = _Page(*read_lines(html))
+    ratios = page.ratios()
     if not ratios.any():
         return ""
-    dense = np.flatnonzero(dense_lines(ratios, sigma)).tolist()
-    article = _article(lines, _homes(elements), eligible, {i: ratios[i] for i in dense})
-    return "\n".join(lines[index].text for index in article)
+    regions = page.strongest_regions(ratios * dense_lines(ratios, sigma))
+    return "\n".join(line.text for line in page.article(regions))
 
 
 def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -84,116 +84,158 @@ def two_means_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _ratio(line: Line) -> float:
-    return len(line.text) * (1 - line.link_share) / max(line.tags, 1)
-
-
-def _ancestry(element: Element | None) -> list[Element]:
-    chain = []
+class _Page:
+    """The lines of a page, and what their places among its elements say about them."""
+
+    def __init__(self, lines: list[Line], elements: list[Element]) -> None:
+        self._lines = lines
+        self._elements = [element for element in elements if self._span(element)]
+        # An element's home is the container whose running text it is part of.
+        self._homes: dict[Element, Element] = {}
+        self._in_article: set[Element] = set()
+        for element in self._elements:
+            outer = self._homes.get(element.parent)
+            is_chapter = element.tag in ("section", "header", "td") and outer.tag == "article"
+            self._homes[element] = outer if element.tag in TEXT_BLOCKS or is_chapter else element
+            if element.tag in ("article", "main") or element.parent in self._in_article:
+                self._in_article.add(element)
+        self._clutter = np.cumsum([0, *map(_is_clutter, lines)])
+        self._eligible = self._eligible_lines()
+        self._title = self._title_among(lines[index].element for index in self._eligible)
+
+    def ratios(self) -> np.ndarray:
+        """Return each line's characters outside links per tag.
+
+        It is zero in furniture, and lowered above the headline and in cluttered containers.
+        """
+        ratios, around_title = np.zeros(len(self._lines)), _ancestry(self._title)
+        for index in self._eligible:
+            line, home = self._lines[index], self._home(index)
+            is_early = self._title is not None and index < self._title.first_line
+            doubts = is_early + 2 * (self._is_cluttered(home) and home not in around_title)
+            ratio = len(line.text) * (1 - line.link_share) / max(line.tags, 1)
+            ratios[index] = ratio / _PREFERENCE**doubts
+        return ratios
+
+    def strongest_regions(self, dense_ratios: np.ndarray) -> Counter[Element]:
+        """Return the homes of dense lines that have the best path, with their summed ratios.
+
+        A path counts its best home in full and the others by a quarter. So an article in several
+        like parts adds up, but many short comments do not outweigh it.
+        """
+        strengths: dict[int, Counter[Element]] = defaultdict(Counter)
+        dense = np.flatnonzero(dense_ratios).tolist()
+        for index in dense:
+            strengths[self._home(index).path][self._home(index)] += dense_ratios[index]
+        later = [index for index in dense if self._title and index >= self._title.end_line]
+        leading = {self._home(i).path for i in later if self._clutter[i] == self._clutter[later[0]]}
+
+        def score(path: int) -> float:
+            [(best, strength)] = strengths[path].most_common(1)
+            total = strength + (strengths[path].total() - strength) / 4
+            return total * _PREFERENCE ** ((path in leading) + (best in self._in_article))
+
+        return strengths[max(strengths, key=score)]
+
+    def article(self, regions: Counter[Element]) -> list[Line]:
+        """Return the headline and the lines of the regions and between them, without clutter."""
+        [(best, _)] = regions.most_common(1)
+        # The other paragraphs or parts of an article need not be dense themselves.
+        is_paragraph = len(self._span(best)) == 1 and not self._is_whole(best.parent or best)
+        lead = self._homes.get(self._title)
+        if best is lead and not best.has_class:
+            regions = {best}
+        elif best.has_class or is_paragraph:
+            regions = {*regions, *(e for e in self._elements if _are_alike(e, best))}
+        spared = {*_ancestry(best), *(regions if best.has_class else ())}
+        cluttered = self._with_descendants(
+            lambda e: self._homes[e] is e and e not in spared and self._is_cluttered(e)
+        )
+        parts = [self._span(region) for region in regions if region not in cluttered]
+        start, stop = min(part.start for part in parts), max(part.stop for part in parts)
+        if lead and not self._is_whole(lead) and start <= lead.end_line:
+            start = min(start, self._title.first_line)
+
+        def belongs(index: int) -> bool:
+            line = self._lines[index]
+            if line.element is self._title:
+                return index < stop
+            is_own = _is_prose(line) and self._home(index).path == best.path
+            is_text = line.element not in cluttered and (is_own or line.link_share <= 0.5)
+            return start <= index < stop and is_text
+
+        return [self._lines[index] for index in self._eligible if belongs(index)]
+
+    def _eligible_lines(self) -> list[int]:
+        """Return the lines outside furniture, and inside the declared main part if there is one."""
+        main = next((element for element in self._elements if element.tag == "main"), None)
+        titles = [element for element in self._elements if element.tag == "h1"]
+        title = next(filter(self._in_article.__contains__, titles), titles[-1] if titles else None)
+        chars = np.cumsum([0, *(len(line.text) for line in self._lines)])
+        around_title, around_main = _ancestry(title), _ancestry(main)
+
+        def is_layout(element: Element) -> bool:
+            """Tell whether an element wraps the main part or most of the page."""
+            if element in around_main or element.tag in ("body", "html"):
+                return True
+            held = self._span(element)
+            holds_most = 2 * (chars[held.stop] - chars[held.start]) > chars[-1]
+            wraps = holds_most and element in around_title or len(held) == len(self._lines) > 2
+            return wraps and element.tag not in ("aside", "footer", "header", "nav")
+
+        furniture = self._with_descendants(lambda e: e.is_furniture and not is_layout(e))
+        declared = [e for e in around_title if e.tag in ("article", "main") and e not in furniture]
+        if declared:
+            # The headline belongs to the article even if it stands in the article's own header.
+            furniture.discard(title)
+        readable = [n for n, line in enumerate(self._lines) if line.element not in furniture]
+        for part in filter(None, [*declared[:1], main]):
+            inside = [index for index in readable if index in self._span(part)]
+            if any(self._lines[index].element is not title for index in inside):
+                return inside
+        return readable
+
+    def _title_among(self, elements: Iterable[Element]) -> Element | None:
+        headings = (element for element in elements if element.tag in ("h1", "h2"))
+        return min(headings, key=lambda e: (e not in self._in_article, e.tag), default=None)
+
+    def _with_descendants(self, is_chosen: Callable[[Element], bool]) -> set[Element]:
+        chosen = set()
+        for element in self._elements:
+            if element.parent in chosen or is_chosen(element):
+                chosen.add(element)
+        return chosen
+
+    def _home(self, index: int) -> Element:
+        return self._homes[self._lines[index].element]
+
+    def _span(self, element: Element) -> range:
+        return range(element.first_line, min(element.end_line, len(self._lines)))
+
+    def _is_whole(self, element: Element) -> bool:
+        return len(self._span(element)) == len(self._lines)
+
+    def _is_cluttered(self, element: Element) -> bool:
+        held = self._span(element)
+        return bool(3 * (self._clutter[held.stop] - self._clutter[held.start]) >= len(held))
+
+
+def _is_prose(line: Line) -> bool:
+    return line.element.tag == "p" or line.element.tag in HEADINGS
+
+
+def _is_clutter(line: Line) -> bool:
+    return line.link_share > 0 and len(line.text) < _CLUTTER_CHARS and not _is_prose(line)
+
+
+def _are_alike(element: Element, other: Element) -> bool:
+    return element.parent is other.parent and element.path == other.path
+
+
+def _ancestry(element: Element | None) -> dict[Element, None]:
+    """Return an element and those around it, innermost first, as an ordered set."""
+    chain = {}
     while element:
-        chain.append(element)
+        chain[element] = None
         element = element.parent
     return chain
-
-
-def _eligible_lines(lines: list[Line], elements: list[Element]) -> list[int]:
-    """Return the lines outside furniture, and inside the declared main part if there is one."""
-    filled = [element for element in elements if _lines_of(element, lines)]
-    main = next((element for element in filled if element.tag == "main"), None)
-    in_article = {None: False}
-    for element in elements:
-        in_article[element] = element.tag in ("article", "main") or in_article[element.parent]
-    titles = [element for element in filled if element.tag == "h1"]
-    title = next(filter(in_article.get, titles), titles[-1] if titles else None)
-
-    # An element that is called furniture, but wraps the main part or most of the page, is layout.
-    chars = np.cumsum([0, *(len(line.text) for line in lines)])
-    around_title, layout = set(_ancestry(title)), set(_ancestry(main))
-    furniture = set()
-    for element in filled:
-        held = _lines_of(element, lines)
-        holds_most = 2 * (chars[held.stop] - chars[held.start]) > chars[-1]
-        wraps = element.tag not in ("aside", "footer", "header", "nav") and (
-            holds_most and element in around_title or len(held) == len(lines) > 2
-        )
-        is_layout = wraps or element in layout or element.tag in ("body", "html")
-        if element.parent in furniture or element.is_furniture and not is_layout:
-            furniture.add(element)
-
-    # The headline belongs to the article even if it stands in the article's own header.
-    declared = [e for e in _ancestry(title) if e.tag in ("article", "main") and e not in furniture]
-    if declared:
-        furniture.discard(title)
-    readable = [index for index, line in enumerate(lines) if line.element not in furniture]
-    for part in filter(None, [*declared[:1], main]):
-        inside = [index for index in readable if index in _lines_of(part, lines)]
-        if any(lines[index].element is not title for index in inside):
-            return inside
-    return readable
-
-
-def _lines_of(element: Element, lines: list[Line]) -> range:
-    return range(element.first_line, min(element.end_line, len(lines)))
-
-
-def _homes(elements: list[Element]) -> dict[Element, Element]:
-    """Give each element the container whose running text it is part of."""
-    homes = {}
-    for element in elements:
-        outer = homes.get(element.parent)
-        is_chapter = element.tag in ("section", "header", "td") and outer.tag == "article"
-        homes[element] = outer if element.tag in TEXT_BLOCKS or is_chapter else element
-    return homes
-
-
-def _article(
-    lines: list[Line], homes: dict[Element, Element], eligible: list[int], dense: dict[int, float]
-) -> list[int]:
-    """Return the lines of the strongest kind of dense region, with their headline."""
-    headline = next((index for index in eligible if lines[index].element.tag == "h1"), None)
-    regions = _strongest_regions(lines, homes, dense, headline)
-    first, last = regions[0], regions[-1]
-    # A container with a single line is a paragraph, and its like are the other paragraphs.
-    if len(_lines_of(first, lines)) == 1 and first.parent:
-        if first.has_class or len(_lines_of(first.parent, lines)) < len(lines):
-            beside = (homes[lines[index].element] for index in eligible)
-            parents = (first.parent, last.parent)
-            alike = [home for home in beside if home.path == first.path and home.parent in parents]
-            first, last = alike[0], alike[-1]
-    start = first.first_line
-    titles = [i for i in eligible if i < start and lines[i].element.tag == "h1"][-1:]
-    if titles:
-        around = _lines_of(homes[lines[titles[0]].element], lines)
-        start = titles[0] if start in around and len(around) < len(lines) else start
-
-    def belongs(index: int) -> bool:
-        line = lines[index]
-        is_own = homes[line.element].path == first.path
-        is_prose = is_own and (line.element.tag == "p" or line.element.tag in HEADINGS)
-        return start <= index < last.end_line and (is_prose or line.link_share <= 0.5)
-
-    return [index for index in eligible if belongs(index) or index in titles]
-
-
-def _strongest_regions(
-    lines: list[Line], homes: dict[Element, Element], dense: dict[int, float], headline: int | None
-) -> list[Element]:
-    """Return, in page order, the homes of dense lines that have the best path.
-
-    A path counts its best home in full and the others by a quarter. So an article in several like
-    parts adds up, but many short comments do not outweigh it.
-    """
-    strengths: dict[int, Counter[Element]] = defaultdict(Counter)
-    for index, ratio in dense.items():
-        home = homes[lines[index].element]
-        strengths[home.path][home] += ratio
-    after_headline = [index for index in dense if headline is not None and index > headline]
-    leading = homes[lines[after_headline[0]].element].path if after_headline else None
-
-    def score(path: int) -> float:
-        [(best, strength)] = strengths[path].most_common(1)
-        in_article = any(element and element.tag == "article" for element in (best, best.parent))
-        total = strength + (strengths[path].total() - strength) / 4
-        return total * _PREFERENCE ** ((path == leading) + in_article)
-
-    return list(strengths[max(strengths, key=score)])

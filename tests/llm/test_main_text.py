@@ -45,7 +45,7 @@ LAYOUTS = {
     "one form": "<form><div>{links}</div><div><h1>Title</h1>{p}</div><div>{small}</div></form>",
 }
 SCRAPS = (
-    "<p> </p> <div> </div> <a> </a> <h1> </h1> <article> </article> <main> <nav> </nav> <td> "
+    "<p> </p> <div> </div> <a/href> </a> <h1> </h1> <article> </article> <main> <nav> </nav> <td> "
     "<tr> <li> <br> <svg> </svg> <section> <form> </body> </html> <![ <!-- < & text é"
 ).split()
 
@@ -61,6 +61,12 @@ def test_ratios_alone_find_an_article_that_nothing_marks():
     assert main_text(page.format(**PARTS)).split("\n") == BLOCKS
 
 
+def test_a_short_article_wins_over_long_unmarked_comments():
+    short = "<div><h1>Title</h1><p>Just one brief paragraph of news.</div>"
+    page = f"<a name=top><div>{{links}}</div>{short}<div>{{posts}}</div>"
+    assert main_text(page.format(**PARTS)) == "Title\nJust one brief paragraph of news."
+
+
 def test_references_are_decoded_once_and_markup_leaves_no_trace():
     page = (
         "<article><p> a &amp;lt; <b>b</b>old\n\t&#x1F600;&nbsp; <a href=x>link</a> "
