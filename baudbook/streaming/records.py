@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from baudbook.functions.boards import has_phone
 from baudbook.functions.text import digest
 from baudbook.functions.times import seconds_between, utc_day
-from baudbook.operators.joins import join_lookup
 from baudbook.plans.reports.counts import count_starts, stored_starts
 from baudbook.plans.reports.enrichment import enrich, with_state
 from baudbook.schema import (
