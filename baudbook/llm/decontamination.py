@@ -10,6 +10,7 @@ test with any item. They are left out before they are fingerprinted, which chang
 """
 
 import itertools
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -253,20 +254,20 @@ def _within_radius(windows: DataFrame, passages: DataFrame, matching: Matching)
     The index lists a passage under every value that is near one of its blocks, so a window needs
     a single lookup per block.
     """
-    flips = passages.sparkSession.createDataFrame(
+    flips = [
         [
-            (block, _mask(flipped))
-            for block, bits in enumerate(matching.block_bits)
+            _mask(flipped)
             for count in range(matching.block_distance + 1)
             for flipped in itertools.combinations(bits, count)
-        ],
-        "block int, flip bigint",
-    )
+        ]
+        for bits in matching.block_bits
+    ]
+    flips_of_block = F.from_json(F.lit(json.dumps(flips)), "array<array<bigint>>")[F.col("block")]
     masks = [F.lit(_mask(bits)).cast("bigint") for bits in matching.block_bits]
     blocks = F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks)))
     index = (
         passages.select("size", "passage", "fingerprint", blocks.alias("block", "value"))
-        .join(F.broadcast(flips), "block")
+        .withColumn("flip", F.explode(flips_of_block))
         .selectExpr("size", "block", "value ^ flip AS value", "passage", "fingerprint AS other")
     )
     lookups = windows.select("*", blocks.alias("block", "value"))
