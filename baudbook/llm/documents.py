@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baudbook.operators.joins import join_lookup
@@ -21,6 +21,7 @@ KEY_SCHEMA = "doc_key bigint, text_key bigint"
 
 _NO_ID = 2**63 - 1
 _PORTION_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -44,11 +45,25 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return join_lookup(docs.select(F.struct("*").alias("doc"), *document_key()), findings, KEY, how)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send rows to Python a portion at a time, unless it has a size of its own.
+
+    Spark's default suits narrow rows. With texts, its buffers take hundreds of megabytes per task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _PORTION_BYTES)
+
+
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Divide texts into runs of about two megabytes. A longer text is never cut."""
-    portion = np.cumsum(pc.binary_length(texts).to_numpy()) // _PORTION_BYTES
+    sizes = pc.binary_length(texts).to_numpy()
+    portion = (sizes.cumsum() - sizes) // _PORTION_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
-    return itertools.starmap(slice, itertools.pairwise(cuts))
+    for start, stop in itertools.pairwise(cuts):
+        yield slice(start, stop)
+        # A worker serves one operator after another, and should not keep what any of them freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def map_texts(
@@ -61,4 +76,5 @@ def map_texts(
             for portion in portions(batch["text"]):
                 yield function(batch[portion])
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baudbook.llm.documents import portions, whole_text
+from baudbook.llm.documents import portions, use_small_batches, whole_text
 from baudbook.operators.skew import use_all_cores
 from baudbook.storage.scratch import materialize
 
@@ -150,6 +150,7 @@ def _cuts(counts: DataFrame, max_features: int) -> DataFrame:
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.levels))
 
     @F.arrow_udf(_PREDICTION)

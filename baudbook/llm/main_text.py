@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baudbook.llm.documents import portions, whole_text
+from baudbook.llm.documents import portions, use_small_batches, whole_text
 from baudbook.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, read_lines
 from baudbook.operators.skew import use_all_cores
 
@@ -40,6 +40,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
         sources = (page for part in portions(html) for page in html[part].to_pylist())
         return pa.array([main_text(page, sigma) for page in sources], pa.string())
 
+    use_small_batches(pages.sparkSession)
     return (
         use_all_cores(pages)
         .withColumn("text", extract(whole_text("html")))

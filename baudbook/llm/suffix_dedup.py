@@ -43,7 +43,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_repeated_spans(
-    docs: DataFrame, min_words: int = 50, chunk_suffixes: int = 100_000
+    docs: DataFrame, min_words: int = 50, chunk_suffixes: int = 32_768
 ) -> DataFrame:
     """Return, per `KEY` of a document that has any, the `spans` of words that occurred before.
 

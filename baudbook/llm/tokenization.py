@@ -4,12 +4,12 @@ import hashlib
 import importlib
 import importlib.metadata
 import itertools
-import json
 import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -87,43 +87,41 @@ def _tokenizers(vocabulary: bytes) -> Encoder:
     tokenizer = importlib.import_module("tokenizers").Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if _encodes_words_apart(tokenizer):
+        return _WordMemory(tokenizer)
+    return lambda texts: [_encode(tokenizer, text) for text in texts]
 
-    def encode(text: str | list[str]) -> bytes:
-        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
-        return _as_bytes(tokenizer.encode_batch_fast([text], **options)[0].ids)
 
-    settings = json.loads(vocabulary)
-    if _encodes_words_apart(settings):
-        return _WordMemory(encode, settings)
-    return lambda texts: list(map(encode, texts))
+def _encode(tokenizer: Any, text: str | list[str]) -> bytes:
+    options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
+    return _as_bytes(tokenizer.encode_batch_fast([text], **options)[0].ids)
 
 
-def _encodes_words_apart(settings: dict) -> bool:
+def _encodes_words_apart(tokenizer: Any) -> bool:
     """Tell whether this is plain byte-level BPE, whose tokens never span the start of a word."""
-    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and model.get("type") == "BPE"
-        and not any(map(model.get, extras))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        tokenizer.normalizer is None
+        and (type(splitter).__name__, type(model).__name__) == ("ByteLevel", "BPE")
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(getattr(model, extra) for extra in extras)
+        and None not in map(model.token_to_id, splitter.alphabet())
     )
 
 
 class _WordMemory:
-    """Gives the ids that `encode` gives, several times faster, by encoding each word only once.
+    """Gives the ids that a tokenizer gives, several times faster, by encoding each word only once.
 
     The words that it meets first are remembered from call to call; all frequent ones are such.
     """
 
-    def __init__(self, encode: Callable[[str | list[str]], bytes], settings: dict) -> None:
-        self._encode = encode
-        self._special = [token["content"] for token in settings["added_tokens"]]
-        self._known: dict[bytes, bytes] = {}
-        vocabulary = settings["model"]["vocab"]
+    def __init__(self, tokenizer: Any) -> None:
+        self._tokenizer = tokenizer
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._known = pa.record_batch([pa.array([], pa.binary())] * 2, ["word", "ids"])
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
@@ -131,30 +129,31 @@ class _WordMemory:
         is_plain = [not any(special in text for special in self._special) for text in texts]
         split = _split_words([text if plain else "" for text, plain in zip(texts, is_plain)])
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._ids_of(distinct), pa.binary()).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
         return [
-            encoded if plain else self._encode(text)
+            encoded if plain else _encode(self._tokenizer, text)
             for text, plain, encoded in zip(texts, is_plain, joined)
         ]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [index for index, known in enumerate(ids) if known is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            group = new[start : start + _WORDS_PER_CALL]
-            for index, encoded in zip(group, self._encode_together([words[i] for i in group])):
-                ids[index] = encoded
-        room = new[: _REMEMBERED_WORDS - len(self._known)]
-        self._known.update((words[i], ids[i]) for i in room if len(words[i]) <= _LONGEST_REMEMBERED)
-        return ids
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        seen = self._known.filter(pc.is_in(self._known["word"], words))
+        unseen = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+        starts = range(0, len(unseen), _WORDS_PER_CALL)
+        groups = (unseen.slice(start, _WORDS_PER_CALL) for start in starts)
+        ids = pa.array([ids for group in groups for ids in self._encode_each(group)], pa.binary())
+        new = pa.record_batch([unseen, ids], self._known.schema)
+        if room := _REMEMBERED_WORDS - len(self._known):
+            short = new.filter(pc.less_equal(pc.binary_length(unseen), _LONGEST_REMEMBERED))
+            self._known = pa.concat_batches([self._known, short[:room]])
+        both = pa.concat_batches([seen, new])
+        return both["ids"].take(pc.index_in(words, both["word"]))
+
+    def _encode_each(self, words: pa.Array) -> list[bytes]:
         """Encode words in one call, and divide the ids by the bytes that they stand for."""
-        ids = self._encode(list(map(bytes.decode, words)))
+        ids = _encode(self._tokenizer, words.cast(pa.string()).to_numpy(False).tolist())
         token_ends = self._token_bytes[np.frombuffer(ids, TOKEN_ID)].cumsum()
-        word_ends = token_ends.searchsorted(np.cumsum(list(map(len, words))), "right")
+        word_ends = token_ends.searchsorted(pc.binary_length(words).to_numpy().cumsum(), "right")
         cuts = [0, *(word_ends * TOKEN_ID.itemsize).tolist()]
         return [ids[start:stop] for start, stop in itertools.pairwise(cuts)]
 
