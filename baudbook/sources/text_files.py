@@ -69,8 +69,8 @@ class TextFiles:
         )
         is_utf_8, lines_before = F.is_valid_utf8(F.col("bytes").cast("string")), F.lit(0)
         if self._any_split:
-            surveyed = self._survey(splits.where(last_byte >= step), is_utf_8)
-            splits = splits.join(surveyed, ["file_path", "start"], "left")
+            measured = self._measure(splits.where(last_byte >= step), is_utf_8)
+            splits = splits.join(measured, ["file_path", "start"], "left")
             is_utf_8, lines_before = F.coalesce("valid", is_utf_8), F.coalesce("before", F.lit(0))
 
         raw = F.col("bytes").cast("string")
@@ -87,7 +87,7 @@ class TextFiles:
             .selectExpr("file_path", "before + pos + 1L AS line_no", "col AS line", "charset")
         )
 
-    def _survey(self, splits: DataFrame, is_utf_8: Column) -> DataFrame:
+    def _measure(self, splits: DataFrame, is_utf_8: Column) -> DataFrame:
         """Tell each split how many lines lie `before` it, and whether its whole file is `valid`."""
         count = F.coalesce(F.array_size(_lines_of(F.decode("bytes", LATIN_1))), F.lit(0))
         file = Window.partitionBy("file_path")
