@@ -139,6 +139,7 @@ class _WordMemory:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         seen = self._known.filter(pc.is_in(self._known["word"], words))
         unseen = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+        unseen = unseen.take(pc.sort_indices(_is_bare(unseen)))
         starts = range(0, len(unseen), _WORDS_PER_CALL)
         groups = (unseen.slice(start, _WORDS_PER_CALL) for start in starts)
         ids = pa.array([ids for group in groups for ids in self._encode_each(group)], pa.binary())
@@ -150,14 +151,25 @@ class _WordMemory:
         return both["ids"].take(pc.index_in(words, both["word"]))
 
     def _encode_each(self, words: pa.Array) -> list[bytes]:
-        """Encode words in one call, and divide the ids by the bytes that they stand for."""
-        ids = _encode(self._tokenizer, words.cast(pa.string()).to_numpy(False).tolist())
+        """Encode words together, and divide the ids by the bytes that they stand for."""
+        texts = words.cast(pa.string()).to_numpy(False).tolist()
+        if _is_bare(words).false_count:
+            ids = _encode(self._tokenizer, texts)
+        else:
+            # Byte-level BPE writes a space as Ġ, and ASCII letters as they are.
+            tokens = map(self._tokenizer.model.tokenize, [text.replace(" ", "Ġ") for text in texts])
+            ids = _as_bytes([token.id for word in tokens for token in word])
         token_ends = self._token_bytes[np.frombuffer(ids, TOKEN_ID)].cumsum()
         word_ends = token_ends.searchsorted(pc.binary_length(words).to_numpy().cumsum(), "right")
         cuts = [0, *(word_ends * TOKEN_ID.itemsize).tolist()]
         return [ids[start:stop] for start, stop in itertools.pairwise(cuts)]
 
 
+def _is_bare(words: pa.Array) -> pa.BooleanArray:
+    """Tell which words need no further splitting, and so can go straight to the model."""
+    return pc.match_substring_regex(words, r"\A ?[A-Za-z]+\z")
+
+
 def _split_words(texts: list[str]) -> pa.ListArray:
     """Cut the bytes of texts at places where byte-level BPE always does.
 
