@@ -9,8 +9,7 @@ The evidence is weighed by these rules:
   spellings are never merged.
 * A post, which is one name at one board in one area code, is one person.
 * Two posts under one name are namesakes unless they share a clue: the phone, the area code, the
-  name of the board, or a partner in the same record, in whatever order they are named. Of a crew
-  of over 16, only the first 16 in the alphabet count as a partner of the others.
+  name of the board, or a partner in the same record, in whatever order and number they are named.
 * A shared clue proves nothing if chance could explain it, as with a popular handle in a large area.
 """
 
@@ -23,6 +22,7 @@ from baudbook.functions.boards import PLACEHOLDERS, area_code, is_stand_in, stan
 from baudbook.functions.text import non_empty, strip
 from baudbook.operators.components import summarise_clusters
 from baudbook.operators.joins import join_lookup
+from baudbook.operators.partners import telling_partners
 from baudbook.operators.paths import follow_pointers
 from baudbook.operators.skew import use_all_cores
 from baudbook.operators.spelling import better_neighbours
@@ -30,8 +30,6 @@ from baudbook.storage.scratch import materialize
 
 # Shorter names are so often one letter away from another real name that more evidence is needed.
 _LONG_NAME = 8
-# A larger crew is known by so many of its names, which keeps its members from being paired.
-_CREW_NAMES = 16
 # So many posts elsewhere may be a person's own, and do not make the name a popular one.
 _OWN_POSTS = 2
 
@@ -50,7 +48,7 @@ def identities(records: DataFrame, max_chance: float = 0.2) -> DataFrame:
     the person's first mention and `person_name` their usual spelling; both are null for a
     placeholder. A clue counts if fewer than `max_chance` namesakes are expected to share it.
     """
-    mentions = _with_posts(materialize(_mentions(records)))
+    mentions = materialize(_with_posts(materialize(_mentions(records))))
     clues = materialize(_clues(mentions))
     by_chance = materialize(_chance_matches(clues, max_chance))
     links = join_lookup(clues, by_chance, ["usual", "clue"], "left_anti").select(
@@ -70,9 +68,8 @@ def identities(records: DataFrame, max_chance: float = 0.2) -> DataFrame:
 
 
 def _mentions(records: DataFrame) -> DataFrame:
-    """Return a row per name, with its bare `spelling` and those of its `crew`."""
+    """Return a row per name, with its bare `spelling` and whether it `has_partners`."""
     names, spellings = F.col("names"), F.col("spellings")
-    crew = F.slice(F.sort_array(F.array_distinct(F.array_compact(spellings))), 1, _CREW_NAMES)
     return (
         use_all_cores(records.select("record_id", "phone", "name", "sysop"))
         .withColumn("phone", standard_phone())
@@ -83,7 +80,7 @@ def _mentions(records: DataFrame) -> DataFrame:
             F.when(~is_stand_in(), F.col("phone")).alias("phone"),
             area_code().alias("area_code"),
             _bare(F.col("name")).alias("board"),
-            crew.alias("crew"),
+            (F.size(F.array_compact(spellings)) > 1).alias("has_partners"),
             F.arrays_zip(names.alias("sysop_name"), spellings.alias("spelling")).alias("named"),
         )
         .select("*", F.posexplode("named"))
@@ -148,9 +145,26 @@ def _clues(mentions: DataFrame) -> DataFrame:
     """Return each post's distinct clues, such as 'area 512'."""
     kinds = {"phone": "phone", "area_code": "area", "board": "board"}
     places = F.array(*[F.concat(F.lit(f"{kind} "), column) for column, kind in kinds.items()])
-    others = F.array_remove("crew", F.col("spelling"))
-    clues = F.concat(places, F.transform(others, lambda name: F.concat(F.lit("partner "), name)))
-    return mentions.select("node", "usual", F.explode(clues).alias("clue")).dropna().distinct()
+    clues = mentions.select("node", "usual", F.explode(places).alias("clue"))
+    return clues.unionByName(_partner_clues(mentions)).dropna().distinct()
+
+
+def _partner_clues(mentions: DataFrame) -> DataFrame:
+    """Return clues such as 'partner annlee'. Records that name the same crew are worked on once."""
+    crews = materialize(
+        mentions.where("has_partners AND usual IS NOT NULL")
+        .groupBy("record_id")
+        .agg(
+            F.sort_array(F.collect_set("usual")).alias("members"),
+            F.collect_set(F.struct("node", F.col("usual").alias("member"))).alias("posts"),
+        )
+        .select(F.unhex(F.sha2(F.array_join("members", " "), 256)).alias("group"), "*")
+    )
+    partners = telling_partners(crews.select("group", "members").dropDuplicates(["group"]))
+    posts = crews.select("group", F.inline("posts"))
+    return join_lookup(posts, materialize(partners.distinct()), ["group", "member"]).selectExpr(
+        "node", "member AS usual", "concat('partner ', partner) AS clue"
+    )
 
 
 def _chance_matches(clues: DataFrame, max_chance: float) -> DataFrame:

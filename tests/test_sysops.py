@@ -71,6 +71,13 @@ def test_partners_count_in_whatever_order_and_number_they_are_named(spark):
     assert len({row.person_id for row in resolved}) == 3 + 300
 
 
+def test_any_two_members_of_a_huge_crew_are_partners(spark):
+    huge = [f"Member {number} {number}" for number in range(300)]
+    crews = [",".join([*huge, "Zed Young", "Zoe West"]), "Zoe West, Zed Young", "Zoe West, Al Fox"]
+    resolved = resolve(spark, [(None, 100 + n, f"Board {n}", crew) for n, crew in enumerate(crews)])
+    assert [row.person_id for row in resolved[302:]] == ["1.302", "1.301", "3.1", "3.2"]
+
+
 def test_a_short_name_is_a_typo_only_where_phone_and_board_agree(spark):
     written = [(1, "Al Fox"), (1, "Al Fox"), (1, "Al Fxo"), (2, "Al Cox"), (3, "Bo Ray, Bo Kay")]
     rows = [{"phone": f"512-555-000{n}", "name": "Ferry", "sysop": sysop} for n, sysop in written]
