@@ -5,6 +5,7 @@ size is fixed, and a null or unseen value simply adds nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
@@ -19,14 +20,23 @@ from baudbook.plans.models.holdout import training_rows, with_split
 from baudbook.storage.scratch import materialize
 
 _HASHED_FEATURES = 2**16
-# Every effect is pulled towards zero as if this many further records showed none.
-_PRIOR_RECORDS = 2
-# Labels beyond these quantiles, such as years that are a century off, are moved onto them.
-_LABEL_RANGE = (0.002, 0.998)
-_MAX_ITERATIONS = 30
 
 
-def predict_starts(records: DataFrame, model_path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted.
+
+    Labels beyond `label_quantiles`, such as years that are a century off, are moved onto them;
+    (0.0, 1.0) leaves all as they are. Every effect is pulled towards zero as if `prior_records`
+    further records showed none. The solver stops when it converges or after `max_iterations`.
+    """
+
+    label_quantiles: tuple[float, float] = (0.002, 0.998)
+    prior_records: float = 2
+    max_iterations: int = 30
+
+
+def predict_starts(records: DataFrame, model_path: str, fitting: Fitting = Fitting()) -> DataFrame:
     """Give every record a `predicted_year` from where the board was and what it ran on."""
     features = {
         "area_code": area_code(),
@@ -34,26 +44,32 @@ def predict_starts(records: DataFrame, model_path: str) -> DataFrame:
         "product": product(),
         "release": fold("software"),
     }
-    rows = _fit_and_apply(with_split(records, valid_year("start_year")), features, model_path)
+    labelled = with_split(records, valid_year("start_year"))
+    rows = _fit_and_apply(labelled, features, model_path, fitting)
     return rows.select("record_id", "split", F.rint("estimate").cast("int").alias("predicted_year"))
 
 
-def predict_durations(records: DataFrame, model_path: str) -> DataFrame:
+def predict_durations(
+    records: DataFrame, model_path: str, fitting: Fitting = Fitting()
+) -> DataFrame:
     """Give each record with a valid start a `predicted_duration` by year, area and product."""
     started = records.where(has_valid_start())
     labelled = with_split(started, F.when(known_duration() >= 0, known_duration()))
     features = {"area_code": area_code(), "product": product(), "cohort": F.col("start_year")}
-    rows = _fit_and_apply(labelled, features, model_path)
+    rows = _fit_and_apply(labelled, features, model_path, fitting)
     return rows.select("record_id", "split", F.col("estimate").alias("predicted_duration"))
 
 
-def fit_additive_model(labelled: DataFrame, features: Sequence[str]) -> PipelineModel:
+def fit_additive_model(
+    labelled: DataFrame, features: Sequence[str], fitting: Fitting = Fitting()
+) -> PipelineModel:
     """Fit `label` to text features. The model adds an `estimate` within the range of the labels.
 
     Rows with equal features are averaged and weighted first. That leaves the least-squares
     solution as it is, and the solver's passes read the combinations instead of the records.
     """
-    total, bounds = labelled.agg(F.count("*"), F.percentile_approx("label", _LABEL_RANGE)).first()
+    quantiles = F.percentile_approx("label", fitting.label_quantiles)
+    total, bounds = labelled.agg(F.count("*"), quantiles).first()
     if total == 0:
         return PipelineModel([_estimate("NULL")])
     low, high = bounds
@@ -65,10 +81,10 @@ def fit_additive_model(labelled: DataFrame, features: Sequence[str]) -> Pipeline
     )
     regression = LinearRegression(
         weightCol="weight",
-        regParam=_PRIOR_RECORDS / total,
+        regParam=fitting.prior_records / total,
         standardization=False,
         solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
+        maxIter=fitting.max_iterations,
     )
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
@@ -78,9 +94,11 @@ def fit_additive_model(labelled: DataFrame, features: Sequence[str]) -> Pipeline
     return Pipeline(stages=stages).fit(materialize(combinations))
 
 
-def _fit_and_apply(rows: DataFrame, features: dict[str, Column], model_path: str) -> DataFrame:
+def _fit_and_apply(
+    rows: DataFrame, features: dict[str, Column], model_path: str, fitting: Fitting
+) -> DataFrame:
     featured = rows.withColumns(features)
-    fit_additive_model(training_rows(featured), list(features)).save(model_path)
+    fit_additive_model(training_rows(featured), list(features), fitting).save(model_path)
     return PipelineModel.load(model_path).transform(featured)
 
 

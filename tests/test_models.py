@@ -102,3 +102,15 @@ def test_few_distinct_profiles_are_a_cluster_each(spark):
     located = with_state(boards, lookup(spark, dict.fromkeys(["111", "222", "333"], "TX")))
     expected = [("111", 1, 1, 0.0), ("222", 2, 1, 0.0), ("333", 1, 0, 0.0)]
     assert_rows(cluster_areas(located), expected)
+
+
+def test_outlying_labels_are_clipped_only_as_far_as_asked(spark):
+    labelled = spark.range(100).selectExpr("string(id = 0) AS odd", "if(id = 0, 90, 1) AS label")
+
+    def estimate(label_quantiles):
+        fitting = years.Fitting(label_quantiles, prior_records=0)
+        model = years.fit_additive_model(labelled, ["odd"], fitting)
+        return model.transform(labelled).agg(F.max("estimate")).first()[0]
+
+    assert estimate((0.1, 0.9)) == 1
+    assert estimate((0.0, 1.0)) == pytest.approx(90, abs=0.1)
