@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baudbook.plans.reports.counts import count_starts, sum_over_states
+from baudbook.plans.reports.counts import sum_over_states, total_durations
 from baudbook.plans.reports.views import publish_views
 from baudbook.sinks.reports import ENRICHED, STARTS_PER_STATE, STARTS_PER_YEAR, ReportRun
 from baudbook.sources.lookup import read_lookup
@@ -14,25 +14,24 @@ from baudbook.storage.scratch import materialize
 
 
 class Reports(NamedTuple):
-    """The reports of a run, as read back from their files."""
+    """The reports of a run as read back from their files, and the enriched one's `totals`."""
 
     enriched: DataFrame
+    totals: DataFrame
     per_year: DataFrame
     per_state: DataFrame
 
     def summary(self) -> DataFrame:
         """Return both count reports, and the enriched one's boards and durations per state."""
-        per_state = self.enriched.groupBy(F.lit(ENRICHED.name).alias("report"), "state_code").agg(
-            F.count("*").alias("boards"),
-            F.coalesce(F.sum("duration"), F.lit(0)).alias("duration_sum"),
+        per_state = self.totals.groupBy(F.lit(ENRICHED.name).alias("report"), "state_code").agg(
+            F.sum("boards").alias("boards"),
+            F.coalesce(F.sum("duration_sum"), F.lit(0)).alias("duration_sum"),
         )
         return self._count_lines().unionByName(per_state, allowMissingColumns=True)
 
     def lines_per_year(self) -> DataFrame:
         """Count each report's lines per start year, and the boards that they stand for."""
-        enriched = self.enriched.select(
-            F.lit(ENRICHED.name).alias("report"), "start_year", F.lit(1).alias("boards")
-        )
+        enriched = self.totals.select(F.lit(ENRICHED.name).alias("report"), "start_year", "boards")
         return (
             self._count_lines()
             .unionByName(enriched, allowMissingColumns=True)
@@ -58,14 +57,17 @@ def analyse_files(
 def write_reports(enriched: DataFrame, run: ReportRun) -> Reports:
     """Write the three reports, reading the input once.
 
-    The counts are taken from the stored enriched report. They therefore agree with it even if
-    records were appended meanwhile, or before a stopped run was resumed.
+    All counts and sums are taken in one pass over the stored enriched report. They therefore agree
+    with it even if records were appended meanwhile, or before a stopped run was resumed.
     """
     run.check_free(ENRICHED, STARTS_PER_YEAR, STARTS_PER_STATE)
     stored_records = run.write(ENRICHED, enriched)
-    per_state = materialize(count_starts(stored_records, STARTS_PER_STATE))
+    totals = materialize(total_durations(stored_records))
+    started = totals.where(F.col("start_year").isNotNull())
+    per_state = started.select(*STARTS_PER_STATE.order, F.col("boards").alias("starts"))
     return Reports(
         enriched=stored_records,
+        totals=totals,
         per_year=run.write(STARTS_PER_YEAR, sum_over_states(per_state)),
         per_state=run.write(STARTS_PER_STATE, per_state),
     )

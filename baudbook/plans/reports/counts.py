@@ -13,6 +13,15 @@ def count_starts(enriched: DataFrame, report: Report) -> DataFrame:
     return started.groupBy(*report.order).agg(F.count("*").alias("starts"))
 
 
+def total_durations(enriched: DataFrame) -> DataFrame:
+    """Return `boards`, `duration_sum` and `mean_duration` per start and state, nulls included."""
+    return enriched.groupBy(*STARTS_PER_STATE.order).agg(
+        F.count("*").alias("boards"),
+        F.sum("duration").alias("duration_sum"),
+        F.avg("duration").alias("mean_duration"),
+    )
+
+
 def sum_over_states(per_state: DataFrame) -> DataFrame:
     """Derive the yearly report from the one per state, without reading the records again."""
     return per_state.groupBy("start_year").agg(F.sum("starts").alias("starts"))

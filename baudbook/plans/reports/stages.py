@@ -7,6 +7,7 @@ from baudbook.operators.joins import join_lookup
 from baudbook.plans.crawl.downloads import newest_downloads
 from baudbook.plans.listings.parser import parse_lines
 from baudbook.plans.reports.analysis import write_reports
+from baudbook.plans.reports.counts import total_durations
 from baudbook.plans.reports.enrichment import enrich
 from baudbook.plans.reports.exports import export_runs
 from baudbook.sinks.records import records_writer
@@ -31,6 +32,7 @@ class ChartBuild:
         self.reports = ReportRun(spark, self._reports_root, run_id)
         self.records = Folder(spark, f"{work_dir}/records/{self.reports.run_id}")
         self.charts = Folder(spark, f"{work_dir}/charts/{self.reports.run_id}")
+        self._totals: DataFrame | None = None
 
     def run(self, stage: str = "all") -> None:
         """Run all stages, or one whose input an earlier run with the same id has completed."""
@@ -43,11 +45,11 @@ class ChartBuild:
 
     def starts_with_durations(self) -> DataFrame:
         """Return the reported starts per year and state with their mean duration."""
-        return (
-            self.reports.read(ENRICHED, "start string, state_code string, duration int")
-            .where(F.col("start_year").isNotNull())
-            .groupBy("start_year", "state_code")
-            .agg(F.count("*").alias("starts"), F.avg("duration").alias("mean_duration"))
+        if self._totals is None:
+            stored = self.reports.read(ENRICHED, "start string, state_code string, duration int")
+            self._totals = total_durations(stored)
+        return self._totals.where(F.col("start_year").isNotNull()).select(
+            "start_year", "state_code", F.col("boards").alias("starts"), "mean_duration"
         )
 
     def _parse(self) -> None:
@@ -61,7 +63,7 @@ class ChartBuild:
         self.records.require_complete()
         records = read_written_records(self._spark, [self.records])
         lookup = read_table(self._spark, self._data_dir, "area_codes")
-        write_reports(enrich(records, lookup), self.reports)
+        self._totals = write_reports(enrich(records, lookup), self.reports).totals
 
     def _export(self) -> None:
         for report in COUNT_REPORTS:
