@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baudbook.llm import bloom
 from baudbook.llm.documents import KEY, document_key, join_findings
 from baudbook.operators.joins import fits_broadcast, join_lookup
 from baudbook.operators.skew import use_all_cores
@@ -23,8 +24,6 @@ from baudbook.storage.scratch import materialize
 
 # The weight of a shingle that at most one item has. Weights are integers, so that sums are exact.
 FULL_WEIGHT = 16
-# 64-bit cells of the Bloom filter that stands in for a benchmark too large to broadcast.
-_FILTER_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -239,12 +238,7 @@ def _known_shingles(docs: DataFrame, passages: DataFrame, matching: Matching) ->
     )
     if fits_broadcast(known):
         return shingles.join(F.broadcast(known), "shingle")
-    # Only the shingles that pass a Bloom filter of fixed size are shuffled.
-    cell = F.pmod("shingle", F.lit(_FILTER_CELLS)).alias("cell")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {at} & 63))" for at in (32, 40, 48)))
-    cells = known.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
-    likely = shingles.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    likely = likely.where(F.col("bits").bitwiseAND(bits) == bits).select(*shingles.columns)
+    likely, _ = bloom.screen(shingles, known, ["shingle"])
     return join_lookup(materialize(likely), known, ["shingle"])
 
 

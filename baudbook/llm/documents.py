@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baudbook.operators.joins import join_lookup
+from baudbook.llm import bloom
+from baudbook.operators.joins import fits_broadcast, join_lookup
 
 # Ordering by these two columns puts documents in order of their ids, those without one last.
 KEY = ["doc_key", "text_key"]
@@ -38,11 +39,21 @@ def document_key() -> list[Column]:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to a table with one row per `KEY`.
+    """Join documents to a stored table with one row per `KEY`; `how` is inner, left, semi or anti.
 
-    The documents' own columns travel in the struct `doc`, where no name of theirs can clash.
+    The documents' own columns travel in the struct `doc`, where no name of theirs can clash. If the
+    findings are too large to broadcast, a Bloom filter spares the other documents the shuffle.
     """
-    return join_lookup(docs.select(F.struct("*").alias("doc"), *document_key()), findings, KEY, how)
+    keyed = docs.select(F.struct("*").alias("doc"), *document_key())
+    if fits_broadcast(findings):
+        return keyed.join(F.broadcast(findings), KEY, how)
+    if findings.count() > bloom.CAPACITY:
+        return join_lookup(keyed, findings, KEY, how)
+    suspects, clear = bloom.screen(keyed, findings, KEY)
+    joined = join_lookup(suspects, findings, KEY, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(clear, allowMissingColumns=True)
 
 
 def use_small_batches(spark: SparkSession) -> None:
