@@ -246,7 +246,7 @@ def _within_radius(windows: DataFrame, passages: DataFrame, matching: Matching)
     """Pair each window, once, with every `passage` of its size within the Hamming radius.
 
     The index lists a passage under every value that is near one of its blocks, so a window needs
-    a single lookup per block.
+    a single lookup per block. Equal fingerprints are looked up once, and without their shingles.
     """
     flips = [
         [
@@ -264,15 +264,17 @@ def _within_radius(windows: DataFrame, passages: DataFrame, matching: Matching)
         .withColumn("flip", F.explode(flips_of_block))
         .selectExpr("size", "block", "value ^ flip AS value", "passage", "fingerprint AS other")
     )
-    lookups = windows.select("*", blocks.alias("block", "value"))
+    keys = ["size", "fingerprint"]
+    lookups = windows.select(*keys).distinct().select("*", blocks.alias("block", "value"))
     differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
     is_near = [F.bit_count(differing.bitwiseAND(mask)) <= matching.block_distance for mask in masks]
-    return (
+    near = (
         join_lookup(lookups, materialize(index), ["size", "block", "value"])
         .where(F.col("block") == F.array_position(F.array(*is_near), True) - 1)
-        .withColumn("distance", F.bit_count(differing))
+        .select(*keys, "passage", F.bit_count(differing).alias("distance"))
         .where(F.col("distance") <= matching.max_distance)
     )
+    return join_lookup(windows, materialize(near), keys)
 
 
 def _mask(bits: range | tuple[int, ...]) -> int:
