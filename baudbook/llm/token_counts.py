@@ -32,21 +32,26 @@ def count_tokens(
     )
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     rows = materialize(contents.select("doc_id", n_bytes, "content_digest"))
-    wanted = rows.select("content_digest").distinct()
-    uncounted = wanted.join(_stored(cache), "content_digest", "anti")
-    misses, any_missing = materialize_and_test(uncounted)
+    wanted = materialize(rows.select("content_digest").distinct())
+    is_miss = F.col("n_tokens").isNull()
+    looked_up, any_missing = materialize_and_test(_look_up(wanted, cache), is_miss)
+    counts = looked_up.where(~is_miss)
     if any_missing:
-        _append(cache, _texts_of(misses, contents.drop("doc_id")), tokenizer)
-
-    # Runs that overlap in time may both have appended a text.
-    counts = _stored(cache).join(wanted, "content_digest").dropDuplicates(["content_digest"])
-    return join_lookup(rows, materialize(counts), ["content_digest"]).select(
+        texts = _texts_of(looked_up.where(is_miss).drop("n_tokens"), contents.drop("doc_id"))
+        counts = counts.unionByName(_append(cache, texts, tokenizer))
+    return join_lookup(rows, counts, ["content_digest"]).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 
 
-def _stored(cache: Folder) -> DataFrame:
-    return read_folders(cache.spark, cache.complete_children(), _ENTRY)
+def _look_up(digests: DataFrame, cache: Folder) -> DataFrame:
+    """Add the stored `n_tokens`, or null. For few digests the cache is scanned but not shuffled."""
+    key = ["content_digest"]
+    stored = read_folders(cache.spark, cache.complete_children(), _ENTRY)
+    if fits_broadcast(digests):
+        stored = stored.join(F.broadcast(digests), key, "semi")
+    # Runs that overlap in time may both have appended a text.
+    return digests.join(stored.dropDuplicates(key), key, "left")
 
 
 def _texts_of(digests: DataFrame, contents: DataFrame) -> DataFrame:
@@ -57,8 +62,8 @@ def _texts_of(digests: DataFrame, contents: DataFrame) -> DataFrame:
     return contents.dropDuplicates(key).join(digests, key)
 
 
-def _append(cache: Folder, texts: DataFrame, tokenizer: Tokenizer) -> None:
-    """Store counts as a new batch, which is read only once it is complete."""
+def _append(cache: Folder, texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Store and return the counts of a new batch, which others read only once it is complete."""
     encode = tokenizer.for_tasks(cache.spark)
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -67,3 +72,4 @@ def _append(cache: Folder, texts: DataFrame, tokenizer: Tokenizer) -> None:
 
     batch = cache / f"batch={uuid.uuid4().hex}"
     batch.write(map_texts(texts, count, _ENTRY).write.format("parquet"))
+    return read_folders(cache.spark, [batch], _ENTRY)

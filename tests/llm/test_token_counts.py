@@ -69,6 +69,14 @@ def test_stored_counts_are_used_but_not_those_of_an_unfinished_batch(spark, piec
     assert_rows(count_tokens(docs, pieces, str(tmp_path)), [(0, 3, 1, False)])
 
 
+def test_a_count_that_two_runs_appended_is_used_once(spark, pieces, tmp_path, at_any_scale):
+    entry = spark.sql("SELECT unhex(sha2('one', 256)) AS content_digest, 77L AS n_tokens")
+    for run in ("first", "second"):
+        entry.write.parquet(f"{tmp_path}/tokenizer_digest={pieces.version}/batch={run}")
+    counts = count_tokens(documents(spark, ["one", "two"]), pieces, str(tmp_path))
+    assert_rows(counts, [(0, 3, 77, False), (1, 3, 1, False)])
+
+
 def test_the_version_follows_the_vocabulary(pieces):
     assert dataclasses.replace(pieces, vocabulary=b"other").version != pieces.version
 
