@@ -34,9 +34,10 @@ class Reports(NamedTuple):
         enriched = self.totals.select(F.lit(ENRICHED.name).alias("report"), "start_year", "boards")
         return (
             self._count_lines()
-            .unionByName(enriched, allowMissingColumns=True)
+            .withColumn("lines", F.lit(1))
+            .unionByName(enriched.withColumn("lines", F.col("boards")), allowMissingColumns=True)
             .groupBy("report", "start_year")
-            .agg(F.count("*").alias("line_count"), F.sum("boards").alias("boards"))
+            .agg(F.sum("lines").alias("line_count"), F.sum("boards").alias("boards"))
         )
 
     def _count_lines(self) -> DataFrame:

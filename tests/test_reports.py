@@ -107,3 +107,10 @@ def test_a_stage_needs_a_known_name_and_the_stage_before_it(spark, awkward_dir,
         with pytest.raises(FileNotFoundError):
             build.run(stage)
     assert not list(tmp_path.iterdir())
+
+
+def test_every_enriched_record_is_a_line_of_its_own(spark, tmp_path):
+    boards = records(spark, *[{"phone": "512-555-0001", "start_year": "1990"}] * 3)
+    reports = write_reports(enrich(boards, lookup(spark)), ReportRun(spark, str(tmp_path)))
+    lines = {"enriched": 3, "starts_per_year": 1, "starts_per_year_per_state": 1}
+    assert_rows(reports.lines_per_year(), [(name, "1990", n, 3) for name, n in lines.items()])
