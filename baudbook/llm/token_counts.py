@@ -6,9 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from baudbook.llm import bloom
 from baudbook.llm.documents import map_texts, whole_text
 from baudbook.llm.tokenization import TOKEN_ID, Tokenizer
 from baudbook.operators.joins import fits_broadcast, join_lookup
+from baudbook.operators.skew import use_all_cores
 from baudbook.storage.folders import Folder, read_folders
 from baudbook.storage.scratch import materialize, materialize_and_test
 
@@ -32,12 +34,12 @@ def count_tokens(
     )
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     rows = materialize(contents.select("doc_id", n_bytes, "content_digest"))
-    wanted = materialize(rows.select("content_digest").distinct())
+    wanted = materialize(rows.groupBy("content_digest").agg((F.count("*") > 1).alias("repeats")))
     is_miss = F.col("n_tokens").isNull()
     looked_up, any_missing = materialize_and_test(_look_up(wanted, cache), is_miss)
-    counts = looked_up.where(~is_miss)
+    counts = looked_up.where(~is_miss).drop("repeats")
     if any_missing:
-        texts = _texts_of(looked_up.where(is_miss).drop("n_tokens"), contents.drop("doc_id"))
+        texts = _missing_texts(looked_up, use_all_cores(contents.drop("doc_id")))
         counts = counts.unionByName(_append(cache, texts, tokenizer))
     return join_lookup(rows, counts, ["content_digest"]).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
@@ -48,12 +50,26 @@ def _look_up(digests: DataFrame, cache: Folder) -> DataFrame:
     """Add the stored `n_tokens`, or null. For few digests the cache is scanned but not shuffled."""
     key = ["content_digest"]
     stored = read_folders(cache.spark, cache.complete_children(), _ENTRY)
-    if fits_broadcast(digests):
-        stored = stored.join(F.broadcast(digests), key, "semi")
+    if fits_broadcast(digests.select(key)):
+        stored = stored.join(F.broadcast(digests.select(key)), key, "semi")
     # Runs that overlap in time may both have appended a text.
     return digests.join(stored.dropDuplicates(key), key, "left")
 
 
+def _missing_texts(looked_up: DataFrame, contents: DataFrame) -> DataFrame:
+    """Return each text without a count once.
+
+    A text that a Bloom filter proves to be neither cached nor repeated is not shuffled.
+    """
+    key = ["content_digest"]
+    misses = looked_up.where("n_tokens IS NULL").select(key)
+    familiar = looked_up.where("repeats OR n_tokens IS NOT NULL")
+    if familiar.count() > bloom.CAPACITY:
+        return _texts_of(misses, contents)
+    suspects, unique = bloom.screen(contents, familiar, key)
+    return unique.unionByName(_texts_of(misses, suspects))
+
+
 def _texts_of(digests: DataFrame, contents: DataFrame) -> DataFrame:
     """Return one text per digest. Either way texts are shuffled once, thinned out beforehand."""
     key = ["content_digest"]

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from baudbook.llm import bloom
 from baudbook.llm.queries import document_token_counts
 from baudbook.llm.tables import read_corpus_table
 from baudbook.llm.token_counts import count_tokens
@@ -59,6 +60,18 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, pieces, tmp_path):
     assert entries_after(["one"], Tokenizer.load("byte_bpe_50k.json")) == 4
 
 
+@pytest.mark.parametrize("limit", ["_CELLS", "CAPACITY"])
+def test_each_miss_is_encoded_once_if_the_filter_is_crowded_or_unused(
+    spark, pieces, tmp_path, monkeypatch, at_scale, limit
+):
+    monkeypatch.setattr(bloom, limit, 1)
+    texts = [prose(1 + seed % 7, seed) for seed in range(60)]
+    count_tokens(documents(spark, texts[:20]), pieces, str(tmp_path))
+    rows = list(enumerate([*texts, *texts[15:30]]))
+    assert_rows(count_tokens(documents(spark, rows), pieces, str(tmp_path)), counted(pieces, rows))
+    assert spark.read.parquet(str(tmp_path)).count() == len(texts)
+
+
 def test_stored_counts_are_used_but_not_those_of_an_unfinished_batch(spark, pieces, tmp_path):
     batch = tmp_path / f"tokenizer_digest={pieces.version}" / "batch=planted"
     planted = spark.sql("SELECT unhex(sha2('one', 256)) AS content_digest, 77L AS n_tokens")
