@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from baudbook.operators.ranking import keep_last
 from baudbook.operators.sequences import Sequences
-from baudbook.operators.skew import find_hot_groups
+from baudbook.operators.skew import find_hot_groups, in_bounded_tasks
 from baudbook.plans.directory.observations import PRECEDENCE, observation_schema
 from baudbook.schema import DETAIL_FIELDS, string_columns
 from baudbook.storage.keyed_table import KeyedTable
@@ -52,12 +52,13 @@ class BoardHistory:
 def versions(observations: DataFrame) -> DataFrame:
     """Fold each phone's runs of equal observations into versions, numbered from 1.
 
-    For all but the hot phones, a single shuffle serves every step.
+    For all but the hot phones, a single shuffle serves every step. Each step holds its own copy of
+    a task's rows, so the number of tasks follows the number of observations.
     """
     keys, order = ["phone"], ["collected_at"]
     is_hot = find_hot_groups(observations, keys)
     usual = observations if is_hot is None else observations.where(~is_hot)
-    folded = _fold_runs(Sequences(_one_per_time(usual.repartition(*keys)), keys, order))
+    folded = _fold_runs(Sequences(_one_per_time(in_bounded_tasks(usual, keys)), keys, order))
     if is_hot is None:
         return folded
     hot = Sequences.by_range(_one_per_time(observations.where(is_hot)), keys, order)

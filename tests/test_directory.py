@@ -1,10 +1,13 @@
 """The stored tables that follow each phone through late, tied and repeated deliveries."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from baudbook.plans.directory.current import CurrentBoards, CurrentStarts
 from baudbook.plans.directory.history import BoardHistory
+from baudbook.plans.directory.history import versions as derive_versions
 from baudbook.plans.directory.observations import from_feed, from_records
+from baudbook.session import TASK_ROWS
 from baudbook.storage.drills import DrillStop, stop_at_call
 from baudbook.storage.keyed_table import KeyedTable
 from tests.builders import at, delivery, lookup, part_files, records, table
@@ -68,3 +71,13 @@ def test_late_observations_split_and_rejoin_versions(spark, tmp_path):
     )
     history.merge("corrected", feed(spark, delivery(2, **seen(1, "x"))))
     assert_rows(versions(), [(1, "x", days[0], None, 3)])
+
+
+@pytest.mark.parametrize("phones_per_core", [500, 2_000])
+def test_more_observations_make_more_tasks_and_not_larger_ones(spark, configure, phones_per_core):
+    configure({TASK_ROWS: 250})
+    phones = phones_per_core * spark.sparkContext.defaultParallelism
+    observations = from_records(records(spark, *[{"phone": str(n)} for n in range(phones)]))
+    tasks = derive_versions(observations).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == phones
+    assert max(task["count"] for task in tasks) < 1.5 * 250
