@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baudbook.operators.chunks import CHUNK_ROWS, map_chunks
+from baudbook.operators.groups import with_group_aggregates
 from baudbook.operators.joins import join_lookup
 from baudbook.storage.scratch import materialize, materialize_and_test
 
@@ -37,24 +38,19 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_ROWS) -> Dat
     return labels
 
 
-def summarise_clusters(rows: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
+def summarise_clusters(rows: DataFrame, links: DataFrame, **aggregates: Column) -> DataFrame:
     """Replace each row's `node` by aggregates over its cluster; null for a row without a node.
 
     A cluster is all nodes that are chained together by having the same `link` in `links` (`node`,
     `link`). Each node is tied only to the least of those with its link, so a link that a million
-    nodes have forms no pairs. Both tables are read twice and should be cheap to read.
+    nodes have forms no pairs. Both tables are read more than once and should be cheap to read.
     """
-    shared_links = (
-        links.groupBy("link")
-        .agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
-        .where("link IS NOT NULL AND least != greatest")
-        .drop("greatest")
+    ties = with_group_aggregates(
+        links.where("link IS NOT NULL"), {("link",): {"least": F.min("node")}}
     )
-    ties = join_lookup(links, materialize(shared_links), ["link"]).select("node", "least")
-    labels = connected_components(_proper_edges(ties))
-    labelled = _relabel(rows.withColumnRenamed("node", "component"), labels)
-    clusters = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(*aggregates)
-    return join_lookup(labelled, materialize(clusters), ["component"], "left").drop("component")
+    labels = connected_components(_proper_edges(ties.select("node", "least")))
+    labelled = materialize(_relabel(rows.withColumnRenamed("node", "component"), labels))
+    return with_group_aggregates(labelled, {("component",): aggregates}).drop("component")
 
 
 def merge_trees(root: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baudbook.operators.joins import join_lookup
-from baudbook.storage.scratch import materialize
+from baudbook.operators.skew import find_hot_groups, in_bounded_tasks
 
 # Longer texts stand in the keys as a digest, so that a key's size does not grow with the text.
 _LONGEST_PLAIN_KEY = 64
@@ -21,14 +20,61 @@ def better_neighbours(spellings: DataFrame, scope: Sequence[str], swaps: bool =
 
     Every spelling is filed under itself and under what remains when one code point is cut out.
     Neighbours always meet in such a file, which has at most one spelling per place and code point.
-    `spellings` is read twice and should be cheap to read.
+    A slip spares the first half or the last, so spellings are shuffled by their halves and the
+    files are made where they arrive. Only the files of a hot half are shuffled themselves.
+    `spellings` is read several times and should be cheap to read.
     """
-    file = ["remainder", *scope]
+    halves = _halves(spellings, scope)
+    is_hot = find_hot_groups(halves, ["half"])
+    shared = (
+        in_bounded_tasks(halves if is_hot is None else halves.where(~is_hot), ["half"])
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("half")))
+        .where(F.col("sharers") > 1)
+    )
+    beaten = _beaten_in_files(shared, scope, swaps)
+    if is_hot is not None:
+        hot = in_bounded_tasks(halves.where(is_hot), ["spelling"])
+        beaten = beaten.union(_beaten_in_files(hot, scope, swaps))
+    return (
+        beaten.groupBy(*scope, "spelling", "weight")
+        .agg(F.min("best").alias("best"))
+        .select(
+            *scope,
+            "spelling",
+            "weight",
+            F.col("best.spelling").alias("best_spelling"),
+            (-F.col("best.lightness")).alias("best_weight"),
+        )
+    )
+
+
+def _halves(spellings: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """List each spelling under every `half` of its remainders, with the cuts that spare that half.
+
+    The cut in the middle spares both halves, so the two cuts of a swap always have one in common.
+    """
+    length = F.length("spelling")
+
+    def half(side: int, kept: Column, first_cut: Column, last_cut: Column) -> Column:
+        front = F.shiftright(kept, 1)
+        text = F.right("spelling", kept - front) if side else F.left("spelling", front)
+        key = F.xxhash64(*scope, kept, F.lit(side), text)
+        return F.struct(key.alias("half"), first_cut.alias("first_cut"), last_cut.alias("last_cut"))
+
+    middle = F.shiftright(length - 1, 1)
+    uncut = [half(side, length, length, length) for side in (0, 1)]
+    cut = [half(0, length - 1, middle, length - 1), half(1, length - 1, F.lit(0), middle)]
+    halves = spellings.select(*scope, "spelling", "weight", F.inline(F.array(*uncut, *cut)))
+    return halves.where(F.col("last_cut") >= 0)
+
+
+def _beaten_in_files(halves: DataFrame, scope: Sequence[str], swaps: bool) -> DataFrame:
+    """Return a spelling once for each file in which a neighbour beats it, with the `best` there."""
+    file = ["half", "remainder", *scope]
     whole_file = Window.partitionBy(*file)
     filed = (
-        _sharing_a_half(spellings, scope)
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("spelling"))))
-        .select(*scope, "spelling", "weight", "cut", _remainder().alias("remainder"))
+        halves.withColumn("cut", F.explode(F.sequence("first_cut", "last_cut")))
+        .select(*scope, "half", "spelling", "weight", "cut", _remainder().alias("remainder"))
         .withColumn("file_size", F.count("*").over(whole_file))
         .where(F.col("file_size") > 1)
         .withColumn("removed", F.substring("spelling", F.col("cut") + 1, 1))
@@ -43,31 +89,10 @@ def better_neighbours(spellings: DataFrame, scope: Sequence[str], swaps: bool =
     return (
         filed.withColumn("best", F.least(inserted, deleted, replaced, swapped))
         .where(F.col("best.spelling") != F.col("spelling"))
-        .groupBy(*scope, "spelling", "weight")
-        .agg(F.min("best").alias("best"))
-        .select(
-            *scope,
-            "spelling",
-            "weight",
-            F.col("best.spelling").alias("best_spelling"),
-            (-F.col("best.lightness")).alias("best_weight"),
-        )
+        .select(*scope, "spelling", "weight", "best")
     )
 
 
-def _sharing_a_half(spellings: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Keep the spellings that can have a neighbour: a slip spares the first half or the last."""
-    length = F.length("spelling")
-    halves = [
-        F.xxhash64(*scope, shorter, F.lit(side), take("spelling", F.shiftright(shorter - 1, 1)))
-        for shorter in (length, length - 1)
-        for side, take in enumerate((F.left, F.right))
-    ]
-    keyed = spellings.withColumn("half", F.explode(F.array(*halves)))
-    shared = materialize(keyed.groupBy("half").count().where("count > 1").select("half"))
-    return join_lookup(keyed, shared, ["half"], "left_semi").drop("half").distinct()
-
-
 def _remainder() -> Column:
     spelling, cut = F.col("spelling"), F.col("cut")
     remainder = F.concat(F.left(spelling, cut), F.substr(spelling, cut + 2))

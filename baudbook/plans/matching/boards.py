@@ -33,9 +33,9 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     return summarise_clusters(
         keyed.drop("link"),
         keyed.select("node", "link"),
-        F.min("record_id").alias("cluster_id"),
-        F.count("*").alias("cluster_size"),
-        F.min("own_year").alias("first_year"),
+        cluster_id=F.min("record_id"),
+        cluster_size=F.count("*"),
+        first_year=F.min("own_year"),
     ).drop("own_year")
 
 

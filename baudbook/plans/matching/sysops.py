@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from baudbook.functions.boards import PLACEHOLDERS, area_code, is_stand_in, standard_phone
 from baudbook.functions.text import non_empty, strip
 from baudbook.operators.components import summarise_clusters
+from baudbook.operators.groups import with_group_aggregates
 from baudbook.operators.joins import join_lookup
 from baudbook.operators.partners import telling_partners
 from baudbook.operators.paths import follow_pointers
@@ -48,23 +49,24 @@ def identities(records: DataFrame, max_chance: float = 0.2) -> DataFrame:
     the person's first mention and `person_name` their usual spelling; both are null for a
     placeholder. A clue counts if fewer than `max_chance` namesakes are expected to share it.
     """
-    mentions = materialize(_with_posts(materialize(_mentions(records))))
-    clues = materialize(_clues(mentions))
+    corrected = materialize(_corrected(materialize(_mentions(records))))
+    mentions = materialize(_with_posts(corrected))
+    clues = _clues(mentions)
     by_chance = materialize(_chance_matches(clues, max_chance))
-    links = join_lookup(clues, by_chance, ["usual", "clue"], "left_anti").select(
+    links = join_lookup(clues.where("posts > 1"), by_chance, ["usual", "clue"], "left_anti").select(
         "node", F.concat_ws(" ", "usual", "clue").alias("link")
     )
     popular = by_chance.select("usual", F.lit(True).alias("is_popular")).distinct()
     name_kind = (
         F.when(F.col("usual").isNull(), "placeholder")
-        .when(F.col("usual") != F.col("spelling"), "typo")
+        .when(F.col("is_typo"), "typo")
         .when(F.col("is_popular"), "popular")
         .otherwise("name")
     )
     described = join_lookup(mentions, popular, ["usual"], "left").select(
         "record_id", "position", "sysop_name", name_kind.alias("name_kind"), "node"
     )
-    return summarise_clusters(described, links, *_person())
+    return summarise_clusters(described, links, **_person())
 
 
 def _mentions(records: DataFrame) -> DataFrame:
@@ -102,10 +104,8 @@ def _unless_placeholder(spelling: Column) -> Column:
     return F.when(~spelling.isin(*PLACEHOLDERS), spelling)
 
 
-def _with_posts(mentions: DataFrame) -> DataFrame:
-    """Add the `usual` spelling and the post as `node`; without area or board, one per record."""
-    known_place = F.concat("area_code", F.lit(" "), "board")
-    place = F.coalesce(known_place, F.col("record_id").cast("string"))
+def _corrected(mentions: DataFrame) -> DataFrame:
+    """Replace each spelling by the `usual` one, tell if it `is_typo`, and number the `mention`."""
     typos, keys = _typos(mentions), ["area_code", "spelling"]
     in_area = typos.where("site = ''").drop("site")
     at_site = typos.where("site != ''").withColumnRenamed("correction", "site_correction")
@@ -113,7 +113,35 @@ def _with_posts(mentions: DataFrame) -> DataFrame:
     return (
         join_lookup(corrected, at_site, [*keys, "site"], "left")
         .withColumn("usual", F.coalesce("correction", "site_correction", "spelling"))
-        .withColumn("node", F.concat("usual", F.lit(" "), place))
+        .withColumn("is_typo", F.col("usual") != F.col("spelling"))
+        .withColumn("mention", F.monotonically_increasing_id())
+        .drop("site", "correction", "site_correction", "spelling")
+    )
+
+
+def _with_posts(mentions: DataFrame) -> DataFrame:
+    """Add the post's number as `node`, and the number of `posts` that the name has.
+
+    Without area or board there is a post per record. A post that `has_place` keeps its area, its
+    board and each of its phones on one mention only, so that they need not be made distinct.
+    """
+    known_place, mention = F.concat("area_code", F.lit(" "), "board"), F.col("mention")
+    place = F.coalesce(known_place, F.col("record_id").cast("string"))
+    groupings = {
+        ("usual", "place", "phone"): {"first_of_phone": F.min(mention)},
+        ("usual", "place"): {"node": F.min(mention)},
+        ("usual",): {"posts": F.count(F.when(mention == F.col("node"), 1))},
+    }
+    firsts = {"phone": "first_of_phone", "area_code": "node", "board": "node"}
+    once = {
+        column: F.when(~F.col("has_place") | (mention == F.col(first)), F.col(column))
+        for column, first in firsts.items()
+    }
+    return (
+        with_group_aggregates(mentions.withColumn("place", place), groupings)
+        .withColumn("has_place", known_place.isNotNull())
+        .withColumns(once)
+        .drop("place", "mention", "first_of_phone")
     )
 
 
@@ -142,28 +170,32 @@ def _typos(mentions: DataFrame) -> DataFrame:
 
 
 def _clues(mentions: DataFrame) -> DataFrame:
-    """Return each post's distinct clues, such as 'area 512'."""
+    """Return each post's distinct clues, in a form that is cheap to read."""
+    repeated = _place_clues(mentions.where("NOT has_place")).unionByName(_partner_clues(mentions))
+    distinct = _place_clues(mentions.where("has_place"))
+    return distinct.unionByName(materialize(repeated.distinct())).dropna()
+
+
+def _place_clues(mentions: DataFrame) -> DataFrame:
+    """Return clues such as 'area 512'."""
     kinds = {"phone": "phone", "area_code": "area", "board": "board"}
     places = F.array(*[F.concat(F.lit(f"{kind} "), column) for column, kind in kinds.items()])
-    clues = mentions.select("node", "usual", F.explode(places).alias("clue"))
-    return clues.unionByName(_partner_clues(mentions)).dropna().distinct()
+    return mentions.select("node", "usual", "posts", F.explode(places).alias("clue"))
 
 
 def _partner_clues(mentions: DataFrame) -> DataFrame:
     """Return clues such as 'partner annlee'. Records that name the same crew are worked on once."""
-    crews = materialize(
+    named = materialize(
         mentions.where("has_partners AND usual IS NOT NULL")
         .groupBy("record_id")
-        .agg(
-            F.sort_array(F.collect_set("usual")).alias("members"),
-            F.collect_set(F.struct("node", F.col("usual").alias("member"))).alias("posts"),
-        )
-        .select(F.unhex(F.sha2(F.array_join("members", " "), 256)).alias("group"), "*")
-    )
-    partners = telling_partners(crews.select("group", "members").dropDuplicates(["group"]))
-    posts = crews.select("group", F.inline("posts"))
-    return join_lookup(posts, materialize(partners.distinct()), ["group", "member"]).selectExpr(
-        "node", "member AS usual", "concat('partner ', partner) AS clue"
+        .agg(F.collect_set(F.struct("node", "posts", F.col("usual").alias("member"))).alias("held"))
+        .select("held", F.monotonically_increasing_id().alias("crew"))
+    ).withColumn("members", F.sort_array(F.array_distinct("held.member")))
+    crews = materialize(with_group_aggregates(named, {("members",): {"group": F.min("crew")}}))
+    partners = telling_partners(crews.where("crew = group").select("group", "members"))
+    held = crews.select("group", F.inline("held"))
+    return join_lookup(held, materialize(partners.distinct()), ["group", "member"]).selectExpr(
+        "node", "member AS usual", "posts", "concat('partner ', partner) AS clue"
     )
 
 
@@ -172,25 +204,27 @@ def _chance_matches(clues: DataFrame, max_chance: float) -> DataFrame:
 
     The expectation is the name's share of the posts without the clue, times the posts with it.
     """
-    names = materialize(clues.groupBy("usual").agg(F.count_distinct("node").alias("of_name")))
-    widespread = names.where(F.col("of_name") > _OWN_POSTS + 1)
-    meetings = join_lookup(clues, widespread, ["usual"]).groupBy("usual", "clue", "of_name").count()
+    suspects = clues.where(F.col("posts") > _OWN_POSTS + 1)
+    # A post without any clue is among a name's `posts`, but takes no part in the expectation.
+    names = suspects.groupBy("usual").agg(F.count_distinct("node").alias("of_name"))
+    widespread = materialize(names.where(F.col("of_name") > _OWN_POSTS + 1))
+    meetings = materialize(suspects.groupBy("usual", "clue").count().where("count > 1"))
     sizes = clues.groupBy("clue").agg(F.count("*").alias("of_clue")).where("of_clue > 1")
-    without_clue = names.select(F.sum("of_name")).scalar() - F.col("of_clue")
+    without_clue = clues.select(F.count_distinct("node")).scalar() - F.col("of_clue")
     share = (F.col("of_name") - F.col("count") - _OWN_POSTS) / (without_clue + 1)
     return (
-        join_lookup(meetings.where("count > 1"), materialize(sizes), ["clue"])
+        join_lookup(join_lookup(meetings, widespread, ["usual"]), materialize(sizes), ["clue"])
         .where(share * F.col("of_clue") >= max_chance)
         .select("usual", "clue")
     )
 
 
-def _person() -> list[Column]:
+def _person() -> dict[str, Column]:
     """Return the aggregates that name a person after all their mentions."""
     mention = F.struct("record_id", "position")
     is_untidy = F.col("sysop_name") != F.initcap(F.regexp_replace("sysop_name", r"\s+", " "))
     tidiest = F.struct(F.col("name_kind") == "typo", is_untidy, mention)
-    return [
-        F.min_by(F.concat_ws(".", "record_id", "position"), mention).alias("person_id"),
-        F.min_by("sysop_name", tidiest).alias("person_name"),
-    ]
+    return {
+        "person_id": F.min_by(F.concat_ws(".", "record_id", "position"), mention),
+        "person_name": F.min_by("sysop_name", tidiest),
+    }

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from baudbook.operators.spelling import better_neighbours
 from baudbook.plans.matching import queries
 from baudbook.sources.tables import read_table
 from tests.builders import frame
-from tests.comparison import assert_rows, folded
+from tests.comparison import assert_rows, folded, plan_of
 
 
 def qualifying_pairs(entries):
@@ -109,3 +110,18 @@ def test_a_slip_is_found_at_any_place_in_a_word_of_any_length(spark):
     spellings = frame(spark, "scope int, spelling string, weight bigint", rows)
     expected = [(n, typo, 1, word, 2) for n, (word, typo) in enumerate(pairs)]
     assert_rows(better_neighbours(spellings, ["scope"], swaps=True), expected)
+
+
+def test_spellings_are_not_shuffled_once_per_letter(spark):
+    spellings = frame(spark, "spelling string, weight bigint", [("lantern", 2), ("lantren", 1)])
+    neighbours = better_neighbours(spellings, [], swaps=True)
+    assert not re.search("Exchange .*remainder", plan_of(neighbours))
+    assert_rows(neighbours, [("lantren", 1, "lantern", 2)])
+
+
+def test_neighbours_are_found_among_many_spellings_with_one_half(spark, at_any_scale):
+    rows = [(f"night clerk {number}", number) for number in range(10, 60)]
+    spellings = frame(spark, "spelling string, weight bigint", [*rows, ("", 1), ("a", 2)])
+    best = {number: 50 + number % 10 if number < 50 else 59 for number in range(10, 59)}
+    expected = [(f"night clerk {n}", n, f"night clerk {m}", m) for n, m in best.items()]
+    assert_rows(better_neighbours(spellings, []), [*expected, ("", 1, "a", 2)])

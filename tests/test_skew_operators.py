@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from baudbook.operators.frequent import frequent_values
+from baudbook.operators.groups import with_group_aggregates
 from baudbook.operators.joins import fits_broadcast, join_lookup
 from baudbook.operators.skew import SALT, count_salts, find_hot_groups, use_all_cores, with_salt
 from baudbook.session import BROADCAST_BYTES, HOT_GROUP_ROWS
@@ -25,6 +26,18 @@ def test_a_salted_join_equals_a_plain_one(spark, at_scale, how):
     assert_rows(join_lookup(rows, names, ["key"], how), rows.join(names, "key", how).collect())
 
 
+def test_nested_aggregates_reach_the_rows_of_any_group(spark, at_any_scale):
+    keys = [(0, 1)] * 20 + [(0, 2), (0, None), (1, 1), (1, 1), (2, None), (None, 1)]
+    rows = frame(spark, "id int, key int, part int", [(n, *key) for n, key in enumerate(keys)])
+    groupings = {
+        ("key", "part"): {"first_id": F.min("id")},
+        ("key",): {"parts": F.count(F.when(F.col("id") == F.col("first_id"), 1))},
+    }
+    added = [(0, 2)] * 20 + [(20, 2), (None, 2), (22, 1), (22, 1), (None, 0), (None, None)]
+    expected = [(n, *key, *values) for n, (key, values) in enumerate(zip(keys, added))]
+    assert_rows(with_group_aggregates(rows, groupings), expected)
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, configure):
     configure({BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1})
     small, large = (materialize(spark.range(size).toDF("key")) for size in (10, 10_000))

@@ -9,7 +9,7 @@ import pytest
 
 from baudbook.plans.matching.sysops import identities
 from baudbook.sources.tables import read_table
-from tests.builders import records
+from tests.builders import part_files, records
 from tests.comparison import folded
 
 # Made-up mentions as (person, area code, board, name as written); None is nobody.
@@ -117,3 +117,25 @@ def test_every_name_of_odd_records_gets_one_row(spark, awkward_dir, at_scale):
     resolved = identities(boards).collect()
     assert sorted(row[:2] for row in resolved) == sorted(expected)
     assert all(row.person_id for row in resolved)
+
+
+def test_a_post_without_any_clue_does_not_make_a_name_popular(spark):
+    placed = [{"phone": f"512-555-000{n}", "name": f"Board {n}"} for n in (1, 2)]
+    rows = [{**fields, "sysop": "Ann Lee"} for fields in placed + [{}] * 6]
+    resolved = sorted(identities(records(spark, *rows)).collect())
+    assert [row.person_id for row in resolved] == ["1.1", "1.1", *[f"{n}.1" for n in range(3, 9)]]
+    assert {row.name_kind for row in resolved} == {"name"}
+
+
+def test_intermediate_tables_hold_few_copies_of_the_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("baudbook.storage.scratch._shared_root", lambda _: str(tmp_path))
+    draw, count, letters = random.Random(4), 2_000, 400
+
+    # Made-up names of random letters, which cannot be compressed.
+    def word():
+        return "".join(draw.choices(string.ascii_lowercase, k=letters))
+
+    rows = [{"phone": f"512-555-{n:04d}", "name": word(), "sysop": word()} for n in range(count)]
+    assert len({row.person_id for row in identities(records(spark, *rows)).collect()}) == count
+    written = sum(path.stat().st_size for path in part_files(tmp_path))
+    assert written / (count * 2 * letters) < 8
