@@ -15,6 +15,7 @@ from baudbook.operators.joins import join_lookup
 from baudbook.operators.ranking import keep_last
 from baudbook.session import STORE_BUCKETS, size_limit
 from baudbook.storage.folders import Folder, read_folders
+from baudbook.storage.scratch import materialize, materialize_and_aggregate
 
 _BOOKKEEPING = ("_commit", "_live")
 _STATE = "state.json"
@@ -94,18 +95,27 @@ class KeyedTable:
             rows = rows.join(changes, same_key, "left_anti").unionByName(self._latest(changes))
         return _live(rows)
 
-    def read_matching(self, values: DataFrame) -> DataFrame:
-        """Return the rows that agree with a row of `values`, which has the first key or several."""
+    def read_matching(self, values: DataFrame, *, eager: bool = False) -> DataFrame:
+        """Return the rows that agree with a row of `values`, which has the first key or several.
+
+        `values` is read to plan the lookup and again with every use of the result. An `eager`
+        lookup reads it once, and stores its distinct rows and the result. That pays where many
+        rows share a key.
+        """
         state, key = self._state(), self._keys[0]
         if not state.layers:
             return self.read()
-        touched = F.collect_set(self._bucket(state))
-        buckets, least, greatest = values.agg(touched, F.min(key), F.max(key)).first()
+        wanted = values.distinct()
+        reach = F.collect_set(self._bucket(state)), F.min(key), F.max(key)
+        if eager:
+            wanted, (buckets, least, greatest) = materialize_and_aggregate(wanted, *reach)
+        else:
+            buckets, least, greatest = values.agg(*reach).first()
         by_bucket = state.by_bucket()
         stored = self._load(layer for bucket in buckets for layer in by_bucket.get(bucket, []))
         stored = stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
-        matching = join_lookup(stored, values.distinct(), values.columns, "left_semi")
-        return _live(self._latest(matching))
+        matching = _live(self._latest(join_lookup(stored, wanted, values.columns, "left_semi")))
+        return materialize(matching) if eager else matching
 
     def read_batch(self, batch: str) -> DataFrame:
         """Return the rows that an applied batch wrote."""

@@ -37,7 +37,7 @@ class ListingParser(BatchWritingJob):
         # The open blocks are stored last, so a batch that they know is finished.
         if self._open_blocks.has_batch(batch_name(batch_id)):
             return
-        carried = self._open_blocks.read_matching(rows.select("file_id"))
+        carried = self._open_blocks.read_matching(rows.select("file_id"), eager=True)
         lines = carried.withColumn("line", F.lit("")).unionByName(rows, allowMissingColumns=True)
         settings = {field: F.coalesce(value, field) for field, value in field_values().items()}
         blocks = settle_blocks(lines, ["file_id"], "line_no", is_separator(), settings)

@@ -46,6 +46,17 @@ def test_a_lookup_reads_only_the_bucket_of_its_key(spark, tmp_path, configure):
     assert_rows(matching, [("7", 7)])
 
 
+@pytest.mark.parametrize("keys", [[], [None], ["a", "a", "b", "c", "unknown", "", None]])
+def test_an_eager_lookup_gives_the_same_rows_and_is_not_run_again(spark, tmp_path, keys):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    stored.upsert("all", frame(spark, SCHEMA, [(key, 1) for key in ("a", "b", "c", "d", "", None)]))
+    stored.upsert("changed", frame(spark, SCHEMA, [("b", 2)]), frame(spark, "key string", zip("c")))
+    values = frame(spark, "key string", zip(keys))
+    matching = stored.read_matching(values, eager=True)
+    assert_rows(matching, stored.read_matching(values).collect())
+    assert set(matching.inputFiles()).isdisjoint(stored.read().inputFiles())
+
+
 @pytest.mark.parametrize(("size", "rewritten"), [(100, 1), (100_000, 0)])
 def test_a_bucket_is_rewritten_alone_and_only_for_large_changes(spark, tmp_path, size, rewritten):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2, buckets=4)

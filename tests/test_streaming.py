@@ -91,6 +91,31 @@ def test_the_records_folder_holds_only_records_and_other_tails_are_left_alone(
     assert_rows(rewritten.select("file_id"), [(2,)])
 
 
+@pytest.mark.usefixtures("at_any_scale")
+def test_a_batch_is_read_once_for_its_files_and_once_for_its_lines(spark, tmp_path, deliver):
+    job, files = ListingParser(spark, f"{tmp_path}/job"), range(20)
+    first = deliver(job, [(file, 1, " 512-555-0001 | Ferry") for file in files])
+    second = deliver(job, [(file, 2, RULE) for file in files])
+    assert (first.numInputRows, second.numInputRows) == (len(files), 2 * len(files))
+    assert_rows(job.read().select("file_id", "name"), [(file, "Ferry") for file in files])
+
+
+@pytest.mark.usefixtures("at_any_scale")
+def test_open_blocks_amid_null_repeated_and_late_lines(spark, tmp_path, deliver):
+    # Made-up lines, with faults that a sound feed does not have.
+    opening = [(file, 5, f" 512-555-0001 | Board {file}") for file in (1, 1, 2, 3, 4, None)]
+    closing = [(file, 9, RULE) for file in (1, 1, 2, 3, 4, None)]
+    odd = [(1, 6, ""), (2, 6, None), (3, 1, " 515-555-0002 | Late"), (3, 2, RULE)]
+    job = ListingParser(spark, f"{tmp_path}/job")
+    for lines in (opening, [], [(None, 6, "SYSOP | Ann")], [(4, 6, None)], odd + closing):
+        deliver(job, lines)
+    deliver(job, closing)
+    assert_rows(
+        job.read().select("file_id", "close_line", "name"),
+        [(1, 9, "Board 1"), (2, 9, "Board 2"), (3, 2, "Late"), (3, 9, "Board 3")],
+    )
+
+
 def test_a_late_delivery_is_set_aside_once(spark, tmp_path, deliver):
     job = DailyIntake(spark, f"{tmp_path}/job", lookup(spark))
     feed = [delivery(1, arrived_at=at(days=1)), delivery(2, arrived_at=at(days=1, microseconds=1))]
