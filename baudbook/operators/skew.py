merge_board_fields: merge before the shuffle only where it pays

Symptom: Merging 800,000 records (27 MB of Parquet) wrote and read 112 MB of shuffle.
Evidence: Merging ahead of the shuffle still left 693,426 rows, and gave each the folded name and a time and an id beside every value.
Fix: Records are sorted and shuffled by phone, then merged. A pass over the phone column keeps the early merge for hot phones and for input that repeats a lot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 337 s, shuffle 1.10 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1020 -> 1010 s, shuffle 6.69 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 3.62 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 317 -> 290 s, shuffle 1.11 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -56,6 +56,28 @@ def with_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
+def worth_combining(rows: DataFrame, keys: Sequence[str], partial_size: float) -> Column:
+    """Return a condition on `keys` that holds where aggregating before a shuffle makes it smaller.
+
+    Each task then sends one partial result per group, which is `partial_size` times as large as a
+    row. One pass over the keys weighs the two per shuffle partition. A partition that would save
+    as many rows as a hot group has is combined in any case; the others are decided together.
+    """
+    limit = size_limit(rows.sparkSession, HOT_GROUP_ROWS)
+    partition = F.pmod(F.hash(*keys), F.lit(shuffle_width(rows)))
+    partials = F.approx_count_distinct(F.xxhash64("_task", *keys))
+    savings = (
+        rows.select(*keys, F.spark_partition_id().alias("_task"))
+        .groupBy(partition)
+        .agg(F.count("*") - partials * partial_size)
+        .collect()
+    )
+    if sum(saved for _, saved in savings if saved <= limit) >= 0:
+        return F.lit(True)
+    hot = [number for number, saved in savings if saved > limit]
+    return partition.isin(hot) if hot else F.lit(False)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, before costly work on each row.
 

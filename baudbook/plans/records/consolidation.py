@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from baudbook.functions.aggregates import last_known
 from baudbook.functions.boards import has_phone
 from baudbook.functions.text import fold
+from baudbook.operators.skew import worth_combining
 from baudbook.schema import DETAIL_FIELDS, RECORD_FIELDS
 
+# A partly merged board holds its folded name, and a time and an id beside every value. That makes
+# it about this many times as large as a record.
+_PARTIAL_SIZE = 1.6
+
 
 def compact(records: DataFrame) -> DataFrame:
     """Reduce the records that agree exactly in all fields to one row, under their least id."""
@@ -26,12 +31,21 @@ def compact(records: DataFrame) -> DataFrame:
 def merge_fields(records: DataFrame) -> DataFrame:
     """Combine the records of each phone and folded name; per field the last non-null value wins.
 
-    Fields are settled one by one, so they may come from different records.
+    Fields are settled one by one, so they may come from different records. The phones are read
+    first: only where they repeat a lot are records merged before the shuffle as well as after it.
     """
+    records = records.where(has_phone())
+    merges_early = worth_combining(records, ["phone"], _PARTIAL_SIZE)
+    # In the order of their phones, neighbours share much of their text and compress better.
+    gathered = records.where(~merges_early).sortWithinPartitions("phone").repartition("phone")
+    return _merge_boards(gathered).unionByName(_merge_boards(records.where(merges_early)))
+
+
+def _merge_boards(records: DataFrame) -> DataFrame:
     recency = F.struct("collected_at", "record_id")
     return (
         records.withColumn("name_key", fold("name"))
-        .where(has_phone() & (F.col("name_key") != ""))
+        .where(F.col("name_key") != "")
         .groupBy("phone", "name_key")
         .agg(
             *[last_known(field, recency) for field in DETAIL_FIELDS],
